@@ -176,3 +176,57 @@ def mixture_from_kmeans(x, k):
     for _ in range(200):
         memberships, log_likelihood = mixture_step(x, memberships)
     return memberships, log_likelihood
+
+
+def counts_and_rates(actual, called):
+    """The four counts and nine rates of two boolean arrays; None where a rate is undefined."""
+    tp, fp = (actual & called).sum(), (~actual & called).sum()
+    fn, tn = (actual & ~called).sum(), (~actual & ~called).sum()
+
+    def share(part, rest):
+        return part / (part + rest) if part + rest else None
+
+    return {
+        "tp": tp,
+        "fp": fp,
+        "fn": fn,
+        "tn": tn,
+        "specificity": share(tn, fp),
+        "precision": share(tp, fp),
+        "npv": share(tn, fn),
+        "fpr": share(fp, tn),
+        "fdr": share(fp, tp),
+        "fnr": share(fn, tp),
+        "accuracy": share(tp + tn, fp + fn),
+        "recall": share(tp, fn),
+        "f1": share(2 * tp, fp + fn),
+    }
+
+
+def errors(y, fitted):
+    mse = np.mean((y - fitted) ** 2)
+    return {"rmse": mse**0.5, "mse": mse, "r2": 1 - mse / y.var(), "mae": np.abs(y - fitted).mean()}
+
+
+def student_p_value(t, dof):
+    """Integrate the density numerically, after the substitution t = sqrt(dof) * tan(angle)."""
+    areas = []
+    for start in (np.arctan(abs(t) / np.sqrt(dof)), 0):
+        angles = np.linspace(start, min(np.pi / 2, start + 10 / np.sqrt(dof)), 200_001)
+        areas.append(np.trapezoid(np.cos(angles) ** (dof - 1), angles))
+    return areas[0] / areas[1]
+
+
+def least_squares_tests(x, y):
+    """One row per term, the intercept last: estimate, standard error, t-value and p-value."""
+    design, weights = with_ones(x), least_squares(x, y)
+    dof = len(y) - len(weights)
+    variance = ((y - design @ weights) ** 2).sum() / dof
+    std_errors = np.sqrt(np.diag(np.linalg.inv(design.T @ design)) * variance)
+    t_values = weights / std_errors
+    p_values = [student_p_value(t, dof) for t in t_values]
+    return np.column_stack([weights, std_errors, t_values, p_values])
+
+
+def binomial_deviance(y, p):
+    return -2 * np.log(np.where(y == 1, p, 1 - p)).sum()
