@@ -59,7 +59,7 @@ def _parser(known: dict[str, Callable]) -> argparse.ArgumentParser:
     )
     parser.add_argument("job", help="one of the jobs below")
     parser.add_argument("data_dir", help="the folder that holds the tables as <name>.parquet")
-    parser.add_argument("--write", metavar="PATH", help="write the result there instead of showing it")
+    parser.add_argument("--write", metavar="PATH", help="store the result instead of showing it")
     parser.add_argument(
         "--set",
         metavar="NAME=VALUE",

@@ -17,6 +17,8 @@ DEFAULT_PARALLELISM = 8
 # Below this, starting a task costs more than the task's share of a training pass.
 MIN_ROWS_PER_TASK = 25_000
 
+METHOD_LIMIT_SETTING, JIT_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit", 8000
+
 Batches = Iterator[pa.RecordBatch]
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -28,6 +30,16 @@ def task_slots(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def keep_generated_code_compilable(spark: SparkSession) -> None:
+    """Have Spark split generated methods that are too long for the JVM to compile.
+
+    Expressions over many features pass that length, and then run up to eight times slower. This
+    changes no result, and a session that has its own value for the setting keeps it.
+    """
+    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(METHOD_LIMIT_SETTING, JIT_METHOD_LIMIT)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep ``table`` in memory or on disk inside the block. Lost blocks are recomputed."""
@@ -50,9 +62,11 @@ def cached_for_training(table: DataFrame, columns: Iterable[str]) -> Iterator[Da
         return
     unused = set(table.columns) - set(columns)
     with cached(table.drop(*unused)) as narrow:
-        cores = table.sparkSession.sparkContext.defaultParallelism
-        tasks = min(cores, math.ceil(narrow.count() / MIN_ROWS_PER_TASK))
-        if narrow.rdd.getNumPartitions() >= tasks:
+        splits = narrow.rdd.getNumPartitions()
+        tasks = table.sparkSession.sparkContext.defaultParallelism
+        if splits < tasks:
+            tasks = min(tasks, math.ceil(narrow.count() / MIN_ROWS_PER_TASK))
+        if splits >= tasks:
             yield narrow
         else:
             with cached(narrow.repartition(tasks)) as spread:

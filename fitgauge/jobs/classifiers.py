@@ -95,7 +95,7 @@ def vector_feature_softmax(
     )
     table = read_table(spark, data_dir, experiment.table)
     model = experiment.fit(table)
-    scored = model.score(model.inputs.usable_rows(table))
+    scored = model.score_usable(table)
     return scored.select("vec_id", "label", F.col("prediction").cast("int"), *_class_chances(model))
 
 

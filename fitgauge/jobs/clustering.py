@@ -21,7 +21,7 @@ CENTER_COLUMNS = ", ".join(f"center_{i} double" for i in range(STANDARD_FEATURES
 
 
 def kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Find two centres with k-means; give each row the nearer one and its squared distance to it."""
+    """Find two centres with k-means; give each row the nearer one and its squared distance."""
     scored = evaluate_one(spark, data_dir, "kmeans", output_dir).scored
     return scored.select("row_id", F.col("prediction").alias("cluster"), "squared_distance")
 

@@ -75,8 +75,8 @@ def fit_score(
     **settings,
 ) -> DataFrame:
     """Fit any algorithm to the regression table and return its rows with a prediction appended."""
-    experiment = replace(
-        AMOUNT_REGRESSION, family=family, algorithm=algorithm, features=n_features, settings=settings
+    experiment = Experiment(
+        algorithm, family, algorithm, "regression_samples", settings=settings, features=n_features
     )
     result = evaluate_one(spark, data_dir, experiment, output_dir)
     return result.scored.select(*result.table.columns, "prediction")
@@ -149,7 +149,8 @@ def binomial_inference(
     binomial = STANDARD_EXPERIMENTS["glm_binomial"]
     experiments = (replace(binomial, name=f"first_{n}", features=n) for n in feature_counts)
     models = fit_many(spark, data_dir, experiments).values()
-    return stack({n: _tests(spark, model) for n, model in zip(feature_counts, models)}, "n_features")
+    tests = {n: _tests(spark, model) for n, model in zip(feature_counts, models)}
+    return stack(tests, "n_features")
 
 
 def segment_regressions(

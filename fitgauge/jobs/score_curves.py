@@ -48,12 +48,12 @@ def per_class_area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every point of each binary model's ROC curve, by descending probability."""
-    return curves.roc_curve(_probability_points(spark, data_dir), MODEL)
+    return curves.roc_curve(_probability_points(spark, data_dir, numbered=True), MODEL)
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each binary model's precision and recall at every probability, to choose a cut-off."""
-    return curves.precision_recall_curve(_probability_points(spark, data_dir), MODEL)
+    return curves.precision_recall_curve(_probability_points(spark, data_dir, numbered=True), MODEL)
 
 
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +91,9 @@ def _ranked(log: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
     return curves.ranked_rows(log, score, by, positive=F.col("positive_label"))
 
 
-def _probability_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curves.curve_points(_ranked(_binary_log(spark, data_dir), "probability", MODEL), MODEL)
+def _probability_points(spark: SparkSession, data_dir: str, numbered: bool = False) -> DataFrame:
+    ranked = _ranked(_binary_log(spark, data_dir), "probability", MODEL)
+    return curves.curve_points(ranked, MODEL, numbered)
 
 
 def _areas_by_score_kind(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,7 +148,7 @@ def _training_and_holdout(
     inputs = STANDARD_EXPERIMENTS["logistic_binary"].inputs(training)
     inputs = replace(inputs, non_negative=non_negative)
     tables = {"training": training, "holdout": current_observations(spark, data_dir)}
-    return {name: inputs.usable_rows(table).select(inputs.columns) for name, table in tables.items()}
+    return {name: inputs.usable_rows(rows).select(inputs.columns) for name, rows in tables.items()}
 
 
 def _fit_binary(

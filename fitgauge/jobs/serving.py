@@ -12,7 +12,9 @@ from fitgauge.sources.versioned import VersionedTable
 from fitgauge.streaming.scoring import append_scores, pinned_model, upsert_scores
 
 
-def saved_model_scoring(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def saved_model_scoring(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Train logistic regression, store it, and score every incoming row with the stored copy.
 
     The scores go to the table ``<work_dir>/scores``, which a rerun replaces. A row with an invalid
@@ -36,7 +38,8 @@ def isotonic_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     The curve interpolates between training values and stays level outside their range.
     """
     model = fit_one(spark, data_dir, "isotonic_regression")
-    return model.score(current_observations(spark, data_dir)).select("row_id", "col_0", "prediction")
+    scored = model.score(current_observations(spark, data_dir))
+    return scored.select("row_id", "col_0", "prediction")
 
 
 def stream_saved_model_scoring(
@@ -53,8 +56,10 @@ def stream_saved_model_scoring(
     return append_scores(stream, model, ["row_id", "revision"], outputs, work_dir).result()
 
 
-def stream_score_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep each observation's current logistic score, rescoring it when a newer revision arrives."""
+def stream_score_upsert(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Keep each observation's current logistic score, rescoring it on every newer revision."""
     work_dir = work_dir or new_work_folder(spark, "stream-upsert")
     model = pinned_model(spark, work_dir, lambda: fit_one(spark, data_dir, "logistic_binary"))
     stream = read_stream(spark, data_dir, "incoming_samples")

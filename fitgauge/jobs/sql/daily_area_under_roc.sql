@@ -6,7 +6,8 @@ WITH entries AS (
 ),
 scored AS (
     SELECT
-        model_id, scored_at::DATE AS day, probability AS score, label = positive_label AS is_positive
+        model_id, scored_at::DATE AS day,
+        probability AS score, label = positive_label AS is_positive
     FROM entries
     WHERE scored_at IS NOT NULL
 ),

@@ -53,7 +53,7 @@ layouts AS (
         experiment_id,
         bool_or(column_name = 'label') AS has_label,
         count(*) FILTER (
-            try_cast(regexp_extract(column_name, '^col_(0|[1-9][0-9]*)$', 1) AS INTEGER) < n_features
+            try_cast(regexp_extract(column_name, '^col_(0|[1-9][0-9]*)$', 1) AS INT) < n_features
         ) AS n_found
     FROM experiment_plan JOIN stored_columns USING (input_table)
     GROUP BY experiment_id

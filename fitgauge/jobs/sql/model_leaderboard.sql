@@ -38,6 +38,6 @@ judged AS (
 )
 SELECT
     *,
-    if(value IS NULL, NULL, rank() OVER (PARTITION BY metric ORDER BY value DESC NULLS LAST))::INTEGER
+    if(value IS NULL, NULL, rank() OVER (PARTITION BY metric ORDER BY value DESC NULLS LAST))::INT
         AS rank
 FROM judged

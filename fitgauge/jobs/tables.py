@@ -26,7 +26,8 @@ def parquet_scan(spark: SparkSession, data_dir: str, table: str = "binary_sample
 def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows and columns of each training table."""
     tables = read_tables(spark, data_dir, TRAINING_TABLES)
-    return profile.stack({name: profile.shape(table) for name, table in tables.items()}, "table_name")
+    shapes = {name: profile.shape(table) for name, table in tables.items()}
+    return profile.stack(shapes, "table_name")
 
 
 def feature_select(spark: SparkSession, data_dir: str, n_features: int = 12) -> DataFrame:
@@ -36,7 +37,10 @@ def feature_select(spark: SparkSession, data_dir: str, n_features: int = 12) ->
 
 
 def feature_assemble(
-    spark: SparkSession, data_dir: str, n_features: int = STANDARD_FEATURES, on_invalid: str = "skip"
+    spark: SparkSession,
+    data_dir: str,
+    n_features: int = STANDARD_FEATURES,
+    on_invalid: str = "skip",
 ) -> DataFrame:
     """Pack the wide table's features of mixed types into one numeric array per row.
 

@@ -1,8 +1,8 @@
 """Finding cluster centres that do not depend on a lucky start.
 
-Restarting k-means on a large table multiplies its cost. Instead, one MLlib fit with many more
-clusters than wanted condenses all rows into a few dozen weighted points. The restarts run on that
-summary, and the best few are then refined on all rows, side by side in the same passes.
+Restarting k-means on a large table multiplies its cost. Instead, MLlib's k-means|| seeding, asked
+for many more centres than wanted, condenses all rows into a few dozen weighted points. The restarts
+run on that summary, and the best few are then refined on all rows, side by side in the same passes.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitgauge.functions import algebra
@@ -55,11 +55,16 @@ class Solution:
 def summarize(points: DataFrame, k: int, seed: int) -> Summary:
     """Condense the rows into enough weighted points to choose ``k`` centres from."""
     size = SUMMARY_POINTS + SUMMARY_POINTS_PER_CLUSTER * k
-    vectors = points.select(array_to_vector(F.col(POINT)).alias("features"))
-    model = KMeans(k=size, maxIter=1, seed=seed).fit(vectors)
-    centers = np.array(model.clusterCenters())
-    sizes = np.array(model.summary.clusterSizes[: len(centers)], dtype=float)
-    return Summary(centers[sizes > 0], sizes[sizes > 0])
+    vectors = points.withColumn("features", array_to_vector(F.col(POINT)))
+    seeding = KMeans(k=size, maxIter=0, seed=seed).fit(vectors)
+    seeds = np.array(seeding.clusterCenters())
+    if len(seeds) == 1:
+        # All rows are the same point. MLlib cannot assign rows with a model of one centre.
+        return Summary(seeds, np.array([points.count()]))
+    cells = seeding.transform(vectors).groupBy("prediction")
+    found = sorted(cells.agg(_mean_point(seeds.shape[1]), F.count("*")).collect())
+    _, means, sizes = map(np.array, zip(*found))
+    return Summary(means, sizes)
 
 
 def good_starts(summary: Summary, k: int, seed: int, condition: str = "true") -> list[Solution]:
@@ -103,14 +108,12 @@ def measure(points: DataFrame, solutions: Sequence[Solution]) -> list[Solution]:
         for i, solution in enumerate(solutions)
     )
     assignments = ", ".join(f"{i}, {nearest_sql(f'd{i}')}, array_min(d{i})" for i in range(n))
-    coordinates = algebra.elements(POINT, solutions[0].centers.shape[1])
-    mean = algebra.array(f"avg({x})" for x in coordinates)
     clusters = (
         points.selectExpr(POINT, *distances)
         .selectExpr(POINT, f"stack({n}, {assignments}) AS (solution, cluster, distance)")
         .where("cluster IS NOT NULL")
         .groupBy("solution", "cluster")
-        .agg(F.count("*"), F.expr(mean), F.sum("distance"))
+        .agg(F.count("*"), _mean_point(solutions[0].centers.shape[1]), F.sum("distance"))
     )
     found = {row[:2]: row[2:] for row in clusters.collect()}
     measured = []
@@ -141,6 +144,10 @@ def nearest_sql(distances: str) -> str:
     return f"int(array_position({distances}, array_min({distances})) - 1)"
 
 
+def _mean_point(dimension: int) -> Column:
+    return F.expr(algebra.array(f"avg({x})" for x in algebra.elements(POINT, dimension)))
+
+
 def _cluster_summary(
     summary: Summary, k: int, random: np.random.Generator
 ) -> tuple[np.ndarray, float]:

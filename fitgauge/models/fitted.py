@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fitgauge.functions import algebra
 from fitgauge.functions.numeric import as_array, as_double
-from fitgauge.models import stages
+from fitgauge.models import binning, stages
 from fitgauge.operators.features import Inputs
 from fitgauge.sources import files
 from fitgauge.sources.versioned import VersionedFolder
@@ -29,17 +29,19 @@ DESCRIPTION_FILE, PIPELINE_FOLDER = "model.json", "pipeline"
 class FittedModel:
     """A ``pyspark.ml`` model together with the columns and classes it was trained on.
 
-    ``classes`` lists a classifier's labels in ascending order. ``n_rows`` counts the training
-    rows. ``std_errors`` belong to a linear regression's estimates, where these have any.
+    ``n_rows`` counts the training rows and ``classes`` lists a classifier's labels in ascending
+    order. Trees grown on binned features have the bins' ``cuts``. ``std_errors`` belong to a
+    linear regression's estimates, where these have any.
     """
 
     algorithm: str
     family: str
     inputs: Inputs
-    classes: tuple[float, ...]
-    n_rows: int
-    std_errors: tuple[float, ...] | None
     stage: Model
+    n_rows: int
+    classes: tuple[float, ...] = ()
+    cuts: binning.Cuts | None = None
+    std_errors: tuple[float, ...] | None = None
 
     def score(self, table: DataFrame) -> DataFrame:
         """Append the model's outputs to every row of a table or stream, without a shuffle.
@@ -53,13 +55,14 @@ class FittedModel:
         scorable = F.col("_scorable")
         placeholder = F.array_repeat(F.lit(0.0), len(self.inputs.terms))
         values = F.when(scorable, self.inputs.vector(table)).otherwise(placeholder)
-        scored = self.stage.transform(
-            table.withColumn("_scorable", self.inputs.scorable(table)).withColumn(
-                stages.FEATURES, stages.features_for(self.stage, values)
-            )
-        )
-        outputs = {name: F.when(scorable, value) for name, value in self._outputs(scored).items()}
-        return scored.withColumns(outputs).drop(*set(scored.columns) - set(table.columns))
+        marked = table.withColumn("_scorable", self.inputs.scorable(table))
+        return self._apply(marked, values, scorable).drop("_scorable")
+
+    def score_usable(self, table: DataFrame, on_invalid: str = "skip") -> DataFrame:
+        """Like :meth:`score`, for just the rows with valid features and a valid label."""
+        self.inputs.check(table)
+        rows = self.inputs.usable_rows(table, on_invalid)
+        return self._apply(rows, self.inputs.vector(rows), F.lit(True))
 
     def probability(self, label: float | str) -> Column:
         """On scored rows: the chance of a class, or of the one in a column; 0 if it is unknown."""
@@ -118,16 +121,19 @@ class FittedModel:
             raise FileNotFoundError(f"no model is stored under {path}")
         source = commits[-1].path
         stored = json.loads(files.read_text(spark, posixpath.join(source, DESCRIPTION_FILE)))
-        features = tuple(map(tuple, stored["inputs"]["features"]))
-        return cls(
-            algorithm=stored["algorithm"],
-            family=stored["family"],
-            inputs=Inputs(**stored["inputs"] | {"features": features}),
-            classes=tuple(stored["classes"]),
-            n_rows=stored["n_rows"],
-            std_errors=stored["std_errors"] and tuple(stored["std_errors"]),
-            stage=PipelineModel.load(posixpath.join(source, stored["stage"])).stages[0],
-        )
+        inputs = Inputs(**{name: _frozen(value) for name, value in stored.pop("inputs").items()})
+        (stage,) = PipelineModel.load(posixpath.join(source, stored.pop("stage"))).stages
+        facts = {name: _frozen(value) for name, value in stored.items()}
+        return cls(inputs=inputs, stage=stage, **facts)
+
+    def _apply(self, table: DataFrame, values: Column, is_valid: Column) -> DataFrame:
+        rows = table.withColumn(stages.FEATURES, values)
+        if self.cuts:
+            rows = binning.with_binned_features(rows, self.cuts)
+        features = stages.features_for(self.stage, F.col(stages.FEATURES))
+        scored = self.stage.transform(rows.withColumn(stages.FEATURES, features))
+        outputs = {name: F.when(is_valid, value) for name, value in self._outputs(scored).items()}
+        return scored.withColumns(outputs).drop(*set(scored.columns) - set(table.columns))
 
     def _class_position(self, label: float | str) -> Column:
         value = as_double(label) if isinstance(label, str) else F.lit(float(label))
@@ -148,3 +154,8 @@ class FittedModel:
         if stages.LEAF in written:
             outputs[stages.LEAF] = F.col(stages.LEAF).cast("long")
         return {name.removeprefix("_"): value for name, value in outputs.items()}
+
+
+def _frozen(value):
+    """A JSON value with its lists turned back into tuples."""
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value

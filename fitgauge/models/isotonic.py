@@ -1,5 +1,7 @@
-"""Isotonic regression that stays balanced when many rows share a feature value."""
+"""Isotonic regression for tables with very many rows, tied or distinct."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.ml.param import TypeConverters
 from pyspark.ml.param.shared import HasLabelCol
@@ -7,14 +9,19 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitgauge.execution import Batches, cached, map_batches
 from fitgauge.models.stages import POINT, ArrayStage, param
 
+# Each sweep about halves the blocks of noisy data. Whatever is left over, MLlib pools.
+MAX_SWEEPS = 32
+
 
 class PooledIsotonicRegression(Estimator, ArrayStage, HasLabelCol):
-    """MLlib's isotonic regression on one weighted point per distinct value.
+    """MLlib's isotonic regression, on rows condensed in two ways that leave the curve unchanged.
 
-    MLlib sorts each range of the feature in one task's memory, and rows with equal values cannot
-    be divided between tasks. Pooling them first gives the same curve from a far smaller shuffle.
+    MLlib sorts each range of the feature in one task's memory, and cannot divide rows of equal
+    value between tasks. So equal values first become one weighted point. Spark then sorts the
+    points, spilling if need be, and neighbours in the wrong order are pooled as they stream past.
     """
 
     featureIndex = param("featureIndex", "which feature enters the fit", TypeConverters.toInt)
@@ -22,17 +29,40 @@ class PooledIsotonicRegression(Estimator, ArrayStage, HasLabelCol):
     defaults = {"featureIndex": 0, "isotonic": True}
 
     def _fit(self, dataset: DataFrame) -> IsotonicRegressionModel:
-        index = self.getOrDefault("featureIndex")
+        index, rises = self.getOrDefault("featureIndex"), self.getOrDefault("isotonic")
         points = (
             self._with_point(dataset)
             .groupBy(F.col(POINT)[index].alias("value"))
-            .agg(F.avg(self.getLabelCol()).alias("label"), F.count("*").alias("weight"))
+            .agg(F.avg(self.getLabelCol()).alias("label"), F.expr("double(count(*)) AS weight"))
+            .orderBy("value")
         )
+
+        def pool(batches: Batches) -> Batches:
+            return (_pool_neighbours(batch, rises) for batch in batches)
+
         estimator = IsotonicRegression(
             featuresCol="value",
             weightCol="weight",
             predictionCol=self.getPredictionCol(),
             featureIndex=index,
-            isotonic=self.getOrDefault("isotonic"),
+            isotonic=rises,
         )
-        return estimator.fit(points).setFeaturesCol(self.getFeaturesCol())
+        with cached(map_batches(points, pool, points.schema)) as blocks:
+            return estimator.fit(blocks).setFeaturesCol(self.getFeaturesCol())
+
+
+def _pool_neighbours(points: pa.RecordBatch, rises: bool) -> pa.RecordBatch:
+    """Pool runs of consecutive points that break the order, and keep the ends of each block."""
+    values, labels, weights = (column.to_numpy() for column in points.columns)
+    starts, totals = np.arange(len(values)), labels * weights
+    for _ in range(MAX_SWEEPS):
+        steps = np.diff(totals / weights)
+        kept = np.flatnonzero(np.append(True, steps > 0 if rises else steps < 0))
+        if len(kept) == len(starts):
+            break
+        starts = starts[kept]
+        totals, weights = np.add.reduceat(totals, kept), np.add.reduceat(weights, kept)
+    ends = np.append(starts[1:], len(values)) - 1
+    both_ends = values[np.concatenate([starts, ends])]
+    columns = [both_ends, np.tile(totals / weights, 2), np.tile(weights / 2, 2)]
+    return pa.record_batch(columns, schema=points.schema)

@@ -126,7 +126,9 @@ class MultiStartBisectingKMeans(Clusterer):
             return summary
         return summarize(groups.where(F.col("_path") == path), 2, self.getSeed())
 
-    def _split(self, groups: DataFrame, level: dict[str, Summary], tree: dict) -> dict[str, Summary]:
+    def _split(
+        self, groups: DataFrame, level: dict[str, Summary], tree: dict
+    ) -> dict[str, Summary]:
         """Split each group of the level, add the halves to ``tree`` and return their summaries."""
         contests = [
             good_starts(summary, 2, self.getSeed(), f"_path = {path!r}")

@@ -9,6 +9,7 @@ from fitgauge.models.isotonic import PooledIsotonicRegression
 from fitgauge.models.kmeans import MultiStartBisectingKMeans, MultiStartKMeans
 from fitgauge.models.linear import LeastSquares
 from fitgauge.models.mixture import KMeansStartedMixture
+from fitgauge.models.stages import has_settings
 
 CLASSIFICATION, REGRESSION, CLUSTERING = "classification", "regression", "clustering"
 FAMILIES = (CLASSIFICATION, REGRESSION, CLUSTERING)
@@ -73,6 +74,16 @@ class Learner:
     family: str
     estimator: Estimator
 
+    @property
+    def is_named(self) -> bool:
+        """False for a caller's own estimator, which is fitted to the rows exactly as it is."""
+        return self.algorithm in ALGORITHMS[self.family]
+
+    @property
+    def fits_in_one_pass(self) -> bool:
+        kinds = LeastSquares, PooledIsotonicRegression, classification.NaiveBayes
+        return isinstance(self.estimator, kinds)
+
     @property
     def needs_non_negative_features(self) -> bool:
         is_bayes = isinstance(self.estimator, classification.NaiveBayes)
@@ -104,11 +115,15 @@ def learner(algorithm: str | Estimator, family: str | None = None, /, **settings
     if algorithm == "logistic":
         defaults["tol"] = LOGISTIC_TOLERANCE
     estimator = _configured(estimator, defaults | settings)
-    if algorithm in ("linear", "glm") and _is_least_squares(estimator):
+    if algorithm in ("linear", "glm") and has_settings(estimator, LEAST_SQUARES_SETTINGS):
         estimator = LeastSquares()
     return Learner(algorithm, family, estimator)
 
 
+def as_learner(algorithm: str | Learner) -> Learner:
+    return algorithm if isinstance(algorithm, Learner) else learner(algorithm)
+
+
 def _only_family(algorithm: str | Estimator) -> str:
     families = [family for family, names in ALGORITHMS.items() if algorithm in names]
     if len(families) != 1:
@@ -131,8 +146,3 @@ def _configured(estimator: Estimator, settings: dict) -> Estimator:
         if estimator.hasParam(name) and estimator.isDefined(name):
             raise RequestError(f"{name} is not supported: a fit reads only features and label")
     return estimator
-
-
-def _is_least_squares(estimator: Estimator) -> bool:
-    chosen = {param.name: value for param, value in estimator.extractParamMap().items()}
-    return all(chosen.get(name, plain) == plain for name, plain in LEAST_SQUARES_SETTINGS.items())

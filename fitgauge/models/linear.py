@@ -6,6 +6,7 @@ from pyspark.ml.param.shared import HasLabelCol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitgauge.errors import NoUsableRowsError
 from fitgauge.functions import algebra
 from fitgauge.models.stages import POINT, ArrayStage, param
 from fitgauge.operators.least_squares import fit_groups
@@ -19,14 +20,22 @@ class LeastSquares(Estimator, ArrayStage, HasLabelCol):
     """
 
     def _fit(self, dataset: DataFrame) -> "LeastSquaresModel":
-        fit = fit_groups(self._with_point(dataset), POINT, self.getLabelCol()).collect()[0]
-        model = LeastSquaresModel(estimates=[*fit.weights, fit.intercept], stdErrors=fit.std_errors)
+        fits = fit_groups(self._with_point(dataset), POINT, self.getLabelCol()).collect()
+        if not fits:
+            raise NoUsableRowsError("no row has valid features and a valid label")
+        (fit,) = fits
+        model = LeastSquaresModel(
+            estimates=[*fit.weights, fit.intercept],
+            stdErrors=fit.std_errors,
+            numInstances=fit.n_rows,
+        )
         return self._copyValues(model)
 
 
 class LeastSquaresModel(Model, ArrayStage):
     estimates = param("estimates", "the features' weights, then the intercept")
     stdErrors = param("stdErrors", "standard errors of the estimates, or None")
+    numInstances = param("numInstances", "the number of training rows")
 
     @property
     def coefficients(self) -> DenseVector:

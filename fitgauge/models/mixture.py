@@ -98,12 +98,12 @@ class MixtureModel(Model, ArrayStage, HasProbabilityCol):
         for weight, mean, covariance in zip(weights, means, covariances):
             spreads, axes = np.linalg.eigh(covariance / np.outer(scale, scale))
             spreads = np.maximum(spreads, MIN_VARIANCE_SHARE)
-            whitening = (axes / np.sqrt(spreads)).T / scale
+            whitening = np.linalg.qr((axes / np.sqrt(spreads)).T, mode="r") / scale
             log_volume = np.log(2 * np.pi * spreads).sum() / 2 + np.log(scale).sum()
             peak = math.log(max(weight, np.finfo(float).tiny)) - log_volume
             offsets = algebra.offsets(algebra.elements(POINT, len(mean)), mean)
-            distance = algebra.squared_norm([algebra.dot(offsets, row) for row in whitening])
-            terms.append(f"{algebra.number(peak)} - {distance} / 2")
+            whitened = [algebra.dot(offsets[i:], row[i:]) for i, row in enumerate(whitening)]
+            terms.append(f"{algebra.number(peak)} - {algebra.squared_norm(whitened)} * 0.5D")
         return terms
 
 
@@ -114,7 +114,8 @@ def _estimate(members: DataFrame, origins: np.ndarray) -> tuple[MixtureModel, fl
     """
     k, d = origins.shape
     pairs = list(zip(*np.triu_indices(d)))
-    offsets = (f"{POINT}[{j}] - {algebra.numbers(origins[:, j])}[component] AS x{j}" for j in range(d))
+    own_origin = [f"{algebra.numbers(coordinates)}[component]" for coordinates in origins.T]
+    offsets = (f"{POINT}[{j}] - {own_origin[j]} AS x{j}" for j in range(d))
     moments = (
         members.selectExpr("component", "share", LOG_DENSITY, *offsets)
         .groupBy("component")

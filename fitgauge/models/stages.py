@@ -11,7 +11,7 @@ from fitgauge.functions.numeric import as_array
 POINT = "_point"
 
 # The columns that every fitted stage reads and writes, named so as not to meet a table's own.
-FEATURES, LABEL, PREDICTION = "_features", "_label", "_prediction"
+FEATURES, LABEL, WEIGHT, PREDICTION = "_features", "_label", "_weight", "_prediction"
 RAW_SCORES, PROBABILITIES, LEAF = "_raw_scores", "_probabilities", "_leaf"
 SQUARED_DISTANCE, LOG_DENSITY = "_squared_distance", "_log_density"
 
@@ -34,6 +34,12 @@ class ArrayStage(HasFeaturesCol, HasPredictionCol, DefaultParamsReadable, Defaul
         return dataset.withColumn(POINT, as_array(dataset, self.getFeaturesCol()))
 
 
+def has_settings(stage: Params, settings: dict) -> bool:
+    """Whether each of the ``settings`` that the stage has a value for is as given."""
+    chosen = {param.name: value for param, value in stage.extractParamMap().items()}
+    return all(chosen.get(name, value) == value for name, value in settings.items())
+
+
 def features_for(stage: Params, values: Column) -> Column:
     """The feature array in the form that ``stage`` reads."""
     return values if isinstance(stage, ArrayStage) else array_to_vector(values)

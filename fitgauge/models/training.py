@@ -3,8 +3,8 @@
 import logging
 import math
 from collections.abc import Hashable, Mapping
+from contextlib import AbstractContextManager, nullcontext
 
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import UnsupportedOperationException
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
@@ -13,23 +13,23 @@ from pyspark.ml.regression import (
     GeneralizedLinearRegressionModel,
     LinearRegressionModel,
 )
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitgauge.errors import NoUsableRowsError, RequestError
 from fitgauge.execution import DEFAULT_PARALLELISM, cached_for_training, run_concurrently
 from fitgauge.functions import algebra
 from fitgauge.functions.numeric import as_double
-from fitgauge.models import stages
+from fitgauge.models import binning, stages
 from fitgauge.models.fitted import FittedModel
-from fitgauge.models.learners import CLASSIFICATION, CLUSTERING, Learner, learner
-from fitgauge.models.linear import LeastSquaresModel
+from fitgauge.models.learners import CLASSIFICATION, CLUSTERING, Learner, as_learner
+from fitgauge.models.linear import LeastSquares, LeastSquaresModel
 from fitgauge.operators.features import ANY_LABELS, BINARY_LABELS, FeatureChoice, Inputs
 from fitgauge.operators.profile import label_counts
 
 log = logging.getLogger(__name__)
 
-# More distinct labels than this means a measured amount was given to a classifier.
+# More distinct labels than this means that a measured amount was given to a classifier.
 MAX_CLASSES = 1_000
 
 STAGE_COLUMNS = {
@@ -57,27 +57,12 @@ def fit(
         features: a count, meaning ``col_0`` and up in stored order, or a list of columns.
         label: the label column; clustering reads none.
         labels: which labels are valid: ``"any"`` finite number, ``"whole"`` or ``"binary"``.
-        on_invalid: ``"error"`` fails on a row with an invalid feature or label, ``"skip"`` drops it.
+        on_invalid: on a row with an invalid feature or label, ``"error"`` or ``"skip"``.
     """
-    algorithm = algorithm if isinstance(algorithm, Learner) else learner(algorithm)
+    algorithm = as_learner(algorithm)
     inputs = inputs_for(table, algorithm, features, label, labels)
-    with cached_for_training(table, inputs.columns) as held:
-        rows = inputs.usable_rows(held, on_invalid)
-        columns = [stages.features_for(algorithm.estimator, inputs.vector(rows))]
-        columns[0] = columns[0].alias(stages.FEATURES, metadata=_vector_metadata(inputs))
-        classes = ()
-        if algorithm.family == CLASSIFICATION:
-            counts = _count_classes(rows, inputs, algorithm)
-            classes, n_rows = _model_classes(counts, inputs, algorithm), sum(counts.values())
-            columns.append(_class_index(inputs.label, classes))
-        else:
-            n_rows = rows.count()
-            columns += [as_double(inputs.label).alias(stages.LABEL)] if inputs.label else []
-        if not n_rows:
-            raise NoUsableRowsError(f"no row has valid values in {', '.join(inputs.columns)}")
-        stage = _on_stage_columns(algorithm.estimator).fit(rows.select(*columns))
-        std_errors = _standard_errors(stage)
-    return FittedModel(algorithm.algorithm, algorithm.family, inputs, classes, n_rows, std_errors, stage)
+    with held_for(algorithm, table, inputs) as held:
+        return _fit_rows(inputs.usable_rows(held, on_invalid), algorithm, inputs)
 
 
 def fit_all(
@@ -113,41 +98,86 @@ def inputs_for(
     return Inputs.of(table, features, needed_label, labels, algorithm.needs_non_negative_features)
 
 
-def _count_classes(rows: DataFrame, inputs: Inputs, algorithm: Learner) -> dict[float, int]:
-    counts = dict(label_counts(rows, label=inputs.label).take(MAX_CLASSES + 1))
+def held_for(
+    algorithm: Learner, table: DataFrame, inputs: Inputs
+) -> AbstractContextManager[DataFrame]:
+    """The table, cached if the algorithm reads it often enough to repay that."""
+    if algorithm.fits_in_one_pass:
+        return nullcontext(table)
+    return cached_for_training(table, inputs.columns)
+
+
+def _fit_rows(rows: DataFrame, algorithm: Learner, inputs: Inputs) -> FittedModel:
+    estimator = _on_stage_columns(algorithm.estimator)
+    classes, cuts = (), None
+    if isinstance(estimator, LeastSquares):
+        stage = estimator.fit(_examples(rows, inputs, classes))
+        n_rows = stage.getOrDefault("numInstances")
+    else:
+        classes, n_rows = _classes_and_count(rows, algorithm, inputs)
+        examples = _examples(rows, inputs, classes)
+        n_features = len(inputs.terms)
+        if algorithm.is_named and binning.pooling_pays(estimator, n_rows, n_features, len(classes)):
+            cuts = binning.find_cuts(examples, estimator.getMaxBins())
+            examples = binning.pooled_cells(examples, cuts, by_class=bool(classes))
+            estimator.setWeightCol(stages.WEIGHT)
+        stage = estimator.fit(_described(examples, estimator, n_features, len(classes)))
+    return FittedModel(
+        algorithm=algorithm.algorithm,
+        family=algorithm.family,
+        inputs=inputs,
+        stage=stage,
+        n_rows=n_rows,
+        classes=classes,
+        cuts=cuts,
+        std_errors=_standard_errors(stage),
+    )
+
+
+def _classes_and_count(rows: DataFrame, algorithm: Learner, inputs: Inputs) -> tuple[tuple, int]:
+    """A classifier's labels, checked against what it can take, and the number of rows."""
+    is_classifier = algorithm.family == CLASSIFICATION
+    counts = {}
+    if is_classifier:
+        counts = dict(label_counts(rows, label=inputs.label).take(MAX_CLASSES + 1))
+    n_rows = sum(counts.values()) if is_classifier else rows.count()
+    if not n_rows:
+        raise NoUsableRowsError(f"no row has valid values in {', '.join(inputs.columns)}")
     limit = 2 if algorithm.needs_two_classes else MAX_CLASSES
     if len(counts) > limit:
         raise RequestError(f"{algorithm.algorithm} takes at most {limit} classes in {inputs.label}")
     if len(counts) == 1:
         log.warning("%s has one class only; a classifier needs two to learn", inputs.label)
-    return counts
+    # A 0/1 task keeps both classes, except in naive Bayes, which cannot have one without rows.
+    keeps_both = inputs.labels == BINARY_LABELS and not isinstance(algorithm.estimator, NaiveBayes)
+    return ((0.0, 1.0) if is_classifier and keeps_both else tuple(sorted(counts))), n_rows
 
 
-def _model_classes(counts: dict[float, int], inputs: Inputs, algorithm: Learner) -> tuple:
-    """The labels present. A 0/1 task keeps both, except in naive Bayes, which needs rows of each."""
-    if inputs.labels == BINARY_LABELS and not isinstance(algorithm.estimator, NaiveBayes):
-        return 0.0, 1.0
-    return tuple(sorted(counts))
+def _examples(rows: DataFrame, inputs: Inputs, classes: tuple[float, ...]) -> DataFrame:
+    """The feature array and any label. Classes are renumbered from 0, as MLlib needs."""
+    features = inputs.vector(rows).alias(stages.FEATURES)
+    if not inputs.label:
+        return rows.select(features)
+    label = as_double(inputs.label)
+    if classes:
+        label = F.array_position(F.expr(algebra.numbers(classes)), label) - 1.0
+    return rows.select(features, label.alias(stages.LABEL))
 
 
-def _class_index(label: str, classes: tuple[float, ...]) -> Column:
-    """Classes renumbered from 0, as MLlib needs. The metadata spares it a pass to count them."""
-    index = F.array_position(F.expr(algebra.numbers(classes)), as_double(label)) - 1.0
-    nominal = {"type": "nominal", "num_vals": max(2, len(classes))}
-    return index.alias(stages.LABEL, metadata={"ml_attr": nominal})
-
-
-def _vector_metadata(inputs: Inputs) -> dict:
-    return {"ml_attr": {"num_attrs": len(inputs.terms)}}
+def _described(examples: DataFrame, estimator: Estimator, n_features: int, k: int) -> DataFrame:
+    """Add the metadata that spares MLlib its own passes to count features and classes."""
+    features = stages.features_for(estimator, F.col(stages.FEATURES))
+    examples = examples.withColumn(stages.FEATURES, features)
+    examples = examples.withMetadata(stages.FEATURES, {"ml_attr": {"num_attrs": n_features}})
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, k)}}
+    return examples.withMetadata(stages.LABEL, nominal) if k else examples
 
 
 def _on_stage_columns(estimator: Estimator) -> Estimator:
-    columns = dict(STAGE_COLUMNS)
+    columns = {name: column for name, column in STAGE_COLUMNS.items() if estimator.hasParam(name)}
     if isinstance(estimator, (DecisionTreeClassifier, DecisionTreeRegressor)):
         columns["leafCol"] = stages.LEAF
-    return estimator.copy(
-        {estimator.getParam(name): column for name, column in columns.items() if estimator.hasParam(name)}
-    )
+    return estimator.copy({estimator.getParam(name): column for name, column in columns.items()})
 
 
 def _standard_errors(stage: Model) -> tuple[float, ...] | None:
@@ -158,7 +188,6 @@ def _standard_errors(stage: Model) -> tuple[float, ...] | None:
     elif isinstance(stage, (LinearRegressionModel, GeneralizedLinearRegressionModel)):
         try:
             errors = stage.summary.coefficientStandardErrors
-        except (UnsupportedOperationException, Py4JJavaError) as error:
-            if "No Std. Error" not in str(error):
-                raise
+        except UnsupportedOperationException:
+            return None
     return tuple(errors) if errors and all(map(math.isfinite, errors)) else None

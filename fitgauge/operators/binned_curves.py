@@ -54,9 +54,9 @@ def evenly_spaced_points(
     first_point = (n_points + 1 - F.col("place")).alias("point_index")
     counts = placed.groupBy(*by, first_point).agg(*outcome_counts())
     descending = F.array_prepend(F.reverse("cuts"), F.lit(None).cast("double"))
-    thresholds = lookup.table.select(*by, F.posexplode(descending).alias("point_index", "threshold"))
     points = (
-        thresholds.withColumns({"positives": F.lit(0), "negatives": F.lit(0)})
+        lookup.table.select(*by, F.posexplode(descending).alias("point_index", "threshold"))
+        .withColumns({"positives": F.lit(0), "negatives": F.lit(0)})
         .unionByName(counts, allowMissingColumns=True)
         .groupBy(*by, "point_index")
         .agg(*(F.max(name).alias(name) for name in ("threshold", "positives", "negatives")))

@@ -3,9 +3,9 @@
 A curve needs, at each distinct score, the positives and negatives that score at least as high.
 A window over a whole model would give that in a single task. Instead:
 
-1. Rows are counted per distinct score, so ties collapse before the shuffle.
-2. The score axis is cut into slices at quantiles of all scores. A group's part of a slice is no
+1. The score axis is cut into slices at quantiles of all scores. A group's part of a slice is no
    larger than the slice, so one set of cuts balances every group. The cuts never affect results.
+2. Rows are counted per distinct score, so ties collapse before the shuffle.
 3. Each slice gets an opening row with the totals of the slices above it.
 4. A running sum inside each slice, starting from its opening row, gives the exact counts.
 """
@@ -13,6 +13,7 @@ A window over a whole model would give that in a single task. Instead:
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +21,11 @@ from pyspark.sql import functions as F
 from fitgauge.execution import task_slots
 from fitgauge.functions.numeric import as_double, is_finite
 from fitgauge.functions.rates import COUNTS, rate
+from fitgauge.operators.quantiles import SKETCH_ACCURACY, group_quantiles
+
+# Slices are hashed to tasks, which evens out only if each task gets many.
+SLICES_PER_TASK, MAX_SLICES = 32, 65_536
 
-SLICES_PER_TASK = 4
 AREAS = ("area_under_roc", "area_under_pr")
 
 
@@ -42,39 +46,48 @@ def ranked_rows(
 
 def outcome_counts() -> list[Column]:
     """Aggregates that count ranked rows as ``positives`` and ``negatives``."""
-    is_positive = F.col("is_positive")
-    return [F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives")]
+    return [
+        F.expr("sum(int(is_positive)) AS positives"),
+        F.expr("sum(int(NOT is_positive)) AS negatives"),
+    ]
 
 
-def curve_points(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def curve_points(ranked: DataFrame, by: Sequence[str] = (), numbered: bool = False) -> DataFrame:
     """One row per group and distinct score, and a starting row that calls nothing positive.
 
-    ``point_index`` counts from the start (0, null ``threshold``) down the scores. ``positives``
-    and ``negatives`` count the rows at the threshold, ``tp`` and ``fp`` those at or above it, and
-    ``n_positive`` and ``n_negative`` those of the whole group.
+    ``positives`` and ``negatives`` count the rows at the ``threshold`` (null at the start), ``tp``
+    and ``fp`` those at or above it, and ``n_positive`` and ``n_negative`` those of the whole group.
+
+    ``numbered`` adds ``point_index``, from 0 at the start down the scores. That costs a second
+    read of the shuffled scores, as the opening rows must then count distinct ones.
     """
-    counts = ranked.groupBy(*by, F.col("score").alias("threshold")).agg(*outcome_counts())
-    slicer = Bucketizer(splits=_slice_bounds(ranked), inputCol="threshold", outputCol="_slice")
-    counts = slicer.transform(counts).withColumn("_points", F.lit(1).cast("long"))
+    sliced = _with_slice(ranked)
+    in_slice = ["_slice", *by]
+    counts = sliced.groupBy(*in_slice, F.col("score").alias("threshold")).agg(*outcome_counts())
+    running = {"positives": "tp", "negatives": "fp"}
+    if numbered:
+        running["_points"] = "point_index"
+        counts = counts.withColumn("_points", F.lit(1).cast("long"))
+        totals = counts.groupBy(*in_slice).agg(*(F.sum(name).alias(name) for name in running))
+    else:
+        totals = sliced.groupBy(*in_slice).agg(*outcome_counts())
     so_far = (
-        Window.partitionBy(*by, "_slice")
+        Window.partitionBy(*in_slice)
         .orderBy(F.desc_nulls_first("threshold"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        counts.unionByName(_opening_rows(counts, by), allowMissingColumns=True)
+        counts.unionByName(_opening_rows(totals, by, list(running)), allowMissingColumns=True)
         .select(
             *by,
-            F.sum("_points").over(so_far).alias("point_index"),
             "threshold",
             "positives",
             "negatives",
-            F.sum("positives").over(so_far).alias("tp"),
-            F.sum("negatives").over(so_far).alias("fp"),
+            *(F.sum(name).over(so_far).alias(total) for name, total in running.items()),
             F.max("n_positive").over(so_far).alias("n_positive"),
             F.max("n_negative").over(so_far).alias("n_negative"),
         )
-        .where("threshold IS NOT NULL OR point_index = 0")
+        .where("threshold IS NOT NULL OR tp + fp = 0")
     )
 
 
@@ -87,7 +100,8 @@ def curve_areas(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     precision = "try_divide(tp, tp + fp)"
     previous = f"coalesce(try_divide(tp - positives, tp + fp - positives - negatives), {precision})"
-    roc = "try_divide(sum(negatives * (tp - positives / 2)), double(sum(positives)) * sum(negatives))"
+    pairs = "double(sum(positives)) * sum(negatives)"
+    roc = f"try_divide(sum(negatives * (tp - positives / 2)), {pairs})"
     pr = f"try_divide(sum(positives * ({precision} + {previous}) / 2), sum(positives))"
     return points.groupBy(*by).agg(
         F.sum("positives").alias("n_positive"),
@@ -98,7 +112,7 @@ def curve_areas(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def roc_curve(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``fpr`` and ``tpr`` at each point, from (0, 0) to (1, 1), for groups with both classes."""
+    """``fpr`` and ``tpr`` at each numbered point, for the groups with both classes."""
     return points.where("n_positive > 0 AND n_negative > 0").select(
         *by,
         "point_index",
@@ -109,7 +123,7 @@ def roc_curve(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def precision_recall_curve(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``recall`` and ``precision`` at each threshold, for groups with a positive row."""
+    """``recall`` and ``precision`` at each numbered point, for the groups with a positive row."""
     return _confusion_at_thresholds(points).select(
         *by,
         "point_index",
@@ -128,23 +142,26 @@ def best_f1_threshold(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _confusion_at_thresholds(points: DataFrame) -> DataFrame:
     missed = {"fn": F.expr("n_positive - tp"), "tn": F.expr("n_negative - fp")}
-    return points.where("n_positive > 0 AND point_index > 0").withColumns(missed)
+    return points.where("n_positive > 0 AND threshold IS NOT NULL").withColumns(missed)
 
 
-def _slice_bounds(ranked: DataFrame) -> list[float]:
-    slices = SLICES_PER_TASK * task_slots(ranked.sparkSession)
-    cuts = ranked.approxQuantile("score", [i / slices for i in range(1, slices)], 0.5 / slices)
-    return [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
+def _with_slice(ranked: DataFrame) -> DataFrame:
+    """Add ``_slice``. On a large cluster, each gap between quantiles is divided evenly."""
+    n_slices = min(MAX_SLICES, SLICES_PER_TASK * task_slots(ranked.sparkSession))
+    shares = np.linspace(0, 1, min(n_slices, SKETCH_ACCURACY // 2) + 1)
+    quantiles = group_quantiles(ranked, "score", shares).collect()[0].quantiles or shares
+    cuts = np.unique(np.interp(np.arange(1, n_slices) / n_slices, shares, quantiles))
+    splits = [-math.inf, *cuts[np.isfinite(cuts)].tolist(), math.inf]
+    sliced = Bucketizer(splits=splits, inputCol="score", outputCol="_slice").transform(ranked)
+    return sliced.withColumn("_slice", F.col("_slice").cast("int"))
 
 
-def _opening_rows(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """For each slice, the counts of all higher slices and the totals of its group."""
-    carried = ("_points", "positives", "negatives")
-    slices = counts.groupBy(*by, "_slice").agg(*(F.sum(name).alias(name) for name in carried))
+def _opening_rows(totals: DataFrame, by: Sequence[str], carried: Sequence[str]) -> DataFrame:
+    """For each slice, the ``carried`` counts of all higher slices and the totals of its group."""
     from_top = Window.partitionBy(*by).orderBy(F.desc("_slice"))
     higher = from_top.rowsBetween(Window.unboundedPreceding, -1)
     whole = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return slices.select(
+    return totals.select(
         *by,
         "_slice",
         F.sum("positives").over(whole).alias("n_positive"),

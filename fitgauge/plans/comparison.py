@@ -22,15 +22,13 @@ def score_side_by_side(
     Gives one row per input row and model: the ``keep`` columns, ``label``, the model's name under
     ``key``, its ``prediction``, and for a two-class model the ``score`` that ranks the rows.
     """
-    for inputs in dict.fromkeys(model.inputs for model in models.values()):
-        table = inputs.usable_rows(table)
     outputs = [f"_model_{i}" for i in range(len(models))]
     for output, (name, model) in zip(outputs, models.items()):
         is_binary = report_kind(model) == BINARY
         score = model.ranking(positive_label(model)) if is_binary else as_double(F.lit(None))
         outcome = F.struct(F.lit(name).alias(key), "prediction", score.alias("score"))
-        table = model.score(table).withColumn(output, outcome)
-    label = as_double(inputs.label).alias("label")
+        table = model.score_usable(table).withColumn(output, outcome)
+    label = as_double(model.inputs.label).alias("label")
     return table.select(*keep, label, F.inline(F.array(*outputs)))
 
 

@@ -9,10 +9,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from fitgauge.execution import cached, cached_for_training
+from fitgauge.execution import cached
 from fitgauge.models.fitted import FittedModel
-from fitgauge.models.learners import Learner, learner
-from fitgauge.models.training import fit, inputs_for
+from fitgauge.models.learners import Learner, as_learner
+from fitgauge.models.training import fit, held_for, inputs_for
 from fitgauge.operators.features import ANY_LABELS, FeatureChoice
 from fitgauge.plans.reports import Report, build_report, outcomes
 from fitgauge.sources.small import small_frame
@@ -33,7 +33,7 @@ class Evaluation:
     @property
     def scored(self) -> DataFrame:
         """The usable rows of the table with the model's outputs appended."""
-        return self.model.score(self.model.inputs.usable_rows(self.table))
+        return self.model.score_usable(self.table)
 
     def publish(self, name: str, output_dir: str | None = None) -> "Evaluation":
         """Log the report and timings. With ``output_dir``, also store everything there.
@@ -67,10 +67,10 @@ def evaluate(
     The report describes the training rows, which flatters the model, unless a ``holdout`` table is
     given. The other arguments are those of :func:`fitgauge.fit`.
     """
-    algorithm = algorithm if isinstance(algorithm, Learner) else learner(algorithm)
-    columns = inputs_for(table, algorithm, features, label, labels).columns
+    algorithm = as_learner(algorithm)
+    inputs = inputs_for(table, algorithm, features, label, labels)
     started = time.perf_counter()
-    with cached_for_training(table, columns) as held:
+    with held_for(algorithm, table, inputs) as held:
         model = fit(held, algorithm, features, label=label, labels=labels, on_invalid=on_invalid)
         fitting = {"fit": time.perf_counter() - started}
         if holdout is None:
@@ -88,9 +88,8 @@ def assess(
     Rows are scored once and their few outcome columns cached, so that the report's aggregations
     do not repeat the scoring, nor carry its cost in their timing.
     """
-    model.inputs.check(table)
     seconds = {}
-    results = outcomes(model, model.score(model.inputs.usable_rows(table, on_invalid)))
+    results = outcomes(model, model.score_usable(table, on_invalid))
     with cached(results):
         with _timed(seconds, "score"):
             n_rows = results.count()

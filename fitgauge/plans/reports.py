@@ -12,7 +12,7 @@ from fitgauge.models import diagnostics
 from fitgauge.models.fitted import FittedModel
 from fitgauge.models.learners import CLASSIFICATION, CLUSTERING, REGRESSION
 from fitgauge.operators import confusion, curves
-from fitgauge.operators.features import BINARY_LABELS, WHOLE_LABELS
+from fitgauge.operators.features import BINARY_LABELS
 from fitgauge.operators.least_squares import NOISE
 from fitgauge.sources.small import SmallTable, small_frame
 
@@ -150,7 +150,8 @@ def _binary_report(model: FittedModel, results: DataFrame, cells: SmallTable) ->
     metrics = _only_row(confusion.with_rates(counts)) | _areas(results, positive)
 
     def points() -> DataFrame:
-        return curves.curve_points(curves.ranked_rows(results, "score", positive=positive))
+        ranked = curves.ranked_rows(results, "score", positive=positive)
+        return curves.curve_points(ranked, numbered=True)
 
     tables = {"confusion": cells, "coefficients": diagnostics.coefficients(model)}
     deferred = {
@@ -175,7 +176,8 @@ def _regression_report(model: FittedModel, results: DataFrame, on_training_rows:
     label, prediction = F.col("label"), F.col("prediction")
     is_linear = isinstance(model.stage, diagnostics.LINEAR_REGRESSIONS)
     extra = _linear_aggregates(label, prediction) if is_linear else {}
-    moments = results.agg(*error_moments(label, prediction), *(v.alias(k) for k, v in extra.items()))
+    named = (aggregate.alias(name) for name, aggregate in extra.items())
+    moments = results.agg(*error_moments(label, prediction), *named)
     found = _only_row(moments.select(*error_metrics(), "label_mean", "label_variance", *extra))
     metrics = {name: found[name] for name in ERROR_METRICS}
     if is_linear:
@@ -246,8 +248,8 @@ def _clustering_report(model: FittedModel, results: DataFrame, on_training_rows:
         elif on_training_rows and getattr(model.stage, "hasSummary", False):
             metrics[name] = getattr(model.stage.summary, in_summary, None)
     weights = getattr(model.stage, "weights", [None] * k)
-    clusters = (found.get(cluster, {}) for cluster in range(k))
-    rows = ((i, cluster.get("n", 0), cluster.get("sse"), weights[i]) for i, cluster in enumerate(clusters))
+    clusters = (found.get(cluster, {"n": 0, "sse": None}) for cluster in range(k))
+    rows = ((i, cluster["n"], cluster["sse"], weights[i]) for i, cluster in enumerate(clusters))
     tables = {
         "clusters": SmallTable("cluster int, n bigint, sse double, weight double", rows),
         "centers": diagnostics.centers(model),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitgauge.errors import RequestError
-from fitgauge.execution import DEFAULT_PARALLELISM
+from fitgauge.execution import DEFAULT_PARALLELISM, keep_generated_code_compilable
 from fitgauge.functions.numeric import fails, finite_or_null, is_finite
 from fitgauge.models.learners import (
     ALGORITHMS,
@@ -34,6 +34,7 @@ from fitgauge.sources.small import small_frame
 log = logging.getLogger(__name__)
 
 OK = "ok"
+USABLE_COUNTS = ("n_points", "n_labelled", "n_labels")
 
 # Each request is a fit of its own, so a longer plan is refused rather than run for days.
 MAX_REQUESTS = 10_000
@@ -53,6 +54,7 @@ def check_plan(plan: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     ``n_rows`` and, for classification, ``n_classes``. Each table is scanned at most once, however
     many requests name it.
     """
+    keep_generated_code_compilable(plan.sparkSession)
     requests = _check_schemas(plan, tables)
     classifies = F.col("family") == CLASSIFICATION
     demands = (
@@ -65,8 +67,8 @@ def check_plan(plan: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
         sizes = {name: _usable_counts(tables[name], *demand) for name, *demand in demands}
         requests = requests.join(stack(sizes, "input_table"), ["input_table", "n_features"], "left")
     else:
-        requests = requests.withColumns(dict.fromkeys(("n_points", "n_labelled", "n_labels"), F.lit(0)))
-    requests = requests.fillna(0, ["n_points", "n_labelled", "n_labels"])
+        requests = requests.withColumns(dict.fromkeys(USABLE_COUNTS, F.lit(0)))
+    requests = requests.fillna(0, USABLE_COUNTS)
 
     too_many = classifies & F.col("algorithm").isin(*TWO_CLASS_ALGORITHMS) & (F.col("n_labels") > 2)
     is_ok = F.col("status") == OK

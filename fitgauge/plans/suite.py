@@ -94,7 +94,7 @@ def for_each_experiment(
     work: Callable[[Experiment, DataFrame], Result],
     parallelism: int = DEFAULT_PARALLELISM,
 ) -> dict[str, Result]:
-    """Call ``work`` with each experiment and a shared, cached copy of its table, several at once."""
+    """Call ``work`` with each experiment and a shared cache of its table, several at once."""
     experiments = list(experiments)
     names = [experiment.name for experiment in experiments]
     if len(set(names)) < len(names):

@@ -17,6 +17,7 @@ DISK_STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -54,6 +55,7 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 def _first_in_batch(batches: Batches, keys: list[str]) -> Batches:
     for batch in batches:
-        numbered = pa.table(batch.select(keys)).append_column("_at", pa.array(np.arange(len(batch))))
+        positions = pa.array(np.arange(len(batch)))
+        numbered = pa.table(batch.select(keys)).append_column("_at", positions)
         first = numbered.group_by(keys, use_threads=False).aggregate([("_at", "min")])
         yield batch.take(first["_at_min"].combine_chunks())

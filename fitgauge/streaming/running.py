@@ -59,7 +59,7 @@ def keep_derived(
     name: str,
     every: str | None,
 ) -> Running:
-    """After each batch, replace ``<work_dir>/<name>`` by ``derive`` of a small running aggregate."""
+    """After each batch, replace ``<work_dir>/<name>`` by ``derive`` of small running totals."""
     spark = totals.sparkSession
     schema = derive(spark.createDataFrame([], totals.schema)).schema
     table = VersionedTable(spark, posixpath.join(work_dir, name), schema)

@@ -14,7 +14,9 @@ from fitgauge.streaming.running import Running, keep_upserted, start
 SCORES, QUARANTINE = "scores", "quarantine"
 
 
-def pinned_model(spark: SparkSession, work_dir: str, train: Callable[[], FittedModel]) -> FittedModel:
+def pinned_model(
+    spark: SparkSession, work_dir: str, train: Callable[[], FittedModel]
+) -> FittedModel:
     """The model stored with a stream. It is trained on the first start only, then always loaded."""
     path = posixpath.join(work_dir, "model")
     if not FittedModel.is_saved(spark, path):

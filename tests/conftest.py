@@ -36,9 +36,33 @@ def spark():
 def tables_named(tmp_path_factory):
     """The folder of the made-up tables, or of a set of tables in TEST_DATA_DIR."""
     built = made_up.write_tables(tmp_path_factory.mktemp("tables"))
-    return lambda name: built if name == MADE_UP else os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+    def folder(name):
+        return built if name == MADE_UP else os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+    return folder
 
 
 @pytest.fixture(scope="session")
 def data_dir(request, tables_named):
     return tables_named(request.config.getoption("--tables", MADE_UP))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def set_value(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield set_value
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def no_coalescing(configure):
+    """Keep every shuffle partition, as happens when a table is large."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -129,7 +129,8 @@ def test_regression_report(spark, data_dir, flags):
 
 
 def test_coefficient_inference_names_terms_whatever_their_stored_order(spark, data_dir, amounts):
-    found = {row.term: row[1:] for row in regressors.coefficient_inference(spark, data_dir).collect()}
+    result = regressors.coefficient_inference(spark, data_dir)
+    found = {row.term: row[1:] for row in result.collect()}
     for term, values in zip(TERMS, brute_force.least_squares_tests(amounts.x, amounts.y)):
         assert_close(found.pop(term), [*values, len(amounts.y) - 5], 1e-6)
     assert not found

@@ -101,6 +101,7 @@ def test_tree_depth_sweep(spark, data_dir, training, holdout):
     for row in result:
         assert (row.n_train, row.n_holdout) == (len(training.y), len(holdout.y))
         assert 1 <= row.n_leaves <= 2**row.max_depth
-        for accuracy, (_, x, y) in ((row.train_accuracy, training), (row.holdout_accuracy, holdout)):
+        accuracies = row.train_accuracy, row.holdout_accuracy
+        for accuracy, (_, x, y) in zip(accuracies, (training, holdout)):
             shares = brute_force.greedy_class_shares(training.x, training.y, row.max_depth, x)
             assert abs(accuracy - np.mean(shares.argmax(axis=1) == y)) <= 0.01 + 1.5 / len(y) ** 0.5

@@ -25,7 +25,8 @@ def chances(data_dir):
 def test_saved_model_scoring_replaces_its_table(spark, data_dir, chances, tmp_path):
     incoming = stored(data_dir, "incoming_samples").sort_values(["row_id", "revision"])
     serving.saved_model_scoring(spark, data_dir, str(tmp_path))
-    result = frame(serving.saved_model_scoring(spark, data_dir, str(tmp_path)), "row_id", "revision")
+    rerun = serving.saved_model_scoring(spark, data_dir, str(tmp_path))
+    result = frame(rerun, "row_id", "revision")
     expected = chances(incoming[FEATURES].to_numpy())
     assert list(result.row_id) == list(incoming.row_id)
     assert_close(result.probability, expected, 1e-6)

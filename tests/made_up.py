@@ -112,7 +112,8 @@ def multiclass_samples(random, n):
 def regression_samples(random, n):
     x = amounts(random, n, 4)
     x[100:112, 3] = 2 * x[100:112, 1]
-    table = observations(random, x, x @ [8, -3, 4, 0] + 5 * random.standard_t(4, n), order=[2, 0, 1, 3])
+    labels = x @ [8, -3, 4, 0] + 5 * random.standard_t(4, n)
+    table = observations(random, x, labels, order=[2, 0, 1, 3])
     segments = table["segment"].to_pylist()
     segments[100:123] = ["dependent"] * 12 + ["five rows"] * 5 + ["six rows"] * 6
     return table.set_column(1, "segment", pa.array(segments))
