@@ -7,8 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -43,6 +44,9 @@ def keep_generated_code_compilable(spark: SparkSession) -> None:
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep ``table`` in memory or on disk inside the block. Lost blocks are recomputed."""
+    if table.storageLevel != StorageLevel.NONE:
+        yield table
+        return
     table.persist()
     try:
         yield table
@@ -57,7 +61,7 @@ def cached_for_training(table: DataFrame, columns: Iterable[str]) -> Iterator[Da
     A table that is already cached is used as it is, which lets many fits share one copy. A table
     stored in fewer splits than there are cores is spread out; larger ones are never shuffled.
     """
-    if table.is_cached:
+    if table.storageLevel != StorageLevel.NONE:
         yield table
         return
     unused = set(table.columns) - set(columns)
@@ -97,3 +101,19 @@ def map_batches(
     """``mapInArrow`` that ships the function's code, so executors need no copy of this package."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return table.mapInArrow(function, schema)
+
+
+def sum_over_rows(points: DataFrame, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Add up a vector ``statistic`` of each batch of a table's one array column, as a matrix.
+
+    Each task sends one vector into the shuffle, where Spark sums them position by position.
+    """
+
+    def add_up(batches: Batches) -> Batches:
+        matrices = (batch[0].flatten().to_numpy().reshape(len(batch), -1) for batch in batches)
+        total = np.atleast_1d(sum(map(statistic, matrices), 0.0))
+        yield pa.record_batch({"position": np.arange(len(total)), "value": total})
+
+    parts = map_batches(points, add_up, StructType.fromDDL("position bigint, value double"))
+    totals = parts.groupBy("position").sum("value").collect()
+    return np.array([total for _, total in sorted(totals)])

@@ -98,9 +98,10 @@ def cluster_count_sweep(
     experiment = STANDARD_EXPERIMENTS["kmeans"]
     table = read_table(spark, data_dir, experiment.table)
     inputs = experiment.inputs(table)
+    estimator = experiment.learner().estimator_for(len(inputs.terms))
     with cached_for_training(table, inputs.columns) as held:
         points = inputs.usable_rows(held).select(inputs.vector(held).alias("features"))
-        solutions = experiment.learner().estimator.sweep(points, cluster_counts)
+        solutions = estimator.sweep(points, cluster_counts)
     rows = (
         (k, cluster, int(solution.sizes[cluster]), solution.costs[cluster], *center)
         for k, solution in zip(cluster_counts, solutions)

@@ -4,8 +4,6 @@ Entries with a missing or non-finite label or prediction are left out; repeated
 binary model's positive class is the largest label anywhere in its log.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binary_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each binary model's positive class and its two-by-two confusion counts."""
-    return _binary_counts(spark, data_dir, MODEL)
+    return confusion.binary_confusion(read_table(spark, data_dir, "binary_scores"), MODEL)
 
 
 def binary_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +32,9 @@ def binary_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_binary_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each binary model's counts and main rates down by segment, to find where it fails."""
     by = [*MODEL, "segment"]
-    counts = _binary_counts(spark, data_dir, by)
+    scores = read_table(spark, data_dir, "binary_scores")
+    cells = confusion.positive_labels(scores, MODEL).attach(confusion.confusion_cells(scores, by))
+    counts = confusion.binary_counts(cells, by, F.col("positive_label"))
     return counts.select(*by, *COUNTS, *rates(["precision", "recall", "accuracy"]))
 
 
@@ -68,9 +68,3 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = read_tables(spark, data_dir, ("binary_scores", "multiclass_scores", "regression_scores"))
     entries = {name: log.select(*MODEL, "label", "prediction") for name, log in logs.items()}
     return leaderboard(read_table(spark, data_dir, "model_catalog"), stack(entries, "log"))
-
-
-def _binary_counts(spark: SparkSession, data_dir: str, by: Sequence[str]) -> DataFrame:
-    scores = read_table(spark, data_dir, "binary_scores")
-    cells = confusion.positive_labels(scores, MODEL).attach(confusion.confusion_cells(scores, by))
-    return confusion.binary_counts(cells, [*by, "positive_label"], F.col("positive_label"))

@@ -20,7 +20,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitgauge.models.stages import FEATURES, LABEL, WEIGHT, has_settings
+from fitgauge.models.stages import FEATURES, LABEL, WEIGHT, agrees, settings_of
 from fitgauge.operators.quantiles import SKETCH_ACCURACY, group_quantiles
 
 # For each feature, the ascending values at which a new bin starts.
@@ -34,7 +34,7 @@ POOLABLE_SETTINGS = {"minInstancesPerNode": 1, "subsamplingRate": 1.0}
 
 def pooling_pays(estimator: Estimator, n_rows: int, n_features: int, n_classes: int) -> bool:
     """Whether the estimator can learn from cells, and there are sure to be fewer than rows."""
-    if not (isinstance(estimator, POOLABLE) and has_settings(estimator, POOLABLE_SETTINGS)):
+    if not (isinstance(estimator, POOLABLE) and agrees(settings_of(estimator), POOLABLE_SETTINGS)):
         return False
     if isinstance(estimator, GBTRegressor) and estimator.getLossType() != "squared":
         return False

@@ -56,7 +56,7 @@ def summarize(points: DataFrame, k: int, seed: int) -> Summary:
     """Condense the rows into enough weighted points to choose ``k`` centres from."""
     size = SUMMARY_POINTS + SUMMARY_POINTS_PER_CLUSTER * k
     vectors = points.withColumn("features", array_to_vector(F.col(POINT)))
-    seeding = KMeans(k=size, maxIter=0, seed=seed).fit(vectors)
+    seeding = KMeans(k=size, maxIter=0, solver="row", seed=seed).fit(vectors)
     seeds = np.array(seeding.clusterCenters())
     if len(seeds) == 1:
         # All rows are the same point. MLlib cannot assign rows with a model of one centre.

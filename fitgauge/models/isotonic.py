@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Estimator
 from pyspark.ml.param import TypeConverters
 from pyspark.ml.param.shared import HasLabelCol
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -10,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitgauge.execution import Batches, cached, map_batches
-from fitgauge.models.stages import POINT, ArrayStage, param
+from fitgauge.models.stages import POINT, StandIn, param
 
 # Each sweep about halves the blocks of noisy data. Whatever is left over, MLlib pools.
 MAX_SWEEPS = 32
 
 
-class PooledIsotonicRegression(Estimator, ArrayStage, HasLabelCol):
+class PooledIsotonicRegression(StandIn, HasLabelCol):
     """MLlib's isotonic regression, on rows condensed in two ways that leave the curve unchanged.
 
     MLlib sorts each range of the feature in one task's memory, and cannot divide rows of equal

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Model
 from pyspark.ml.param import TypeConverters
 from pyspark.ml.param.shared import HasMaxIter, HasSeed, HasTol
 from pyspark.sql import DataFrame
@@ -23,15 +23,28 @@ from fitgauge.models.centers import (
     refine,
     summarize,
 )
-from fitgauge.models.stages import POINT, SQUARED_DISTANCE, ArrayStage, param
+from fitgauge.models.stages import POINT, SQUARED_DISTANCE, ArrayStage, StandIn, param
 
 # A group that holds fewer points of its parent's summary is summarised afresh before its split.
 MIN_SUMMARY_POINTS = 8
+SPLIT_TOLERANCE = 1e-4
 
+# Models are applied as generated code, which gets slow to compile. Larger ones are left to MLlib.
+MAX_MODEL_VALUES = 2_048
 
-class Clusterer(Estimator, ArrayStage, HasMaxIter, HasTol, HasSeed):
+
+class Clusterer(StandIn, HasMaxIter, HasSeed):
     k = param("k", "the number of clusters", TypeConverters.toInt)
 
+    @classmethod
+    def covers(cls, settings: dict, n_features: int) -> bool:
+        size = settings["k"] * cls.values_per_cluster(n_features)
+        return size <= MAX_MODEL_VALUES and super().covers(settings, n_features)
+
+    @staticmethod
+    def values_per_cluster(n_features: int) -> int:
+        return n_features
+
     def getK(self) -> int:
         k = self.getOrDefault("k")
         if k < 2:
@@ -42,10 +55,11 @@ class Clusterer(Estimator, ArrayStage, HasMaxIter, HasTol, HasSeed):
         return self._with_point(dataset).select(POINT)
 
 
-class MultiStartKMeans(Clusterer):
+class MultiStartKMeans(Clusterer, HasTol):
     """Euclidean k-means from the best of many starts; see :mod:`fitgauge.models.centers`."""
 
-    defaults = {"k": 2, "maxIter": 20, "tol": 1e-4}
+    defaults = {"k": 2, "maxIter": 20, "tol": 1e-4, "seed": 0}
+    assumes = {"distanceMeasure": "euclidean", "initMode": "k-means||", "initSteps": 2}
 
     def sweep(self, dataset: DataFrame, cluster_counts: Sequence[int]) -> list[Solution]:
         """The centres, sizes and costs for each cluster count, all from the same passes."""
@@ -95,7 +109,8 @@ class MultiStartBisectingKMeans(Clusterer):
         "the fewest rows, or below 1 the smallest share of rows, that a group needs to be split",
         TypeConverters.toFloat,
     )
-    defaults = {"k": 4, "maxIter": 20, "tol": 1e-4, "minDivisibleClusterSize": 1.0}
+    defaults = {"k": 4, "maxIter": 20, "minDivisibleClusterSize": 1.0, "seed": 0}
+    assumes = {"distanceMeasure": "euclidean"}
 
     def _fit(self, dataset: DataFrame) -> "SplitTreeModel":
         points, k = self._points(dataset), self.getK()
@@ -134,7 +149,7 @@ class MultiStartBisectingKMeans(Clusterer):
             good_starts(summary, 2, self.getSeed(), f"_path = {path!r}")
             for path, summary in level.items()
         ]
-        splits = refine(groups, contests, self.getMaxIter(), self.getTol())
+        splits = refine(groups, contests, self.getMaxIter(), SPLIT_TOLERANCE)
         halves = {}
         for (path, summary), split in zip(level.items(), splits):
             sides = nearest(summary.points, split.centers)

@@ -2,18 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, classification, regression
+from pyspark.ml import Estimator, classification, clustering, regression
 
 from fitgauge.errors import RequestError
 from fitgauge.models.isotonic import PooledIsotonicRegression
 from fitgauge.models.kmeans import MultiStartBisectingKMeans, MultiStartKMeans
 from fitgauge.models.linear import LeastSquares
 from fitgauge.models.mixture import KMeansStartedMixture
-from fitgauge.models.stages import has_settings
+from fitgauge.models.stages import settings_of
 
 CLASSIFICATION, REGRESSION, CLUSTERING = "classification", "regression", "clustering"
 FAMILIES = (CLASSIFICATION, REGRESSION, CLUSTERING)
 
+# Each algorithm has the settings and the defaults of its MLlib estimator.
 ALGORITHMS: dict[str, dict[str, type[Estimator]]] = {
     CLASSIFICATION: {
         "logistic": classification.LogisticRegression,
@@ -26,21 +27,31 @@ ALGORITHMS: dict[str, dict[str, type[Estimator]]] = {
     REGRESSION: {
         "linear": regression.LinearRegression,
         "glm": regression.GeneralizedLinearRegression,
-        "isotonic": PooledIsotonicRegression,
+        "isotonic": regression.IsotonicRegression,
         "tree": regression.DecisionTreeRegressor,
         "forest": regression.RandomForestRegressor,
         "gbt": regression.GBTRegressor,
     },
     CLUSTERING: {
-        "kmeans": MultiStartKMeans,
-        "bisecting_kmeans": MultiStartBisectingKMeans,
-        "gaussian_mixture": KMeansStartedMixture,
+        "kmeans": clustering.KMeans,
+        "bisecting_kmeans": clustering.BisectingKMeans,
+        "gaussian_mixture": clustering.GaussianMixture,
     },
 }
 
+# These stand in for MLlib's estimator wherever they cover the settings asked for.
+STAND_INS = {
+    "linear": LeastSquares,
+    "glm": LeastSquares,
+    "isotonic": PooledIsotonicRegression,
+    "kmeans": MultiStartKMeans,
+    "bisecting_kmeans": MultiStartBisectingKMeans,
+    "gaussian_mixture": KMeansStartedMixture,
+}
+
 TWO_CLASS_ALGORITHMS = ("linear_svc", "gbt")
 
-# Plain names for common settings. The estimators' own parameter names are accepted as well.
+# Plain names for common settings. MLlib's own parameter names are accepted as well.
 SETTING_NAMES = {
     "l2": "regParam",
     "max_iterations": "maxIter",
@@ -56,15 +67,6 @@ DEFAULT_SEED = 42
 # MLlib's 1e-6 leaves softmax weights wrong in the fifth decimal; this costs a few passes more.
 LOGISTIC_TOLERANCE = 1e-7
 
-# Settings under which a linear model or a GLM is plain least squares.
-LEAST_SQUARES_SETTINGS = {
-    "regParam": 0.0,
-    "fitIntercept": True,
-    "loss": "squaredError",
-    "family": "gaussian",
-    "link": "identity",
-}
-
 
 @dataclass(frozen=True)
 class Learner:
@@ -79,11 +81,6 @@ class Learner:
         """False for a caller's own estimator, which is fitted to the rows exactly as it is."""
         return self.algorithm in ALGORITHMS[self.family]
 
-    @property
-    def fits_in_one_pass(self) -> bool:
-        kinds = LeastSquares, PooledIsotonicRegression, classification.NaiveBayes
-        return isinstance(self.estimator, kinds)
-
     @property
     def needs_non_negative_features(self) -> bool:
         is_bayes = isinstance(self.estimator, classification.NaiveBayes)
@@ -94,6 +91,13 @@ class Learner:
         kinds = tuple(ALGORITHMS[CLASSIFICATION][name] for name in TWO_CLASS_ALGORITHMS)
         return isinstance(self.estimator, kinds)
 
+    def estimator_for(self, n_features: int) -> Estimator:
+        """The estimator that does the fitting."""
+        stand_in, settings = STAND_INS.get(self.algorithm), settings_of(self.estimator)
+        if stand_in and stand_in.covers(settings, n_features):
+            return stand_in(**{name: settings[name] for name in stand_in.defaults})
+        return self.estimator
+
 
 def learner(algorithm: str | Estimator, family: str | None = None, /, **settings) -> Learner:
     """Set up an algorithm, given by name or as any ``pyspark.ml`` estimator.
@@ -114,10 +118,7 @@ def learner(algorithm: str | Estimator, family: str | None = None, /, **settings
     defaults = {"seed": DEFAULT_SEED} if estimator.hasParam("seed") else {}
     if algorithm == "logistic":
         defaults["tol"] = LOGISTIC_TOLERANCE
-    estimator = _configured(estimator, defaults | settings)
-    if algorithm in ("linear", "glm") and has_settings(estimator, LEAST_SQUARES_SETTINGS):
-        estimator = LeastSquares()
-    return Learner(algorithm, family, estimator)
+    return Learner(algorithm, family, _configured(estimator, defaults | settings))
 
 
 def as_learner(algorithm: str | Learner) -> Learner:
@@ -140,7 +141,7 @@ def _configured(estimator: Estimator, settings: dict) -> Estimator:
             raise RequestError(f"{type(estimator).__name__} has no setting {setting!r}")
         try:
             estimator.set(estimator.getParam(name), value)
-        except TypeError as error:
+        except (TypeError, ValueError) as error:
             raise RequestError(f"bad value for {setting!r}: {error}") from error
     for name in ("weightCol", "offsetCol", "validationIndicatorCol"):
         if estimator.hasParam(name) and estimator.isDefined(name):

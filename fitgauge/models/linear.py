@@ -1,6 +1,6 @@
 """Unpenalised least squares as a pipeline stage."""
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Model
 from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param.shared import HasLabelCol
 from pyspark.sql import DataFrame
@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 
 from fitgauge.errors import NoUsableRowsError
 from fitgauge.functions import algebra
-from fitgauge.models.stages import POINT, ArrayStage, param
+from fitgauge.models.stages import POINT, ArrayStage, StandIn, param
 from fitgauge.operators.least_squares import fit_groups
 
 
-class LeastSquares(Estimator, ArrayStage, HasLabelCol):
+class LeastSquares(StandIn, HasLabelCol):
     """Least squares with an intercept, in one pass.
 
     On constant or copied features MLlib falls back to an iterative solver, or reports meaningless
     standard errors. Here the fitted values stay exact and the standard errors are absent.
     """
 
+    assumes = {
+        "regParam": 0.0,
+        "fitIntercept": True,
+        "loss": "squaredError",
+        "family": "gaussian",
+        "link": "identity",
+    }
+
     def _fit(self, dataset: DataFrame) -> "LeastSquaresModel":
         fits = fit_groups(self._with_point(dataset), POINT, self.getLabelCol()).collect()
         if not fits:

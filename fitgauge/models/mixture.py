@@ -2,19 +2,22 @@
 
 MLlib starts its mixture from a handful of random rows and offers no other start on DataFrames,
 so with some seeds it misses even well-separated groups. Here each step of
-expectation-maximisation is one aggregation that returns a row per component.
+expectation-maximisation is one pass, in which every task adds up its rows' weighted moments.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 from pyspark.ml import Model
-from pyspark.ml.param.shared import HasProbabilityCol
+from pyspark.ml.param.shared import HasProbabilityCol, HasTol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitgauge.execution import sum_over_rows
 from fitgauge.functions import algebra
-from fitgauge.models.centers import ascending, distances_sql, nearest_sql
+from fitgauge.models.centers import ascending
 from fitgauge.models.kmeans import Clusterer, MultiStartKMeans
 from fitgauge.models.stages import LOG_DENSITY, POINT, ArrayStage, param
 
@@ -26,25 +29,26 @@ MIN_VARIANCE_SHARE = 1e-12
 # per row below this counts as converged too, so the number of passes stops growing with it.
 MIN_GAIN_PER_ROW = 1e-9
 
+# From rows' offsets to each mean (component, row, feature): memberships and total log-likelihood.
+Expectation = Callable[[np.ndarray], tuple[np.ndarray, float]]
 
-class KMeansStartedMixture(Clusterer, HasProbabilityCol):
+
+class KMeansStartedMixture(Clusterer, HasTol, HasProbabilityCol):
     """Gaussians with full covariances by maximum likelihood, numbered by ascending mean."""
 
-    defaults = {"k": 2, "maxIter": 100, "tol": 0.01}
+    defaults = {"k": 2, "maxIter": 100, "tol": 0.01, "seed": 0}
+
+    @staticmethod
+    def values_per_cluster(n_features: int) -> int:
+        return n_features * (n_features + 1) // 2
 
     def _fit(self, dataset: DataFrame) -> "MixtureModel":
         points = self._points(dataset)
         kmeans = MultiStartKMeans(featuresCol=POINT, k=self.getK(), seed=self.getSeed())
-        centers = np.array(kmeans.fit(points).clusterCenters())
-        assigned = points.selectExpr(POINT, f"{distances_sql(centers)} AS distances").selectExpr(
-            POINT, f"{nearest_sql('distances')} AS component", "1D AS share", f"0D AS {LOG_DENSITY}"
-        )
-        model, _, n_rows = _estimate(assigned, centers)
+        model, _, n_rows = _step(points, kmeans.fit(points), _nearest_takes_all)
         previous = -math.inf
         for _ in range(self.getMaxIter()):
-            shares = F.posexplode(model.getProbabilityCol()).alias("component", "share")
-            members = model.with_memberships(points).select(POINT, LOG_DENSITY, shares)
-            model, log_likelihood, _ = _estimate(members, np.array(model.clusterCenters()))
+            model, log_likelihood, _ = _step(points, model, partial(_posteriors, *model.shapes()))
             if log_likelihood - previous <= max(self.getTol(), MIN_GAIN_PER_ROW * n_rows):
                 break
             previous = log_likelihood
@@ -65,9 +69,26 @@ class MixtureModel(Model, ArrayStage, HasProbabilityCol):
     def clusterCenters(self) -> list[np.ndarray]:
         return list(np.array(self.getOrDefault("means")))
 
-    def with_memberships(self, points: DataFrame) -> DataFrame:
-        """Add memberships, log density and component. Far-off rows do not underflow."""
+    def shapes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each component's peak and upper-triangular whitening matrix W.
+
+        The logarithm of its weight times its density at x is peak - |W (x - mean)|² / 2.
+        """
+        weights, means = np.array(self.weights), np.array(self.clusterCenters())
+        covariances = np.array(self.getOrDefault("covariances"))
+        variances = covariances.diagonal(axis1=1, axis2=2) + (means - weights @ means) ** 2
+        scale = np.sqrt(np.maximum(weights @ variances, 0))
+        scale[scale <= MIN_VARIANCE_SHARE * np.abs(weights @ means)] = 1
+        spreads, axes = np.linalg.eigh(covariances / np.outer(scale, scale))
+        spreads = np.maximum(spreads, MIN_VARIANCE_SHARE)
+        whitening = np.linalg.qr(axes.mT / np.sqrt(spreads)[:, :, None], mode="r") / scale
+        log_volumes = np.log(2 * np.pi * spreads).sum(axis=1) / 2 + np.log(scale).sum()
+        return np.log(np.maximum(weights, np.finfo(float).tiny)) - log_volumes, whitening
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        """Densities are taken relative to the largest, so that far-off rows do not underflow."""
         k = len(self.weights)
+        joint = algebra.array(map(_log_joint_sql, self.clusterCenters(), *self.shapes()))
         odds = algebra.array(f"exp({term} - _top)" for term in algebra.elements("_joint", k))
         shares = algebra.array(f"{term} / _total" for term in algebra.elements("_odds", k))
         outputs = {
@@ -76,70 +97,61 @@ class MixtureModel(Model, ArrayStage, HasProbabilityCol):
             LOG_DENSITY: F.expr("_top + ln(_total)"),
         }
         return (
-            points.withColumn("_joint", F.expr(algebra.array(self._log_joint_sql())))
+            self._with_point(dataset)
+            .withColumn("_joint", F.expr(joint))
             .withColumn("_top", F.array_max("_joint"))
             .withColumn("_odds", F.expr(odds))
             .withColumn("_total", F.expr(algebra.total(algebra.elements("_odds", k))))
             .withColumns(outputs)
-            .drop("_joint", "_top", "_odds", "_total")
+            .drop(POINT, "_joint", "_top", "_odds", "_total")
         )
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.with_memberships(self._with_point(dataset)).drop(POINT)
 
-    def _log_joint_sql(self) -> list[str]:
-        """For each component, the logarithm of its weight times its density."""
-        weights, means = np.array(self.weights), np.array(self.clusterCenters())
-        covariances = np.array(self.getOrDefault("covariances"))
-        variances = covariances.diagonal(axis1=1, axis2=2) + (means - weights @ means) ** 2
-        scale = np.sqrt(weights @ variances)
-        scale[scale <= MIN_VARIANCE_SHARE * np.abs(weights @ means)] = 1
-        terms = []
-        for weight, mean, covariance in zip(weights, means, covariances):
-            spreads, axes = np.linalg.eigh(covariance / np.outer(scale, scale))
-            spreads = np.maximum(spreads, MIN_VARIANCE_SHARE)
-            whitening = np.linalg.qr((axes / np.sqrt(spreads)).T, mode="r") / scale
-            log_volume = np.log(2 * np.pi * spreads).sum() / 2 + np.log(scale).sum()
-            peak = math.log(max(weight, np.finfo(float).tiny)) - log_volume
-            offsets = algebra.offsets(algebra.elements(POINT, len(mean)), mean)
-            whitened = [algebra.dot(offsets[i:], row[i:]) for i, row in enumerate(whitening)]
-            terms.append(f"{algebra.number(peak)} - {algebra.squared_norm(whitened)} * 0.5D")
-        return terms
-
-
-def _estimate(members: DataFrame, origins: np.ndarray) -> tuple[MixtureModel, float, float]:
-    """The mixture that fits the memberships, the rows' log-likelihood before it, and their count.
-
-    Moments are taken about each component's previous mean, which keeps them precise.
+def _log_joint_sql(mean: np.ndarray, peak: float, whitening: np.ndarray) -> str:
+    offsets = algebra.offsets(algebra.elements(POINT, len(mean)), mean)
+    whitened = [algebra.dot(offsets[i:], row[i:]) for i, row in enumerate(whitening)]
+    return f"{algebra.number(peak)} - {algebra.squared_norm(whitened)} * 0.5D"
+
+
+def _step(
+    points: DataFrame, model: Model, expect: Expectation
+) -> tuple[MixtureModel, float, float]:
+    """The mixture that fits the rows' memberships, their log-likelihood so far, and their count.
+
+    Moments are taken about the present centres, which keeps them precise.
     """
-    k, d = origins.shape
-    pairs = list(zip(*np.triu_indices(d)))
-    own_origin = [f"{algebra.numbers(coordinates)}[component]" for coordinates in origins.T]
-    offsets = (f"{POINT}[{j}] - {own_origin[j]} AS x{j}" for j in range(d))
-    moments = (
-        members.selectExpr("component", "share", LOG_DENSITY, *offsets)
-        .groupBy("component")
-        .agg(
-            F.sum("share").alias("mass"),
-            F.expr(f"sum(share * {LOG_DENSITY}) AS log_likelihood"),
-            F.expr(algebra.array(f"sum(share * x{j})" for j in range(d))).alias("first"),
-            F.expr(algebra.array(f"sum(share * x{i} * x{j})" for i, j in pairs)).alias("second"),
-        )
-        .where("mass > 0")
-        .collect()
-    )
-    masses, means, covariances = np.zeros(k), origins.copy(), np.zeros((k, d, d))
-    for row in moments:
-        shift = np.array(row.first) / row.mass
-        products = np.zeros((d, d))
-        products[np.triu_indices(d)] = products.T[np.triu_indices(d)] = row.second
-        masses[row.component] = row.mass
-        means[row.component] += shift
-        covariances[row.component] = products / row.mass - np.outer(shift, shift)
-    order = ascending(means)
-    model = MixtureModel(
-        mixingWeights=(masses[order] / masses.sum()).tolist(),
-        means=means[order].tolist(),
+    centers = np.array(model.clusterCenters())
+    k, d = centers.shape
+    totals = sum_over_rows(points, partial(_moments, centers, expect))
+    log_likelihood, moments = totals[0], totals[1:].reshape(k, d + 1, d + 1)
+    masses = moments[:, d, d]
+    averages = (moments + moments.mT) / 2 / np.where(masses > 0, masses, 1)[:, None, None]
+    shifts = averages[:, d, :d]
+    covariances = averages[:, :d, :d] - shifts[:, :, None] * shifts[:, None, :]
+    order = ascending(centers + shifts)
+    fitted = MixtureModel(
+        mixingWeights=(masses / masses.sum())[order].tolist(),
+        means=(centers + shifts)[order].tolist(),
         covariances=covariances[order].tolist(),
     )
-    return model, sum(row.log_likelihood for row in moments), masses.sum()
+    return fitted, log_likelihood, masses.sum()
+
+
+def _moments(centers: np.ndarray, expect: Expectation, rows: np.ndarray) -> np.ndarray:
+    """The log-likelihood, then per component the weighted products of [offset, 1] with itself."""
+    offsets = rows - centers[:, None, :]
+    shares, log_likelihood = expect(offsets)
+    extended = np.concatenate([offsets, np.ones((*shares.shape, 1))], axis=2)
+    return np.append(log_likelihood, (extended * shares[:, :, None]).mT @ extended)
+
+
+def _nearest_takes_all(offsets: np.ndarray) -> tuple[np.ndarray, float]:
+    return np.eye(len(offsets))[:, (offsets**2).sum(axis=2).argmin(axis=0)], 0.0
+
+
+def _posteriors(
+    peaks: np.ndarray, whitening: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, float]:
+    joint = peaks[:, None] - ((offsets @ whitening.mT) ** 2).sum(axis=2) / 2
+    log_densities = np.logaddexp.reduce(joint)
+    return np.exp(joint - log_densities), log_densities.sum()

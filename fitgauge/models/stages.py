@@ -1,5 +1,6 @@
 """What the library's own pipeline stages have in common."""
 
+from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasFeaturesCol, HasPredictionCol
@@ -34,10 +35,24 @@ class ArrayStage(HasFeaturesCol, HasPredictionCol, DefaultParamsReadable, Defaul
         return dataset.withColumn(POINT, as_array(dataset, self.getFeaturesCol()))
 
 
-def has_settings(stage: Params, settings: dict) -> bool:
-    """Whether each of the ``settings`` that the stage has a value for is as given."""
-    chosen = {param.name: value for param, value in stage.extractParamMap().items()}
-    return all(chosen.get(name, value) == value for name, value in settings.items())
+class StandIn(Estimator, ArrayStage):
+    """Does the work of an MLlib estimator, taking over the settings named in ``defaults``."""
+
+    # Values that the MLlib estimator's other settings must have.
+    assumes: dict = {}
+
+    @classmethod
+    def covers(cls, settings: dict, n_features: int) -> bool:
+        return agrees(settings, cls.assumes)
+
+
+def settings_of(stage: Params) -> dict:
+    return {param.name: value for param, value in stage.extractParamMap().items()}
+
+
+def agrees(settings: dict, required: dict) -> bool:
+    """Whether none of the settings has another value than the one required."""
+    return all(settings.get(name, value) == value for name, value in required.items())
 
 
 def features_for(stage: Params, values: Column) -> Column:

@@ -22,6 +22,7 @@ from fitgauge.functions import algebra
 from fitgauge.functions.numeric import as_double
 from fitgauge.models import binning, stages
 from fitgauge.models.fitted import FittedModel
+from fitgauge.models.isotonic import PooledIsotonicRegression
 from fitgauge.models.learners import CLASSIFICATION, CLUSTERING, Learner, as_learner
 from fitgauge.models.linear import LeastSquares, LeastSquaresModel
 from fitgauge.operators.features import ANY_LABELS, BINARY_LABELS, FeatureChoice, Inputs
@@ -32,6 +33,8 @@ log = logging.getLogger(__name__)
 # More distinct labels than this means that a measured amount was given to a classifier.
 MAX_CLASSES = 1_000
 
+ONE_PASS_ESTIMATORS = (LeastSquares, PooledIsotonicRegression, NaiveBayes)
+
 STAGE_COLUMNS = {
     "featuresCol": stages.FEATURES,
     "labelCol": stages.LABEL,
@@ -102,13 +105,14 @@ def held_for(
     algorithm: Learner, table: DataFrame, inputs: Inputs
 ) -> AbstractContextManager[DataFrame]:
     """The table, cached if the algorithm reads it often enough to repay that."""
-    if algorithm.fits_in_one_pass:
+    if isinstance(algorithm.estimator_for(len(inputs.terms)), ONE_PASS_ESTIMATORS):
         return nullcontext(table)
     return cached_for_training(table, inputs.columns)
 
 
 def _fit_rows(rows: DataFrame, algorithm: Learner, inputs: Inputs) -> FittedModel:
-    estimator = _on_stage_columns(algorithm.estimator)
+    n_features = len(inputs.terms)
+    estimator = _on_stage_columns(algorithm.estimator_for(n_features))
     classes, cuts = (), None
     if isinstance(estimator, LeastSquares):
         stage = estimator.fit(_examples(rows, inputs, classes))
@@ -116,7 +120,6 @@ def _fit_rows(rows: DataFrame, algorithm: Learner, inputs: Inputs) -> FittedMode
     else:
         classes, n_rows = _classes_and_count(rows, algorithm, inputs)
         examples = _examples(rows, inputs, classes)
-        n_features = len(inputs.terms)
         if algorithm.is_named and binning.pooling_pays(estimator, n_rows, n_features, len(classes)):
             cuts = binning.find_cuts(examples, estimator.getMaxBins())
             examples = binning.pooled_cells(examples, cuts, by_class=bool(classes))

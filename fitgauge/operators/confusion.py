@@ -1,7 +1,7 @@
 """Confusion matrices and the rates that follow from them.
 
-:func:`confusion_cells` is the only step that reads the scored rows, and it counts them before the
-shuffle. The rest works on its cells, of which a model with k classes has at most k².
+Scored rows are counted into cells before the shuffle. Everything else, windows included, works on
+those cells, of which a model with k classes has at most k².
 """
 
 from collections.abc import Sequence
@@ -47,6 +47,24 @@ def binary_counts(
     )
 
 
+def binary_confusion(
+    scored: DataFrame, by: Sequence[str] = (), label: str = "label", prediction: str = "prediction"
+) -> DataFrame:
+    """Each group's ``positive_label``, its largest, and the four counts for it, in one scan.
+
+    A label counts towards the largest even in a row that has no prediction.
+    """
+    pair = as_double(label).alias("label"), finite_or_null(prediction).alias("prediction")
+    cells = (
+        scored.where(is_finite(label))
+        .groupBy(*by, *pair)
+        .agg(F.count("*").alias("n"))
+        .withColumn("positive_label", F.max("label").over(Window.partitionBy(*by)))
+        .where("prediction IS NOT NULL")
+    )
+    return binary_counts(cells, [*by, "positive_label"], F.col("positive_label"))
+
+
 def class_tallies(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``tp``, ``fp`` and ``fn`` for each class seen as a label or as a prediction."""
     credits = """inline(array(

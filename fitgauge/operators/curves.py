@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from fitgauge.execution import task_slots
 from fitgauge.functions.numeric import as_double, is_finite
 from fitgauge.functions.rates import COUNTS, rate
-from fitgauge.operators.quantiles import SKETCH_ACCURACY, group_quantiles
+from fitgauge.operators.quantiles import group_quantiles
 
 # Slices are hashed to tasks, which evens out only if each task gets many.
 SLICES_PER_TASK, MAX_SLICES = 32, 65_536
+SLICE_QUANTILES = 1_000
 
 AREAS = ("area_under_roc", "area_under_pr")
 
@@ -146,11 +147,12 @@ def _confusion_at_thresholds(points: DataFrame) -> DataFrame:
 
 
 def _with_slice(ranked: DataFrame) -> DataFrame:
-    """Add ``_slice``. On a large cluster, each gap between quantiles is divided evenly."""
-    n_slices = min(MAX_SLICES, SLICES_PER_TASK * task_slots(ranked.sparkSession))
-    shares = np.linspace(0, 1, min(n_slices, SKETCH_ACCURACY // 2) + 1)
-    quantiles = group_quantiles(ranked, "score", shares).collect()[0].quantiles or shares
-    cuts = np.unique(np.interp(np.arange(1, n_slices) / n_slices, shares, quantiles))
+    """Add ``_slice``. If there are more slices than quantiles, the gaps are divided evenly."""
+    shares = np.linspace(0, 1, SLICE_QUANTILES + 1)
+    ((n_rows, quantiles),) = group_quantiles(ranked, "score", shares).collect()
+    for_cluster = SLICES_PER_TASK * task_slots(ranked.sparkSession)
+    n_slices = min(for_cluster, math.isqrt(n_rows) + 2, MAX_SLICES)
+    cuts = np.unique(np.interp(np.arange(n_slices) / n_slices, shares, quantiles or shares))
     splits = [-math.inf, *cuts[np.isfinite(cuts)].tolist(), math.inf]
     sliced = Bucketizer(splits=splits, inputCol="score", outputCol="_slice").transform(ranked)
     return sliced.withColumn("_slice", F.col("_slice").cast("int"))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitgauge.functions.numeric import is_finite
 from fitgauge.functions.rates import rate
-from fitgauge.operators.confusion import class_tallies, confusion_cells
+from fitgauge.functions.residuals import error_metrics, error_moments
+from fitgauge.operators.confusion import class_tallies
 from fitgauge.operators.lookup import GroupLookup
-from fitgauge.operators.regression import regression_metrics
 
 MODEL = ["model_id"]
 
@@ -23,11 +24,7 @@ def leaderboard(catalog: DataFrame, scores: DataFrame) -> DataFrame:
     ``catalog`` has ``model_id``, ``model_name`` and ``family``; ``scores`` has ``model_id``,
     ``label`` and ``prediction``.
     """
-    scores = GroupLookup(catalog.select(*MODEL, "family"), MODEL).attach(scores)
-    classifies = F.col("family").eqNullSafe("classification")
-    results = _classifier_results(scores.where(classifies)).unionByName(
-        _other_results(scores.where(~classifies))
-    )
+    results = _results(GroupLookup(catalog.select(*MODEL, "family"), MODEL).attach(scores))
     value = F.round("value", RANKED_DECIMALS)
     rank = F.rank().over(Window.partitionBy("metric").orderBy(value.desc()))
     return catalog.join(results, MODEL, "left").select(
@@ -40,23 +37,25 @@ def leaderboard(catalog: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def _classifier_results(scores: DataFrame) -> DataFrame:
-    labels = class_tallies(confusion_cells(scores, MODEL), MODEL).where("tp + fn > 0")
-    n_rows = F.expr("sum(tp + fn)")
-    is_binary = F.count("*") == 2
-    value = F.when(is_binary, F.max_by(rate("f1"), "label")).otherwise(F.sum("tp") / n_rows)
-    return labels.groupBy(*MODEL).agg(
-        n_rows.alias("n_rows"),
-        F.when(is_binary, "f1").otherwise("accuracy").alias("metric"),
-        value.alias("value"),
+def _results(scores: DataFrame) -> DataFrame:
+    """Each model's metric from one scan: cells for a classifier, a single cell for the others."""
+    classifies, regresses = (F.col("family") == name for name in ("classification", "regression"))
+    pair = "label", "prediction"
+    cell = (F.when(classifies, F.col(name)).otherwise(0.0).alias(name) for name in pair)
+    cells = (
+        scores.where(is_finite("label") & is_finite("prediction"))
+        .groupBy(*MODEL, "family", *cell)
+        .agg(*error_moments(F.col("label"), F.col("prediction")))
+        .select(*MODEL, "family", *pair, *error_metrics())
+        .withColumns({"n": F.col("n_rows"), "r2": F.when(regresses, F.col("r2"))})
     )
-
-
-def _other_results(scores: DataFrame) -> DataFrame:
-    regresses = F.col("family") == "regression"
-    return regression_metrics(scores, [*MODEL, "family"]).select(
-        *MODEL,
-        "n_rows",
-        F.when(regresses, "r2").alias("metric"),
-        F.when(regresses, F.col("r2")).alias("value"),
+    by = [*MODEL, "family", "r2"]
+    n_rows, is_binary = F.expr("sum(tp + fn)"), F.count("*") == 2
+    metric = F.when(regresses, "r2").when(is_binary, "f1").when(classifies, "accuracy")
+    value = (
+        F.when(regresses, F.col("r2"))
+        .when(is_binary, F.max_by(rate("f1"), "label"))
+        .when(classifies, F.sum("tp") / n_rows)
     )
+    labels = class_tallies(cells, by).where("tp + fn > 0").groupBy(*by)
+    return labels.agg(n_rows.alias("n_rows"), metric.alias("metric"), value.alias("value"))

@@ -60,12 +60,15 @@ def test_one_class_gives_counts_but_no_roc_area(table, name):
     assert (metrics["tp"], metrics["area_under_roc"]) == (result.n_rows, None)
 
 
-def test_settings_reach_the_estimator_under_either_name():
+def test_settings_reach_the_estimator_under_either_name(spark):
     forest = learner("forest", "regression", trees=3, maxBins=8).estimator
     assert (forest.getNumTrees(), forest.getMaxBins(), forest.getSeed()) == (3, 8, 42)
     assert learner("gbt", "classification", trees=3).estimator.getMaxIter() == 3
-    assert isinstance(learner("linear", l2=0).estimator, LeastSquares)
-    assert isinstance(learner("linear", l2=0.1).estimator, LinearRegression)
+    assert isinstance(learner("linear", l2=0).estimator_for(2), LeastSquares)
+    assert isinstance(learner("linear", l2=0.1).estimator_for(2), LinearRegression)
+    assert learner("kmeans", k=7).estimator_for(2).getK() == 7
+    assert isinstance(learner("kmeans", distanceMeasure="cosine").estimator_for(2), KMeans)
+    assert isinstance(learner("gaussian_mixture").estimator_for(500), GaussianMixture)
 
 
 @pytest.mark.parametrize(
