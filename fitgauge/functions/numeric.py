@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 LARGEST_DOUBLE = sys.float_info.max
 
+# A certain prediction that turns out wrong is charged as if it had left this chance.
+MIN_PROBABILITY = 1e-16
+
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
@@ -50,6 +53,12 @@ def fails(condition: Column) -> Column:
     return ~condition.eqNullSafe(True)
 
 
+def log_loss(is_positive: Column, probability: Column) -> Column:
+    """Minus the logarithm of the chance that was given to what happened."""
+    chance = F.when(is_positive, probability).otherwise(1 - probability)
+    return -F.log(F.greatest(chance, F.lit(MIN_PROBABILITY)))
+
+
 def softplus(value: Column) -> Column:
     """ln(1 + e^value) without overflow."""
     return F.greatest(value, F.lit(0.0)) + F.log1p(F.exp(-F.abs(value)))

@@ -145,6 +145,21 @@ def svc_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.coefficients(model).to_frame(spark).select("term", "estimate")
 
 
+def tree_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which features the trees and forests rely on, since they have no coefficients."""
+    names = "tree_binary", "forest_binary", "tree_multiclass", "forest_multiclass"
+    models = fit_many(spark, data_dir, names)
+    shares = {name: diagnostics.importances(model) for name, model in models.items()}
+    return stack({name: table.to_frame(spark) for name, table in shares.items()}, "model")
+
+
+def logistic_roc_curve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train logistic regression and list every point of its ROC curve, by descending log-odds."""
+    return evaluate_one(spark, data_dir, "logistic_binary", output_dir).report["roc"]
+
+
 def _chances_of_one(result: Evaluation, *extra: str | Column) -> DataFrame:
     probability = result.model.probability(1).alias("probability")
     return result.scored.select("row_id", "label", *extra, probability, "prediction")

@@ -4,7 +4,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitgauge.execution import DEFAULT_PARALLELISM
 from fitgauge.models.fitted import FittedModel
 from fitgauge.operators.revisions import latest_per_key
 from fitgauge.plans.evaluation import Evaluation
@@ -35,11 +34,12 @@ def evaluate_many(
     data_dir: str,
     experiments: Iterable[str | Experiment],
     output_dir: str | None = None,
-    parallelism: int = DEFAULT_PARALLELISM,
+    **options,
 ) -> SuiteResult:
+    """:func:`evaluate_one` for several experiments at once; ``options`` go to ``run_suite``."""
     experiments = [_resolve(experiment) for experiment in experiments]
     tables = read_tables(spark, data_dir, (experiment.table for experiment in experiments))
-    return run_suite(spark, tables, experiments, output_dir=output_dir, parallelism=parallelism)
+    return run_suite(spark, tables, experiments, output_dir=output_dir, **options)
 
 
 def fit_one(spark: SparkSession, data_dir: str, experiment: str | Experiment) -> FittedModel:

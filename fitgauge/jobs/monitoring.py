@@ -11,7 +11,7 @@ from fitgauge.plans.experiments import STANDARD_FEATURES
 from fitgauge.sources.files import new_work_folder
 from fitgauge.sources.tables import read_stream
 from fitgauge.streaming import monitors
-from fitgauge.streaming.naive_bayes import maintain_naive_bayes
+from fitgauge.streaming.naive_bayes import maintain_naive_bayes, naive_bayes_inputs
 
 
 def stream_confusion_counts(
@@ -47,4 +47,5 @@ def stream_naive_bayes_fit(
     """Keep a multiclass naive Bayes model current without rereading earlier rows."""
     work_dir = work_dir or new_work_folder(spark, "naive-bayes")
     samples = read_stream(spark, data_dir, "multiclass_samples")
-    return maintain_naive_bayes(samples, STANDARD_FEATURES, work_dir).result()
+    inputs = naive_bayes_inputs(samples, STANDARD_FEATURES)
+    return maintain_naive_bayes(samples, inputs, work_dir).result()

@@ -1,4 +1,4 @@
-"""How well logged scores rank their cases: ROC and precision-recall curves and their areas.
+"""How good logged scores are: ROC and precision-recall curves, their areas, and calibration.
 
 Entries with a missing or non-finite label or score are left out; repeated ones all count. A binary
 model's positive class is the largest label anywhere in its log. Tied scores form one point.
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitgauge.operators import binned_curves, curves
+from fitgauge.operators import binned_curves, calibration, curves
 from fitgauge.operators.confusion import positive_labels
 from fitgauge.operators.leaderboard import MODEL
 from fitgauge.operators.periods import with_day
@@ -29,6 +29,11 @@ def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
     return _areas_by_score_kind(spark, data_dir).drop("area_under_roc")
 
 
+def roc_area_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put 95% limits on each binary model's ROC area, to tell real differences from chance."""
+    return curves.roc_area_interval(_probability_points(spark, data_dir), MODEL)
+
+
 def daily_area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each binary model's exact ROC area by the day of scoring, to notice when it decays."""
     by = [*MODEL, "day"]
@@ -78,10 +83,21 @@ def approx_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_roc_curve(spark: SparkSession, data_dir: str, n_points: int = 1000) -> DataFrame:
     """Thin each binary model's ROC curve to a size that can be collected and plotted."""
-    ranked = _ranked(_binary_log(spark, data_dir), "probability", MODEL)
+    ranked = _by_probability(spark, data_dir)
     return curves.roc_curve(binned_curves.evenly_spaced_points(ranked, MODEL, n_points), MODEL)
 
 
+def calibration_curve(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
+    """Set each binary model's probabilities against how often they came true, bin by bin."""
+    bins = calibration.calibration_bins(_by_probability(spark, data_dir), MODEL, n_bins)
+    return bins.select(*MODEL, "bin", "n_rows", "mean_probability", "positive_share")
+
+
+def probability_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each binary model's probabilities by Brier score, log loss and calibration error."""
+    return calibration.probability_losses(_by_probability(spark, data_dir), MODEL)
+
+
 def _binary_log(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = read_table(spark, data_dir, "binary_scores")
     return positive_labels(scores, MODEL).attach(scores)
@@ -91,9 +107,12 @@ def _ranked(log: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
     return curves.ranked_rows(log, score, by, positive=F.col("positive_label"))
 
 
+def _by_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ranked(_binary_log(spark, data_dir), "probability", MODEL)
+
+
 def _probability_points(spark: SparkSession, data_dir: str, numbered: bool = False) -> DataFrame:
-    ranked = _ranked(_binary_log(spark, data_dir), "probability", MODEL)
-    return curves.curve_points(ranked, MODEL, numbered)
+    return curves.curve_points(_by_probability(spark, data_dir), MODEL, numbered)
 
 
 def _areas_by_score_kind(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Running whole lists of experiments."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,21 @@ def model_suite(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return evaluate_many(spark, data_dir, STANDARD_EXPERIMENTS, output_dir).metrics()
 
 
+def model_suite_reports(
+    spark: SparkSession, data_dir: str, experiments: Sequence[str] = tuple(STANDARD_EXPERIMENTS)
+) -> DataFrame:
+    """Run the standard experiments and list every number of their full reports in one table."""
+    return evaluate_many(spark, data_dir, experiments).reports()
+
+
 def model_timings(spark: SparkSession, data_dir: str, parallelism: int = 1) -> DataFrame:
     """Measure what fitting, scoring and evaluating each standard experiment costs.
 
     By default they run one at a time, so that no timing includes waiting for another's tasks.
     """
-    return evaluate_many(spark, data_dir, STANDARD_EXPERIMENTS, parallelism=parallelism).timings()
+    return evaluate_many(
+        spark, data_dir, STANDARD_EXPERIMENTS, time_scoring=True, parallelism=parallelism
+    ).timings()
 
 
 def evaluate_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

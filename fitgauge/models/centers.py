@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitgauge.execution import keep_generated_code_compilable
 from fitgauge.functions import algebra
 from fitgauge.models.stages import POINT
 
@@ -102,6 +103,7 @@ def refine(
 
 def measure(points: DataFrame, solutions: Sequence[Solution]) -> list[Solution]:
     """Assign the rows under every solution in one pass, and fill in sizes, means and costs."""
+    keep_generated_code_compilable(points.sparkSession)
     n = len(solutions)
     distances = (
         f"if({solution.condition}, {distances_sql(solution.centers)}, null) AS d{i}"

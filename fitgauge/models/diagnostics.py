@@ -34,6 +34,13 @@ def coefficients(model: FittedModel) -> SmallTable:
     return SmallTable("class_label double, term string, estimate double", rows, n_keys=2)
 
 
+def importances(model: FittedModel) -> SmallTable:
+    """Each feature's share of the impurity removed by a tree model, which has no coefficients."""
+    shares = getattr(model.stage, "featureImportances", None)
+    rows = [] if shares is None else zip(model.inputs.terms, shares.toArray().tolist())
+    return SmallTable("feature string, importance double", rows)
+
+
 def inference(model: FittedModel) -> SmallTable:
     """Standard error, t-value and two-sided p-value of each estimate of a linear regression.
 

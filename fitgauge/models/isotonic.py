@@ -8,7 +8,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitgauge.execution import Batches, cached, map_batches
+from fitgauge.execution import Batches, map_batches
 from fitgauge.models.stages import POINT, StandIn, param
 
 # Each sweep about halves the blocks of noisy data. Whatever is left over, MLlib pools.
@@ -46,8 +46,9 @@ class PooledIsotonicRegression(StandIn, HasLabelCol):
             featureIndex=index,
             isotonic=rises,
         )
-        with cached(map_batches(points, pool, points.schema)) as blocks:
-            return estimator.fit(blocks).setFeaturesCol(self.getFeaturesCol())
+        # MLlib reads its input twice; the small shuffle keeps that from repeating the sort.
+        blocks = map_batches(points, pool, points.schema).hint("rebalance")
+        return estimator.fit(blocks).setFeaturesCol(self.getFeaturesCol())
 
 
 def _pool_neighbours(points: pa.RecordBatch, rises: bool) -> pa.RecordBatch:

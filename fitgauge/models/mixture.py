@@ -13,13 +13,13 @@ import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.param.shared import HasProbabilityCol, HasTol
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fitgauge.execution import sum_over_rows
 from fitgauge.functions import algebra
 from fitgauge.models.centers import ascending
 from fitgauge.models.kmeans import Clusterer, MultiStartKMeans
-from fitgauge.models.stages import LOG_DENSITY, POINT, ArrayStage, param
+from fitgauge.models.softmax import SoftmaxModel
+from fitgauge.models.stages import LOG_DENSITY, POINT, param
 
 # A component keeps at least this share of the data's variance in every direction. Without a floor,
 # a constant feature or a much repeated point makes the likelihood infinite.
@@ -55,7 +55,7 @@ class KMeansStartedMixture(Clusterer, HasTol, HasProbabilityCol):
         return self._copyValues(model)
 
 
-class MixtureModel(Model, ArrayStage, HasProbabilityCol):
+class MixtureModel(SoftmaxModel):
     """Gives each row its membership of every component, and assigns it to the likeliest."""
 
     mixingWeights = param("mixingWeights", "each component's share of the rows")
@@ -85,26 +85,11 @@ class MixtureModel(Model, ArrayStage, HasProbabilityCol):
         log_volumes = np.log(2 * np.pi * spreads).sum(axis=1) / 2 + np.log(scale).sum()
         return np.log(np.maximum(weights, np.finfo(float).tiny)) - log_volumes, whitening
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        """Densities are taken relative to the largest, so that far-off rows do not underflow."""
-        k = len(self.weights)
-        joint = algebra.array(map(_log_joint_sql, self.clusterCenters(), *self.shapes()))
-        odds = algebra.array(f"exp({term} - _top)" for term in algebra.elements("_joint", k))
-        shares = algebra.array(f"{term} / _total" for term in algebra.elements("_odds", k))
-        outputs = {
-            self.getProbabilityCol(): F.expr(shares),
-            self.getPredictionCol(): F.expr("int(array_position(_joint, _top) - 1)"),
-            LOG_DENSITY: F.expr("_top + ln(_total)"),
-        }
-        return (
-            self._with_point(dataset)
-            .withColumn("_joint", F.expr(joint))
-            .withColumn("_top", F.array_max("_joint"))
-            .withColumn("_odds", F.expr(odds))
-            .withColumn("_total", F.expr(algebra.total(algebra.elements("_odds", k))))
-            .withColumns(outputs)
-            .drop(POINT, "_joint", "_top", "_odds", "_total")
-        )
+    def _scores_sql(self) -> list[str]:
+        return list(map(_log_joint_sql, self.clusterCenters(), *self.shapes()))
+
+    def _extra_outputs_sql(self, scores: str, log_total: str) -> dict[str, str]:
+        return {LOG_DENSITY: log_total}
 
 
 def _log_joint_sql(mean: np.ndarray, peak: float, whitening: np.ndarray) -> str:

@@ -1,9 +1,11 @@
-"""What the library's own pipeline stages have in common."""
+"""The columns that pipeline stages work on, and what the library's own stages have in common."""
 
 from pyspark.ml import Estimator
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasFeaturesCol, HasPredictionCol
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 
@@ -16,6 +18,14 @@ FEATURES, LABEL, WEIGHT, PREDICTION = "_features", "_label", "_weight", "_predic
 RAW_SCORES, PROBABILITIES, LEAF = "_raw_scores", "_probabilities", "_leaf"
 SQUARED_DISTANCE, LOG_DENSITY = "_squared_distance", "_log_density"
 
+STAGE_COLUMNS = {
+    "featuresCol": FEATURES,
+    "labelCol": LABEL,
+    "predictionCol": PREDICTION,
+    "rawPredictionCol": RAW_SCORES,
+    "probabilityCol": PROBABILITIES,
+}
+
 
 def param(name: str, doc: str, converter=None) -> Param:
     return Param(Params._dummy(), name, doc, converter)
@@ -55,6 +65,14 @@ def agrees(settings: dict, required: dict) -> bool:
     return all(settings.get(name, value) == value for name, value in required.items())
 
 
+def on_stage_columns(stage: Params) -> Params:
+    """A copy of an estimator or model that reads and writes the columns named above."""
+    columns = {name: column for name, column in STAGE_COLUMNS.items() if stage.hasParam(name)}
+    if isinstance(stage, (DecisionTreeClassifier, DecisionTreeRegressor)):
+        columns["leafCol"] = LEAF
+    return stage.copy({stage.getParam(name): column for name, column in columns.items()})
+
+
 def features_for(stage: Params, values: Column) -> Column:
     """The feature array in the form that ``stage`` reads."""
     return values if isinstance(stage, ArrayStage) else array_to_vector(values)

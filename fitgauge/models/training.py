@@ -7,17 +7,18 @@ from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.errors import UnsupportedOperationException
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
-from pyspark.ml.regression import (
-    DecisionTreeRegressor,
-    GeneralizedLinearRegressionModel,
-    LinearRegressionModel,
-)
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.regression import GeneralizedLinearRegressionModel, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitgauge.errors import NoUsableRowsError, RequestError
-from fitgauge.execution import DEFAULT_PARALLELISM, cached_for_training, run_concurrently
+from fitgauge.execution import (
+    DEFAULT_PARALLELISM,
+    cached_for_training,
+    keep_generated_code_compilable,
+    run_concurrently,
+)
 from fitgauge.functions import algebra
 from fitgauge.functions.numeric import as_double
 from fitgauge.models import binning, stages
@@ -35,14 +36,6 @@ MAX_CLASSES = 1_000
 
 ONE_PASS_ESTIMATORS = (LeastSquares, PooledIsotonicRegression, NaiveBayes)
 
-STAGE_COLUMNS = {
-    "featuresCol": stages.FEATURES,
-    "labelCol": stages.LABEL,
-    "predictionCol": stages.PREDICTION,
-    "rawPredictionCol": stages.RAW_SCORES,
-    "probabilityCol": stages.PROBABILITIES,
-}
-
 
 def fit(
     table: DataFrame,
@@ -64,6 +57,7 @@ def fit(
     """
     algorithm = as_learner(algorithm)
     inputs = inputs_for(table, algorithm, features, label, labels)
+    keep_generated_code_compilable(table.sparkSession)
     with held_for(algorithm, table, inputs) as held:
         return _fit_rows(inputs.usable_rows(held, on_invalid), algorithm, inputs)
 
@@ -112,7 +106,7 @@ def held_for(
 
 def _fit_rows(rows: DataFrame, algorithm: Learner, inputs: Inputs) -> FittedModel:
     n_features = len(inputs.terms)
-    estimator = _on_stage_columns(algorithm.estimator_for(n_features))
+    estimator = stages.on_stage_columns(algorithm.estimator_for(n_features))
     classes, cuts = (), None
     if isinstance(estimator, LeastSquares):
         stage = estimator.fit(_examples(rows, inputs, classes))
@@ -176,13 +170,6 @@ def _described(examples: DataFrame, estimator: Estimator, n_features: int, k: in
     return examples.withMetadata(stages.LABEL, nominal) if k else examples
 
 
-def _on_stage_columns(estimator: Estimator) -> Estimator:
-    columns = {name: column for name, column in STAGE_COLUMNS.items() if estimator.hasParam(name)}
-    if isinstance(estimator, (DecisionTreeClassifier, DecisionTreeRegressor)):
-        columns["leafCol"] = stages.LEAF
-    return estimator.copy({estimator.getParam(name): column for name, column in columns.items()})
-
-
 def _standard_errors(stage: Model) -> tuple[float, ...] | None:
     """Taken right after the fit, because MLlib does not store its training summary."""
     errors = None

@@ -12,6 +12,7 @@ A window over a whole model would give that in a single task. Instead:
 
 import math
 from collections.abc import Sequence
+from statistics import NormalDist
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -112,6 +113,38 @@ def curve_areas(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def roc_area_interval(
+    points: DataFrame, by: Sequence[str] = (), confidence: float = 0.95
+) -> DataFrame:
+    """``area_under_roc`` with its ``std_error`` and the ``lower`` and ``upper`` confidence limit.
+
+    The area is the mean share of the other class that a row outranks, so its variance follows from
+    how those shares vary within each class (DeLong, DeLong and Clarke-Pearson, 1988). That takes
+    two rows of each class; with fewer the error is null.
+    """
+    shares = points.select(
+        "*",
+        F.expr("1 - try_divide(fp - negatives / 2, n_negative) AS of_positives"),
+        F.expr("try_divide(tp - positives / 2, n_positive) AS of_negatives"),
+    )
+
+    def mean(rows: str, power: int = 1) -> Column:
+        return F.expr(f"try_divide(sum({rows} * pow(of_{rows}, {power})), sum({rows}))")
+
+    def variance_of_mean(rows: str) -> Column:
+        return F.try_divide(F.abs(mean(rows, power=2) - mean(rows) ** 2), F.sum(rows) - 1)
+
+    area = mean("negatives")
+    error = F.sqrt(variance_of_mean("positives") + variance_of_mean("negatives"))
+    reach = NormalDist().inv_cdf((1 + confidence) / 2) * error
+    return shares.groupBy(*by).agg(
+        area.alias("area_under_roc"),
+        error.alias("std_error"),
+        F.when(area < reach, 0.0).otherwise(area - reach).alias("lower"),
+        F.when(area + reach > 1, 1.0).otherwise(area + reach).alias("upper"),
+    )
+
+
 def roc_curve(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``fpr`` and ``tpr`` at each numbered point, for the groups with both classes."""
     return points.where("n_positive > 0 AND n_negative > 0").select(

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType
 
 from fitgauge.errors import MissingColumnError, RequestError
-from fitgauge.execution import keep_generated_code_compilable
 from fitgauge.functions.numeric import (
     LARGEST_DOUBLE,
     all_of,
@@ -146,7 +145,6 @@ class Inputs:
         return table.where(F.assert_true(culprit.isNull(), message).isNull())
 
     def _feature_checks(self, table: DataFrame) -> dict[str, Column]:
-        keep_generated_code_compilable(table.sparkSession)
         # Parquet orders -0.0 below 0.0, so a pushed-down bound of 0.0 could lose it.
         lowest = -0.0 if self.non_negative else -LARGEST_DOUBLE
         checks = {}

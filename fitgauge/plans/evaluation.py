@@ -4,8 +4,8 @@ import logging
 import posixpath
 import time
 from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +14,7 @@ from fitgauge.models.fitted import FittedModel
 from fitgauge.models.learners import Learner, as_learner
 from fitgauge.models.training import fit, held_for, inputs_for
 from fitgauge.operators.features import ANY_LABELS, FeatureChoice
-from fitgauge.plans.reports import Report, build_report, outcomes
+from fitgauge.plans.reports import BINARY, Report, build_report, outcomes, report_kind
 from fitgauge.sources.small import small_frame
 
 log = logging.getLogger(__name__)
@@ -26,10 +26,13 @@ class Evaluation:
 
     model: FittedModel
     table: DataFrame
-    n_rows: int
     report: Report
     seconds: dict[str, float]
 
+    @property
+    def n_rows(self) -> int:
+        return self.report.n_rows
+
     @property
     def scored(self) -> DataFrame:
         """The usable rows of the table with the model's outputs appended."""
@@ -61,41 +64,52 @@ def evaluate(
     label: str = "label",
     labels: str = ANY_LABELS,
     on_invalid: str = "error",
+    time_scoring: bool = False,
 ) -> Evaluation:
     """Fit an algorithm to a table, score it, and pick the report by family and class count.
 
     The report describes the training rows, which flatters the model, unless a ``holdout`` table is
-    given. The other arguments are those of :func:`fitgauge.fit`.
+    given. The other arguments are those of :func:`fitgauge.fit` and :func:`assess`.
     """
     algorithm = as_learner(algorithm)
     inputs = inputs_for(table, algorithm, features, label, labels)
+    if holdout is not None:
+        inputs.check(holdout)
     started = time.perf_counter()
     with held_for(algorithm, table, inputs) as held:
         model = fit(held, algorithm, features, label=label, labels=labels, on_invalid=on_invalid)
         fitting = {"fit": time.perf_counter() - started}
         if holdout is None:
-            result = replace(assess(model, held, "skip", on_training_rows=True), table=table)
+            report, seconds = _judge(model, model.score_usable(held), time_scoring, training=True)
         else:
-            result = assess(model, holdout, on_invalid)
-    return replace(result, seconds=fitting | result.seconds)
+            report, seconds = _judge(model, model.score_usable(holdout, on_invalid), time_scoring)
+    return Evaluation(model, table if holdout is None else holdout, report, fitting | seconds)
 
 
 def assess(
-    model: FittedModel, table: DataFrame, on_invalid: str = "error", on_training_rows: bool = False
+    model: FittedModel, table: DataFrame, *, on_invalid: str = "error", time_scoring: bool = False
 ) -> Evaluation:
     """Score a table with a fitted or loaded model and report on it.
 
-    Rows are scored once and their few outcome columns cached, so that the report's aggregations
-    do not repeat the scoring, nor carry its cost in their timing.
+    Scoring is lazy, so its cost falls in the ``evaluate`` phase. ``time_scoring`` charges it to a
+    ``score`` phase of its own, at the price of caching the outcomes.
     """
-    seconds = {}
-    results = outcomes(model, model.score_usable(table, on_invalid))
-    with cached(results):
-        with _timed(seconds, "score"):
-            n_rows = results.count()
+    report, seconds = _judge(model, model.score_usable(table, on_invalid), time_scoring)
+    return Evaluation(model, table, report, seconds)
+
+
+def _judge(
+    model: FittedModel, scored: DataFrame, time_scoring: bool, training: bool = False
+) -> tuple[Report, dict[str, float]]:
+    """Rows are scored once: only a binary report reads them repeatedly, and it gets a cache."""
+    results, seconds = outcomes(model, scored), {}
+    with cached(results) if time_scoring or report_kind(model) == BINARY else nullcontext():
+        if time_scoring:
+            with _timed(seconds, "score"):
+                results.count()
         with _timed(seconds, "evaluate"):
-            report = build_report(model, results, on_training_rows)
-    return Evaluation(model, table, n_rows, report, seconds)
+            report = build_report(model, results, on_training_rows=training)
+    return report, seconds
 
 
 @contextmanager

@@ -42,8 +42,15 @@ class Experiment:
     def fit(self, table: DataFrame) -> FittedModel:
         return fit(table, self.learner(), self.features, labels=self.labels, on_invalid="skip")
 
-    def evaluate(self, table: DataFrame) -> Evaluation:
-        return evaluate(table, self.learner(), self.features, labels=self.labels, on_invalid="skip")
+    def evaluate(self, table: DataFrame, time_scoring: bool = False) -> Evaluation:
+        return evaluate(
+            table,
+            self.learner(),
+            self.features,
+            labels=self.labels,
+            on_invalid="skip",
+            time_scoring=time_scoring,
+        )
 
 
 def _binary(name: str, algorithm: str) -> Experiment:

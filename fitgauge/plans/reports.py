@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitgauge.functions.numeric import as_double
+from fitgauge.functions.numeric import as_double, log_loss
 from fitgauge.functions.residuals import ERROR_METRICS, error_metrics, error_moments
 from fitgauge.models import diagnostics
 from fitgauge.models.fitted import FittedModel
@@ -21,9 +21,6 @@ METRICS = "metrics"
 ENTRY_SCHEMA = "section string, scope string, metric string, value double"
 RAW_AREAS = tuple(f"{area}_raw" for area in curves.AREAS)
 
-# Fitted probabilities are kept this far from 0 and 1 when their logarithm is taken.
-MIN_PROBABILITY = 1e-16
-
 Numbers = dict[str, float | None]
 
 
@@ -39,12 +36,14 @@ class Report(Mapping[str, DataFrame]):
         self,
         spark: SparkSession,
         kind: str,
+        n_rows: int,
         metrics: Numbers,
         tables: dict[str, SmallTable],
         deferred: dict[str, Callable[[], DataFrame]] | None = None,
     ):
         self.spark = spark
         self.kind = kind
+        self.n_rows = n_rows
         self.metrics = metrics
         self.tables = tables
         self._deferred = deferred or {}
@@ -140,8 +139,9 @@ def one_vs_rest_report(spark: SparkSession, model: FittedModel, cells: SmallTabl
         "confusion": cells,
         "classes": SmallTable.collect(confusion.with_rates(confusion.class_counts(local_cells))),
         "coefficients": diagnostics.coefficients(model),
+        "importances": diagnostics.importances(model),
     }
-    return Report(spark, MULTICLASS, _only_row(summary), tables)
+    return Report(spark, MULTICLASS, _total(cells), _only_row(summary), tables)
 
 
 def _binary_report(model: FittedModel, results: DataFrame, cells: SmallTable) -> Report:
@@ -153,12 +153,16 @@ def _binary_report(model: FittedModel, results: DataFrame, cells: SmallTable) ->
         ranked = curves.ranked_rows(results, "score", positive=positive)
         return curves.curve_points(ranked, numbered=True)
 
-    tables = {"confusion": cells, "coefficients": diagnostics.coefficients(model)}
+    tables = {
+        "confusion": cells,
+        "coefficients": diagnostics.coefficients(model),
+        "importances": diagnostics.importances(model),
+    }
     deferred = {
         "roc": lambda: curves.roc_curve(points()),
         "precision_recall": lambda: curves.precision_recall_curve(points()),
     }
-    return Report(spark, BINARY, metrics, tables, deferred)
+    return Report(spark, BINARY, _total(cells), metrics, tables, deferred)
 
 
 def _areas(results: DataFrame, positive: float) -> Numbers:
@@ -183,17 +187,19 @@ def _regression_report(model: FittedModel, results: DataFrame, on_training_rows:
     if is_linear:
         metrics |= {name: found[name] for name in extra if name != "binomial_deviance"}
         metrics |= _fit_statistics(model, found) if on_training_rows else {}
-    tables = {"inference": diagnostics.inference(model)}
-    return Report(results.sparkSession, REGRESSION, metrics, tables)
+    tables = {
+        "inference": diagnostics.inference(model),
+        "importances": diagnostics.importances(model),
+    }
+    return Report(results.sparkSession, REGRESSION, found["n_rows"], metrics, tables)
 
 
 def _linear_aggregates(label: Column, prediction: Column) -> dict[str, Column]:
-    chance_of_label = F.when(label == 1, prediction).otherwise(1 - prediction)
     return {
         "explained_variance": F.var_pop(prediction) + F.avg(prediction - label) ** 2,
         "min_residual": F.min(label - prediction),
         "max_residual": F.max(label - prediction),
-        "binomial_deviance": -2 * F.sum(F.log(F.greatest(chance_of_label, F.lit(MIN_PROBABILITY)))),
+        "binomial_deviance": 2 * F.sum(log_loss(label == 1, prediction)),
     }
 
 
@@ -255,7 +261,8 @@ def _clustering_report(model: FittedModel, results: DataFrame, on_training_rows:
         "centers": diagnostics.centers(model),
         "components": diagnostics.mixture_components(model),
     }
-    return Report(results.sparkSession, CLUSTERING, metrics, tables)
+    n_rows = sum(cluster["n"] for cluster in found.values())
+    return Report(results.sparkSession, CLUSTERING, n_rows, metrics, tables)
 
 
 def _in_one_task(cells: SmallTable, spark: SparkSession) -> DataFrame:
@@ -263,5 +270,9 @@ def _in_one_task(cells: SmallTable, spark: SparkSession) -> DataFrame:
     return cells.to_frame(spark).coalesce(1)
 
 
+def _total(cells: SmallTable) -> int:
+    return sum(n for _, _, n in cells.rows)
+
+
 def _only_row(table: DataFrame) -> Numbers:
     return table.collect()[0].asDict()

@@ -60,7 +60,7 @@ class SuiteResult:
         return small_frame(self.spark, f"experiment string, report string, {ENTRY_SCHEMA}", rows)
 
     def timings(self) -> DataFrame:
-        """Wall-clock seconds of each experiment's fit, score and evaluate phases."""
+        """Wall-clock seconds of each experiment's phases; ``score`` only with ``time_scoring``."""
         rows = (
             (name, phase, result.n_rows, seconds)
             for name, result in self.evaluations.items()
@@ -76,12 +76,13 @@ def run_suite(
     experiments: Iterable[Experiment],
     *,
     output_dir: str | None = None,
+    time_scoring: bool = False,
     parallelism: int = DEFAULT_PARALLELISM,
 ) -> SuiteResult:
     """Evaluate and publish every experiment, reading each table once."""
 
     def run(experiment: Experiment, table: DataFrame) -> Evaluation:
-        result = replace(experiment.evaluate(table), table=tables[experiment.table])
+        result = replace(experiment.evaluate(table, time_scoring), table=tables[experiment.table])
         return result.publish(experiment.name, output_dir)
 
     return SuiteResult(spark, for_each_experiment(spark, tables, experiments, run, parallelism))

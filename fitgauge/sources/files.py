@@ -20,9 +20,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    filesystem, location = hadoop_path(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of a folder; none if it does not exist."""
+    filesystem, location = hadoop_path(spark, folder)
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

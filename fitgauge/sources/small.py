@@ -19,9 +19,6 @@ class SmallTable:
     def collect(cls, table: DataFrame, n_keys: int = 1) -> "SmallTable":
         return cls(table.schema, sorted(table.collect(), key=lambda row: row[:n_keys]), n_keys)
 
-    def records(self) -> list[dict]:
-        return [dict(zip(self.schema.names, row)) for row in self.rows]
-
     def cells(self) -> Iterator[tuple[str, str, float | None]]:
         """Every number as ``(scope, column name, value)``; the scope spells out the row's key."""
         for row in self.rows:
@@ -36,7 +33,9 @@ class SmallTable:
         return spark.createDataFrame(pa.table(columns, names), self.schema)
 
 
-def small_frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+def small_frame(
+    spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence]
+) -> DataFrame:
     return SmallTable(schema, rows).to_frame(spark)
 
 

@@ -6,6 +6,7 @@ HDFS. One job at a time may write to a folder.
 """
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -17,9 +18,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from fitgauge.operators.revisions import latest_per_key
 from fitgauge.sources import files
+from fitgauge.sources.small import small_frame
 
 MARKER = "_COMMITTED"
 FULL, CHANGES = "full", "changes"
+SUBFOLDER_NAME = re.compile(rf"v(?P<version>\d+)-(?P<kind>{FULL}|{CHANGES})-\w+")
 VERSION = "_version"
 
 MIN_CHANGE_SETS_TO_COMPACT = 8
@@ -42,13 +45,13 @@ class VersionedFolder:
     def commits(self) -> list[Commit]:
         """What makes up the present state: the last full write and the changes after it."""
         found = []
-        for marker in files.matching_paths(self.spark, posixpath.join(self.path, "v*", MARKER)):
-            folder = posixpath.dirname(marker)
-            version, kind, _ = posixpath.basename(folder).removeprefix("v").split("-")
-            found.append(Commit(int(version), kind, folder))
-        found.sort()
-        start = max((i for i, commit in enumerate(found) if commit.kind == FULL), default=0)
-        return found[start:]
+        for name in sorted(files.list_names(self.spark, self.path), reverse=True):
+            folder, parts = posixpath.join(self.path, name), SUBFOLDER_NAME.fullmatch(name)
+            if parts and files.is_file(self.spark, posixpath.join(folder, MARKER)):
+                found.append(Commit(int(parts["version"]), parts["kind"], folder))
+                if parts["kind"] == FULL:
+                    break
+        return found[::-1]
 
     def next_version(self) -> int:
         return max((commit.version + 1 for commit in self.commits()), default=0)
@@ -74,8 +77,9 @@ class VersionedTable:
     """A Parquet table that can be replaced, or upserted into by ``keys``.
 
     Of the rows that share a key, the one with the highest ``newest`` column wins; by default that
-    is the one written last. A write under a version number that is already stored is skipped, so
-    a stream that passes its batch id may replay a batch.
+    is the one written last, and a single write must then hold each key once. A write under a
+    version number that is already stored is skipped, so a stream that passes its batch id may
+    replay a batch.
     """
 
     def __init__(
@@ -127,6 +131,8 @@ class VersionedTable:
 
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
         schema = StructType([*self.schema, StructField(VERSION, LongType())])
+        if not commits:
+            return small_frame(self.spark, schema, [])
         stored = self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
         return latest_per_key(stored, self.keys, self.newest) if len(commits) > 1 else stored
 

@@ -14,16 +14,17 @@ from fitgauge.functions.numeric import is_finite
 from fitgauge.operators.confusion import confusion_cells
 from fitgauge.operators.periods import with_day
 from fitgauge.operators.regression import regression_moments, sliding_metrics
-from fitgauge.streaming.deliveries import first_deliveries, state_on_disk
+from fitgauge.streaming.deliveries import first_deliveries
 from fitgauge.streaming.running import Running, keep_derived, keep_upserted
+from fitgauge.streaming.state import LARGE_STATE, SMALL_STATE
 
 
 def monitor_confusion(
     scores: DataFrame, by: Sequence[str], work_dir: str, *, every: str | None = None
 ) -> Running:
     """Keep each group's confusion cells current. Every delivery counts."""
-    keys = [*by, "label", "prediction"]
-    return keep_upserted(confusion_cells(scores, by), keys, work_dir, "confusion", every)
+    cells, keys = confusion_cells(scores, by), [*by, "label", "prediction"]
+    return keep_upserted(cells, keys, work_dir, "confusion", every, SMALL_STATE)
 
 
 def monitor_daily_accuracy(
@@ -45,8 +46,7 @@ def monitor_daily_accuracy(
         .agg(F.count("*").alias("n_rows"), F.count_if("is_correct").alias("n_correct"))
         .withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))
     )
-    with state_on_disk(scores.sparkSession):
-        return keep_upserted(days, [*by, "day"], work_dir, "daily_accuracy", every)
+    return keep_upserted(days, [*by, "day"], work_dir, "daily_accuracy", every, LARGE_STATE)
 
 
 def monitor_errors(

@@ -10,20 +10,29 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitgauge.errors import NoUsableRowsError
 from fitgauge.functions import algebra
 from fitgauge.functions.numeric import as_double
+from fitgauge.models.fitted import FittedModel
+from fitgauge.models.learners import CLASSIFICATION
+from fitgauge.models.softmax import LinearScoresModel
+from fitgauge.models.stages import on_stage_columns
 from fitgauge.operators.features import WHOLE_LABELS, FeatureChoice, Inputs
 from fitgauge.streaming.running import Running, keep_derived
 
 PRIOR = "prior"
 
 
+def naive_bayes_inputs(table: DataFrame, features: FeatureChoice, label: str = "label") -> Inputs:
+    """Non-negative features, and classes numbered with whole numbers."""
+    return Inputs.of(table, features, label, WHOLE_LABELS, non_negative=True)
+
+
 def maintain_naive_bayes(
     stream: DataFrame,
-    features: FeatureChoice,
+    inputs: Inputs,
     work_dir: str,
     *,
-    label: str = "label",
     smoothing: float = 1.0,
     every: str | None = None,
 ) -> Running:
@@ -32,11 +41,10 @@ def maintain_naive_bayes(
     It has a row per ``label`` and ``term``, with the class's ``n_rows`` and a ``log_value``: the
     log prior for the term ``prior``, otherwise the log of the feature's share within the class.
     """
-    inputs = Inputs.of(stream, features, label, WHOLE_LABELS, non_negative=True)
     sums = algebra.array(f"sum({x})" for x in algebra.elements("x", len(inputs.terms)))
     totals = (
         inputs.usable_rows(stream)
-        .select(as_double(label).alias("label"), inputs.vector(stream).alias("x"))
+        .select(as_double(inputs.label).alias("label"), inputs.vector(stream).alias("x"))
         .groupBy("label")
         .agg(F.count("*").alias("n_rows"), F.expr(sums).alias("sums"))
     )
@@ -44,7 +52,21 @@ def maintain_naive_bayes(
     return keep_derived(totals, parameters, work_dir, "naive_bayes", every)
 
 
+def as_model(parameters: DataFrame, inputs: Inputs) -> FittedModel:
+    """The stored parameters as a model that can score rows, be assessed and be saved."""
+    found = {(row.label, row.term): row for row in parameters.collect()}
+    classes = tuple(sorted({label for label, _ in found}))
+    if not classes:
+        raise NoUsableRowsError("no usable row has arrived yet")
+    terms = [*inputs.terms, PRIOR]
+    estimates = [[found[label, term].log_value for term in terms] for label in classes]
+    stage = on_stage_columns(LinearScoresModel(estimates=estimates))
+    n_rows = sum(found[label, PRIOR].n_rows for label in classes)
+    return FittedModel("naive_bayes", CLASSIFICATION, inputs, stage, n_rows, classes)
+
+
 def _parameters(totals: DataFrame, terms: Sequence[str], smoothing: float) -> DataFrame:
+    """The model from its totals, which have one row per class."""
     rows = F.col("n_rows") + smoothing
     prior = rows / F.sum(rows).over(Window.partitionBy())
     sums = F.transform("sums", lambda total: total + smoothing)

@@ -1,13 +1,15 @@
 """Starting streaming queries and waiting for their result."""
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fitgauge.sources.small import small_frame
 from fitgauge.sources.versioned import VERSION, VersionedTable
+from fitgauge.streaming.state import SMALL_STATE, state_settings
 
 
 @dataclass(frozen=True)
@@ -43,13 +45,15 @@ def keep_upserted(
     work_dir: str,
     name: str,
     every: str | None,
+    state: Mapping[str, str],
     newest: str = VERSION,
 ) -> Running:
     """Upsert the rows that each batch changed into the table ``<work_dir>/<name>``."""
     path = posixpath.join(work_dir, name)
     table = VersionedTable(changes.sparkSession, path, changes.schema, keys, newest)
     writer = changes.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return Running([start(writer, work_dir, name, every)], table.read)
+    with state_settings(changes.sparkSession, state):
+        return Running([start(writer, work_dir, name, every)], table.read)
 
 
 def keep_derived(
@@ -61,11 +65,12 @@ def keep_derived(
 ) -> Running:
     """After each batch, replace ``<work_dir>/<name>`` by ``derive`` of small running totals."""
     spark = totals.sparkSession
-    schema = derive(spark.createDataFrame([], totals.schema)).schema
+    schema = derive(small_frame(spark, totals.schema, [])).schema
     table = VersionedTable(spark, posixpath.join(work_dir, name), schema)
 
     def store(current: DataFrame, batch_id: int) -> None:
         table.replace(derive(current), batch_id)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(store)
-    return Running([start(writer, work_dir, name, every)], table.read)
+    with state_settings(spark, SMALL_STATE):
+        return Running([start(writer, work_dir, name, every)], table.read)

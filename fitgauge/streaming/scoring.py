@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fitgauge.models.fitted import FittedModel
 from fitgauge.operators.profile import rejected_rows
-from fitgauge.streaming.deliveries import first_deliveries, state_on_disk
+from fitgauge.streaming.deliveries import first_deliveries
 from fitgauge.streaming.running import Running, keep_upserted, start
+from fitgauge.streaming.state import LARGE_STATE, NO_STATE, state_settings
 
 SCORES, QUARANTINE = "scores", "quarantine"
 
@@ -48,7 +49,7 @@ def append_scores(
     def read() -> DataFrame:
         return spark.read.schema(scored.schema).parquet(posixpath.join(work_dir, SCORES))
 
-    with state_on_disk(spark):
+    with state_settings(spark, LARGE_STATE):
         queries = [append(scored, SCORES), append(rejected_rows(stream, inputs), QUARANTINE)]
     return Running(queries, read)
 
@@ -69,4 +70,4 @@ def upsert_scores(
     arrival does not matter.
     """
     scored = model.score(stream).select(*keys, revision, *outputs)
-    return keep_upserted(scored, keys, work_dir, SCORES, every, newest=revision)
+    return keep_upserted(scored, keys, work_dir, SCORES, every, NO_STATE, newest=revision)

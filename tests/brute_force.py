@@ -25,10 +25,11 @@ def roc_area(score, positive):
 
 
 def pr_area(score, positive):
-    called = [score >= threshold for threshold in np.unique(score)[::-1]]
-    precision = [positive[rows].mean() for rows in called]
-    recall = [positive[rows].sum() / positive.sum() for rows in called]
-    return np.trapezoid([precision[0], *precision], [0, *recall])
+    thresholds = np.unique(score)[::-1]
+    called = len(score) - np.searchsorted(np.sort(score), thresholds)
+    hits = positive.sum() - np.searchsorted(np.sort(score[positive]), thresholds)
+    precision = hits / called
+    return np.trapezoid([precision[0], *precision], [0, *hits / positive.sum()])
 
 
 def least_squares(x, y):

@@ -3,6 +3,7 @@ import pytest
 
 from fitgauge.jobs import classifiers
 from tests import brute_force
+from tests.conftest import MADE_UP
 from tests.support import assert_close, by_key, frame, rows_of, scored_rows, stored
 
 TERMS = ["col_0", "col_1", "col_2", "col_3", "intercept"]
@@ -150,3 +151,21 @@ def test_model_coefficients(spark, data_dir, binary, multiclass):
     sets |= {("logistic_multiclass", c): row for c, row in zip(np.unique(multiclass.y), softmax)}
     expected = {(*key, term): w for key, row in sets.items() for term, w in zip(TERMS, row)}
     assert_metrics(classifiers.model_coefficients(spark, data_dir), expected, 1e-4)
+
+
+def test_logistic_roc_curve_has_a_point_for_every_distinct_score(spark, data_dir, binary):
+    margin = brute_force.with_ones(binary.x) @ brute_force.logistic(binary.x, binary.y)[0]
+    curve = frame(classifiers.logistic_roc_curve(spark, data_dir), "point_index")
+    assert list(curve.point_index) == list(range(len(np.unique(binary.x, axis=0)) + 1))
+    assert_close(curve.iloc[[0, -1], 1:], [[None, 0, 0], [margin.min(), 1, 1]], 1e-5)
+    area = brute_force.roc_area(margin, binary.y == 1)
+    assert_close(np.trapezoid(curve.tpr, curve.fpr), area, 1e-6)
+
+
+def test_tree_feature_importances_find_the_features_behind_the_label(spark, tables_named):
+    result = frame(classifiers.tree_feature_importances(spark, tables_named(MADE_UP)))
+    shares = result.pivot(index="model", columns="feature", values="importance")
+    assert_close(shares.sum(axis=1), [1] * 4)
+    for model in ("tree_binary", "forest_binary"):
+        assert set(shares.loc[model].nlargest(2).index) == {"col_0", "col_1"}
+        assert shares.loc[model].idxmin() == "col_3"

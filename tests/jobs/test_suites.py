@@ -46,6 +46,18 @@ def test_model_suite(spark, data_dir, exact):
     assert [values[name, "k"] for name in ("kmeans", "bisecting_kmeans")] == [2, 4]
 
 
+def test_model_suite_reports_hold_every_section(spark, data_dir, exact):
+    result = frame(suites.model_suite_reports(spark, data_dir, [*exact, "gaussian_mixture"]))
+    values = result.set_index(["experiment", "section", "scope", "metric"]).value.sort_index()
+    assert values.index.is_unique
+    for name, (n, metric, value) in exact.items():
+        assert_close(values[name, "metrics", "all", metric], value)
+        if metric == "accuracy":
+            assert values[name, "confusion"].sum() == n
+    assert len(values["glm_binomial", "inference"]) == 5 * 5
+    assert len(values["gaussian_mixture", "components"]) == 2 * 16 * 3
+
+
 def test_model_timings(spark, data_dir, exact):
     result = frame(suites.model_timings(spark, data_dir, parallelism=8))
     seconds = result.pivot(index="experiment", columns="phase", values="seconds")

@@ -5,11 +5,13 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
+from fitgauge import FittedModel, assess, evaluate
 from fitgauge.jobs import monitoring, serving
-from fitgauge.sources.tables import read_stream, table_path
+from fitgauge.sources.tables import read_stream, read_table, table_path
 from fitgauge.streaming.monitors import monitor_confusion, monitor_daily_accuracy
+from fitgauge.streaming.naive_bayes import as_model, naive_bayes_inputs
 from tests.conftest import MADE_UP
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_close, assert_matches_sql, assert_same_rows, frame
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +83,18 @@ def test_upserts_keep_their_model_and_ignore_the_order_of_revisions(
     assert_same_rows(result.collect(), serving.stream_score_upsert(spark, source).collect())
 
 
+def test_the_streamed_bayes_model_scores_like_a_batch_fit(spark, source, tmp_path):
+    table = read_table(spark, source, "multiclass_samples")
+    parameters = monitoring.stream_naive_bayes_fit(spark, source)
+    as_model(parameters, naive_bayes_inputs(table, 4)).save(spark, str(tmp_path))
+    streamed = assess(FittedModel.load(spark, str(tmp_path)), table, on_invalid="skip")
+    batch = evaluate(table, "naive_bayes", 4, labels="whole", on_invalid="skip")
+    assert streamed.report.metrics == batch.report.metrics
+    found, expected = frame(streamed.scored, "row_id"), frame(batch.scored, "row_id")
+    for output in ("raw_scores", "probabilities"):
+        assert_close(list(found[output]), list(expected[output]))
+
+
 def test_bounded_memory_of_deliveries_still_counts_late_rows(spark, source, tmp_path):
     def job(spark, data_dir, work_dir):
         scores = read_stream(spark, data_dir, "multiclass_scores")
