@@ -21,6 +21,7 @@ from fitgauge.models.stages import POINT
 
 SUMMARY_POINTS, SUMMARY_POINTS_PER_CLUSTER = 64, 4
 RESTARTS = 30
+ORDER_DECIMALS = 10
 
 # The summary blurs costs a little, so near ties between starts are settled on the rows.
 MAX_FINALISTS, FINALIST_MARGIN = 3, 1.03
@@ -127,8 +128,13 @@ def measure(points: DataFrame, solutions: Sequence[Solution]) -> list[Solution]:
 
 
 def ascending(centers: np.ndarray) -> np.ndarray:
-    """The order of the centres by first coordinate, then second, and so on."""
-    return np.lexsort(np.asarray(centers).T[::-1])
+    """The order of the centres by first coordinate, then second, and so on.
+
+    Means of a constant feature differ in their last digits, which must not decide the order.
+    """
+    coordinates = np.asarray(centers).T
+    magnitudes = np.abs(coordinates).max(axis=1, keepdims=True, initial=np.finfo(float).tiny)
+    return np.lexsort((coordinates / magnitudes).round(ORDER_DECIMALS)[::-1])
 
 
 def nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:

@@ -19,6 +19,7 @@ from fitgauge.execution import keep_generated_code_compilable
 from fitgauge.functions import algebra
 from fitgauge.functions.numeric import as_array, as_double
 from fitgauge.models import binning, stages
+from fitgauge.models.softmax import inlined
 from fitgauge.operators.features import Inputs
 from fitgauge.sources import files
 from fitgauge.sources.versioned import VersionedFolder
@@ -132,8 +133,9 @@ class FittedModel:
         rows = table.withColumn(stages.FEATURES, values)
         if self.cuts:
             rows = binning.with_binned_features(rows, self.cuts)
-        features = stages.features_for(self.stage, F.col(stages.FEATURES))
-        scored = self.stage.transform(rows.withColumn(stages.FEATURES, features))
+        stage = inlined(self.stage)
+        features = stages.features_for(stage, F.col(stages.FEATURES))
+        scored = stage.transform(rows.withColumn(stages.FEATURES, features))
         outputs = {name: F.when(is_valid, value) for name, value in self._outputs(scored).items()}
         return scored.withColumns(outputs).drop(*set(scored.columns) - set(table.columns))
 

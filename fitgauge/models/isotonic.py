@@ -1,5 +1,7 @@
 """Isotonic regression for tables with very many rows, tied or distinct."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.param import TypeConverters
@@ -8,8 +10,16 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitgauge.errors import RequestError
 from fitgauge.execution import Batches, map_batches
 from fitgauge.models.stages import POINT, StandIn, param
+from fitgauge.sources.files import checkpoint
+
+# Points are pooled until they are this few, or until pooling no longer halves them.
+FEW_POINTS = 1_000_000
+
+# The fitted curve is held in memory. Only a label that rises almost without noise has more steps.
+MAX_POINTS = 10_000_000
 
 # Each sweep about halves the blocks of noisy data. Whatever is left over, MLlib pools.
 MAX_SWEEPS = 32
@@ -19,8 +29,8 @@ class PooledIsotonicRegression(StandIn, HasLabelCol):
     """MLlib's isotonic regression, on rows condensed in two ways that leave the curve unchanged.
 
     MLlib sorts each range of the feature in one task's memory, and cannot divide rows of equal
-    value between tasks. So equal values first become one weighted point. Spark then sorts the
-    points, spilling if need be, and neighbours in the wrong order are pooled as they stream past.
+    value between tasks. So equal values first become one weighted point. While the points are
+    many, Spark sorts them, spilling if need be, and neighbours in the wrong order are pooled.
     """
 
     featureIndex = param("featureIndex", "which feature enters the fit", TypeConverters.toInt)
@@ -29,16 +39,11 @@ class PooledIsotonicRegression(StandIn, HasLabelCol):
 
     def _fit(self, dataset: DataFrame) -> IsotonicRegressionModel:
         index, rises = self.getOrDefault("featureIndex"), self.getOrDefault("isotonic")
-        points = (
-            self._with_point(dataset)
-            .groupBy(F.col(POINT)[index].alias("value"))
-            .agg(F.avg(self.getLabelCol()).alias("label"), F.expr("double(count(*)) AS weight"))
-            .orderBy("value")
+        rows = self._with_point(dataset).select(
+            F.col(POINT)[index].alias("value"),
+            F.col(self.getLabelCol()).alias("label"),
+            F.lit(1.0).alias("weight"),
         )
-
-        def pool(batches: Batches) -> Batches:
-            return (_pool_neighbours(batch, rises) for batch in batches)
-
         estimator = IsotonicRegression(
             featuresCol="value",
             weightCol="weight",
@@ -46,9 +51,25 @@ class PooledIsotonicRegression(StandIn, HasLabelCol):
             featureIndex=index,
             isotonic=rises,
         )
-        # MLlib reads its input twice; the small shuffle keeps that from repeating the sort.
-        blocks = map_batches(points, pool, points.schema).hint("rebalance")
-        return estimator.fit(blocks).setFeaturesCol(self.getFeaturesCol())
+        return estimator.fit(_condensed(rows, rises)).setFeaturesCol(self.getFeaturesCol())
+
+
+def _condensed(rows: DataFrame, rises: bool) -> DataFrame:
+    def pool(batches: Batches) -> Batches:
+        return (_pool_neighbours(batch, rises) for batch in batches)
+
+    points, n, before = _by_value(rows), rows.count(), math.inf
+    while FEW_POINTS < n <= before / 2:
+        points = checkpoint(_by_value(map_batches(points.orderBy("value"), pool, points.schema)))
+        n, before = points.count(), n
+    if n > MAX_POINTS:
+        raise RequestError(f"the curve would have about {n} steps; give the feature fewer digits")
+    return points
+
+
+def _by_value(points: DataFrame) -> DataFrame:
+    mean = F.expr("sum(label * weight) / sum(weight) AS label")
+    return points.groupBy("value").agg(mean, F.sum("weight").alias("weight"))
 
 
 def _pool_neighbours(points: pa.RecordBatch, rises: bool) -> pa.RecordBatch:

@@ -6,7 +6,7 @@ expectation-maximisation is one pass, in which every task adds up its rows' weig
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -88,7 +88,7 @@ class MixtureModel(SoftmaxModel):
     def _scores_sql(self) -> list[str]:
         return list(map(_log_joint_sql, self.clusterCenters(), *self.shapes()))
 
-    def _extra_outputs_sql(self, scores: str, log_total: str) -> dict[str, str]:
+    def _extra_outputs_sql(self, scores: Sequence[str], log_total: str) -> dict[str, str]:
         return {LOG_DENSITY: log_total}
 
 

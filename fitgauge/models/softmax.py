@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Model
+from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel
 from pyspark.ml.param.shared import HasProbabilityCol, HasRawPredictionCol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitgauge.functions import algebra
-from fitgauge.models.stages import POINT, ArrayStage, param
+from fitgauge.models.stages import POINT, ArrayStage, on_stage_columns, param
+
+MAX_INLINED_WEIGHTS = 100
 
 
 class SoftmaxModel(Model, ArrayStage, HasProbabilityCol):
@@ -20,7 +24,7 @@ class SoftmaxModel(Model, ArrayStage, HasProbabilityCol):
     def _scores_sql(self) -> Sequence[str]:
         raise NotImplementedError
 
-    def _extra_outputs_sql(self, scores: str, log_total: str) -> dict[str, str]:
+    def _extra_outputs_sql(self, scores: Sequence[str], log_total: str) -> dict[str, str]:
         raise NotImplementedError
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -35,23 +39,49 @@ class SoftmaxModel(Model, ArrayStage, HasProbabilityCol):
         outputs = {
             self.getProbabilityCol(): algebra.array(f"{term} / _total" for term in odds),
             self.getPredictionCol(): "int(array_position(_scores, _top) - 1)",
-            **self._extra_outputs_sql("_scores", "_top + ln(_total)"),
+            **self._extra_outputs_sql(stored, "_top + ln(_total)"),
         }
         scored = self._with_point(dataset)
-        for name, expression in (steps | outputs).items():
+        for name, expression in steps.items():
             scored = scored.withColumn(name, F.expr(expression))
+        scored = scored.withColumns({name: F.expr(text) for name, text in outputs.items()})
         return scored.drop(POINT, *steps)
 
 
 class LinearScoresModel(SoftmaxModel, HasRawPredictionCol):
-    """A classifier given by its weights, such as naive Bayes learnt from a stream."""
+    """A classifier given by its weights, such as softmax regression or multinomial naive Bayes."""
 
     estimates = param("estimates", "for each class, the features' weights and then the intercept")
+    rawScale = param("rawScale", "the factor from a class's score to its raw prediction")
+    defaults = {"rawScale": 1.0}
 
     def _scores_sql(self) -> list[str]:
         estimates = self.getOrDefault("estimates")
         terms = [*algebra.elements(POINT, len(estimates[0]) - 1), "1"]
         return [algebra.dot(terms, weights) for weights in estimates]
 
-    def _extra_outputs_sql(self, scores: str, log_total: str) -> dict[str, str]:
-        return {self.getRawPredictionCol(): scores}
+    def _extra_outputs_sql(self, scores: Sequence[str], log_total: str) -> dict[str, str]:
+        scale = algebra.number(self.getOrDefault("rawScale"))
+        return {self.getRawPredictionCol(): algebra.array(f"{scale} * {x}" for x in scores)}
+
+
+def inlined(stage: Model) -> Model:
+    """A small logistic or naive Bayes model as plain expressions; any other model as it is.
+
+    MLlib applies a model through functions that build several vectors for every row.
+    """
+    scale = 1.0
+    if isinstance(stage, NaiveBayesModel) and stage.getModelType() == "multinomial":
+        estimates = np.column_stack([stage.theta.toArray(), stage.pi.toArray()])
+    elif isinstance(stage, LogisticRegressionModel) and stage.getOrDefault("threshold") == 0.5:
+        weights, intercepts = stage.coefficientMatrix.toArray(), stage.interceptVector.toArray()
+        estimates = np.column_stack([weights, intercepts])
+        if len(estimates) == 1:
+            # Log-odds m are the scores -m/2 and m/2, but are reported as -m and m.
+            estimates, scale = np.vstack([-estimates, estimates]) / 2, 2.0
+    else:
+        return stage
+    is_plain = np.isfinite(estimates).all() and not stage.isDefined("thresholds")
+    if not is_plain or estimates.size > MAX_INLINED_WEIGHTS:
+        return stage
+    return on_stage_columns(LinearScoresModel(estimates=estimates.tolist(), rawScale=scale))

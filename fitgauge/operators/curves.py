@@ -19,13 +19,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitgauge.execution import task_slots
 from fitgauge.functions.numeric import as_double, is_finite
 from fitgauge.functions.rates import COUNTS, rate
 from fitgauge.operators.quantiles import group_quantiles
 
-# Slices are hashed to tasks, which evens out only if each task gets many.
-SLICES_PER_TASK, MAX_SLICES = 32, 65_536
+MAX_SLICES = 100_000
 SLICE_QUANTILES = 1_000
 
 AREAS = ("area_under_roc", "area_under_pr")
@@ -180,11 +178,14 @@ def _confusion_at_thresholds(points: DataFrame) -> DataFrame:
 
 
 def _with_slice(ranked: DataFrame) -> DataFrame:
-    """Add ``_slice``. If there are more slices than quantiles, the gaps are divided evenly."""
+    """Add ``_slice``. If there are more slices than quantiles, the gaps are divided evenly.
+
+    The number of slices follows the root of the row count, which keeps both windows small: the
+    one over the scores of a slice and the one over the slices of a group.
+    """
     shares = np.linspace(0, 1, SLICE_QUANTILES + 1)
     ((n_rows, quantiles),) = group_quantiles(ranked, "score", shares).collect()
-    for_cluster = SLICES_PER_TASK * task_slots(ranked.sparkSession)
-    n_slices = min(for_cluster, math.isqrt(n_rows) + 2, MAX_SLICES)
+    n_slices = min(math.isqrt(n_rows) // 2 + 2, MAX_SLICES)
     cuts = np.unique(np.interp(np.arange(n_slices) / n_slices, shares, quantiles or shares))
     splits = [-math.inf, *cuts[np.isfinite(cuts)].tolist(), math.inf]
     sliced = Bucketizer(splits=splits, inputCol="score", outputCol="_slice").transform(ranked)

@@ -6,6 +6,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fitgauge.errors import RequestError
+
+# The full confusion matrix of a thousand classes.
+MAX_ROWS = 1_000_000
+
 
 class SmallTable:
     """Rows held in memory. The first ``n_keys`` columns identify a row; the rest are numbers."""
@@ -17,7 +22,11 @@ class SmallTable:
 
     @classmethod
     def collect(cls, table: DataFrame, n_keys: int = 1) -> "SmallTable":
-        return cls(table.schema, sorted(table.collect(), key=lambda row: row[:n_keys]), n_keys)
+        """Fetch a table that should be small, refusing one that turns out not to be."""
+        rows = table.take(MAX_ROWS + 1)
+        if len(rows) > MAX_ROWS:
+            raise RequestError(f"more than {MAX_ROWS} rows of {', '.join(table.columns)}")
+        return cls(table.schema, sorted(rows, key=lambda row: row[:n_keys]), n_keys)
 
     def cells(self) -> Iterator[tuple[str, str, float | None]]:
         """Every number as ``(scope, column name, value)``; the scope spells out the row's key."""

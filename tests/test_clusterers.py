@@ -46,6 +46,11 @@ def test_a_single_point(spark, name):
     assert sizes(clustered(spark, [[1, 2]], name))[0] == 1
 
 
+def test_a_constant_first_feature_leaves_the_order_to_the_second(spark):
+    x = blobs([[0, 0], [0, 20], [0, 40]], [700, 30, 200]) * [0, 1] + [0.1, 0]
+    assert sizes(clustered(spark, x, "kmeans", k=3)) == [700, 30, 200]
+
+
 def test_bisecting_splits_the_largest_group_first(spark):
     x = blobs([[0, 0], [10, 0], [100, 0], [140, 0]], [300, 200, 50, 50])
     assert sizes(clustered(spark, x, "bisecting_kmeans", k=3)) == [300, 200, 100]

@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 
 from fitgauge import FittedModel, NoUsableRowsError, RequestError, assess, evaluate, fit, learner
-from fitgauge.models import binning, diagnostics
+from fitgauge.models import binning, diagnostics, isotonic, softmax
 from fitgauge.models.learners import ALGORITHMS
 from fitgauge.models.linear import LeastSquares
 from fitgauge.sources.small import small_frame
@@ -60,6 +60,27 @@ def test_one_class_gives_counts_but_no_roc_area(table, name):
     assert (metrics["tp"], metrics["area_under_roc"]) == (result.n_rows, None)
 
 
+@pytest.mark.parametrize(
+    "name, settings",
+    [
+        ("logistic", {}),
+        ("logistic", {"distribution": "multinomial"}),
+        ("logistic", {"threshold": 0.9}),
+        ("naive_bayes", {}),
+        ("naive_bayes", {"thresholds": [0.2, 0.8]}),
+        ("naive_bayes", {"modelType": "gaussian"}),
+    ],
+)
+def test_scoring_gives_what_mllib_gives(table, monkeypatch, name, settings):
+    model = fit(table, learner(name, **settings), 2)
+    rows = table.union(table.selectExpr("col_0 * 1e6", "col_1", "label"))
+    found = frame(model.score(rows))
+    monkeypatch.setattr(softmax, "MAX_INLINED_WEIGHTS", 0)
+    expected = frame(model.score(rows))
+    for output in ("prediction", "raw_scores", "probabilities"):
+        assert_close(list(found[output]), list(expected[output]), 1e-12)
+
+
 def test_settings_reach_the_estimator_under_either_name(spark):
     forest = learner("forest", "regression", trees=3, maxBins=8).estimator
     assert (forest.getNumTrees(), forest.getMaxBins(), forest.getSeed()) == (3, 8, 42)
@@ -172,7 +193,10 @@ def test_pooling_keeps_a_rare_flag_and_tolerates_a_constant(spark):
 
 
 @pytest.mark.parametrize("sign", [1, -1])
-def test_isotonic_fit_is_exact_across_batches_and_tasks(spark, configure, no_coalescing, sign):
+def test_isotonic_fit_is_exact_across_batches_and_tasks(
+    spark, configure, no_coalescing, monkeypatch, sign
+):
+    monkeypatch.setattr(isotonic, "FEW_POINTS", 10)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
     random = np.random.default_rng(2)
     x = np.where(np.arange(900) % 3 == 0, 0.25, random.random(900).round(3))
@@ -184,6 +208,15 @@ def test_isotonic_fit_is_exact_across_batches_and_tasks(spark, configure, no_coa
     assert_close(scored.prediction, sign * np.interp(new_x, *brute_force.isotonic(x, y)))
 
 
+def test_an_isotonic_curve_too_long_for_memory_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(isotonic, "FEW_POINTS", 10)
+    monkeypatch.setattr(isotonic, "MAX_POINTS", 100)
+    steps = spark.range(1000).selectExpr("id AS col_0", "id AS label")
+    assert fit(steps.withColumn("label", steps.label % 7), "isotonic", 1).n_rows == 1000
+    with pytest.raises(RequestError, match="about 1000 steps"):
+        fit(steps, "isotonic", 1)
+
+
 def test_a_holdout_is_judged_but_not_fitted(table):
     training, holdout = table.where("col_0 < 2"), table.where("col_0 >= 2")
     result = evaluate(training, "linear", 2, holdout=holdout)
