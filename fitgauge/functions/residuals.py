@@ -5,22 +5,30 @@ from pyspark.sql import functions as F
 
 ERROR_METRICS = ("rmse", "mse", "r2", "mae")
 
+# Veltkamp's factor for splitting the last 29 of a double's 53 bits off, without any error.
+SPLITTER = 2.0**29 + 1
+
 
 def error_moments(label: Column, prediction: Column) -> list[Column]:
     """The aggregates behind :func:`error_metrics`; valid on batch and streaming tables.
 
-    Spark accumulates the variance around a running mean, so large labels of small spread keep
-    their precision.
+    Huge labels of small spread would drown their own mean and variance. So each is split into its
+    leading digits, which add up exactly, and the rest. The mean is kept as ``label_anchor`` plus
+    ``label_offset``, and where all labels share their leading digits, only the rest varies.
     """
-    error = label - prediction
+    error, lead = label - prediction, _leading_digits(label)
+    n, lowest, highest = F.count("*"), F.min(label), F.max(label)
+    anchor = _leading_digits(lowest)
+    variance = F.when(anchor == _leading_digits(highest), F.var_pop(label - lead))
     return [
-        F.count("*").alias("n_rows"),
+        n.alias("n_rows"),
         F.avg(error * error).alias("mse"),
         F.avg(F.abs(error)).alias("mae"),
-        F.avg(label).alias("label_mean"),
-        F.var_pop(label).alias("label_variance"),
-        F.min(label).alias("label_min"),
-        F.max(label).alias("label_max"),
+        anchor.alias("label_anchor"),
+        F.try_divide(F.sum(lead) - n * anchor + F.sum(label - lead), n).alias("label_offset"),
+        variance.otherwise(F.var_pop(label)).alias("label_variance"),
+        lowest.alias("label_min"),
+        highest.alias("label_max"),
     ]
 
 
@@ -33,3 +41,8 @@ def error_metrics() -> list[Column]:
         F.expr("if(label_min < label_max, 1 - try_divide(mse, label_variance), null)").alias("r2"),
         F.col("mae"),
     ]
+
+
+def _leading_digits(value: Column) -> Column:
+    scaled = value * SPLITTER
+    return scaled - (scaled - value)

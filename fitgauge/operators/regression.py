@@ -32,15 +32,17 @@ def sliding_metrics(daily_moments: DataFrame, by: Sequence[str] = (), days: int
     """
     start = F.explode(F.sequence(F.date_sub("day", days - 1), F.col("day")))
     window = Window.partitionBy(*by, "window_start")
-    n = F.col("n_rows")
-    window_mean = F.sum(n * F.col("label_mean")).over(window) / F.sum(n).over(window)
-    spread = F.col("label_variance") + (F.col("label_mean") - window_mean) ** 2
+    n, anchor, offset = F.col("n_rows"), F.col("label_anchor"), F.col("label_offset")
+    from_common_anchor = anchor - F.min(anchor).over(window) + offset
+    window_offset = F.sum(n * offset).over(window) / F.sum(n).over(window)
+    spread = F.col("label_variance") + (offset - window_offset) ** 2
 
     def pooled(name: str) -> Column:
         return (F.sum(n * F.col(name)) / F.sum(n)).alias(name)
 
     return (
         daily_moments.withColumn("window_start", start)
+        .withColumn("label_offset", from_common_anchor)
         .withColumn("label_variance", spread)
         .groupBy(*by, "window_start")
         .agg(

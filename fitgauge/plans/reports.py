@@ -182,7 +182,8 @@ def _regression_report(model: FittedModel, results: DataFrame, on_training_rows:
     extra = _linear_aggregates(label, prediction) if is_linear else {}
     named = (aggregate.alias(name) for name, aggregate in extra.items())
     moments = results.agg(*error_moments(label, prediction), *named)
-    found = _only_row(moments.select(*error_metrics(), "label_mean", "label_variance", *extra))
+    mean = F.expr("label_anchor + label_offset AS label_mean")
+    found = _only_row(moments.select(*error_metrics(), mean, "label_variance", *extra))
     metrics = {name: found[name] for name in ERROR_METRICS}
     if is_linear:
         metrics |= {name: found[name] for name in extra if name != "binomial_deviance"}
