@@ -8,6 +8,8 @@ A window over a whole model would give that in a single task. Instead:
 2. Rows are counted per distinct score, so ties collapse before the shuffle.
 3. Each slice gets an opening row with the totals of the slices above it.
 4. A running sum inside each slice, starting from its opening row, gives the exact counts.
+
+The input is read more than once, so it must give the same rows each time.
 """
 
 import math

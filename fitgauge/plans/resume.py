@@ -25,7 +25,8 @@ class ResultStore:
     """A folder with the model and the metrics of every finished experiment.
 
     An experiment is finished once its metrics are in the results table. They are written after its
-    model and in a single commit, so one that was interrupted leaves no trace there.
+    model and in a single commit, so one that was interrupted leaves no trace there. Experiments
+    are told apart by name alone, so one with changed settings needs a new name.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -11,6 +11,9 @@ from fitgauge.sources.schemas import STREAM_SCHEMAS
 # A backlog is worked off in batches of about one input split per core.
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
+# By default Spark passes over a file that is a week older than the newest one it has seen.
+MAX_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
@@ -33,4 +36,4 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         path = f"{path[:-1]}[{path[-1]}]"
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(STREAM_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=MAX_FILE_AGE).parquet(path)

@@ -20,10 +20,11 @@ class Running:
     read: Callable[[], DataFrame]
 
     def result(self) -> DataFrame:
-        """Wait for the queries to end and return the stored table."""
+        """Wait for the queries to end and return the stored table. If one fails, all stop."""
+        active = self.queries
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            while active:
+                active = [query for query in active if not query.awaitTermination(timeout=1)]
         finally:
             self.stop()
         return self.read()

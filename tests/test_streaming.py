@@ -1,5 +1,6 @@
 """Streams must reach the batch answer whatever the batches, stops and replays."""
 
+import os
 import time
 
 import pyarrow.parquet as pq
@@ -118,6 +119,17 @@ def test_a_stream_may_start_before_any_file(spark, source, tmp_path, job, table)
     assert job(spark, arrivals.data_dir, arrivals.work_dir).collect() == []
 
 
+def test_a_file_that_was_written_long_before_it_arrives_is_read(spark, source, tmp_path):
+    arrivals = Arrivals(source, "binary_scores", tmp_path)
+    arrivals.deliver(0)
+    monitoring.stream_confusion_counts(spark, arrivals.data_dir, arrivals.work_dir)
+    arrivals.deliver(1)
+    a_month_ago = time.time() - 30 * 24 * 3600
+    os.utime(arrivals.landing / "1.parquet", (a_month_ago, a_month_ago))
+    result = monitoring.stream_confusion_counts(spark, arrivals.data_dir, arrivals.work_dir)
+    assert_matches_sql(result, "stream_confusion_counts", source)
+
+
 def test_a_running_monitor_picks_up_new_files(spark, source, tmp_path):
     arrivals = Arrivals(source, "binary_scores", tmp_path)
     scores = read_stream(spark, arrivals.data_dir, "binary_scores")
