@@ -11,7 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
+
+from fitgauge.functions.numeric import as_double
 
 DEFAULT_PARALLELISM = 8
 
@@ -58,22 +60,23 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
 def cached_for_training(table: DataFrame, columns: Iterable[str]) -> Iterator[DataFrame]:
     """Cache just the ``columns`` that fits read again and again, in their stored order.
 
-    A table that is already cached is used as it is, which lets many fits share one copy. A table
-    stored in fewer splits than there are cores is spread out; larger ones are never shuffled.
+    The cache is filled at once, or fits that start together would each read the source. Decimals
+    become doubles, which Spark caches far faster. A table stored in fewer splits than there are
+    cores is spread out; larger ones are never shuffled. One that is already cached is used as it
+    is, which lets many fits share a copy.
     """
     if table.storageLevel != StorageLevel.NONE:
         yield table
         return
-    unused = set(table.columns) - set(columns)
-    with cached(table.drop(*unused)) as narrow:
-        splits = narrow.rdd.getNumPartitions()
-        tasks = table.sparkSession.sparkContext.defaultParallelism
-        if splits < tasks:
-            tasks = min(tasks, math.ceil(narrow.count() / MIN_ROWS_PER_TASK))
-        if splits >= tasks:
-            yield narrow
+    narrow = table.drop(*set(table.columns) - set(columns))
+    decimals = (field.name for field in narrow.schema if isinstance(field.dataType, DecimalType))
+    with cached(narrow.withColumns({name: as_double(name) for name in decimals})) as held:
+        cores = table.sparkSession.sparkContext.defaultParallelism
+        tasks = min(cores, math.ceil(held.count() / MIN_ROWS_PER_TASK))
+        if held.rdd.getNumPartitions() >= tasks:
+            yield held
         else:
-            with cached(narrow.repartition(tasks)) as spread:
+            with cached(held.repartition(tasks)) as spread:
                 yield spread
 
 

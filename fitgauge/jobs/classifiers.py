@@ -1,6 +1,9 @@
 """Training classifiers on the labelled tables and scoring the training rows.
 
-Every job reads the first four features and skips rows with an invalid feature or label.
+Unless a job says otherwise, it reads the first four features and skips rows with an invalid feature
+or label. The classes are found and checked before the fit. A job that takes ``output_dir`` then
+publishes the model's full report and timings; :func:`fitgauge.jobs.common.evaluate_one` hands back
+the fitted model, the scored table and the report for further use.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -88,7 +91,7 @@ def naive_bayes_multiclass(
 def vector_feature_softmax(
     spark: SparkSession, data_dir: str, length: int = 64, l2: float = 0.1
 ) -> DataFrame:
-    """Train penalised softmax regression on embeddings that already come as one vector."""
+    """Classify embeddings with penalised softmax regression, each element being a feature."""
     settings, features = {"l2": l2, "distribution": "multinomial"}, [("embedding", length)]
     experiment = Experiment(
         "embeddings", CLASSIFICATION, "logistic", "embeddings", WHOLE_LABELS, settings, features
@@ -133,14 +136,14 @@ def multiclass_report(
 
 
 def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the named weights and intercepts of the binary and the multiclass logistic model."""
+    """What the two logistic models learnt: a weight per class and feature, and intercepts."""
     models = fit_many(spark, data_dir, ("logistic_binary", "logistic_multiclass"))
     weights = {name: diagnostics.coefficients(model) for name, model in models.items()}
     return stack({name: table.to_frame(spark) for name, table in weights.items()}, "model")
 
 
 def svc_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the named weights and the intercept of the linear support vector classifier."""
+    """The separating plane that the support vector classifier found, term by term."""
     model = fit_one(spark, data_dir, "linear_svc")
     return diagnostics.coefficients(model).to_frame(spark).select("term", "estimate")
 

@@ -64,26 +64,26 @@ def clustering_report(
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows in each cluster of the three clustering models."""
+    """How each clustering model divides the rows; a tiny or empty cluster is a warning sign."""
     return clustering_report(spark, data_dir).select("model", "k", "cluster", "n")
 
 
 def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the centres found by k-means and bisecting k-means, one coordinate per row."""
+    """Where the two k-means variants put their clusters, as a long table of coordinates."""
     models = fit_many(spark, data_dir, ("kmeans", "bisecting_kmeans"))
     centers = {name: diagnostics.centers(model).to_frame(spark) for name, model in models.items()}
     return stack(centers, "model")
 
 
 def gmm_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Report the mixture's weights and the total log-likelihood of the rows under it."""
+    """Each mixture component's share of the rows, and how well the mixture explains them."""
     report = evaluate_one(spark, data_dir, "gaussian_mixture", output_dir).report
     log_likelihood = F.lit(report.metrics["log_likelihood"]).alias("log_likelihood")
     return report["clusters"].select("cluster", "weight", log_likelihood)
 
 
 def gmm_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the mean and full covariance of each mixture component, one matrix entry per row."""
+    """The position and shape of the mixture's components, as a long table of covariances."""
     model = fit_one(spark, data_dir, "gaussian_mixture")
     return diagnostics.mixture_components(model).to_frame(spark)
 
@@ -91,7 +91,7 @@ def gmm_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_count_sweep(
     spark: SparkSession, data_dir: str, cluster_counts: Sequence[int] = (2, 3, 4, 5, 6)
 ) -> DataFrame:
-    """Run k-means for several cluster counts, to choose one from the fall in ``sse``.
+    """k-means solutions for a range of cluster counts; the elbow in ``sse`` suggests which to use.
 
     All counts share their passes over the rows, so the sweep costs little more than one fit.
     """

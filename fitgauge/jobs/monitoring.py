@@ -17,7 +17,7 @@ from fitgauge.streaming.naive_bayes import maintain_naive_bayes, naive_bayes_inp
 def stream_confusion_counts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep each binary model's confusion cells up to date as scored rows arrive."""
+    """Running confusion cells of the binary models, so that a dashboard need not scan the log."""
     work_dir = work_dir or new_work_folder(spark, "confusion")
     scores = read_stream(spark, data_dir, "binary_scores")
     return monitors.monitor_confusion(scores, MODEL, work_dir).result()
@@ -26,7 +26,10 @@ def stream_confusion_counts(
 def stream_daily_accuracy(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Monitor each multiclass model's accuracy per day, despite late and redelivered rows."""
+    """Running accuracy per multiclass model and day.
+
+    A late entry corrects the day it was scored on, and a redelivered one counts once.
+    """
     work_dir = work_dir or new_work_folder(spark, "daily-accuracy")
     scores = read_stream(spark, data_dir, "multiclass_scores")
     return monitors.monitor_daily_accuracy(scores, MODEL, work_dir).result()
@@ -35,7 +38,10 @@ def stream_daily_accuracy(
 def stream_regression_metrics(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Maintain each regression model's error metrics over sliding seven-day windows."""
+    """Running errors of the regression models for every week-long span of dates.
+
+    A full week evens out weekday patterns while still showing a recent decline.
+    """
     work_dir = work_dir or new_work_folder(spark, "error-windows")
     scores = read_stream(spark, data_dir, "regression_scores")
     return monitors.monitor_errors(scores, MODEL, work_dir).result()
@@ -44,7 +50,7 @@ def stream_regression_metrics(
 def stream_naive_bayes_fit(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep a multiclass naive Bayes model current without rereading earlier rows."""
+    """Train naive Bayes from the stream, at a cost that follows the new rows alone."""
     work_dir = work_dir or new_work_folder(spark, "naive-bayes")
     samples = read_stream(spark, data_dir, "multiclass_samples")
     inputs = naive_bayes_inputs(samples, STANDARD_FEATURES)

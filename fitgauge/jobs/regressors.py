@@ -138,14 +138,17 @@ def regression_report(
 
 
 def coefficient_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each term of least squares on the regression table: standard error, t and p."""
+    """How sure each least-squares weight on the regression table is: standard error, t and p."""
     return _tests(spark, fit_one(spark, data_dir, AMOUNT_REGRESSION))
 
 
 def binomial_inference(
     spark: SparkSession, data_dir: str, feature_counts: Sequence[int] = (4, 10)
 ) -> DataFrame:
-    """Test which features matter in a binomial model, for each of several feature counts."""
+    """Wald tests of a binomial model's terms, with the standard features and with all of them.
+
+    A term that loses its significance in the larger model was standing in for another feature.
+    """
     binomial = STANDARD_EXPERIMENTS["glm_binomial"]
     experiments = (replace(binomial, name=f"first_{n}", features=n) for n in feature_counts)
     models = fit_many(spark, data_dir, experiments).values()
@@ -156,9 +159,10 @@ def binomial_inference(
 def segment_regressions(
     spark: SparkSession, data_dir: str, n_features: int = STANDARD_FEATURES
 ) -> DataFrame:
-    """Fit least squares to every segment of the regression table, all in one pass.
+    """One regression per business segment, to see whether they follow the same relation.
 
-    A segment with too few rows or linearly dependent features gets null weights and error.
+    All are fitted in one pass. A segment with too few rows or linearly dependent features gets null
+    weights and error.
     """
     table = read_table(spark, data_dir, "regression_samples")
     inputs = Inputs.of(table, [f"{FEATURE_PREFIX}{i}" for i in range(n_features)], "label")

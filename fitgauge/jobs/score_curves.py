@@ -17,32 +17,39 @@ from fitgauge.sources.tables import read_table
 
 
 def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each binary model's exact ROC area, by raw score and by probability.
+    """How often each binary model scores a positive case above a negative one, exactly.
 
-    The two differ for trees and naive Bayes, whose raw scores cannot be compared between rows.
+    It is given for raw scores and for probabilities. The two differ for trees and naive Bayes,
+    whose raw scores cannot be compared between rows.
     """
     return _areas_by_score_kind(spark, data_dir).drop("area_under_pr")
 
 
 def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each binary model's exact precision-recall area, by raw score and by probability."""
+    """The exact precision-recall area per binary model, for raw scores and for probabilities.
+
+    Where positives are rare, it separates models whose ROC areas all look good.
+    """
     return _areas_by_score_kind(spark, data_dir).drop("area_under_roc")
 
 
 def roc_area_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put 95% limits on each binary model's ROC area, to tell real differences from chance."""
+    """Each binary model's ROC area with 95% limits, to tell real differences from chance."""
     return curves.roc_area_interval(_probability_points(spark, data_dir), MODEL)
 
 
 def daily_area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each binary model's exact ROC area by the day of scoring, to notice when it decays."""
+    """The ROC area per binary model and day of scoring; a downward trend calls for retraining."""
     by = [*MODEL, "day"]
     ranked = _ranked(with_day(_binary_log(spark, data_dir), "scored_at"), "probability", by)
     return curves.curve_areas(curves.curve_points(ranked, by), by).drop("area_under_pr")
 
 
 def per_class_area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the one-vs-rest ROC area of every class in each multiclass model's probabilities."""
+    """How well each class's probability singles that class out, per multiclass model.
+
+    Position c of a probability list is the score of class c; missing positions are left out.
+    """
     by = [*MODEL, "class_index"]
     chances = read_table(spark, data_dir, "multiclass_scores").select(
         *MODEL, "label", F.posexplode("probability").alias("class_index", "chance")
@@ -52,24 +59,27 @@ def per_class_area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every point of each binary model's ROC curve, by descending probability."""
+    """The full ROC curve of each binary model, with a point at every distinct probability."""
     return curves.roc_curve(_probability_points(spark, data_dir, numbered=True), MODEL)
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each binary model's precision and recall at every probability, to choose a cut-off."""
+    """Precision and recall at every distinct probability, for choosing a model's cut-off."""
     return curves.precision_recall_curve(_probability_points(spark, data_dir, numbered=True), MODEL)
 
 
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the probability cut-off with the best F1 along each binary model's whole curve."""
+    """The cut-off at which each binary model would have reached its highest F1.
+
+    Set against the F1 of the logged predictions, it shows what retuning the cut-off would gain.
+    """
     return curves.best_f1_threshold(_probability_points(spark, data_dir), MODEL)
 
 
 def approx_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate both areas from binned raw scores, for logs too large to rank in full.
+    """Close estimates of the ROC and precision-recall areas that need no sort of the log.
 
-    They are null for a model without both classes.
+    Raw scores are merged into bins. The areas are null for a model without both classes.
     """
     ranked = _ranked(_binary_log(spark, data_dir), "raw_score", MODEL)
     areas = curves.curve_areas(binned_curves.binned_points(ranked, MODEL), MODEL)
@@ -82,19 +92,19 @@ def approx_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_roc_curve(spark: SparkSession, data_dir: str, n_points: int = 1000) -> DataFrame:
-    """Thin each binary model's ROC curve to a size that can be collected and plotted."""
+    """A ROC curve of fixed length per binary model, for charts, however long the log is."""
     ranked = _by_probability(spark, data_dir)
     return curves.roc_curve(binned_curves.evenly_spaced_points(ranked, MODEL, n_points), MODEL)
 
 
 def calibration_curve(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
-    """Set each binary model's probabilities against how often they came true, bin by bin."""
+    """Each binary model's probabilities against how often they came true, bin by bin."""
     bins = calibration.calibration_bins(_by_probability(spark, data_dir), MODEL, n_bins)
     return bins.select(*MODEL, "bin", "n_rows", "mean_probability", "positive_share")
 
 
 def probability_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each binary model's probabilities by Brier score, log loss and calibration error."""
+    """Brier score, log loss and calibration error: how far the probabilities can be trusted."""
     return calibration.probability_losses(_by_probability(spark, data_dir), MODEL)
 
 

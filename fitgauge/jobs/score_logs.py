@@ -15,22 +15,29 @@ from fitgauge.sources.tables import read_table, read_tables
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each pair of label and prediction that occurs, for every multiclass model."""
+    """The sparse confusion matrix of each multiclass model: what it mistakes for what."""
     return confusion.confusion_cells(read_table(spark, data_dir, "multiclass_scores"), MODEL)
 
 
 def binary_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each binary model's positive class and its two-by-two confusion counts."""
+    """True and false positives and negatives per binary model, with its positive label."""
     return confusion.binary_confusion(read_table(spark, data_dir, "binary_scores"), MODEL)
 
 
 def binary_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the nine rates of each binary model's confusion matrix."""
+    """Precision, recall, specificity and six more rates per binary model.
+
+    Accuracy alone flatters a model whose positives are rare; the other rates show the trade-off.
+    """
     return binary_confusion(spark, data_dir).select(*MODEL, *rates())
 
 
 def segment_binary_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break each binary model's counts and main rates down by segment, to find where it fails."""
+    """Confusion counts, precision, recall and accuracy per binary model and business segment.
+
+    A model can look sound overall and still serve one segment badly. Segment names are taken
+    literally, and null is one of them.
+    """
     by = [*MODEL, "segment"]
     scores = read_table(spark, data_dir, "binary_scores")
     cells = confusion.positive_labels(scores, MODEL).attach(confusion.confusion_cells(scores, by))
@@ -39,32 +46,38 @@ def segment_binary_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def per_class_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one-vs-rest counts for every class that a multiclass model saw or predicted."""
+    """Hits, misses and false alarms per class, each class taken against all the others."""
     return confusion.class_counts(confusion_counts(spark, data_dir), MODEL)
 
 
 def per_class_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the nine one-vs-rest rates for every class of every multiclass model."""
+    """All nine rates per class, which reveal the classes that a model neglects."""
     return per_class_confusion(spark, data_dir).select(*MODEL, "label", *rates())
 
 
 def multiclass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute accuracy and weighted F1, precision and recall for each multiclass model."""
+    """One line per multiclass model: accuracy, and class rates averaged by class size."""
     return confusion.multiclass_summary(confusion_counts(spark, data_dir), MODEL)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute RMSE, MSE, R² and MAE for each regression model."""
+    """How far off each regression model is: RMSE, MSE, MAE and R²."""
     return regression.regression_metrics(read_table(spark, data_dir, "regression_scores"), MODEL)
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail of each regression model's absolute error, which means hide."""
+    """The absolute error that half, 90% and 99% of a regression model's predictions stay within.
+
+    With heavy tails, these say more about a typical and a bad case than an average can.
+    """
     return regression.error_quantiles(read_table(spark, data_dir, "regression_scores"), MODEL)
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every catalogued model by the metric that suits it, and rank like with like."""
+    """The whole catalogue in three league tables: by F1, by accuracy and by R².
+
+    A model's family and the number of labels in its log decide which one it enters.
+    """
     logs = read_tables(spark, data_dir, ("binary_scores", "multiclass_scores", "regression_scores"))
     entries = {name: log.select(*MODEL, "label", "prediction") for name, log in logs.items()}
     return leaderboard(read_table(spark, data_dir, "model_catalog"), stack(entries, "log"))

@@ -48,7 +48,10 @@ REGRESSORS = (
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge logistic regression on later rows that it never saw, next to its training rows."""
+    """Logistic regression's results on its training rows and on later ones, one above the other.
+
+    The gap between them is how much the training figures overstate.
+    """
     datasets = _training_and_holdout(spark, data_dir)
     models = _fit_binary(datasets["training"], {"logistic": learner("logistic")})
     scored = score_side_by_side(models, stack(datasets, "dataset"), "model", keep=["dataset"])
@@ -58,7 +61,7 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binary_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the six binary classifiers and rank them by their ROC area on later rows.
+    """A contest of the six binary algorithms, decided by ROC area on the held-out rows.
 
     All see the same rows, so those with a negative feature, which naive Bayes refuses, are dropped.
     """
@@ -73,7 +76,10 @@ def binary_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def regressor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit six regressors to the regression table and compare their errors on its rows."""
+    """Training errors of six kinds of regression on the table of real amounts.
+
+    Trees that beat least squares clearly point to a relation that is not linear.
+    """
     table = read_table(spark, data_dir, "regression_samples")
     candidates = {
         name: (STANDARD_EXPERIMENTS[name].learner(), STANDARD_FEATURES) for name in REGRESSORS
@@ -83,16 +89,20 @@ def regressor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validated_metrics(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
-    """Estimate the error of least squares on unseen rows, holding out each fold in turn."""
+    """Out-of-sample errors of least squares, with each fold of the rows held out in turn.
+
+    It needs no later data, and the spread between folds shows how firm the figures are.
+    """
     table = read_table(spark, data_dir, "regression_samples")
     inputs = Inputs.of(table, STANDARD_FEATURES, "label")
     return cross_validate(table, inputs, F.col("row_id"), n_folds)
 
 
 def feature_count_sweep(spark: SparkSession, data_dir: str, max_features: int = 10) -> DataFrame:
-    """Refit logistic regression with ever more features, to see how many are worth using.
+    """Deviance, AIC and ROC area of logistic regression as features are added one by one.
 
-    All fits use the rows that are valid in every feature, so that their deviances are comparable.
+    Where the AIC stops falling, more features no longer pay. All fits use the rows that are valid
+    in every feature, so that they can be compared.
     """
     table = read_table(spark, data_dir, "binary_samples")
     rows = Inputs.of(table, max_features, "label", BINARY_LABELS).usable_rows(table)
@@ -114,7 +124,10 @@ def feature_count_sweep(spark: SparkSession, data_dir: str, max_features: int =
 def regularization_sweep(
     spark: SparkSession, data_dir: str, penalties: Sequence[float] = (0.001, 0.01, 0.1, 1.0)
 ) -> DataFrame:
-    """Show how the logistic weights shrink as the L2 penalty on the standardised weights grows."""
+    """The path of the logistic weights under ever stronger L2 penalties.
+
+    The penalty acts on standardised weights; the estimates are on the features' own scale.
+    """
     table = read_table(spark, data_dir, "binary_samples")
     models = _fit_binary(table, {float(l2): learner("logistic", l2=l2) for l2 in penalties})
     weights = {l2: diagnostics.coefficients(model).to_frame(spark) for l2, model in models.items()}
@@ -124,7 +137,10 @@ def regularization_sweep(
 def tree_depth_sweep(
     spark: SparkSession, data_dir: str, depths: Sequence[int] = (3, 5, 7, 9)
 ) -> DataFrame:
-    """Compare training with holdout accuracy for ever deeper trees, to expose overfitting."""
+    """Accuracy of ever deeper trees on training and on held-out rows.
+
+    The useful depth is the one after which only the training accuracy still rises.
+    """
     datasets = _training_and_holdout(spark, data_dir)
     learners = {depth: learner("tree", CLASSIFICATION, max_depth=depth) for depth in depths}
     models = _fit_binary(datasets["training"], learners)

@@ -15,9 +15,10 @@ from fitgauge.streaming.scoring import append_scores, pinned_model, upsert_score
 def saved_model_scoring(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Train logistic regression, store it, and score every incoming row with the stored copy.
+    """Batch scoring end to end: fit, save, reload, and write a score for every incoming row.
 
-    The scores go to the table ``<work_dir>/scores``, which a rerun replaces. A row with an invalid
+    Using the reloaded logistic model proves that what was stored is enough to score with. The
+    scores go to the table ``<work_dir>/scores``, which a rerun replaces. A row with an invalid
     feature stays, with null outputs.
     """
     work_dir = work_dir or new_work_folder(spark, "batch-scoring")
@@ -33,9 +34,10 @@ def saved_model_scoring(
 
 
 def isotonic_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply an isotonic curve to each new observation at its highest revision.
+    """Read each new observation's expected label off the isotonic curve of ``col_0``.
 
-    The curve interpolates between training values and stays level outside their range.
+    The curve is straight between training values and level beyond them. An observation counts once,
+    at its highest revision.
     """
     model = fit_one(spark, data_dir, "isotonic_regression")
     scored = model.score(current_observations(spark, data_dir))
@@ -45,9 +47,9 @@ def isotonic_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_saved_model_scoring(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Score arriving rows with a stored naive Bayes model, appending each revision once.
+    """An append-only log of naive Bayes scores, with one entry per revision that arrives.
 
-    Rows that it cannot score go to ``<work_dir>/quarantine``.
+    Redelivered rows add nothing. Rows that the model cannot score go to ``<work_dir>/quarantine``.
     """
     work_dir = work_dir or new_work_folder(spark, "stream-scoring")
     model = pinned_model(spark, work_dir, lambda: fit_one(spark, data_dir, "naive_bayes_binary"))
@@ -59,7 +61,10 @@ def stream_saved_model_scoring(
 def stream_score_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep each observation's current logistic score, rescoring it on every newer revision."""
+    """A table with the latest logistic score of every observation, fed from the stream.
+
+    Readers see one row per observation and need not know about revisions.
+    """
     work_dir = work_dir or new_work_folder(spark, "stream-upsert")
     model = pinned_model(spark, work_dir, lambda: fit_one(spark, data_dir, "logistic_binary"))
     stream = read_stream(spark, data_dir, "incoming_samples")

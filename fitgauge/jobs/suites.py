@@ -32,21 +32,26 @@ RESUMED_EXPERIMENTS = (
 
 
 def model_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the twenty standard experiments and gather their headline metrics in one table."""
+    """Try all twenty standard experiments and put their headline metrics side by side.
+
+    The broad first look at new data: six binary and four multiclass classifiers, seven regressions
+    and three clusterings, sharing one read of each table. Every full report is published too.
+    """
     return evaluate_many(spark, data_dir, STANDARD_EXPERIMENTS, output_dir).metrics()
 
 
 def model_suite_reports(
     spark: SparkSession, data_dir: str, experiments: Sequence[str] = tuple(STANDARD_EXPERIMENTS)
 ) -> DataFrame:
-    """Run the standard experiments and list every number of their full reports in one table."""
+    """The standard experiments with every cell, coefficient and centre of their reports."""
     return evaluate_many(spark, data_dir, experiments).reports()
 
 
 def model_timings(spark: SparkSession, data_dir: str, parallelism: int = 1) -> DataFrame:
-    """Measure what fitting, scoring and evaluating each standard experiment costs.
+    """Seconds spent fitting, scoring and evaluating each standard experiment.
 
-    By default they run one at a time, so that no timing includes waiting for another's tasks.
+    This tells which experiments are worth their cost on a larger table. By default they run one at
+    a time, so that no timing includes waiting for another's tasks.
     """
     return evaluate_many(
         spark, data_dir, STANDARD_EXPERIMENTS, time_scoring=True, parallelism=parallelism
@@ -95,16 +100,19 @@ def model_suite_resume(
 
 
 def experiment_plan_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the requested experiments against their tables and say which report each would get."""
+    """A dry run of the plan table: which requests can go ahead, and on how many rows.
+
+    It fits nothing, so mistakes in a hand-written plan come out at the price of a scan.
+    """
     plan = read_table(spark, data_dir, "experiment_plan")
     checked = check_plan(plan, read_tables(spark, data_dir, TRAINING_TABLES))
     return checked.select("experiment_id", "status", "report", "n_classes", "n_rows")
 
 
 def experiment_plan_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the requested experiments with their settings and gather every number of every report.
+    """Carry out the plan table's requests and return all their reports, one number per row.
 
-    Bad requests are set aside with a status and a reason.
+    A request that cannot be met gets a status and a reason, and the rest go ahead.
     """
     plan = read_table(spark, data_dir, "experiment_plan")
     return run_plan(plan, read_tables(spark, data_dir, TRAINING_TABLES))

@@ -19,19 +19,28 @@ STRICTEST_EXPERIMENTS = ("naive_bayes_binary", "naive_bayes_multiclass", "kmeans
 
 
 def parquet_scan(spark: SparkSession, data_dir: str, table: str = "binary_samples") -> DataFrame:
-    """Load a table with its stored schema, losing and changing nothing."""
+    """A table exactly as it is stored, odd values included.
+
+    Every other job starts from this read, so it is the place to look when a result surprises.
+    """
     return read_table(spark, data_dir, table)
 
 
 def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows and columns of each training table."""
+    """How long and how wide the five training tables are.
+
+    A cheap check that a delivery is complete before cluster time is spent on it.
+    """
     tables = read_tables(spark, data_dir, TRAINING_TABLES)
     shapes = {name: profile.shape(table) for name, table in tables.items()}
     return profile.stack(shapes, "table_name")
 
 
 def feature_select(spark: SparkSession, data_dir: str, n_features: int = 12) -> DataFrame:
-    """Pick the first features of the wide table by name, in the order it stores them."""
+    """The wide table cut down to its id and the columns that a feature count stands for.
+
+    They keep their stored order and types. Lookalikes such as ``col_01`` are left out.
+    """
     table = read_table(spark, data_dir, "wide_samples")
     return table.select("row_id", *numbered_features(table, n_features))
 
@@ -42,7 +51,7 @@ def feature_assemble(
     n_features: int = STANDARD_FEATURES,
     on_invalid: str = "skip",
 ) -> DataFrame:
-    """Pack the wide table's features of mixed types into one numeric array per row.
+    """The wide table's rows with the array of doubles that a model would be given.
 
     Rows with a null, NaN or infinite feature are skipped, or fail the job with ``"error"``.
     """
@@ -51,16 +60,20 @@ def feature_assemble(
 
 
 def class_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each labelled table's classes, which decide between a binary and a multiclass report."""
+    """Which classes the two labelled tables hold, and how many rows each has.
+
+    Exactly two classes make a binary task, in which the larger label is the positive one.
+    """
     tables = read_tables(spark, data_dir, ("binary_samples", "multiclass_samples"))
     labels = {name: table.select("label") for name, table in tables.items()}
     return profile.classes(profile.stack(labels, "table_name"), ["table_name"])
 
 
 def fit_input_check(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """List the values that would make a standard fit fail, and set their rows aside.
+    """Every feature or label value that a standard experiment would reject, and why.
 
-    The rows go to ``<work_dir>/quarantine/<table>`` whole, each with its reasons.
+    The experiments skip such rows in silence, so this shows what they lose. The rows go to
+    ``<work_dir>/quarantine/<table>`` whole, each with its reasons.
     """
     work_dir = work_dir or new_work_folder(spark, "input-check")
 

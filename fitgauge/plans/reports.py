@@ -21,6 +21,9 @@ METRICS = "metrics"
 ENTRY_SCHEMA = "section string, scope string, metric string, value double"
 RAW_AREAS = tuple(f"{area}_raw" for area in curves.AREAS)
 
+# What a clustering optimises: its name in a report and in MLlib's training summary.
+CLUSTERING_OBJECTIVES = {"sse": "trainingCost", "log_likelihood": "logLikelihood"}
+
 Numbers = dict[str, float | None]
 
 
@@ -246,26 +249,34 @@ def _clustering_report(model: FittedModel, results: DataFrame, on_training_rows:
         F.sum("squared_distance").alias("sse"),
         F.sum("log_density").alias("log_likelihood"),
     )
-    found = {row.prediction: row.asDict() for row in totals.collect()}
-    k = len(diagnostics.center_points(model)) or max(found, default=-1) + 1
-    metrics = {"k": k, "occupied_clusters": len(found)}
-    for name, in_summary in (("sse", "trainingCost"), ("log_likelihood", "logLikelihood")):
-        if parts := [cluster[name] for cluster in found.values() if cluster[name] is not None]:
-            metrics[name] = math.fsum(parts)
-        elif on_training_rows and getattr(model.stage, "hasSummary", False):
-            metrics[name] = getattr(model.stage.summary, in_summary, None)
-    weights = getattr(model.stage, "weights", [None] * k)
-    clusters = (found.get(cluster, {"n": 0, "sse": None}) for cluster in range(k))
-    rows = ((i, cluster["n"], cluster["sse"], weights[i]) for i, cluster in enumerate(clusters))
+    occupied = {row.prediction: row for row in totals.collect()}
+    k = len(diagnostics.center_points(model)) or max(occupied, default=-1) + 1
+    metrics = {"k": k, "occupied_clusters": len(occupied)}
+    metrics |= _training_objective(model) if on_training_rows else {}
+    for objective in CLUSTERING_OBJECTIVES:
+        if parts := [row[objective] for row in occupied.values() if row[objective] is not None]:
+            metrics[objective] = math.fsum(parts)
+
+    clusters = []
+    for cluster, weight in enumerate(getattr(model.stage, "weights", [None] * k)):
+        row = occupied.get(cluster, {"n": 0, "sse": None})
+        clusters.append((cluster, row["n"], row["sse"], weight))
     tables = {
-        "clusters": SmallTable("cluster int, n bigint, sse double, weight double", rows),
+        "clusters": SmallTable("cluster int, n bigint, sse double, weight double", clusters),
         "centers": diagnostics.centers(model),
         "components": diagnostics.mixture_components(model),
     }
-    n_rows = sum(cluster["n"] for cluster in found.values())
+    n_rows = sum(row.n for row in occupied.values())
     return Report(results.sparkSession, CLUSTERING, n_rows, metrics, tables)
 
 
+def _training_objective(model: FittedModel) -> Numbers:
+    """MLlib's clusterers give rows no distance or density, but keep the total in a summary."""
+    summary = model.stage.summary if getattr(model.stage, "hasSummary", False) else None
+    known = {name: kept for name, kept in CLUSTERING_OBJECTIVES.items() if hasattr(summary, kept)}
+    return {name: getattr(summary, kept) for name, kept in known.items()}
+
+
 def _in_one_task(cells: SmallTable, spark: SparkSession) -> DataFrame:
     """A single model's cells in one partition, on which the rates need no further shuffle."""
     return cells.to_frame(spark).coalesce(1)

@@ -54,34 +54,20 @@ def check_plan(plan: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     ``n_rows`` and, for classification, ``n_classes``. Each table is scanned at most once, however
     many requests name it.
     """
-    keep_generated_code_compilable(plan.sparkSession)
-    requests = _check_schemas(plan, tables)
-    classifies = F.col("family") == CLASSIFICATION
-    demands = (
-        requests.where(F.col("status") == OK)
-        .groupBy("input_table")
-        .agg(F.max("n_features"), F.bool_or(classifies))
-        .collect()
-    )
-    if demands:
-        sizes = {name: _usable_counts(tables[name], *demand) for name, *demand in demands}
-        requests = requests.join(stack(sizes, "input_table"), ["input_table", "n_features"], "left")
-    else:
-        requests = requests.withColumns(dict.fromkeys(USABLE_COUNTS, F.lit(0)))
-    requests = requests.fillna(0, USABLE_COUNTS)
-
-    too_many = classifies & F.col("algorithm").isin(*TWO_CLASS_ALGORITHMS) & (F.col("n_labels") > 2)
-    is_ok = F.col("status") == OK
+    requests = _with_usable_counts(_check_schemas(plan, tables), tables)
+    family, n_classes = F.col("family"), F.col("n_labels")
+    classifies, is_ok = family == CLASSIFICATION, F.col("status") == OK
+
+    too_many = classifies & F.col("algorithm").isin(*TWO_CLASS_ALGORITHMS) & (n_classes > 2)
     status = F.when(is_ok & too_many, "too_many_classes").otherwise(F.col("status"))
-    by_classes = F.when(F.col("n_labels") == 2, BINARY).otherwise(MULTICLASS)
-    report = F.when(classifies, by_classes).otherwise(F.col("family"))
-    n_rows = F.when(F.col("family") == CLUSTERING, F.col("n_points")).otherwise(F.col("n_labelled"))
+    report = F.when(~classifies, family).when(n_classes == 2, BINARY).otherwise(MULTICLASS)
+    n_rows = F.when(family == CLUSTERING, F.col("n_points")).otherwise(F.col("n_labelled"))
     return requests.withColumn("status", status).select(
         *plan.columns,
         "status",
         F.when(is_ok, report).alias("report"),
-        F.when(is_ok & classifies, F.col("n_labels")).cast("long").alias("n_classes"),
-        F.when(is_ok, n_rows).cast("long").alias("n_rows"),
+        F.when(is_ok & classifies, n_classes).alias("n_classes"),
+        F.when(is_ok, n_rows).alias("n_rows"),
     )
 
 
@@ -142,6 +128,21 @@ def _check_schemas(plan: DataFrame, tables: Mapping[str, DataFrame]) -> DataFram
     return plan.join(layouts, "input_table", "left").withColumn("status", status)
 
 
+def _with_usable_counts(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Join each request to its table's counts, reading only what the sound requests need."""
+    keep_generated_code_compilable(requests.sparkSession)
+    demands = (
+        requests.where(F.col("status") == OK)
+        .groupBy("input_table")
+        .agg(F.max("n_features"), F.bool_or(F.col("family") == CLASSIFICATION))
+    )
+    counts = {name: _usable_counts(tables[name], *demand) for name, *demand in demands.collect()}
+    if not counts:
+        return requests.withColumns(dict.fromkeys(USABLE_COUNTS, F.lit(0).cast("long")))
+    counted = requests.join(stack(counts, "input_table"), ["input_table", "n_features"], "left")
+    return counted.fillna(0, USABLE_COUNTS)
+
+
 def _usable_counts(table: DataFrame, max_features: int, count_labels: bool) -> DataFrame:
     """For every feature count at once: the usable rows, those with a label, and their labels.
 

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from fitgauge.cli import find_jobs, main
@@ -9,6 +12,11 @@ def test_help_lists_every_job(capsys):
     assert set(find_jobs()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_catalogue_lists_every_job():
+    catalogue = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == list(find_jobs())
+
+
 def test_a_job_gets_its_arguments_and_writes_its_result(spark, data_dir, tmp_path):
     target = str(tmp_path / "result")
     main(["feature_select", data_dir, "--set", "n_features=2", "--write", target])
