@@ -108,7 +108,7 @@ def linear_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def glm_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compare a Gaussian and a binomial model of the same 0/1 rows by AIC and deviance."""
+    """AIC, deviances and degrees of freedom of a Gaussian and a binomial fit to the 0/1 rows."""
     experiments = (
         Experiment(name, REGRESSION, "glm", "binary_samples", BINARY_LABELS, {"distribution": name})
         for name in ("gaussian", "binomial")

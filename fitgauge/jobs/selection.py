@@ -50,7 +50,7 @@ REGRESSORS = (
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression's results on its training rows and on later ones, one above the other.
 
-    The gap between them is how much the training figures overstate.
+    A gap between them means that the model overfits or that the data has changed.
     """
     datasets = _training_and_holdout(spark, data_dir)
     models = _fit_binary(datasets["training"], {"logistic": learner("logistic")})

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from fitgauge.models.stages import FEATURES, LABEL, WEIGHT, agrees, settings_of
 from fitgauge.operators.quantiles import SKETCH_ACCURACY, group_quantiles
+from fitgauge.sources.files import checkpoint
 
 # For each feature, the ascending values at which a new bin starts.
 Cuts = Sequence[Sequence[float]]
@@ -56,14 +57,17 @@ def with_binned_features(table: DataFrame, cuts: Cuts) -> DataFrame:
 
 
 def pooled_cells(examples: DataFrame, cuts: Cuts, by_class: bool) -> DataFrame:
-    """One weighted example per cell and class, or per cell with its mean label."""
+    """One weighted example per cell and class, or per cell with its mean label.
+
+    The cells are checkpointed, or MLlib would run the aggregation over all rows twice.
+    """
     binned, bins = _with_bin_columns(examples, cuts)
     weight = F.count("*").alias(WEIGHT)
     if by_class:
         cells = binned.groupBy(*bins, LABEL).agg(weight)
     else:
         cells = binned.groupBy(*bins).agg(F.avg(LABEL).alias(LABEL), weight)
-    return cells.select(F.array(*bins).alias(FEATURES), LABEL, WEIGHT)
+    return checkpoint(cells.select(F.array(*bins).alias(FEATURES), LABEL, WEIGHT))
 
 
 def _cuts_of(quantiles: np.ndarray, max_bins: int) -> tuple[float, ...]:

@@ -6,25 +6,26 @@ from dataclasses import asdict, dataclass, fields
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
     GBTClassificationModel,
     LinearSVCModel,
     LogisticRegressionModel,
-    RandomForestClassificationModel,
+    NaiveBayesModel,
 )
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitgauge.execution import keep_generated_code_compilable
 from fitgauge.functions import algebra
-from fitgauge.functions.numeric import as_array, as_double
+from fitgauge.functions.numeric import as_array, as_double, named
 from fitgauge.models import binning, stages
-from fitgauge.models.softmax import inlined
+from fitgauge.models.softmax import LinearScoresModel, inlined
 from fitgauge.operators.features import Inputs
 from fitgauge.sources import files
 from fitgauge.sources.versioned import VersionedFolder
 
 DESCRIPTION_FILE, PIPELINE_FOLDER = "model.json", "pipeline"
+OUTPUTS = ("prediction", "raw_scores", "probabilities", "leaf", "squared_distance", "log_density")
+LOG_SCORE_MODELS = (LogisticRegressionModel, NaiveBayesModel, LinearScoresModel)
 
 
 @dataclass(frozen=True)
@@ -54,17 +55,12 @@ class FittedModel:
         are invalid. No label is needed.
         """
         self.inputs.check_features(table)
-        scorable = F.col("_scorable")
-        placeholder = F.array_repeat(F.lit(0.0), len(self.inputs.terms))
-        values = F.when(scorable, self.inputs.vector(table)).otherwise(placeholder)
-        marked = table.withColumn("_scorable", self.inputs.scorable(table))
-        return self._apply(marked, values, scorable).drop("_scorable")
+        return self._apply(table, self.inputs.scorable(table))
 
     def score_usable(self, table: DataFrame, on_invalid: str = "skip") -> DataFrame:
         """Like :meth:`score`, for just the rows with valid features and a valid label."""
         self.inputs.check(table)
-        rows = self.inputs.usable_rows(table, on_invalid)
-        return self._apply(rows, self.inputs.vector(rows), F.lit(True))
+        return self._apply(self.inputs.usable_rows(table, on_invalid), F.lit(True))
 
     def probability(self, label: float | str) -> Column:
         """On scored rows: the chance of a class, or of the one in a column; 0 if it is unknown."""
@@ -79,19 +75,18 @@ class FittedModel:
         """On scored rows: the chance of the likeliest class."""
         return F.array_max("probabilities")
 
-    def ranking(self, positive: float) -> Column:
-        """On rows scored by a two-class model: a score that orders them as the probability does.
+    def ranking(self, scored: DataFrame, positive: float) -> Column:
+        """For rows scored by a two-class model: a score that orders them as the probability does.
 
         Raw scores of trees and naive Bayes cannot be compared between rows. Log-odds are used
         where the model has them, because probabilities near 1 collapse into ties.
         """
-        if self.has_margin:
+        if self.has_margin or "probabilities" not in scored.columns:
             return self.raw_score(positive)
-        voters = (DecisionTreeClassificationModel, RandomForestClassificationModel)
-        if isinstance(self.stage, voters) or len(self.classes) != 2:
-            return self.probability(positive)
-        (negative,) = set(self.classes) - {positive}
-        return self.raw_score(positive) - self.raw_score(negative)
+        if isinstance(self.stage, LOG_SCORE_MODELS) and len(self.classes) == 2:
+            (negative,) = set(self.classes) - {positive}
+            return self.raw_score(positive) - self.raw_score(negative)
+        return self.probability(positive)
 
     @property
     def has_margin(self) -> bool:
@@ -128,16 +123,26 @@ class FittedModel:
         facts = {name: _frozen(value) for name, value in stored.items()}
         return cls(inputs=inputs, stage=stage, **facts)
 
-    def _apply(self, table: DataFrame, values: Column, is_valid: Column) -> DataFrame:
+    def _apply(self, table: DataFrame, scorable: Column) -> DataFrame:
+        """Run the stage with the table's own columns under other names, out of its way."""
         keep_generated_code_compilable(table.sparkSession)
-        rows = table.withColumn(stages.FEATURES, values)
+        hidden = {name: f"_column_{i}" for i, name in enumerate(table.columns)}
+        rows = table.select(
+            *(named(name).alias(alias) for name, alias in hidden.items()),
+            self.inputs.vector(table).alias(stages.FEATURES),
+            scorable.alias("_scorable"),
+        )
+        features, is_valid = F.col(stages.FEATURES), F.col("_scorable")
+        placeholder = F.array_repeat(F.lit(0.0), len(self.inputs.terms))
+        rows = rows.withColumn(stages.FEATURES, F.when(is_valid, features).otherwise(placeholder))
         if self.cuts:
             rows = binning.with_binned_features(rows, self.cuts)
         stage = inlined(self.stage)
-        features = stages.features_for(stage, F.col(stages.FEATURES))
-        scored = stage.transform(rows.withColumn(stages.FEATURES, features))
-        outputs = {name: F.when(is_valid, value) for name, value in self._outputs(scored).items()}
-        return scored.withColumns(outputs).drop(*set(scored.columns) - set(table.columns))
+        rows = rows.withColumn(stages.FEATURES, stages.features_for(stage, features))
+        scored = stage.transform(rows)
+        columns = {name: F.col(alias) for name, alias in hidden.items()}
+        columns |= {name: F.when(is_valid, value) for name, value in self._outputs(scored).items()}
+        return scored.select(*(column.alias(name) for name, column in columns.items()))
 
     def _class_position(self, label: float | str) -> Column:
         value = as_double(label) if isinstance(label, str) else F.lit(float(label))
@@ -147,17 +152,15 @@ class FittedModel:
         prediction = F.col(stages.PREDICTION)
         if self.classes:
             prediction = F.get(F.expr(algebra.numbers(self.classes)), prediction.cast("int"))
-        outputs = {stages.PREDICTION: prediction}
-        written = scored.columns
-        for name in (stages.RAW_SCORES, stages.PROBABILITIES):
-            if name in written:
-                outputs[name] = as_array(scored, name)
-        for name in (stages.SQUARED_DISTANCE, stages.LOG_DENSITY):
-            if name in written:
-                outputs[name] = F.col(name)
+        outputs, written = {"prediction": prediction}, scored.columns
+        if stages.RAW_SCORES in written:
+            outputs["raw_scores"] = as_array(scored, stages.RAW_SCORES)
+        if stages.PROBABILITIES in written:
+            outputs["probabilities"] = as_array(scored, stages.PROBABILITIES)
         if stages.LEAF in written:
-            outputs[stages.LEAF] = F.col(stages.LEAF).cast("long")
-        return {name.removeprefix("_"): value for name, value in outputs.items()}
+            outputs["leaf"] = F.col(stages.LEAF).cast("long")
+        extras = stages.SQUARED_DISTANCE, stages.LOG_DENSITY
+        return outputs | {name: F.col(name) for name in extras if name in written}
 
 
 def _frozen(value):

@@ -102,9 +102,9 @@ class Learner:
 def learner(algorithm: str | Estimator, family: str | None = None, /, **settings) -> Learner:
     """Set up an algorithm, given by name or as any ``pyspark.ml`` estimator.
 
-    ``family`` may be left out for a name that only one family has. ``settings`` override the
-    defaults, as in ``learner("forest", "regression", trees=50, maxBins=64)``. An estimator that is
-    passed in is copied, never changed.
+    ``family`` may be left out where the name or the estimator's class tells it. ``settings``
+    override the defaults, as in ``learner("forest", "regression", trees=50, maxBins=64)``. An
+    estimator that is passed in is copied, never changed, and gets ``features`` and ``label``.
     """
     family = _only_family(algorithm) if family is None else family
     if family not in FAMILIES:
@@ -121,12 +121,20 @@ def learner(algorithm: str | Estimator, family: str | None = None, /, **settings
     return Learner(algorithm, family, _configured(estimator, defaults | settings))
 
 
-def as_learner(algorithm: str | Learner) -> Learner:
+def as_learner(algorithm: str | Estimator | Learner) -> Learner:
     return algorithm if isinstance(algorithm, Learner) else learner(algorithm)
 
 
 def _only_family(algorithm: str | Estimator) -> str:
-    families = [family for family, names in ALGORITHMS.items() if algorithm in names]
+    if isinstance(algorithm, (classification.Classifier, classification.OneVsRest)):
+        return CLASSIFICATION
+    if isinstance(algorithm, regression.Regressor):
+        return REGRESSION
+    families = [
+        family
+        for family, known in ALGORITHMS.items()
+        if algorithm in known or type(algorithm) in known.values()
+    ]
     if len(families) != 1:
         raise RequestError(f"cannot tell the family of {algorithm!r}; name it")
     return families[0]

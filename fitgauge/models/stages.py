@@ -13,10 +13,11 @@ from fitgauge.functions.numeric import as_array
 
 POINT = "_point"
 
-# The columns that every fitted stage reads and writes, named so as not to meet a table's own.
-FEATURES, LABEL, WEIGHT, PREDICTION = "_features", "_label", "_weight", "_prediction"
-RAW_SCORES, PROBABILITIES, LEAF = "_raw_scores", "_probabilities", "_leaf"
-SQUARED_DISTANCE, LOG_DENSITY = "_squared_distance", "_log_density"
+# The columns that stages read and write. They are MLlib's defaults, so that estimators nested in a
+# caller's pipeline or cross-validator find them too.
+FEATURES, LABEL, WEIGHT, PREDICTION = "features", "label", "weight", "prediction"
+RAW_SCORES, PROBABILITIES, LEAF = "rawPrediction", "probability", "leaf"
+SQUARED_DISTANCE, LOG_DENSITY = "squared_distance", "log_density"
 
 STAGE_COLUMNS = {
     "featuresCol": FEATURES,

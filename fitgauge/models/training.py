@@ -22,7 +22,7 @@ from fitgauge.execution import (
 from fitgauge.functions import algebra
 from fitgauge.functions.numeric import as_double
 from fitgauge.models import binning, stages
-from fitgauge.models.fitted import FittedModel
+from fitgauge.models.fitted import OUTPUTS, FittedModel
 from fitgauge.models.isotonic import PooledIsotonicRegression
 from fitgauge.models.learners import CLASSIFICATION, CLUSTERING, Learner, as_learner
 from fitgauge.models.linear import LeastSquares, LeastSquaresModel
@@ -39,7 +39,7 @@ ONE_PASS_ESTIMATORS = (LeastSquares, PooledIsotonicRegression, NaiveBayes)
 
 def fit(
     table: DataFrame,
-    algorithm: str | Learner,
+    algorithm: str | Estimator | Learner,
     features: FeatureChoice,
     *,
     label: str = "label",
@@ -49,7 +49,7 @@ def fit(
     """Fit an algorithm to all usable rows of a table.
 
     Args:
-        algorithm: a name such as ``"logistic"``, or the result of :func:`fitgauge.learner`.
+        algorithm: a name such as ``"logistic"``, an estimator, or a :func:`fitgauge.learner`.
         features: a count, meaning ``col_0`` and up in stored order, or a list of columns.
         label: the label column; clustering reads none.
         labels: which labels are valid: ``"any"`` finite number, ``"whole"`` or ``"binary"``.
@@ -92,6 +92,8 @@ def inputs_for(
 ) -> Inputs:
     """What the algorithm would read from the table. Refuses missing or non-numeric columns."""
     needed_label = None if algorithm.family == CLUSTERING else label
+    if needed_label in OUTPUTS:
+        raise RequestError(f"scoring would replace the label column {label}; rename it")
     return Inputs.of(table, features, needed_label, labels, algorithm.needs_non_negative_features)
 
 

@@ -21,11 +21,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitgauge.execution import task_slots
 from fitgauge.functions.numeric import as_double, is_finite
 from fitgauge.functions.rates import COUNTS, rate
 from fitgauge.operators.quantiles import group_quantiles
 
-MAX_SLICES = 100_000
+MAX_SLICES = 50_000
 SLICE_QUANTILES = 1_000
 
 AREAS = ("area_under_roc", "area_under_pr")
@@ -72,7 +73,9 @@ def curve_points(ranked: DataFrame, by: Sequence[str] = (), numbered: bool = Fal
         counts = counts.withColumn("_points", F.lit(1).cast("long"))
         totals = counts.groupBy(*in_slice).agg(*(F.sum(name).alias(name) for name in running))
     else:
-        totals = sliced.groupBy(*in_slice).agg(*outcome_counts())
+        # Few large tasks, so that each has many rows per slice to combine before the shuffle.
+        merged = sliced.coalesce(2 * task_slots(ranked.sparkSession))
+        totals = merged.groupBy(*in_slice).agg(*outcome_counts())
     so_far = (
         Window.partitionBy(*in_slice)
         .orderBy(F.desc_nulls_first("threshold"))

@@ -75,6 +75,7 @@ class Inputs:
     ) -> "Inputs":
         """Resolve a choice of features against the table's schema."""
         chosen = numbered_features(table, features) if isinstance(features, int) else features
+        chosen = [chosen] if isinstance(chosen, str) else chosen
         pairs = tuple((item, None) if isinstance(item, str) else tuple(item) for item in chosen)
         inputs = cls(pairs, label, labels, non_negative)
         inputs.check(table)
@@ -141,7 +142,9 @@ class Inputs:
         if on_invalid != "error":
             raise RequestError(f"on_invalid must be 'error' or 'skip', got {on_invalid!r}")
         culprit = F.coalesce(*(F.when(fails(check), name) for name, check in checks.items()))
-        message = F.format_string("invalid value in %s; on_invalid='skip' drops such rows", culprit)
+        # Naming the partition also keeps Spark from moving the check below the caller's own joins.
+        text = "invalid value in %s (partition %d); on_invalid='skip' drops such rows"
+        message = F.format_string(text, culprit, F.spark_partition_id())
         return table.where(F.assert_true(culprit.isNull(), message).isNull())
 
     def _feature_checks(self, table: DataFrame) -> dict[str, Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fitgauge.execution import cached
 from fitgauge.functions.numeric import as_double
 from fitgauge.functions.rates import COUNTS
-from fitgauge.models.fitted import FittedModel
+from fitgauge.models.fitted import OUTPUTS, FittedModel
 from fitgauge.operators import confusion, curves
 from fitgauge.plans.reports import BINARY, positive_label, report_kind
 from fitgauge.sources.small import SmallTable
@@ -22,13 +22,14 @@ def score_side_by_side(
     Gives one row per input row and model: the ``keep`` columns, ``label``, the model's name under
     ``key``, its ``prediction``, and for a two-class model the ``score`` that ranks the rows.
     """
+    label = as_double(next(iter(models.values())).inputs.label).alias("label")
     outputs = [f"_model_{i}" for i in range(len(models))]
     for output, (name, model) in zip(outputs, models.items()):
-        is_binary = report_kind(model) == BINARY
-        score = model.ranking(positive_label(model)) if is_binary else as_double(F.lit(None))
+        scored, score = model.score_usable(table), as_double(F.lit(None))
+        if report_kind(model) == BINARY:
+            score = model.ranking(scored, positive_label(model))
         outcome = F.struct(F.lit(name).alias(key), "prediction", score.alias("score"))
-        table = model.score_usable(table).withColumn(output, outcome)
-    label = as_double(model.inputs.label).alias("label")
+        table = scored.withColumn(output, outcome).drop(*OUTPUTS)
     return table.select(*keep, label, F.inline(F.array(*outputs)))
 
 

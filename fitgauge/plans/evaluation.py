@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
 from fitgauge.execution import cached
@@ -57,7 +58,7 @@ class Evaluation:
 
 def evaluate(
     table: DataFrame,
-    algorithm: str | Learner,
+    algorithm: str | Estimator | Learner,
     features: FeatureChoice,
     *,
     holdout: DataFrame | None = None,

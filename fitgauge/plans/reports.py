@@ -109,13 +109,15 @@ def outcomes(model: FittedModel, scored: DataFrame) -> DataFrame:
     if model.inputs.label:
         columns["label"] = as_double(model.inputs.label)
     if report_kind(model) == BINARY:
-        columns["score"] = model.ranking(positive_label(model))
+        columns["score"] = model.ranking(scored, positive_label(model))
         if not model.has_margin:
             columns["raw_score"] = model.raw_score(positive_label(model))
     if model.family == CLUSTERING:
         for name in ("squared_distance", "log_density"):
             columns[name] = as_double(name if name in scored.columns else F.lit(None))
-    return scored.select(*(column.alias(name) for name, column in columns.items()))
+    # Through a plain projection, Spark would copy the whole scoring into each later filter.
+    outcome = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return scored.select(F.inline(F.array(outcome)))
 
 
 def build_report(model: FittedModel, results: DataFrame, on_training_rows: bool = True) -> Report:

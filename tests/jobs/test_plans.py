@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from fitgauge import STANDARD_EXPERIMENTS
 from fitgauge.jobs import classifiers, regressors, score_curves, score_logs, serving
+from fitgauge.operators.confusion import confusion_cells
+from fitgauge.plans.reports import outcomes
+from fitgauge.sources.tables import read_table
 from tests.support import physical_plan
 
 
@@ -34,6 +38,13 @@ def test_metrics_aggregate_before_their_only_shuffle(spark, data_dir, job):
     assert plan.count("Exchange") == 1
 
 
+def test_a_report_applies_the_model_once_per_row(spark, data_dir):
+    table = read_table(spark, data_dir, "multiclass_samples")
+    model = STANDARD_EXPERIMENTS["tree_multiclass"].fit(table)
+    plan = physical_plan(confusion_cells(outcomes(model, model.score_usable(table))))
+    assert "UDF" in plan and not re.search("Filter .*UDF", plan)
+
+
 def test_the_full_curve_scans_once_and_sorts_scores_only_within_slices(spark, data_dir):
     plan = physical_plan(score_curves.roc_curve(spark, data_dir))
     score_sorts = re.findall(r"Sort \[.*threshold.*", plan)

@@ -9,6 +9,7 @@ from fitgauge.operators import profile
 from fitgauge.operators.features import Inputs, assemble, numbered_features
 from fitgauge.sources.small import small_frame
 from tests.made_up import INF, NAN
+from tests.support import physical_plan
 
 
 def test_features_keep_their_stored_order_and_ignore_lookalikes(spark):
@@ -45,6 +46,15 @@ def test_an_invalid_feature_fails_unless_skipped(spark, bad):
         assemble(table, 2).collect()
 
 
+def test_a_row_that_the_caller_has_removed_fails_nothing(spark, tmp_path):
+    rows = small_frame(spark, "id bigint, col_0 double, note string", [(0, 1.0, ""), (1, NAN, "")])
+    rows.write.parquet(str(tmp_path / "rows"))
+    approved = spark.read.parquet(str(tmp_path / "rows")).join(spark.range(1), "id", "left_semi")
+    features = assemble(approved, 1).select("features")
+    assert features.collect() == [([1.0],)]
+    assert "note" not in physical_plan(features)
+
+
 def test_a_rejected_row_lists_all_of_its_faults(spark):
     rows = [(-1.0, [NAN], 0.5), (0.0, [1.0], 1.0)]
     table = small_frame(spark, "a double, b array<double>, label double", rows)

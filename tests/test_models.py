@@ -2,9 +2,14 @@ import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    LogisticRegression,
+    MultilayerPerceptronClassifier,
+    OneVsRest,
+)
 from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 
 from fitgauge import FittedModel, NoUsableRowsError, RequestError, assess, evaluate, fit, learner
@@ -122,11 +127,29 @@ def test_unsuitable_rows_are_refused(spark):
 
 def test_a_callers_own_classifier_is_fitted_but_not_changed(table):
     network = MultilayerPerceptronClassifier(layers=[2, 2], maxIter=10, seed=1, featuresCol="mine")
-    result = evaluate(table, learner(network, "classification"), 2)
+    result = evaluate(table, network, 2)
     assert result.report.metrics["area_under_roc"] > 0.9
     assert network.getFeaturesCol() == "mine"
 
 
+def test_a_callers_nested_estimators_are_fitted_stored_and_assessed(spark, table, tmp_path):
+    scaler = StandardScaler(inputCol="features", outputCol="scaled")
+    pipeline = Pipeline(stages=[scaler, DecisionTreeClassifier(featuresCol="scaled")])
+    for estimator in (pipeline, OneVsRest(classifier=LogisticRegression(maxIter=5))):
+        fit(table, learner(estimator, "classification"), 2).save(spark, str(tmp_path))
+        result = assess(FittedModel.load(spark, str(tmp_path)), table)
+        assert result.report.metrics["area_under_roc"] > 0.9
+        assert "scaled" not in result.scored.columns
+
+
+def test_a_tables_own_columns_never_meet_those_of_the_stage(table):
+    renamed = table.toDF("unit.price", "features", "did churn").selectExpr("*", "'x' AS label")
+    result = evaluate(renamed, "naive_bayes", ["unit.price", "features"], label="did churn")
+    assert [row[:4] for row in result.scored.collect()] == renamed.collect()
+    with pytest.raises(RequestError, match="would replace the label"):
+        fit(table.withColumnRenamed("label", "prediction"), "linear", "col_0", label="prediction")
+
+
 @pytest.mark.parametrize("distribution", ["gaussian", "binomial", "poisson"])
 @pytest.mark.parametrize("has_intercept", [True, False])
 def test_glm_statistics_agree_with_mllib(table, distribution, has_intercept):
