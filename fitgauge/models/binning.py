@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fitgauge.models.stages import FEATURES, LABEL, WEIGHT, agrees, settings_of
 from fitgauge.operators.quantiles import SKETCH_ACCURACY, group_quantiles
-from fitgauge.sources.files import checkpoint
+from fitgauge.sources.scratch import stored
 
 # For each feature, the ascending values at which a new bin starts.
 Cuts = Sequence[Sequence[float]]
@@ -67,7 +67,7 @@ def pooled_cells(examples: DataFrame, cuts: Cuts, by_class: bool) -> DataFrame:
         cells = binned.groupBy(*bins, LABEL).agg(weight)
     else:
         cells = binned.groupBy(*bins).agg(F.avg(LABEL).alias(LABEL), weight)
-    return checkpoint(cells.select(F.array(*bins).alias(FEATURES), LABEL, WEIGHT))
+    return stored(cells.select(F.array(*bins).alias(FEATURES), LABEL, WEIGHT))
 
 
 def _cuts_of(quantiles: np.ndarray, max_bins: int) -> tuple[float, ...]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fitgauge.errors import RequestError
 from fitgauge.execution import Batches, map_batches
 from fitgauge.models.stages import POINT, StandIn, param
-from fitgauge.sources.files import checkpoint
+from fitgauge.sources.scratch import stored
 
 # Points are pooled until they are this few, or until pooling no longer halves them.
 FEW_POINTS = 1_000_000
@@ -60,7 +60,7 @@ def _condensed(rows: DataFrame, rises: bool) -> DataFrame:
 
     points, n, before = _by_value(rows), rows.count(), math.inf
     while FEW_POINTS < n <= before / 2:
-        points = checkpoint(_by_value(map_batches(points.orderBy("value"), pool, points.schema)))
+        points = stored(_by_value(map_batches(points.orderBy("value"), pool, points.schema)))
         n, before = points.count(), n
     if n > MAX_POINTS:
         raise RequestError(f"the curve would have about {n} steps; give the feature fewer digits")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fitgauge.execution import task_slots
 from fitgauge.functions.numeric import all_of
-from fitgauge.sources.files import checkpoint
+from fitgauge.sources.scratch import stored
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -30,7 +30,7 @@ class GroupLookup:
         if self.is_small:
             self.table = table.sparkSession.createDataFrame(head, table.schema)
         else:
-            self.table = checkpoint(table)
+            self.table = stored(table)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """``rows`` of the known groups, with the lookup's other columns. Null keys match."""

@@ -1,8 +1,10 @@
 """A Spark session with settings that suit the library. Any other session works as well."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -18,3 +20,26 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the resources come from ``spark-submit``."""
     builder = SparkSession.builder.appName("fitgauge")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which the caller's queries never see."""
+    side = spark.newSession()
+    inherited = side.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            side.conf.set(name, value)
+    return side
+
+
+@contextmanager
+def under_settings(table: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """The rows of ``table`` in a ``side_session``, for actions taken inside the block."""
+    spark, view = table.sparkSession, f"fitgauge_{uuid.uuid4().hex}"
+    # Dropping a view releases the cache of its plan, so the view gets a plan of its own.
+    table.where("true").createGlobalTempView(view)
+    try:
+        database = spark.conf.get("spark.sql.globalTempDatabase")
+        yield side_session(spark, settings).table(f"{database}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -1,13 +1,14 @@
 """Small file operations on whatever storage the session can reach (HDFS, S3, local disk)."""
 
 import posixpath
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_local_defaults: dict[str, str] = {}
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` for a location."""
@@ -46,29 +47,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
+def set_local_work_folder(folder: str) -> None:
+    """Name the folder for single-machine sessions that leave ``spark.checkpoint.dir`` unset."""
+    _local_defaults[CHECKPOINT_SETTING] = folder
+
 
-    Only a local session may leave it unset, and then gets a temporary folder.
-    """
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.split("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fitgauge-"))
-    return context.getCheckpointDir()
+    if not folder and context.master.split("[")[0] == "local":
+        folder = _local_defaults.get(CHECKPOINT_SETTING)
+    if not folder:
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return folder
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location in the shared folder, for a job that was given none of its own."""
-    return posixpath.join(shared_folder(spark), "fitgauge", f"{purpose}-{uuid.uuid4().hex}")
-
-
-def checkpoint(table: DataFrame) -> DataFrame:
-    """Write ``table`` to the shared folder, so that losing an executor cannot change its rows."""
-    spark = table.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return table.checkpoint()
+    return posixpath.join(shared_folder(spark), f"fitgauge-{purpose}-{uuid.uuid4().hex}")
