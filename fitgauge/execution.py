@@ -99,7 +99,7 @@ def run_concurrently(
 
 
 def map_batches(
-    table: DataFrame, function: Callable[[Batches], Batches], schema: StructType
+    table: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` that ships the function's code, so executors need no copy of this package."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])

@@ -17,11 +17,12 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a result which depends on the zone shows up.
@@ -38,7 +39,11 @@ def tables_named(tmp_path_factory):
     built = made_up.write_tables(tmp_path_factory.mktemp("tables"))
 
     def folder(name):
-        return built if name == MADE_UP else os.path.join(os.environ["TEST_DATA_DIR"], name)
+        if name == MADE_UP:
+            return built
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR is not set")
+        return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
     return folder
 
