@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
@@ -13,7 +12,7 @@ SPACES = r"[\x20\x09-\x0D]+"
 KEY = ["doc_order", "doc_hash"]
 LAST_ORDER = 2**63 - 1
 
-ROW = "row"
+CARRIED = "_carried_"
 
 
 def doc_id() -> Column:
@@ -31,24 +30,25 @@ def key_columns() -> list[Column]:
     ]
 
 
-def packed_row(table: DataFrame) -> Column:
-    """All columns in one struct with numbered fields, where no name can clash with another."""
-    fields = [StructField(f"c{i}", field.dataType) for i, field in enumerate(table.schema)]
-    return F.struct("*").cast(StructType(fields).toNullable()).alias(ROW)
+def carrying(table: DataFrame, *own: Column | str) -> DataFrame:
+    """An operator's ``own`` columns, and the table's under numbers, where no name can clash."""
+    both, n = table.select("*", *own), len(table.columns)
+    return both.toDF(*(f"{CARRIED}{i}" for i in range(n)), *both.columns[n:])
 
 
-def unpacked(table: DataFrame, names: Sequence[str], /, **added: Column) -> DataFrame:
-    """The columns ``names`` of a ``packed_row``, with the ``added`` ones in place or after them."""
+def restored(table: DataFrame, names: Sequence[str], /, **added: Column) -> DataFrame:
+    """The carried columns under their ``names``, with the ``added`` ones in place or after them."""
     carried = [
-        added.get(name.lower(), F.col(f"{ROW}.c{i}")).alias(name) for i, name in enumerate(names)
+        added.get(name.lower(), F.col(f"{CARRIED}{i}")).alias(name) for i, name in enumerate(names)
     ]
     present = {name.lower() for name in names}
     return table.select(*carried, *(c.alias(n) for n, c in added.items() if n not in present))
 
 
-def row_hash() -> Column:
-    """A hash of the ``packed_row``, whatever its types, to order rows alike in every run."""
-    return F.xxhash64(F.col(ROW).cast("string"))
+def row_hash(table: DataFrame) -> Column:
+    """A hash of the carried columns, whatever their types, to order rows alike in every run."""
+    carried = (name for name in table.columns if name.startswith(CARRIED))
+    return F.xxhash64(F.struct(*carried).cast("string"))
 
 
 def group_hash(columns: Sequence[str]) -> Column:

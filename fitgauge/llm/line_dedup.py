@@ -9,16 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitgauge.errors import RequestError
-from fitgauge.llm.documents import (
-    KEY,
-    ROW,
-    WORD,
-    key_columns,
-    let,
-    packed_row,
-    unpacked,
-    whole_text,
-)
+from fitgauge.llm.documents import KEY, WORD, carrying, key_columns, let, restored, whole_text
 from fitgauge.llm.edit_join import MAX_BUCKET, possibly_similar, similar_pairs, with_probes
 from fitgauge.sources.scratch import Scratch, stored
 
@@ -47,10 +38,10 @@ def dedup_lines(
         suspects = scratch.store(_with_text(suspects, texts))
         pairs = scratch.store(similar_pairs(suspects, max_edits, scratch, max_bucket))
         verdicts = stored(_verdicts(lines, _later_lines(pairs, suspects)))
-    rows = docs.select(*key_columns(), packed_row(docs)).join(verdicts, KEY, "left")
-    text = F.col(f"{ROW}.c{[name.lower() for name in docs.columns].index('text')}").cast("string")
-    rebuilt = rows.select(ROW, F.inline(F.array(_rebuilt(text))))
-    return unpacked(rebuilt, docs.columns, **{name: F.col(name) for name in rebuilt.columns[1:]})
+    rows = carrying(docs, *key_columns(), F.col("text").cast("string"))
+    rebuilt = rows.join(verdicts, KEY, "left").select("*", F.inline(F.array(_rebuilt())))
+    counts = {name: F.col(name) for name in ("n_lines", "n_exact_copies", "n_near_copies")}
+    return restored(rebuilt, docs.columns, text=F.col("kept_text"), **counts)
 
 
 def _distinct_lines(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -88,7 +79,8 @@ def _verdicts(lines: DataFrame, near_copies: DataFrame) -> DataFrame:
     )
 
 
-def _rebuilt(text: Column) -> Column:
+def _rebuilt() -> Column:
+    text = F.col("text")
     numbers = F.nvl("numbers", F.array().cast("array<int>"))
     n_near = F.nvl("n_near", F.lit(0))
 
@@ -97,7 +89,7 @@ def _rebuilt(text: Column) -> Column:
             kept = F.transform(F.sort_array(F.concat(numbers, blanks)), lambda i: F.get(lines, i))
             n_lines = (F.size(lines) - F.size(blanks)).cast("long")
             return F.struct(
-                F.when(text.isNotNull(), F.array_join(kept, "\n")).alias("text"),
+                F.when(text.isNotNull(), F.array_join(kept, "\n")).alias("kept_text"),
                 n_lines.alias("n_lines"),
                 (n_lines - F.size(numbers) - n_near).alias("n_exact_copies"),
                 n_near.alias("n_near_copies"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fitgauge.errors import RequestError
 from fitgauge.execution import task_slots
-from fitgauge.llm.documents import ROW, key_columns, let, packed_row, uniform, unpacked, whole_text
+from fitgauge.llm.documents import carrying, key_columns, let, restored, uniform, whole_text
 from fitgauge.operators.lookup import GroupLookup
 from fitgauge.sources.scratch import stored
 from fitgauge.sources.small import small_frame
@@ -59,20 +59,20 @@ def mix_sources(docs: DataFrame, rates: DataFrame | None = None, seed: int = 42)
     """
     rates = source_rates(docs) if rates is None else rates
     lookup = GroupLookup(rates.select("source", "rate"), ["source"])
-    rows = lookup.attach(docs.select(packed_row(docs), *key_columns(), _source()))
+    rows = lookup.attach(carrying(docs, *key_columns(), _source()))
     draw = uniform(F.lit("count"), F.lit(seed), F.col("doc_hash"))
-    rows = rows.select(ROW, "doc_hash", "rate", F.inline(_copy_ranges(draw)))
+    rows = rows.select("*", F.inline(_copy_ranges(draw)))
     n_tasks = task_slots(docs.sparkSession)
     if not lookup.table.where(F.col("rate") > COPIES_PER_TASK).isEmpty():
         rows = rows.repartition(n_tasks, "doc_hash", "first")
     copies = rows.withColumn("copy", F.explode(F.sequence("first", "last")))
     key = uniform(F.lit("order"), F.lit(seed), F.col("doc_hash"), F.col("copy"))
     # The keys are uniform, so their ranges are known without the pass that a sort would take.
-    ranges = copies.select(ROW, "rate", "copy", key.alias("shuffle_key")).repartitionById(
+    ranges = copies.withColumn("shuffle_key", key).repartitionById(
         n_tasks, (F.col("shuffle_key") * n_tasks).cast("int")
     )
     added = {name: F.col(name) for name in ("rate", "copy", "shuffle_key")}
-    return unpacked(ranges.sortWithinPartitions("shuffle_key"), docs.columns, **added)
+    return restored(ranges.sortWithinPartitions("shuffle_key"), docs.columns, **added)
 
 
 def poisson_quantile(probability: Column, mean: Column) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fitgauge.errors import RequestError
 from fitgauge.execution import Batches, map_batches
 from fitgauge.llm.arrays import binary_array, bounds_of, small_batches, spread
-from fitgauge.llm.documents import doc_id, packed_row, row_hash, unpacked, whole_text
+from fitgauge.llm.documents import carrying, doc_id, restored, row_hash, whole_text
 from fitgauge.llm.ranking import ranked
 from fitgauge.llm.tokens import END_ID, Encoder
 from fitgauge.sources.scratch import Scratch, stored
@@ -83,14 +83,14 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     spark, length = pieces.sparkSession, F.col("length").cast("long")
     checked = F.when(length.between(1, capacity), length).otherwise(0).alias("length")
     with Scratch(spark) as scratch:
-        rows = scratch.store(pieces.select(packed_row(pieces), checked))
-        rows, waiting = ranked(rows, [row_hash()], Scratch(spark), by="length")
+        rows = scratch.store(carrying(pieces, checked))
+        rows, waiting = ranked(rows, [row_hash(rows)], Scratch(spark), by="length")
         if waiting[0]:
             raise RequestError(f"{waiting[0]} pieces have no length between 1 and {capacity}")
         none = small_frame(spark, "length long, rank long, sequence_id long, offset long", [])
         seats = stored(reduce(DataFrame.union, _supersteps(waiting, capacity, scratch), none))
     seated = rows.join(seats, ["length", "rank"])
-    return unpacked(seated, pieces.columns, sequence_id=seats.sequence_id, offset=seats["offset"])
+    return restored(seated, pieces.columns, sequence_id=seats.sequence_id, offset=seats["offset"])
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

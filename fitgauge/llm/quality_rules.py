@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from fitgauge.llm.documents import (
     KEY,
     WORD,
+    carrying,
     doc_id,
     group_hash,
     key_columns,
     let,
-    packed_row,
-    unpacked,
+    restored,
     whole_text,
 )
 from fitgauge.llm.robust_covariance import fit_robust, with_distance
@@ -71,8 +71,8 @@ def drop_rejected(
     """The rows that ``judge_documents`` keeps, unchanged."""
     rejected = _judged(docs, by, max_distance, support).where("not kept")
     rejected = stored(rejected.select(*KEY, "group").distinct())
-    rows = docs.select(*key_columns(), group_hash(by).alias("group"), packed_row(docs))
-    return unpacked(rows.join(rejected, [*KEY, "group"], "left_anti"), docs.columns)
+    rows = carrying(docs, *key_columns(), group_hash(by).alias("group"))
+    return restored(rows.join(rejected, [*KEY, "group"], "left_anti"), docs.columns)
 
 
 def text_statistics(text: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitgauge.errors import RequestError
-from fitgauge.llm.documents import ROW, group_hash, packed_row, row_hash, unpacked
+from fitgauge.llm.documents import carrying, group_hash, restored, row_hash
 from fitgauge.llm.ranking import ranked
 from fitgauge.sources.scratch import Scratch
 from fitgauge.sources.small import small_frame
@@ -25,7 +25,9 @@ SCHEDULE = "size long, shards array<int>, ends array<long>"
 SCHEDULE_CELLS_AT_ONCE = 2_000_000
 
 
-def assign_shards(table: DataFrame, n_shards: int, together: Sequence[str], size: Column) -> DataFrame:
+def assign_shards(
+    table: DataFrame, n_shards: int, together: Sequence[str], size: Column
+) -> DataFrame:
     """Add ``shard`` and ``slot``, which numbers a shard's rows from 0 without gaps.
 
     Rows equal in the columns ``together`` form a group, null being a value, and take neighbouring
@@ -35,8 +37,8 @@ def assign_shards(table: DataFrame, n_shards: int, together: Sequence[str], size
     """
     if n_shards < 1:
         raise RequestError("there must be at least one shard")
-    sized = table.select(
-        packed_row(table),
+    sized = carrying(
+        table,
         group_hash(together).alias("group"),
         F.greatest(size.cast("long"), F.lit(1)).alias("size"),
     )
@@ -47,9 +49,10 @@ def assign_shards(table: DataFrame, n_shards: int, together: Sequence[str], size
         turn = F.size(F.filter("ends", lambda end: end <= F.col("rank")))
         chosen = largest_first.join(_schedule_table(groups, n_shards, scratch), "size")
         chosen = scratch.store(chosen.select("group", F.get("shards", turn).alias("shard")))
-        placed = scratch.store(rows.join(chosen, "group").select(ROW, "group", "shard"))
-        slots = ranked(placed, ["group", row_hash()], Scratch(table.sparkSession), by="shard").rows
-    return unpacked(slots, table.columns, shard=F.col("shard"), slot=F.col("rank"))
+        placed = scratch.store(rows.join(chosen, "group").drop("size"))
+        order = ["group", row_hash(placed)]
+        slots = ranked(placed, order, Scratch(table.sparkSession), by="shard").rows
+    return restored(slots, table.columns, shard=F.col("shard"), slot=F.col("rank"))
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

@@ -23,11 +23,11 @@ from fitgauge.llm.bit_slices import BITS, close_pairs
 from fitgauge.llm.components import component_roots
 from fitgauge.llm.documents import (
     KEY,
+    carrying,
     doc_id,
     key_columns,
-    packed_row,
+    restored,
     row_hash,
-    unpacked,
     whole_text,
 )
 from fitgauge.sources.scratch import Scratch, stored
@@ -64,9 +64,10 @@ def drop_near_duplicates(
     """The first row of each of the ``near_duplicate_groups``: just one, even if it is repeated."""
     grouped = _grouped(docs, shingle_words, max_distance, max_bucket)
     firsts = grouped.select("first.*").select(KEY).distinct()
-    copy = F.row_number().over(Window.partitionBy(KEY).orderBy(row_hash()))
-    rows = docs.select(*key_columns(), packed_row(docs)).withColumn("copy", copy).where("copy = 1")
-    return unpacked(rows.join(firsts, KEY, "left_semi"), docs.columns)
+    rows = carrying(docs, *key_columns())
+    copy = F.row_number().over(Window.partitionBy(KEY).orderBy(row_hash(rows)))
+    once = rows.withColumn("copy", copy).where("copy = 1")
+    return restored(once.join(firsts, KEY, "left_semi"), docs.columns)
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
