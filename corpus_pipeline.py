@@ -10,7 +10,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitgauge.llm.documents import ROW, packed_row, unpacked
+from fitgauge.llm.documents import carrying, restored
 from fitgauge.llm.jobs import packing_plan
 from fitgauge.llm.line_dedup import dedup_lines
 from fitgauge.llm.mixing import mix_sources
@@ -30,12 +30,12 @@ def keep_sound_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut copied lines and recount ``n_chars``. A document that loses all its lines goes."""
-    cleaned = dedup_lines(docs.select("doc_id", "text", packed_row(docs)))
+    cleaned = dedup_lines(carrying(docs, "doc_id", "text"))
     left = cleaned.where("n_lines = 0 or n_exact_copies + n_near_copies < n_lines")
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return unpacked(left, docs.columns, **changed)
+    return restored(left, docs.columns, **changed)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +45,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def rebalance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Resample one epoch with sources weighing the root of their size. Copies keep their id."""
-    mixed = mix_sources(docs.select("doc_id", "text", "source", packed_row(docs)))
-    return unpacked(mixed, docs.columns)
+    return restored(mix_sources(carrying(docs, "doc_id", "text", "source")), docs.columns)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
