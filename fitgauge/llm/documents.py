@@ -30,6 +30,16 @@ def key_columns() -> list[Column]:
     ]
 
 
+def with_findings(texts: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join a few numbers per document to the texts, on the columns that both tables have.
+
+    The findings grow with the corpus, so they are never broadcast. Each task hashes its share of
+    them, which spares sorting the texts.
+    """
+    shared = [name for name in findings.columns if name in texts.columns]
+    return texts.join(findings.hint("shuffle_hash"), shared, how)
+
+
 def carrying(table: DataFrame, *own: Column | str) -> DataFrame:
     """An operator's ``own`` columns, and the table's under numbers, where no name can clash."""
     both, n = table.select("*", *own), len(table.columns)

@@ -9,7 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitgauge.errors import RequestError
-from fitgauge.llm.documents import KEY, WORD, carrying, key_columns, let, restored, whole_text
+from fitgauge.llm.documents import (
+    KEY,
+    WORD,
+    carrying,
+    key_columns,
+    let,
+    restored,
+    whole_text,
+    with_findings,
+)
 from fitgauge.llm.edit_join import MAX_BUCKET, possibly_similar, similar_pairs, with_probes
 from fitgauge.sources.scratch import Scratch, stored
 
@@ -34,12 +43,12 @@ def dedup_lines(
         lines = scratch.store(_distinct_lines(texts, max_edits))
         long_enough = lines.where(F.col("size") >= min_chars)
         suspects = possibly_similar(long_enough, max_edits, scratch)
-        suspects = scratch.store(lines.join(suspects, "id").select("id", *KEY, "number"))
-        suspects = scratch.store(_with_text(suspects, texts))
+        suspects = lines.join(suspects.hint("shuffle_hash"), "id")
+        suspects = scratch.store(_with_text(suspects, texts, scratch))
         pairs = scratch.store(similar_pairs(suspects, max_edits, scratch, max_bucket))
         verdicts = stored(_verdicts(lines, _later_lines(pairs, suspects)))
     rows = carrying(docs, *key_columns(), F.col("text").cast("string"))
-    rebuilt = rows.join(verdicts, KEY, "left").select("*", F.inline(F.array(_rebuilt())))
+    rebuilt = with_findings(rows, verdicts, "left").select("*", F.inline(F.array(_rebuilt())))
     counts = {name: F.col(name) for name in ("n_lines", "n_exact_copies", "n_near_copies")}
     return restored(rebuilt, docs.columns, text=F.col("kept_text"), **counts)
 
@@ -53,12 +62,12 @@ def _distinct_lines(texts: DataFrame, max_edits: int) -> DataFrame:
     return firsts.select(F.monotonically_increasing_id().alias("id"), "size", "probes", "first.*")
 
 
-def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_text(lines: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     def picked(parts: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("text", F.get(parts, line.number)))
 
     wanted = lines.groupBy(KEY).agg(F.collect_list(F.struct("id", "number")).alias("wanted"))
-    found = texts.join(stored(wanted), KEY)
+    found = with_findings(texts, scratch.store(wanted), "inner")
     found = found.select(*KEY, F.inline(let(F.split("text", "\n"), picked)))
     return found.select("id", F.struct(*KEY, "number").alias("place"), "text").distinct()
 
@@ -72,7 +81,7 @@ def _later_lines(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _verdicts(lines: DataFrame, near_copies: DataFrame) -> DataFrame:
     """For each document, the ``numbers`` of the lines it keeps and how many near copies it has."""
-    judged = lines.join(near_copies, "id", "left")
+    judged = lines.join(near_copies.hint("shuffle_hash"), "id", "left")
     return judged.groupBy(KEY).agg(
         F.collect_list(F.when(F.isnull("is_near_copy"), F.col("number"))).alias("numbers"),
         F.count("is_near_copy").alias("n_near"),
