@@ -1,16 +1,17 @@
 """Minimum-covariance-determinant estimates for many groups at once, in built-in expressions.
 
-From each of a few starts, concentration steps refit the mean and covariance to the share of a
-group's points that lies closest, which lowers the determinant until it settles; the lowest wins
-(Rousseeuw and Van Driessen, 1999). A step is one aggregation: points are summed in thin shells of
-distance, and the innermost shells make up the share. No group's points ever meet in one task.
+Each group starts from its median and from several tiny subsets of its points. Concentration steps
+refit the mean and covariance to the share of the points that lies closest, which lowers the
+determinant; the best starts go on until it settles, and the lowest wins (Rousseeuw and Van
+Driessen, 1999). A step is one aggregation: points are summed in thin shells of distance, and the
+innermost shells make up the share. No group's points ever meet in one task.
 
 The identity is added to every covariance, so that it has an inverse in a group of any size (Boudt
 et al., 2020). A coordinate's unit should therefore be a difference too small to matter.
 """
 
 import math
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from pyspark.sql.window import Window
 from fitgauge.errors import RequestError
 from fitgauge.sources.scratch import Scratch, stored
 
-# Each start is centred on this quantile of every coordinate.
-START_QUANTILES = (0.25, 0.5, 0.75)
+SUBSET_STARTS = 16
+TRIAL_STEPS, FINALISTS = 2, 2
 SHELLS_PER_DOUBLING = 32
 LOG_DETERMINANT_TOLERANCE = 0.01
 
@@ -38,9 +39,12 @@ def fit_robust(points: DataFrame, n_dims: int, support: float = 0.75) -> DataFra
     with Scratch(points.sparkSession) as scratch:
         models = scratch.store(_starts(points, n_dims))
         is_small = _is_small(models, n_dims)
-        while not models.where(F.col("gain") > LOG_DETERMINANT_TOLERANCE).isEmpty():
+        for step in count(1):
             measured = _measured(points, models, n_dims, is_small)
-            models = scratch.store(_concentrated(measured, n_dims, support))
+            models = _concentrated(measured, n_dims, support)
+            models = scratch.store(_finalists(models) if step == TRIAL_STEPS else models)
+            if models.where(F.col("gain") > LOG_DETERMINANT_TOLERANCE).isEmpty():
+                break
         best = F.min(F.struct("log_det", "center", "precision")).alias("best")
         return stored(models.groupBy("group").agg(best).select("group", "best.*"))
 
@@ -66,28 +70,28 @@ def _measured(points: DataFrame, models: DataFrame, n_dims: int, broadcast: bool
 
 
 def _starts(points: DataFrame, n_dims: int) -> DataFrame:
-    quantiles = [F.percentile_approx(F.col("x")[i], START_QUANTILES, 1000) for i in range(n_dims)]
-    identity = [float(i == j) for i in range(n_dims) for j in range(n_dims)]
-    groups = points.groupBy("group").agg(F.array(*quantiles).alias("quantiles"))
-    starts = groups.withColumn("start", F.explode(F.lit(list(range(len(START_QUANTILES))))))
-    return starts.select(
-        "group",
-        "start",
-        F.expr("transform(quantiles, values -> values[start])").alias("center"),
-        F.lit(identity).alias("precision"),
-        F.lit(math.inf).alias("log_det"),
-        F.lit(math.inf).alias("gain"),
-    )
+    """Models of the median alone, and of subsets just large enough to have a shape."""
+    drawn = F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("x")))
+    subsets = points.withColumn("drawn", drawn).where(f"drawn <= {SUBSET_STARTS * (n_dims + 1)}")
+    subsets = subsets.select("group", "x", (F.col("drawn") % SUBSET_STARTS).alias("start"))
+    median = F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(n_dims)))
+    medians = points.groupBy("group").agg(median.alias("x"), F.lit(SUBSET_STARTS).alias("start"))
+    means = (F.avg(product).alias(name) for name, product in _moments(n_dims).items())
+    unranked = F.lit(math.inf).alias("log_det")
+    return _models(subsets.union(medians).groupBy("group", "start").agg(unranked, *means), n_dims, 1)
+
+
+def _finalists(models: DataFrame) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("group").orderBy("log_det", "start"))
+    return models.withColumn("place", place).where(F.col("place") <= FINALISTS).drop("place")
 
 
 def _concentrated(measured: DataFrame, n_dims: int, support: float) -> DataFrame:
     """One concentration step. The shell at the edge of the support counts in part."""
-    moments = {f"m{i}": f"x[{i}]" for i in range(n_dims)}
-    moments |= {f"m{i}_{j}": f"x[{i}] * x[{j}]" for i, j in _pairs(n_dims)}
-    fit = ["group", "start", "log_det"]
+    moments, fit = _moments(n_dims), ["group", "start", "log_det"]
     shell = F.floor(F.log2(1 + F.col("distance")) * SHELLS_PER_DOUBLING).alias("shell")
     shells = measured.groupBy(*fit, shell).agg(
-        F.count("*").alias("n"), *(F.expr(f"sum({x}) as {name}") for name, x in moments.items())
+        F.count("*").alias("n"), *(F.sum(product).alias(name) for name, product in moments.items())
     )
     whole = Window.partitionBy(*fit).orderBy("shell")
     total = F.sum("n").over(whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -96,7 +100,17 @@ def _concentrated(measured: DataFrame, n_dims: int, support: float) -> DataFrame
     means = inner.groupBy(*fit).agg(
         *(F.expr(f"sum(part * {name}) / sum(part * n) as {name}") for name in moments)
     )
-    widening = consistency_factor(support, n_dims)
+    return _models(means, n_dims, consistency_factor(support, n_dims))
+
+
+def _moments(n_dims: int) -> dict[str, Column]:
+    products = {f"m{i}": f"x[{i}]" for i in range(n_dims)}
+    products |= {f"m{i}_{j}": f"x[{i}] * x[{j}]" for i, j in _pairs(n_dims)}
+    return {name: F.expr(product) for name, product in products.items()}
+
+
+def _models(means: DataFrame, n_dims: int, widening: float) -> DataFrame:
+    """Models from mean ``_moments``. The ``gain`` is by how much ``log_det`` has fallen."""
     cells = (
         f"{widening!r}D * (m{min(i, j)}_{max(i, j)} - m{i} * m{j}) + {int(i == j)}"
         for i in range(n_dims)
