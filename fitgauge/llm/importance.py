@@ -23,7 +23,7 @@ from fitgauge.sources.scratch import Scratch
 N_BUCKETS = 1 << 18
 
 # The target model starts from this many occurrences in each bucket, at the rate of the raw text.
-PRIOR_COUNT = 4.0
+PRIOR_COUNT = 16.0
 
 MAX_BROADCAST_IDS = 2_000_000
 
