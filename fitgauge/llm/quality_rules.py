@@ -2,7 +2,7 @@
 
 Fixed thresholds suit one language and one source. Here each language and source sets its own: a
 robust estimate of the centre and spread of its documents' statistics, from which outliers stand
-far off. Only built-in expressions run, and the texts are read once and never shuffled.
+far off. Only built-in expressions run, and judging reads the texts once and shuffles none.
 """
 
 from collections.abc import Sequence
@@ -20,6 +20,7 @@ from fitgauge.llm.documents import (
     let,
     restored,
     whole_text,
+    with_findings,
 )
 from fitgauge.llm.robust_covariance import fit_robust, with_distance
 from fitgauge.sources.scratch import Scratch, stored
@@ -72,7 +73,7 @@ def drop_rejected(
     rejected = _judged(docs, by, max_distance, support).where("not kept")
     rejected = stored(rejected.select(*KEY, "group").distinct())
     rows = carrying(docs, *key_columns(), group_hash(by).alias("group"))
-    return restored(rows.join(rejected, [*KEY, "group"], "left_anti"), docs.columns)
+    return restored(with_findings(rows, rejected, "left_anti"), docs.columns)
 
 
 def text_statistics(text: Column) -> Column:

@@ -29,6 +29,7 @@ from fitgauge.llm.documents import (
     restored,
     row_hash,
     whole_text,
+    with_findings,
 )
 from fitgauge.sources.scratch import Scratch, stored
 from fitgauge.sources.small import small_frame
@@ -67,7 +68,7 @@ def drop_near_duplicates(
     rows = carrying(docs, *key_columns())
     copy = F.row_number().over(Window.partitionBy(KEY).orderBy(row_hash(rows)))
     once = rows.withColumn("copy", copy).where("copy = 1")
-    return restored(once.join(firsts, KEY, "left_semi"), docs.columns)
+    return restored(with_findings(once, firsts, "left_semi"), docs.columns)
 
 
 def simhash(text: bytes, shingle_words: int) -> int:

@@ -34,7 +34,7 @@ from fitgauge.llm.arrays import (
     small_batches,
     spread,
 )
-from fitgauge.llm.documents import KEY, doc_id, key_columns, whole_text
+from fitgauge.llm.documents import KEY, doc_id, key_columns, whole_text, with_findings
 from fitgauge.llm.record_groups import BLOCKS, gathered, read_groups, to_blocks
 from fitgauge.llm.suffix_tree import (
     PLACE,
@@ -87,7 +87,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, max_leaves: int = 500_0
         "doc_id long, n_words long, n_removed long, "
         "spans array<struct<start: long, end: long>>, text string"
     )
-    return map_batches(texts.join(repeats, KEY, "left"), search.cut_out, schema)
+    return map_batches(with_findings(texts, repeats, "left"), search.cut_out, schema)
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ class _Search:
         """The stretches with shared anchors: each one's first copy, and the runs of the others."""
         anchors = map_batches(texts, self.anchor_blocks, BLOCKS)
         shared = self.reported_runs(anchors, self.n_groups, ANCHOR, _prune_anchors)
-        marked = texts.join(scratch.store(_per_document(shared)), KEY)
+        marked = with_findings(texts, scratch.store(_per_document(shared)), "inner")
         passages = scratch.store(map_batches(marked, self.read_passages, f"{RUNS}, words binary"))
         place = F.struct(*KEY, "start")
         passages = passages.withColumn("content", F.unhex(F.md5("words")))
