@@ -70,15 +70,17 @@ def _measured(points: DataFrame, models: DataFrame, n_dims: int, broadcast: bool
 
 
 def _starts(points: DataFrame, n_dims: int) -> DataFrame:
-    """Models of the median alone, and of subsets just large enough to have a shape."""
-    drawn = F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("x")))
-    subsets = points.withColumn("drawn", drawn).where(f"drawn <= {SUBSET_STARTS * (n_dims + 1)}")
-    subsets = subsets.select("group", "x", (F.col("drawn") % SUBSET_STARTS).alias("start"))
-    median = F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(n_dims)))
-    medians = points.groupBy("group").agg(median.alias("x"), F.lit(SUBSET_STARTS).alias("start"))
-    means = (F.avg(product).alias(name) for name, product in _moments(n_dims).items())
-    unranked = F.lit(math.inf).alias("log_det")
-    return _models(subsets.union(medians).groupBy("group", "start").agg(unranked, *means), n_dims, 1)
+    """Models of subsets just large enough to have a shape, and of the median of their points."""
+    seat = F.pmod(F.hash("x"), F.lit(SUBSET_STARTS * (n_dims + 1))).alias("seat")
+    drawn = points.groupBy("group", seat).agg(F.min_by("x", F.xxhash64("x")).alias("x"))
+    subsets = drawn.select("group", "x", (F.col("seat") % SUBSET_STARTS).alias("start"))
+    median = F.array(*(F.median(F.col("x")[i]) for i in range(n_dims)))
+    medians = drawn.groupBy("group").agg(median.alias("x"), F.lit(SUBSET_STARTS).alias("start"))
+    moments = (F.avg(product).alias(name) for name, product in _moments(n_dims).items())
+    means = subsets.union(medians).groupBy("group", "start").agg(*moments)
+    # So few points always have a small determinant, which says nothing about the support.
+    unranked = F.lit(math.inf)
+    return _models(means.withColumn("log_det", unranked), n_dims, 1).withColumn("log_det", unranked)
 
 
 def _finalists(models: DataFrame) -> DataFrame:
