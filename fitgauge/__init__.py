@@ -4,6 +4,7 @@ from fitgauge.errors import MissingColumnError, NoUsableRowsError, RequestError
 from fitgauge.models.fitted import FittedModel
 from fitgauge.models.learners import learner
 from fitgauge.models.training import fit, fit_all
+from fitgauge.plans.archive import Archive
 from fitgauge.plans.evaluation import Evaluation, assess, evaluate
 from fitgauge.plans.experiments import STANDARD_EXPERIMENTS, Experiment
 from fitgauge.plans.reports import Report
@@ -13,6 +14,7 @@ from fitgauge.plans.suite import run_suite
 
 __all__ = [
     "STANDARD_EXPERIMENTS",
+    "Archive",
     "Evaluation",
     "Experiment",
     "FittedModel",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitgauge import jobs
 from fitgauge.session import build_session
+from fitgauge.sources.files import set_local_work_folder
 
 HELPER_MODULES = ("common", "sql")
 ROWS_SHOWN = 100
@@ -42,6 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{options.job}: {error}")
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    set_local_work_folder(options.local_work_dir)
     result = job(SparkSession.getActiveSession() or build_session(), options.data_dir, **settings)
     if options.write:
         result.write.parquet(options.write)
@@ -68,6 +70,12 @@ def _parser(known: dict[str, Callable]) -> argparse.ArgumentParser:
         default=[],
         help="pass an argument to the job, such as work_dir=/data/monitor or depths=[2,4]",
     )
+    parser.add_argument(
+        "--local-work-dir",
+        metavar="PATH",
+        default="fitgauge-work",
+        help="where a single-machine session without spark.checkpoint.dir keeps its work",
+    )
     return parser
 
 

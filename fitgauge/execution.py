@@ -1,31 +1,33 @@
 """Caching, concurrency and task helpers shared by the operators and models."""
 
-import math
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from fitgauge.functions.numeric import as_double
 
 DEFAULT_PARALLELISM = 8
 
-# Below this, starting a task costs more than the task's share of a training pass.
-MIN_ROWS_PER_TASK = 25_000
-
-METHOD_LIMIT_SETTING, JIT_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit", 8000
+# A table with fewer partitions is spread over this many before it is fitted. Forests draw their
+# rows by partition, so the value is part of what makes a seed repeatable.
+MIN_PARTITIONS_SETTING = "spark.fitgauge.training.minPartitions"
 
 Batches = Iterator[pa.RecordBatch]
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_shared_results: ContextVar[dict] = ContextVar("shared_results")
+
 
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the session is set up to divide a stage into."""
@@ -33,16 +35,6 @@ def task_slots(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def keep_generated_code_compilable(spark: SparkSession) -> None:
-    """Have Spark split generated methods that are too long for the JVM to compile.
-
-    Expressions over many features pass that length, and then run up to eight times slower. This
-    changes no result, and a session that has its own value for the setting keeps it.
-    """
-    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(METHOD_LIMIT_SETTING, JIT_METHOD_LIMIT)
-
-
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep ``table`` in memory or on disk inside the block. Lost blocks are recomputed."""
@@ -61,23 +53,36 @@ def cached_for_training(table: DataFrame, columns: Iterable[str]) -> Iterator[Da
     """Cache just the ``columns`` that fits read again and again, in their stored order.
 
     The cache is filled at once, or fits that start together would each read the source. Decimals
-    become doubles, which Spark caches far faster. A table stored in fewer splits than there are
-    cores is spread out; larger ones are never shuffled. One that is already cached is used as it
-    is, which lets many fits share a copy.
+    become doubles, which Spark caches far faster. Rows are shuffled only if the session's
+    ``MIN_PARTITIONS_SETTING`` asks for it. A table that is already cached is used as it is, which
+    lets many fits share a copy.
     """
     if table.storageLevel != StorageLevel.NONE:
         yield table
         return
     narrow = table.drop(*set(table.columns) - set(columns))
     decimals = (field.name for field in narrow.schema if isinstance(field.dataType, DecimalType))
-    with cached(narrow.withColumns({name: as_double(name) for name in decimals})) as held:
-        cores = table.sparkSession.sparkContext.defaultParallelism
-        tasks = min(cores, math.ceil(held.count() / MIN_ROWS_PER_TASK))
-        if held.rdd.getNumPartitions() >= tasks:
-            yield held
-        else:
-            with cached(held.repartition(tasks)) as spread:
-                yield spread
+    narrow = narrow.withColumns({name: as_double(name) for name in decimals})
+    wanted = int(table.sparkSession.conf.get(MIN_PARTITIONS_SETTING, "1"))
+    if wanted > 1 and narrow.rdd.getNumPartitions() < wanted:
+        narrow = narrow.repartition(wanted)
+    with cached(narrow) as held:
+        held.count()
+        yield held
+
+
+def room_for_copies(held: Sequence[DataFrame], wanted: int) -> int:
+    """How many fits, up to ``wanted``, can each keep a copy of a cached table in memory.
+
+    MLlib's iterative solvers cache their own form of the rows, and would evict one another's.
+    """
+    if not held:
+        return wanted
+    plans = (table.select("*")._jdf.queryExecution().optimizedPlan() for table in held)
+    sizes = [int(plan.stats().sizeInBytes()) for plan in plans]
+    tracker = held[0].sparkSession.sparkContext._jsc.sc().statusTracker()
+    memory = sum(executor.totalOnHeapStorageMemory() for executor in tracker.getExecutorInfos())
+    return max(1, min(wanted, (memory - sum(sizes)) // max(1, *sizes)))
 
 
 def run_concurrently(
@@ -88,16 +93,37 @@ def run_concurrently(
 ) -> list[Result]:
     """Apply ``work``, which starts Spark jobs, to several items at once, keeping their order.
 
-    An iterative fit leaves the cluster idle between its passes; other fits fill those gaps.
+    An iterative fit leaves the cluster idle between its passes; other fits fill those gaps. The
+    items also share whatever they compute through :func:`once`.
     """
+    shared = {}
+
+    def run(item: Item) -> Result:
+        _shared_results.set(shared)
+        return work(item)
+
     pool = ThreadPoolExecutor(parallelism)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
 
 
+def once(compute: Callable[..., Result], table: DataFrame, *arguments: Hashable) -> Result:
+    """``compute(table, *arguments)``, done just once among the items of :func:`run_concurrently`."""
+    own = table, Future()
+    key = compute, table.semanticHash(), arguments
+    first_table, outcome = _shared_results.get({}).setdefault(key, own)
+    if outcome is not own[1] and table.sameSemantics(first_table):
+        return outcome.result()
+    try:
+        own[1].set_result(compute(table, *arguments))
+    except BaseException as error:
+        own[1].set_exception(error)
+    return own[1].result()
+
+
 def map_batches(
     table: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType
 ) -> DataFrame:
@@ -106,6 +132,17 @@ def map_batches(
     return table.mapInArrow(function, schema)
 
 
+def map_matrix(column: str, function: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """An array for each row, from a ``function`` of a batch of an array ``column`` as a matrix."""
+
+    def apply(arrays: pa.Array) -> pa.Array:
+        result = function(arrays.flatten().to_numpy().reshape(len(arrays), -1))
+        return pa.ListArray.from_arrays(np.arange(len(result) + 1) * result.shape[1], result.ravel())
+
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+    return F.arrow_udf(apply, "array<double>")(column)
+
+
 def sum_over_rows(points: DataFrame, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Add up a vector ``statistic`` of each batch of a table's one array column, as a matrix.
 

@@ -7,6 +7,9 @@ into the JVM.
 
 from collections.abc import Iterable, Sequence
 
+# Longer expressions get slow to compile, so larger models do the same arithmetic on Arrow batches.
+MAX_TERMS = 2_048
+
 
 def number(value: float) -> str:
     return f"({float(value)!r}D)"

@@ -1,9 +1,14 @@
 """Ready-made jobs over a folder of Parquet tables.
 
-Each takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that evaluate a model log its full
-report and timings, and with ``output_dir`` also store them with the model and the scored rows.
+Each takes ``(spark, data_dir)`` and returns a DataFrame. Where a job evaluates a model,
+:func:`evaluation_of` turns that DataFrame into the fitted model, the scored rows, the full report
+and the timings. They are also logged, and with ``output_dir`` stored.
 Jobs that keep tables of their own take a ``work_dir``; without one they use a new folder under
 ``spark.checkpoint.dir``.
 
 The ``sql`` folder states the results of many jobs independently, in DuckDB's SQL, for the tests.
 """
+
+from fitgauge.jobs.common import evaluation_of
+
+__all__ = ["evaluation_of"]

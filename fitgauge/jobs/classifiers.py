@@ -2,35 +2,37 @@
 
 Unless a job says otherwise, it reads the first four features and skips rows with an invalid feature
 or label. The classes are found and checked before the fit. A job that takes ``output_dir`` then
-publishes the model's full report and timings; :func:`fitgauge.jobs.common.evaluate_one` hands back
-the fitted model, the scored table and the report for further use.
+publishes the model's full report and timings, and :func:`fitgauge.jobs.evaluation_of` gets them
+from its result, with the fitted model and the scored table.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitgauge.jobs.common import evaluate_one, fit_many, fit_one
+from fitgauge.jobs.common import evaluate_one, fit_many, fit_one, handed_back, scored_rows
 from fitgauge.models import diagnostics
 from fitgauge.models.fitted import FittedModel
 from fitgauge.models.learners import CLASSIFICATION
 from fitgauge.operators.features import WHOLE_LABELS
 from fitgauge.operators.profile import stack
+from fitgauge.plans.archive import Archive
 from fitgauge.plans.evaluation import Evaluation
 from fitgauge.plans.experiments import Experiment
 from fitgauge.plans.reports import BINARY, METRICS, RAW_AREAS, one_vs_rest_report
+from fitgauge.sources.files import new_work_folder
 from fitgauge.sources.tables import read_table
 
 
 def logistic_binary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train unpenalised logistic regression and give each row its chance of label 1."""
-    return _chances_of_one(evaluate_one(spark, data_dir, "logistic_binary", output_dir))
+    return _chances_of_one(_logistic(spark, data_dir, output_dir))
 
 
 def linear_svc(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a linear support vector classifier and give each row its margin."""
     result = evaluate_one(spark, data_dir, "linear_svc", output_dir)
     margin = result.model.raw_score(1).alias("margin")
-    return result.scored.select("row_id", "label", margin, "prediction")
+    return scored_rows(result, "row_id", "label", margin, "prediction")
 
 
 def tree_binary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,7 +63,7 @@ def logistic_multiclass(
 ) -> DataFrame:
     """Train softmax regression; give each row the chances of its predicted and its own class."""
     result = evaluate_one(spark, data_dir, "logistic_multiclass", output_dir)
-    return result.scored.select("row_id", "label", "prediction", *_class_chances(result.model))
+    return scored_rows(result, "row_id", "label", "prediction", *_class_chances(result.model))
 
 
 def forest_multiclass(
@@ -69,14 +71,14 @@ def forest_multiclass(
 ) -> DataFrame:
     """Grow a random forest; give each row the chances of its predicted and its own class."""
     result = evaluate_one(spark, data_dir, "forest_multiclass", output_dir)
-    return result.scored.select("row_id", "label", "prediction", *_class_chances(result.model))
+    return scored_rows(result, "row_id", "label", "prediction", *_class_chances(result.model))
 
 
 def tree_multiclass(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grow a decision tree of depth 5; give each row its leaf, with the leaf's commonest class."""
     result = evaluate_one(spark, data_dir, "tree_multiclass", output_dir)
     confidence = result.model.confidence().alias("confidence")
-    return result.scored.select("row_id", "label", "leaf", "prediction", confidence)
+    return scored_rows(result, "row_id", "label", "leaf", "prediction", confidence)
 
 
 def naive_bayes_multiclass(
@@ -85,7 +87,7 @@ def naive_bayes_multiclass(
     """Train multinomial naive Bayes and give each non-negative row its likeliest class."""
     result = evaluate_one(spark, data_dir, "naive_bayes_multiclass", output_dir)
     confidence = result.model.confidence().alias("confidence")
-    return result.scored.select("row_id", "label", "prediction", confidence)
+    return scored_rows(result, "row_id", "label", "prediction", confidence)
 
 
 def vector_feature_softmax(
@@ -107,8 +109,29 @@ def binary_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     The published report also holds the coefficients, the confusion cells and the curves.
     """
-    report = evaluate_one(spark, data_dir, "logistic_binary", output_dir).report
-    return report[METRICS].where(~F.col("metric").isin(*RAW_AREAS))
+    result = _logistic(spark, data_dir, output_dir)
+    return handed_back(result.report[METRICS].where(~F.col("metric").isin(*RAW_AREAS)), result)
+
+
+def experiment_archive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store all that a logistic experiment produces, and list its numbers from the stored record.
+
+    The record goes to ``<work_dir>/logistic_binary``, which is the evaluation's ``folder``. A later
+    session reads it with :class:`fitgauge.Archive`.
+    """
+    work_dir = work_dir or new_work_folder(spark, "archive")
+    result = _logistic(spark, data_dir, work_dir, time_scoring=True)
+    record = Archive(spark, result.folder)
+    metrics = record[METRICS].where(~F.col("metric").isin(*RAW_AREAS))
+    sections = {
+        "coefficients": record["coefficients"].select("term", F.lit("estimate"), "estimate"),
+        METRICS: metrics.select(F.lit("all"), "metric", "value"),
+        "timings": record["timings"].select("phase", F.lit("seconds"), "seconds"),
+        "roc": record["roc"].selectExpr("string(point_index)", "stack(2, 'fpr', fpr, 'tpr', tpr)"),
+    }
+    named = {name: table.toDF("scope", "metric", "value") for name, table in sections.items()}
+    n_rows = F.lit(record["scored"].count()).cast("long")
+    return handed_back(stack(named, "section").withColumn("n_rows", n_rows), result)
 
 
 def binary_report_naive_bayes(
@@ -121,7 +144,8 @@ def binary_report_naive_bayes(
     """
     result = evaluate_one(spark, data_dir, "naive_bayes_binary", output_dir)
     is_defined = ~F.col("metric").startswith("area_") | F.lit(len(result.model.classes) == 2)
-    return result.report[METRICS].withColumn("value", F.when(is_defined, F.col("value")))
+    metrics = result.report[METRICS].withColumn("value", F.when(is_defined, F.col("value")))
+    return handed_back(metrics, result)
 
 
 def multiclass_report(
@@ -132,7 +156,7 @@ def multiclass_report(
     report = result.report
     if report.kind == BINARY:
         report = one_vs_rest_report(spark, result.model, report.tables["confusion"])
-    return report.long_form(METRICS, "classes").drop("section")
+    return handed_back(report.long_form(METRICS, "classes").drop("section"), result)
 
 
 def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,12 +184,17 @@ def logistic_roc_curve(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train logistic regression and list every point of its ROC curve, by descending log-odds."""
-    return evaluate_one(spark, data_dir, "logistic_binary", output_dir).report["roc"]
+    result = _logistic(spark, data_dir, output_dir)
+    return handed_back(result.report["roc"], result)
+
+
+def _logistic(spark: SparkSession, data_dir: str, output_dir: str | None, **options) -> Evaluation:
+    return evaluate_one(spark, data_dir, "logistic_binary", output_dir, with_curves=True, **options)
 
 
 def _chances_of_one(result: Evaluation, *extra: str | Column) -> DataFrame:
     probability = result.model.probability(1).alias("probability")
-    return result.scored.select("row_id", "label", *extra, probability, "prediction")
+    return scored_rows(result, "row_id", "label", *extra, probability, "prediction")
 
 
 def _class_chances(model: FittedModel) -> list[Column]:

@@ -10,20 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitgauge.execution import cached_for_training
-from fitgauge.jobs.common import evaluate_many, evaluate_one, fit_many, fit_one
+from fitgauge.jobs.common import (
+    evaluate_many,
+    evaluate_one,
+    fit_many,
+    fit_one,
+    handed_back,
+    scored_rows,
+)
 from fitgauge.models import diagnostics
+from fitgauge.models.silhouette import with_silhouette
 from fitgauge.operators.profile import stack
 from fitgauge.plans.experiments import STANDARD_EXPERIMENTS, STANDARD_FEATURES
-from fitgauge.sources.small import small_frame
+from fitgauge.sources.small import SmallTable, small_frame
 from fitgauge.sources.tables import read_table
 
+MODELS = ("kmeans", "bisecting_kmeans", "gaussian_mixture")
 CENTER_COLUMNS = ", ".join(f"center_{i} double" for i in range(STANDARD_FEATURES))
 
 
 def kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find two centres with k-means; give each row the nearer one and its squared distance."""
-    scored = evaluate_one(spark, data_dir, "kmeans", output_dir).scored
-    return scored.select("row_id", F.col("prediction").alias("cluster"), "squared_distance")
+    result = evaluate_one(spark, data_dir, "kmeans", output_dir)
+    return scored_rows(result, "row_id", F.col("prediction").alias("cluster"), "squared_distance")
 
 
 def bisecting_kmeans(
@@ -33,15 +42,16 @@ def bisecting_kmeans(
     result = evaluate_one(spark, data_dir, "bisecting_kmeans", output_dir)
     cluster = F.col("prediction")
     branch = F.get(F.lit(result.model.stage.branches()), cluster)
-    return result.scored.select("row_id", branch.alias("branch"), cluster.alias("cluster"))
+    return scored_rows(result, "row_id", branch.alias("branch"), cluster.alias("cluster"))
 
 
 def gaussian_mixture(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit two Gaussians; give each row the likelier one and its membership of the second."""
-    scored = evaluate_one(spark, data_dir, "gaussian_mixture", output_dir).scored
-    return scored.selectExpr("row_id", "prediction AS cluster", "probabilities[1] AS probability")
+    result = evaluate_one(spark, data_dir, "gaussian_mixture", output_dir)
+    outputs = "prediction AS cluster", "probabilities[1] AS probability"
+    return scored_rows(result, "row_id", *map(F.expr, outputs))
 
 
 def clustering_report(
@@ -51,16 +61,33 @@ def clustering_report(
 
     The mixture also has weights and a total log-likelihood; its published report adds covariances.
     """
-    models = ("kmeans", "bisecting_kmeans", "gaussian_mixture")
-    rows = []
-    for name, result in evaluate_many(spark, data_dir, models, output_dir).evaluations.items():
+    results, rows = evaluate_many(spark, data_dir, MODELS, output_dir).evaluations, []
+    for name, result in results.items():
         k, log_likelihood = map(result.report.metrics.get, ("k", "log_likelihood"))
         centers = diagnostics.center_points(result.model)
         for cluster, n, _, weight in result.report.tables["clusters"].rows:
             rows.append((name, cluster, k, n, *centers[cluster], weight, log_likelihood))
     sizes = "model string, cluster int, k int, n bigint"
     schema = f"{sizes}, {CENTER_COLUMNS}, weight double, log_likelihood double"
-    return small_frame(spark, schema, rows)
+    return handed_back(small_frame(spark, schema, rows), results)
+
+
+def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each row fits its cluster under each model, on a scale that the models share.
+
+    Each model's report gains the mean ``silhouette``, and a table ``silhouettes`` by cluster.
+    """
+    results, tables = evaluate_many(spark, data_dir, MODELS).evaluations, {}
+    for name, result in results.items():
+        assigned = result.scored.withColumn("cluster", F.col("prediction"))
+        rows = with_silhouette(assigned, STANDARD_FEATURES).select("row_id", "cluster", "silhouette")
+        means = dict(rows.rollup("cluster").avg("silhouette").collect())
+        result.report.metrics["silhouette"] = means.pop(None)
+        by_cluster = SmallTable("cluster int, silhouette double", sorted(means.items()))
+        result.report.tables["silhouettes"] = by_cluster
+        result.publish(name)
+        tables[name] = rows
+    return handed_back(stack(tables, "model"), results)
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +104,9 @@ def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gmm_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each mixture component's share of the rows, and how well the mixture explains them."""
-    report = evaluate_one(spark, data_dir, "gaussian_mixture", output_dir).report
-    log_likelihood = F.lit(report.metrics["log_likelihood"]).alias("log_likelihood")
-    return report["clusters"].select("cluster", "weight", log_likelihood)
+    result = evaluate_one(spark, data_dir, "gaussian_mixture", output_dir)
+    total = F.lit(result.report.metrics["log_likelihood"]).alias("log_likelihood")
+    return handed_back(result.report["clusters"].select("cluster", "weight", total), result)
 
 
 def gmm_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +125,7 @@ def cluster_count_sweep(
     experiment = STANDARD_EXPERIMENTS["kmeans"]
     table = read_table(spark, data_dir, experiment.table)
     inputs = experiment.inputs(table)
-    estimator = experiment.learner().estimator_for(len(inputs.terms))
+    estimator = experiment.learner().fitter()
     with cached_for_training(table, inputs.columns) as held:
         points = inputs.usable_rows(held).select(inputs.vector(held).alias("features"))
         solutions = estimator.sweep(points, cluster_counts)

@@ -1,8 +1,9 @@
 """Steps that several jobs share."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from fitgauge.models.fitted import FittedModel
 from fitgauge.operators.revisions import latest_per_key
@@ -19,14 +20,40 @@ TRAINING_TABLES = (
     "wide_samples",
 )
 
+_behind_results: WeakKeyDictionary[DataFrame, Evaluation | Mapping[str, Evaluation]]
+_behind_results = WeakKeyDictionary()
+
+
+def evaluation_of(result: DataFrame, name: str | None = None) -> Evaluation:
+    """The model, scored rows, report and timings behind the table that a job returned.
+
+    A job that runs several experiments needs the ``name`` of one.
+    """
+    found = _behind_results[result]
+    return found if isinstance(found, Evaluation) else found[name]
+
+
+def handed_back(result: DataFrame, behind: Evaluation | Mapping[str, Evaluation]) -> DataFrame:
+    """``result``, from which :func:`evaluation_of` gets what is ``behind`` it."""
+    _behind_results[result] = behind
+    return result
+
+
+def scored_rows(evaluation: Evaluation, *columns: str | Column) -> DataFrame:
+    return handed_back(evaluation.scored.select(*columns), evaluation)
+
 
 def evaluate_one(
-    spark: SparkSession, data_dir: str, experiment: str | Experiment, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    experiment: str | Experiment,
+    output_dir: str | None = None,
+    **options,
 ) -> Evaluation:
     """Read an experiment's table, fit, score and evaluate it, and publish report and timings."""
     experiment = _resolve(experiment)
     table = read_table(spark, data_dir, experiment.table)
-    return experiment.evaluate(table).publish(experiment.name, output_dir)
+    return experiment.evaluate(table, **options).publish(experiment.name, output_dir)
 
 
 def evaluate_many(

@@ -11,12 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitgauge.functions.residuals import ERROR_METRICS
-from fitgauge.jobs.common import evaluate_many, evaluate_one, fit_many, fit_one
+from fitgauge.jobs.common import (
+    evaluate_many,
+    evaluate_one,
+    fit_many,
+    fit_one,
+    handed_back,
+    scored_rows,
+)
 from fitgauge.models import diagnostics
 from fitgauge.models.fitted import FittedModel
 from fitgauge.models.learners import REGRESSION
 from fitgauge.operators.features import BINARY_LABELS, FEATURE_PREFIX, Inputs
-from fitgauge.operators.least_squares import fit_groups
+from fitgauge.operators.least_squares import fit_groups, with_influence
 from fitgauge.operators.profile import stack
 from fitgauge.plans.evaluation import Evaluation
 from fitgauge.plans.experiments import STANDARD_EXPERIMENTS, STANDARD_FEATURES, Experiment
@@ -62,7 +69,7 @@ def isotonic_regression(
 ) -> DataFrame:
     """Fit a non-decreasing curve of the first feature and give each row its value there."""
     result = evaluate_one(spark, data_dir, "isotonic_regression", output_dir)
-    return result.scored.select("row_id", "col_0", "label", "prediction")
+    return scored_rows(result, "row_id", "col_0", "label", "prediction")
 
 
 def fit_score(
@@ -79,7 +86,7 @@ def fit_score(
         algorithm, family, algorithm, "regression_samples", settings=settings, features=n_features
     )
     result = evaluate_one(spark, data_dir, experiment, output_dir)
-    return result.scored.select(*result.table.columns, "prediction")
+    return scored_rows(result, *result.table.columns, "prediction")
 
 
 def wide_regression(
@@ -118,23 +125,24 @@ def glm_summary(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     results = evaluate_many(spark, data_dir, experiments, output_dir).evaluations
     rows = ((name, *map(result.report.metrics.get, columns)) for name, result in results.items())
     schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    return small_frame(spark, f"distribution string, {schema}", rows)
+    return handed_back(small_frame(spark, f"distribution string, {schema}", rows), results)
 
 
 def regression_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit least squares; list its error metrics and residual range, and a test of every term."""
-    report = evaluate_one(spark, data_dir, "linear_regression", output_dir).report
+    result = evaluate_one(spark, data_dir, "linear_regression", output_dir)
     overall = (*ERROR_METRICS, "explained_variance", "min_residual", "max_residual", "residual_dof")
     per_term = ("estimate", "std_error", "t_value", "p_value")
     rounded = F.when(F.col("metric") == "p_value", F.round("value", P_VALUE_DECIMALS))
-    return (
-        report.long_form(METRICS, "inference")
+    shown = (
+        result.report.long_form(METRICS, "inference")
         .where(F.col("metric").isin(*overall, *per_term))
         .replace("residual_dof", "dof", "metric")
         .select("scope", "metric", rounded.otherwise(F.col("value")).alias("value"))
     )
+    return handed_back(shown, result)
 
 
 def coefficient_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,14 +182,26 @@ def segment_regressions(
     return fit_groups(rows, by=["segment"]).select("segment", "n_rows", *shown)
 
 
+def regression_influence(
+    spark: SparkSession, data_dir: str, n_features: int = STANDARD_FEATURES
+) -> DataFrame:
+    """Each row's residual, leverage and Cook's distance, to find the rows that distort the fit.
+
+    A row needs both an unusual position and a large error to pull the line towards itself.
+    """
+    table = read_table(spark, data_dir, "regression_samples")
+    rows = with_influence(table, Inputs.of(table, n_features, "label"))
+    return rows.select("row_id", "residual", "leverage", "standardized_residual", "cooks_distance")
+
+
 def _fitted_values(result: Evaluation, *extra: str) -> DataFrame:
-    return result.scored.select("row_id", "label", *extra, "prediction")
+    return scored_rows(result, "row_id", "label", *extra, "prediction")
 
 
 def _in_one_row(result: Evaluation, *metrics: str) -> DataFrame:
     schema = ", ".join(["n_rows bigint", *(f"{name} double" for name in metrics)])
     row = result.n_rows, *(result.report.metrics[name] for name in metrics)
-    return small_frame(result.table.sparkSession, schema, [row])
+    return handed_back(small_frame(result.table.sparkSession, schema, [row]), result)
 
 
 def _tests(spark: SparkSession, model: FittedModel) -> DataFrame:

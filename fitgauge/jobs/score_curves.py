@@ -127,7 +127,6 @@ def _probability_points(spark: SparkSession, data_dir: str, numbered: bool = Fal
 
 def _areas_by_score_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     by = [*MODEL, "score_kind"]
-    both = _binary_log(spark, data_dir).unpivot(
-        [*MODEL, "label", "positive_label"], ["raw_score", "probability"], "score_kind", "value"
-    )
+    kinds = "stack(2, 'raw_score', raw_score, 'probability', probability) AS (score_kind, value)"
+    both = _binary_log(spark, data_dir).selectExpr(*MODEL, "label", "positive_label", kinds)
     return curves.curve_areas(curves.curve_points(_ranked(both, "value", by), by), by)

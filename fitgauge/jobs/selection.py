@@ -5,29 +5,34 @@ side by side. Held-out rows are the later observations in ``incoming_samples``,
 revision; they never enter a fit.
 """
 
+import json
+from collections import Counter
 from collections.abc import Hashable, Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitgauge.execution import cached
 from fitgauge.functions.numeric import softplus
 from fitgauge.functions.rates import COUNTS
-from fitgauge.jobs.common import current_observations
+from fitgauge.jobs.common import current_observations, handed_back
 from fitgauge.models import diagnostics
 from fitgauge.models.fitted import FittedModel
 from fitgauge.models.learners import CLASSIFICATION, Learner, learner
-from fitgauge.models.training import fit_all
+from fitgauge.models.sweeps import Candidate, fit_candidates
+from fitgauge.models.training import fit, fit_all
 from fitgauge.operators import curves
 from fitgauge.operators.features import BINARY_LABELS, Inputs
 from fitgauge.operators.least_squares import cross_validate
 from fitgauge.operators.profile import stack
 from fitgauge.operators.regression import regression_metrics
+from fitgauge.plans.backtest import weekly_backtest
 from fitgauge.plans.comparison import compare_binary, score_side_by_side
+from fitgauge.plans.evaluation import assess
 from fitgauge.plans.experiments import STANDARD_EXPERIMENTS, STANDARD_FEATURES
-from fitgauge.sources.small import SmallTable, small_frame
-from fitgauge.sources.tables import read_table
+from fitgauge.plans.tuning import cross_validated_areas
+from fitgauge.sources.files import new_work_folder
+from fitgauge.sources.small import small_frame
+from fitgauge.sources.tables import read_table, read_tables
 
 BINARY_CLASSIFIERS = (
     "gbt_binary",
@@ -46,6 +51,9 @@ REGRESSORS = (
     "forest_regression",
 )
 
+# Simpler models come first, so that they win a tie.
+TUNING_GRID = tuple({"n_features": n, "l2": l2} for n in (4, 10) for l2 in (0.1, 0.01, 0.001))
+
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression's results on its training rows and on later ones, one above the other.
@@ -106,19 +114,20 @@ def feature_count_sweep(spark: SparkSession, data_dir: str, max_features: int =
     """
     table = read_table(spark, data_dir, "binary_samples")
     rows = Inputs.of(table, max_features, "label", BINARY_LABELS).usable_rows(table)
-    candidates = {n: (learner("logistic"), n) for n in range(max_features, 0, -1)}
-    models = fit_all(rows, candidates, labels=BINARY_LABELS, on_invalid="skip")
+    candidates = {n: Candidate(learner("logistic"), n) for n in range(1, max_features + 1)}
     by = ["n_features"]
-    loss = softplus(F.expr("(1 - 2 * label) * score"))
-    with cached(score_side_by_side(models, rows, *by).drop("prediction")) as scored:
-        fits = scored.groupBy(*by).agg(
-            F.count("*").alias("n_rows"), (2 * F.sum(loss)).alias("deviance")
-        )
-        points = curves.curve_points(curves.ranked_rows(scored, "score", by), by)
-        sweep = fits.join(curves.curve_areas(points, by), by, "left").selectExpr(
-            *by, "n_rows", "deviance", "deviance + 2 * (n_features + 1) AS aic", "area_under_roc"
-        )
-        return SmallTable.collect(sweep).to_frame(spark)
+    scored = score_side_by_side(fit_candidates(rows, candidates), rows, *by)
+    points = curves.curve_points(curves.ranked_rows(scored, "score", by), by)
+    log_odds = F.col("threshold")
+    loss = F.col("positives") * softplus(-log_odds) + F.col("negatives") * softplus(log_odds)
+    deviance = (2 * F.sum(loss)).alias("deviance")
+    return curves.curve_areas(points, by, deviance).selectExpr(
+        *by,
+        "n_positive + n_negative AS n_rows",
+        "deviance",
+        "deviance + 2 * (n_features + 1) AS aic",
+        "area_under_roc",
+    )
 
 
 def regularization_sweep(
@@ -129,7 +138,8 @@ def regularization_sweep(
     The penalty acts on standardised weights; the estimates are on the features' own scale.
     """
     table = read_table(spark, data_dir, "binary_samples")
-    models = _fit_binary(table, {float(l2): learner("logistic", l2=l2) for l2 in penalties})
+    path = {float(l2): Candidate(learner("logistic", l2=l2), STANDARD_FEATURES) for l2 in penalties}
+    models = fit_candidates(table, path)
     weights = {l2: diagnostics.coefficients(model).to_frame(spark) for l2, model in models.items()}
     return stack(weights, "penalty").select("penalty", "term", "estimate")
 
@@ -139,32 +149,85 @@ def tree_depth_sweep(
 ) -> DataFrame:
     """Accuracy of ever deeper trees on training and on held-out rows.
 
-    The useful depth is the one after which only the training accuracy still rises.
+    The useful depth is the one after which only the training accuracy still rises. Only the
+    deepest tree is grown: each shallower one is its top.
     """
     datasets = _training_and_holdout(spark, data_dir)
-    learners = {depth: learner("tree", CLASSIFICATION, max_depth=depth) for depth in depths}
-    models = _fit_binary(datasets["training"], learners)
-    scored = score_side_by_side(models, stack(datasets, "dataset"), "max_depth", keep=["dataset"])
-    leaves = [diagnostics.leaf_count(model) for model in models.values()]
-    n_leaves = F.map_from_arrays(F.lit(list(models)), F.lit(leaves))[F.col("max_depth")]
-    is_training, hit = F.col("dataset") == "training", F.expr("int(label = prediction)")
-    return scored.groupBy("max_depth").agg(
-        F.count_if(is_training).alias("n_train"),
-        F.count_if(~is_training).alias("n_holdout"),
-        n_leaves.alias("n_leaves"),
-        F.avg(F.when(is_training, hit)).alias("train_accuracy"),
-        F.avg(F.when(~is_training, hit)).alias("holdout_accuracy"),
+    deepest = learner("tree", CLASSIFICATION, max_depth=max(depths))
+    model = fit(datasets["training"], deepest, STANDARD_FEATURES, on_invalid="skip")
+    scored = model.score_usable(stack(datasets, "dataset"))
+    counts = scored.groupBy("dataset", "leaf", "label").count().collect()
+    paths, rows = diagnostics.leaf_paths(model), []
+    for depth in depths:
+        cells, sizes, hits = Counter(), Counter(), Counter()
+        for dataset, leaf, label, n in counts:
+            cells[dataset, paths[leaf][:depth], label] += n
+        for (dataset, node, label), n in cells.items():
+            prediction = cells["training", node, 1] > cells["training", node, 0]
+            sizes[dataset] += n
+            hits[dataset] += n * (label == prediction)
+        accuracies = (hits[name] / sizes[name] if sizes[name] else None for name in datasets)
+        n_leaves = len({path[:depth] for path in paths})
+        rows.append((depth, sizes["training"], sizes["holdout"], n_leaves, *accuracies))
+    tree = "max_depth int, n_train bigint, n_holdout bigint, n_leaves int"
+    return small_frame(spark, f"{tree}, train_accuracy double, holdout_accuracy double", rows)
+
+
+def cross_validated_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    algorithm: str = "logistic",
+    grid: Sequence[Mapping[str, object]] = TUNING_GRID,
+    n_folds: int = 3,
+) -> DataFrame:
+    """Pick the settings with the best cross-validated ROC area, then refit and test them once.
+
+    Each entry of ``grid`` holds ``n_features`` and the algorithm's settings; of equals the first
+    wins. The winner goes to ``<work_dir>/winner`` with its ``settings`` and its holdout report.
+    """
+    settings = [{name: entry[name] for name in entry if name != "n_features"} for entry in grid]
+    candidates = [
+        Candidate(learner(algorithm, CLASSIFICATION, **own), entry["n_features"])
+        for entry, own in zip(grid, settings)
+    ]
+    most = max(candidate.features for candidate in candidates)
+    training, holdout = _training_and_holdout(spark, data_dir, n_features=most).values()
+    areas = cross_validated_areas(training, candidates, "row_id", n_folds)
+    best = max(range(len(areas)), key=lambda i: -1 if areas[i] is None else areas[i])
+
+    winner = fit_candidates(training, {best: candidates[best]})[best]
+    chosen = small_frame(spark, "settings string", [[json.dumps(dict(grid[best]))]])
+    work_dir = work_dir or new_work_folder(spark, "tuning")
+    result = assess(winner, holdout, on_invalid="skip").publish("winner", work_dir, settings=chosen)
+    tested = {best: result.report.metrics["area_under_roc"]}
+    rows = (
+        (grid[i]["n_features"], grid[i].get("l2"), winner.n_rows, result.n_rows, area)
+        + (i == best, tested.get(i))
+        for i, area in enumerate(areas)
     )
+    trial = "n_features int, penalty double, n_train bigint, n_holdout bigint, cv_area double"
+    schema = f"{trial}, selected boolean, holdout_area double"
+    return handed_back(small_frame(spark, schema, rows), result)
+
+
+def retraining_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, would retraining on the rows known by then have beaten the first model?"""
+    training, incoming = read_tables(spark, data_dir, ("binary_samples", "incoming_samples")).values()
+    return weekly_backtest(training, incoming, STANDARD_FEATURES)
 
 
 def _training_and_holdout(
-    spark: SparkSession, data_dir: str, non_negative: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    non_negative: bool = False,
+    n_features: int = STANDARD_FEATURES,
 ) -> dict[str, DataFrame]:
     training = read_table(spark, data_dir, "binary_samples")
-    inputs = STANDARD_EXPERIMENTS["logistic_binary"].inputs(training)
-    inputs = replace(inputs, non_negative=non_negative)
+    inputs = Inputs.of(training, n_features, "label", BINARY_LABELS, non_negative)
     tables = {"training": training, "holdout": current_observations(spark, data_dir)}
-    return {name: inputs.usable_rows(rows).select(inputs.columns) for name, rows in tables.items()}
+    kept = "row_id", *inputs.columns
+    return {name: inputs.usable_rows(rows).select(*kept) for name, rows in tables.items()}
 
 
 def _fit_binary(

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from fitgauge.jobs.common import current_observations, fit_one
 from fitgauge.models.fitted import FittedModel
+from fitgauge.operators import drift
+from fitgauge.operators.features import numbered_features
 from fitgauge.sources.files import new_work_folder
 from fitgauge.sources.tables import read_stream, read_table
 from fitgauge.sources.versioned import VersionedTable
@@ -44,6 +46,17 @@ def isotonic_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_id", "col_0", "prediction")
 
 
+def feature_drift(spark: SparkSession, data_dir: str, n_features: int = 10) -> DataFrame:
+    """How far each feature of the new observations has moved from the training table.
+
+    It needs no labels, so it warns of a stale model before any metric can. A stability index above
+    0.25 is commonly taken for a real shift.
+    """
+    training = read_table(spark, data_dir, "binary_samples")
+    features = numbered_features(training, n_features)
+    return drift.feature_drift(training, current_observations(spark, data_dir), features)
+
+
 def stream_saved_model_scoring(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

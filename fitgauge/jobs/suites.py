@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitgauge.jobs.common import TRAINING_TABLES, evaluate_many
+from fitgauge.jobs.common import TRAINING_TABLES, evaluate_many, handed_back
 from fitgauge.models.learners import CLASSIFICATION, CLUSTERING, REGRESSION
 from fitgauge.plans.experiments import STANDARD_EXPERIMENTS
 from fitgauge.plans.requests import check_plan, run_plan
@@ -37,25 +37,29 @@ def model_suite(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     The broad first look at new data: six binary and four multiclass classifiers, seven regressions
     and three clusterings, sharing one read of each table. Every full report is published too.
     """
-    return evaluate_many(spark, data_dir, STANDARD_EXPERIMENTS, output_dir).metrics()
+    suite = evaluate_many(spark, data_dir, STANDARD_EXPERIMENTS, output_dir)
+    return handed_back(suite.metrics(), suite.evaluations)
 
 
 def model_suite_reports(
     spark: SparkSession, data_dir: str, experiments: Sequence[str] = tuple(STANDARD_EXPERIMENTS)
 ) -> DataFrame:
     """The standard experiments with every cell, coefficient and centre of their reports."""
-    return evaluate_many(spark, data_dir, experiments).reports()
+    suite = evaluate_many(spark, data_dir, experiments)
+    return handed_back(suite.reports(), suite.evaluations)
 
 
 def model_timings(spark: SparkSession, data_dir: str, parallelism: int = 1) -> DataFrame:
     """Seconds spent fitting, scoring and evaluating each standard experiment.
 
     This tells which experiments are worth their cost on a larger table. By default they run one at
-    a time, so that no timing includes waiting for another's tasks.
+    a time, so that no timing includes waiting for another's tasks. Work that experiments share is
+    charged to the first that needs it.
     """
-    return evaluate_many(
+    suite = evaluate_many(
         spark, data_dir, STANDARD_EXPERIMENTS, time_scoring=True, parallelism=parallelism
-    ).timings()
+    )
+    return handed_back(suite.timings(), suite.evaluations)
 
 
 def evaluate_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,14 +75,15 @@ def evaluate_model(spark: SparkSession, data_dir: str, output_dir: str | None =
         "glm_gaussian",
         "kmeans",
     )
-    rows = []
-    for name, result in evaluate_many(spark, data_dir, experiments, output_dir).evaluations.items():
+    results, rows = evaluate_many(spark, data_dir, experiments, output_dir).evaluations, []
+    for name, result in results.items():
         model, report = result.model, result.report
         metric, reported_as = MAIN_METRICS[model.family]
         task = name, model.family, report.kind, len(model.classes) or None
         rows.append((*task, result.n_rows, metric, report.metrics[reported_as]))
     task_schema = "experiment string, family string, report string, n_classes bigint"
-    return small_frame(spark, f"{task_schema}, n_rows bigint, metric string, value double", rows)
+    schema = f"{task_schema}, n_rows bigint, metric string, value double"
+    return handed_back(small_frame(spark, schema, rows), results)
 
 
 def model_suite_resume(

@@ -1,6 +1,6 @@
 """Choosing, fitting, storing and applying models.
 
 MLlib does the fitting. The estimators defined here add what its DataFrame API lacks: exact least
-squares on dependent features, isotonic regression that tolerates heavy ties, and clustering from a
-chosen start.
+squares on dependent features, isotonic curves of any length, clustering from a chosen start, and
+sweeps whose candidates share their passes.
 """

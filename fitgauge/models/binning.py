@@ -1,10 +1,9 @@
 """Growing trees from counts of binned rows instead of from the rows.
 
 A tree only ever asks which of at most ``maxBins`` bins a feature falls in, so rows that share all
-their bins are interchangeable. With few features and many rows, one aggregation turns the table
-into weighted cells whose number does not grow with it: at most a million per class for four
-features. The five passes of a tree, or the hundred of boosting, then run over the cells and find
-the splits and leaf values that they would find on the binned rows.
+their bins are interchangeable. One aggregation turns a table of any length into weighted cells, at
+most a million per class for four features. The five passes of a tree, or the hundred of boosting,
+then run over the cells and find the splits and leaf values that they would find on the binned rows.
 
 Forests are not pooled, because their bootstrap has to draw single rows.
 """
@@ -33,13 +32,11 @@ POOLABLE = (DecisionTreeClassifier, DecisionTreeRegressor, GBTClassifier, GBTReg
 POOLABLE_SETTINGS = {"minInstancesPerNode": 1, "subsamplingRate": 1.0}
 
 
-def pooling_pays(estimator: Estimator, n_rows: int, n_features: int, n_classes: int) -> bool:
-    """Whether the estimator can learn from cells, and there are sure to be fewer than rows."""
-    if not (isinstance(estimator, POOLABLE) and agrees(settings_of(estimator), POOLABLE_SETTINGS)):
-        return False
+def can_pool(estimator: Estimator) -> bool:
+    """Whether the settings let a ``POOLABLE`` estimator learn from cells."""
     if isinstance(estimator, GBTRegressor) and estimator.getLossType() != "squared":
         return False
-    return n_rows > estimator.getMaxBins() ** n_features * max(1, n_classes)
+    return agrees(settings_of(estimator), POOLABLE_SETTINGS)
 
 
 def find_cuts(examples: DataFrame, max_bins: int) -> Cuts:
@@ -59,7 +56,7 @@ def with_binned_features(table: DataFrame, cuts: Cuts) -> DataFrame:
 def pooled_cells(examples: DataFrame, cuts: Cuts, by_class: bool) -> DataFrame:
     """One weighted example per cell and class, or per cell with its mean label.
 
-    The cells are checkpointed, or MLlib would run the aggregation over all rows twice.
+    The cells are stored, or MLlib would run the aggregation over all rows twice.
     """
     binned, bins = _with_bin_columns(examples, cuts)
     weight = F.count("*").alias(WEIGHT)

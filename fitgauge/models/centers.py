@@ -15,11 +15,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitgauge.execution import keep_generated_code_compilable
+from fitgauge.execution import map_matrix, once
 from fitgauge.functions import algebra
 from fitgauge.models.stages import POINT
+from fitgauge.session import SPLIT_LONG_METHODS, under_settings
 
 SUMMARY_POINTS, SUMMARY_POINTS_PER_CLUSTER = 64, 4
+# Summaries for up to this many clusters are alike, so that concurrent fits can share one.
+FEW_CLUSTERS = 4
 RESTARTS = 30
 ORDER_DECIMALS = 10
 
@@ -56,7 +59,26 @@ class Solution:
 
 def summarize(points: DataFrame, k: int, seed: int) -> Summary:
     """Condense the rows into enough weighted points to choose ``k`` centres from."""
-    size = SUMMARY_POINTS + SUMMARY_POINTS_PER_CLUSTER * k
+    size = SUMMARY_POINTS + SUMMARY_POINTS_PER_CLUSTER * max(k, FEW_CLUSTERS)
+    return once(_condensed, points, size, seed)
+
+
+def solve(
+    points: DataFrame, counts: Sequence[int], seed: int, max_iterations: int, tolerance: float
+) -> list[Solution]:
+    """The best k-means solution found for each of the cluster ``counts``."""
+    return once(_solved, points, tuple(counts), seed, max_iterations, tolerance)
+
+
+def _solved(
+    points: DataFrame, counts: Sequence[int], seed: int, max_iterations: int, tolerance: float
+) -> list[Solution]:
+    summary = summarize(points, max(counts), seed)
+    contests = [good_starts(summary, k, seed) for k in counts]
+    return refine(points, contests, max_iterations, tolerance)
+
+
+def _condensed(points: DataFrame, size: int, seed: int) -> Summary:
     vectors = points.withColumn("features", array_to_vector(F.col(POINT)))
     seeding = KMeans(k=size, maxIter=0, solver="row", seed=seed).fit(vectors)
     seeds = np.array(seeding.clusterCenters())
@@ -104,21 +126,21 @@ def refine(
 
 def measure(points: DataFrame, solutions: Sequence[Solution]) -> list[Solution]:
     """Assign the rows under every solution in one pass, and fill in sizes, means and costs."""
-    keep_generated_code_compilable(points.sparkSession)
     n = len(solutions)
-    distances = (
-        f"if({solution.condition}, {distances_sql(solution.centers)}, null) AS d{i}"
+    to_centers = (
+        F.when(F.expr(solution.condition), distances(solution.centers)).alias(f"d{i}")
         for i, solution in enumerate(solutions)
     )
     assignments = ", ".join(f"{i}, {nearest_sql(f'd{i}')}, array_min(d{i})" for i in range(n))
     clusters = (
-        points.selectExpr(POINT, *distances)
+        points.select(POINT, *to_centers)
         .selectExpr(POINT, f"stack({n}, {assignments}) AS (solution, cluster, distance)")
         .where("cluster IS NOT NULL")
         .groupBy("solution", "cluster")
         .agg(F.count("*"), _mean_point(solutions[0].centers.shape[1]), F.sum("distance"))
     )
-    found = {row[:2]: row[2:] for row in clusters.collect()}
+    with under_settings(clusters, SPLIT_LONG_METHODS) as totals:
+        found = {row[:2]: row[2:] for row in totals.collect()}
     measured = []
     for i, solution in enumerate(solutions):
         parts = (found.get((i, j), (0, center, 0.0)) for j, center in enumerate(solution.centers))
@@ -138,13 +160,20 @@ def ascending(centers: np.ndarray) -> np.ndarray:
 
 
 def nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    return np.argmin([((points - center) ** 2).sum(axis=1) for center in centers], axis=0)
+    return _squared_distances(points, centers).argmin(axis=1)
+
+
+def distances(centers: Sequence[Sequence[float]], column: str = POINT) -> Column:
+    """An array with the squared distance of the row's point to each centre."""
+    centers = np.array(centers)
+    if centers.size > algebra.MAX_TERMS:
+        return map_matrix(column, lambda points: _squared_distances(points, centers))
+    coordinates = algebra.elements(column, centers.shape[1])
+    return F.expr(algebra.array(algebra.squared_distance(coordinates, c) for c in centers))
 
 
-def distances_sql(centers: Sequence[Sequence[float]]) -> str:
-    """An array with the row's squared distance to each centre."""
-    coordinates = algebra.elements(POINT, len(centers[0]))
-    return algebra.array(algebra.squared_distance(coordinates, center) for center in centers)
+def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return np.column_stack([((points - center) ** 2).sum(axis=1) for center in centers])
 
 
 def nearest_sql(distances: str) -> str:

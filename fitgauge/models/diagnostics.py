@@ -9,6 +9,7 @@ from fitgauge.functions.distributions import normal_p_value, student_p_value
 from fitgauge.models.fitted import FittedModel
 from fitgauge.models.linear import LeastSquaresModel
 from fitgauge.models.mixture import MixtureModel
+from fitgauge.models.softmax import LogOddsModel
 from fitgauge.sources.small import SmallTable
 
 INTERCEPT = "intercept"
@@ -110,9 +111,18 @@ def mixture_components(model: FittedModel) -> SmallTable:
     return SmallTable(f"{keys}, weight double, mean_i double, cov double", rows, n_keys=3)
 
 
-def leaf_count(model: FittedModel) -> int:
-    """The number of leaves of a single decision tree."""
-    return (model.stage.numNodes + 1) // 2
+def leaf_paths(model: FittedModel) -> list[str]:
+    """The sides taken to reach each ``leaf`` of a single decision tree, such as ``"010"``."""
+    paths, path = [], ""
+    for line in getattr(model.stage, "toDebugString", "Predict").splitlines():
+        step = line.split()[0]
+        if step == "If":
+            path += "0"
+        elif step == "Else":
+            path = path.rstrip("1")[:-1] + "1"
+        elif step.startswith("Predict"):
+            paths.append(path)
+    return paths
 
 
 def _estimate_sets(model: FittedModel) -> list[list[float]]:
@@ -121,6 +131,6 @@ def _estimate_sets(model: FittedModel) -> list[list[float]]:
     if isinstance(stage, LogisticRegressionModel):
         weights, intercepts = stage.coefficientMatrix.toArray(), stage.interceptVector.toArray()
         return np.column_stack([weights, intercepts]).tolist()
-    if isinstance(stage, (LinearSVCModel, *LINEAR_REGRESSIONS)):
+    if isinstance(stage, (LinearSVCModel, LogOddsModel, *LINEAR_REGRESSIONS)):
         return [[*stage.coefficients.toArray().tolist(), stage.intercept]]
     return []

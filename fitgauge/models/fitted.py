@@ -14,11 +14,10 @@ from pyspark.ml.classification import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitgauge.execution import keep_generated_code_compilable
 from fitgauge.functions import algebra
 from fitgauge.functions.numeric import as_array, as_double, named
 from fitgauge.models import binning, stages
-from fitgauge.models.softmax import LinearScoresModel, inlined
+from fitgauge.models.softmax import LinearScoresModel, LogOddsModel, inlined
 from fitgauge.operators.features import Inputs
 from fitgauge.sources import files
 from fitgauge.sources.versioned import VersionedFolder
@@ -93,7 +92,7 @@ class FittedModel:
         """Whether the raw score of one class is the negative of the other's."""
         if isinstance(self.stage, LogisticRegressionModel):
             return len(self.classes) <= 2 and self.stage.getFamily() != "multinomial"
-        return isinstance(self.stage, (LinearSVCModel, GBTClassificationModel))
+        return isinstance(self.stage, (LinearSVCModel, GBTClassificationModel, LogOddsModel))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model under ``path``. It replaces an earlier one only once it is complete."""
@@ -125,7 +124,6 @@ class FittedModel:
 
     def _apply(self, table: DataFrame, scorable: Column) -> DataFrame:
         """Run the stage with the table's own columns under other names, out of its way."""
-        keep_generated_code_compilable(table.sparkSession)
         hidden = {name: f"_column_{i}" for i, name in enumerate(table.columns)}
         rows = table.select(
             *(named(name).alias(alias) for name, alias in hidden.items()),

@@ -1,89 +1,241 @@
-"""Isotonic regression for tables with very many rows, tied or distinct."""
+"""Isotonic regression for tables of any length, with curves of any number of steps.
 
-import math
+The fit is a table of blocks: ranges of the feature whose rows share their mean label. Rows of equal
+value start as one block. Each task pools the neighbours in its range that break the order, and that
+is repeated on new ranges until their borders are in order too. Only the ranges' totals are
+collected. Pooling these shows which stretches are flat however many ranges they span.
+"""
+
+import posixpath
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Model
 from pyspark.ml.param import TypeConverters
 from pyspark.ml.param.shared import HasLabelCol
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from fitgauge.errors import RequestError
+from fitgauge.errors import NoUsableRowsError
 from fitgauge.execution import Batches, map_batches
-from fitgauge.models.stages import POINT, StandIn, param
-from fitgauge.sources.scratch import stored
+from fitgauge.functions import algebra
+from fitgauge.models.stages import POINT, ArrayStage, StandIn, param
+from fitgauge.operators.quantiles import with_place
+from fitgauge.sources.scratch import Scratch, stored
+from fitgauge.sources.small import small_frame
 
-# Points are pooled until they are this few, or until pooling no longer halves them.
-FEW_POINTS = 1_000_000
+BLOCKS_PER_RANGE = 1_000_000
 
-# The fitted curve is held in memory. Only a label that rises almost without noise has more steps.
-MAX_POINTS = 10_000_000
+# A curve is searched in pages of this many blocks. One that fits a page needs no join.
+BLOCKS_PER_PAGE = 1_024
 
-# Each sweep about halves the blocks of noisy data. Whatever is left over, MLlib pools.
-MAX_SWEEPS = 32
+BLOCK = ["low", "high", "total", "weight"]
+PAGE = ["_lows", "_highs", "_levels"]
+POOLED = "low double, high double, total double, weight double, totals double, weights double"
 
 
 class PooledIsotonicRegression(StandIn, HasLabelCol):
-    """MLlib's isotonic regression, on rows condensed in two ways that leave the curve unchanged.
-
-    MLlib sorts each range of the feature in one task's memory, and cannot divide rows of equal
-    value between tasks. So equal values first become one weighted point. While the points are
-    many, Spark sorts them, spilling if need be, and neighbours in the wrong order are pooled.
-    """
+    """The monotone function of one feature with the least squared error."""
 
     featureIndex = param("featureIndex", "which feature enters the fit", TypeConverters.toInt)
     isotonic = param("isotonic", "whether the curve rises or falls", TypeConverters.toBoolean)
     defaults = {"featureIndex": 0, "isotonic": True}
 
-    def _fit(self, dataset: DataFrame) -> IsotonicRegressionModel:
-        index, rises = self.getOrDefault("featureIndex"), self.getOrDefault("isotonic")
-        rows = self._with_point(dataset).select(
-            F.col(POINT)[index].alias("value"),
-            F.col(self.getLabelCol()).alias("label"),
-            F.lit(1.0).alias("weight"),
+    def _fit(self, dataset: DataFrame) -> "CurveModel":
+        sign = 1.0 if self.getOrDefault("isotonic") else -1.0
+        value = F.col(POINT)[self.getOrDefault("featureIndex")] + 0.0
+        ties = self._with_point(dataset).groupBy(value.alias("low"), value.alias("high"))
+        blocks = ties.agg(
+            F.sum(sign * F.col(self.getLabelCol())).alias("total"),
+            F.count("*").cast("double").alias("weight"),
         )
-        estimator = IsotonicRegression(
-            featuresCol="value",
-            weightCol="weight",
-            predictionCol=self.getPredictionCol(),
-            featureIndex=index,
-            isotonic=rises,
+        with Scratch(dataset.sparkSession) as scratch:
+            blocks, ranges = _pooled_until_ordered(scratch.store(blocks), scratch)
+            return self._copyValues(_curve_model(blocks, ranges, sign))
+
+
+class CurveModel(Model, ArrayStage):
+    """Level within each block, straight between blocks, and level beyond the ends.
+
+    A curve longer than a page stays a table. Rows then find their page by two joins, in which Spark
+    can split a page that many rows want.
+    """
+
+    featureIndex = param("featureIndex", "which feature the curve reads", TypeConverters.toInt)
+    numInstances = param("numInstances", "the number of training rows")
+    onlyPage = param("onlyPage", "the lows, highs and levels of a short curve's blocks, or None")
+    rangeStarts = param("rangeStarts", "where each range of pages begins")
+    longestList = param("longestList", "the most blocks in a page, or pages in a range")
+
+    pages: DataFrame | None = None
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        starts, longest = self.getOrDefault("rangeStarts"), self.getOrDefault("longestList")
+        value = F.greatest(F.col(POINT)[self.getOrDefault("featureIndex")], F.lit(starts[0]))
+        rows = self._with_point(dataset).withColumn("_value", value)
+        if self.pages is None:
+            lists = (F.expr(algebra.numbers(values)) for values in self.getOrDefault("onlyPage"))
+            rows = rows.withColumns(dict(zip(PAGE, lists)))
+        else:
+            rows = rows.withColumn("_starts", F.expr(algebra.numbers(starts)))
+            rows = _located(rows, "_starts", len(starts), "_range").drop("_starts")
+            directory = self.pages.where("_page = -1").selectExpr("_range", "_lows AS _starts")
+            rows = _located(rows.join(directory, "_range"), "_starts", longest, "_page")
+            rows = rows.drop("_starts").join(self.pages, ["_range", "_page"])
+        level, high = "_levels[_block]", "_highs[_block]"
+        share = f"(_value - {high}) / (get(_lows, _block + 1) - {high})"
+        rise = f"if(_value > {high}, {share} * (get(_levels, _block + 1) - {level}), 0)"
+        prediction = F.expr(f"{level} + coalesce({rise}, 0)").alias(self.getPredictionCol())
+        return _located(rows, "_lows", longest, "_block").select(*dataset.columns, prediction)
+
+    def write(self) -> DefaultParamsWriter:
+        return _CurveWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _CurveReader(cls)
+
+
+class _CurveWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        if self.instance.pages is not None:
+            self.instance.pages.write.parquet(posixpath.join(path, "pages"))
+
+
+class _CurveReader(DefaultParamsReader):
+    def load(self, path: str) -> CurveModel:
+        model = super().load(path)
+        if model.getOrDefault("onlyPage") is None:
+            model.pages = self.sparkSession.read.parquet(posixpath.join(path, "pages"))
+        return model
+
+
+def pooled_starts(totals: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which of the ``starts`` still begin a block once all falling neighbours are pooled.
+
+    Whole runs are pooled at once while that shortens the list fast. A stack does the rest.
+    """
+    n_before = np.inf
+    while len(starts) < 0.75 * n_before:
+        levels = np.add.reduceat(totals, starts) / np.add.reduceat(weights, starts)
+        n_before, starts = len(starts), starts[np.append(True, np.diff(levels) > 0)]
+    if len(starts) == n_before:
+        return starts
+    stack = []
+    sums = (np.add.reduceat(values, starts).tolist() for values in (totals, weights))
+    for start, total, weight in zip(starts.tolist(), *sums):
+        while stack and stack[-1][1] / stack[-1][2] >= total / weight:
+            start, earlier_total, earlier_weight = stack.pop()
+            total, weight = total + earlier_total, weight + earlier_weight
+        stack.append((start, total, weight))
+    return np.array([start for start, _, _ in stack])
+
+
+def _pooled_until_ordered(blocks: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[Row]]:
+    """The final blocks, each with its ``part``, and a summary of every part in ascending order."""
+    n_blocks, level = blocks.count(), F.col("total") / F.col("weight")
+    if not n_blocks:
+        raise NoUsableRowsError("no row has valid features and a valid label")
+    blocks = blocks.withColumns({"joins_next": F.lit(False), "beside": F.col("low")})
+    while True:
+        dealt = blocks.repartitionByRange(-(-n_blocks // BLOCKS_PER_RANGE), "beside")
+        ordered = dealt.sortWithinPartitions("low").select(*BLOCK, "joins_next")
+        pooled = map_batches(ordered, _pool_range, POOLED)
+        blocks = scratch.store(pooled.withColumn("part", F.spark_partition_id()))
+        summaries = blocks.groupBy("part").agg(
+            F.min(F.struct("low", "high", level.alias("level"))).alias("first"),
+            F.max(F.struct("low", level.alias("level"))).alias("last"),
+            F.sum("total").alias("total"),
+            F.sum("weight").alias("weight"),
+            F.count("*").alias("n_blocks"),
         )
-        return estimator.fit(_condensed(rows, rises)).setFeaturesCol(self.getFeaturesCol())
-
-
-def _condensed(rows: DataFrame, rises: bool) -> DataFrame:
-    def pool(batches: Batches) -> Batches:
-        return (_pool_neighbours(batch, rises) for batch in batches)
-
-    points, n, before = _by_value(rows), rows.count(), math.inf
-    while FEW_POINTS < n <= before / 2:
-        points = stored(_by_value(map_batches(points.orderBy("value"), pool, points.schema)))
-        n, before = points.count(), n
-    if n > MAX_POINTS:
-        raise RequestError(f"the curve would have about {n} steps; give the feature fewer digits")
-    return points
-
-
-def _by_value(points: DataFrame) -> DataFrame:
-    mean = F.expr("sum(label * weight) / sum(weight) AS label")
-    return points.groupBy("value").agg(mean, F.sum("weight").alias("weight"))
-
-
-def _pool_neighbours(points: pa.RecordBatch, rises: bool) -> pa.RecordBatch:
-    """Pool runs of consecutive points that break the order, and keep the ends of each block."""
-    values, labels, weights = (column.to_numpy() for column in points.columns)
-    starts, totals = np.arange(len(values)), labels * weights
-    for _ in range(MAX_SWEEPS):
-        steps = np.diff(totals / weights)
-        kept = np.flatnonzero(np.append(True, steps > 0 if rises else steps < 0))
-        if len(kept) == len(starts):
-            break
-        starts = starts[kept]
-        totals, weights = np.add.reduceat(totals, kept), np.add.reduceat(weights, kept)
-    ends = np.append(starts[1:], len(values)) - 1
-    both_ends = values[np.concatenate([starts, ends])]
-    columns = [both_ends, np.tile(totals / weights, 2), np.tile(weights / 2, 2)]
-    return pa.record_batch(columns, schema=points.schema)
+        ranges = sorted(summaries.collect())
+        if all(below.last.level <= above.first.level for below, above in zip(ranges, ranges[1:])):
+            return blocks, ranges
+        blocks, n_blocks = _marked(blocks, ranges), sum(part.n_blocks for part in ranges)
+
+
+def _pool_range(batches: Batches) -> Batches:
+    """Pool one range, and add the running ``totals`` and ``weights`` within it."""
+    if batches := list(batches):
+        columns = pa.Table.from_batches(batches).columns
+        low, high, total, weight, joins_next = (column.to_numpy() for column in columns)
+        starts = pooled_starts(total, weight, np.flatnonzero(np.append(True, ~joins_next[:-1])))
+        total, weight = np.add.reduceat(total, starts), np.add.reduceat(weight, starts)
+        ends = low[starts], np.maximum.reduceat(high, starts)
+        values = [*ends, total, weight, total.cumsum(), weight.cumsum()]
+        yield pa.record_batch(values, [*BLOCK, "totals", "weights"])
+
+
+def _marked(blocks: DataFrame, ranges: Sequence[Row]) -> DataFrame:
+    """Say which block ``joins_next`` for certain, and ``beside`` which the next pass must put it.
+
+    If the blocks of a stretch up to some border average more than the whole stretch, the curve
+    cannot rise there. Two blocks that clash at the border of their ranges move into the same one.
+    """
+    schema = "part int, mean double, excess double, final double, leading double, moves_to double"
+    facts = F.broadcast(small_frame(blocks.sparkSession, schema, _range_facts(ranges)))
+    return blocks.join(facts, "part").selectExpr(
+        *BLOCK,
+        "low < final AND excess + totals - mean * weights > 0 AS joins_next",
+        "if(low = leading, moves_to, low) AS beside",
+    )
+
+
+def _range_facts(ranges: Sequence[Row]) -> Iterator[tuple]:
+    totals, weights = np.array([(part.total, part.weight) for part in ranges]).T
+    starts = pooled_starts(totals, weights, np.arange(len(ranges))).tolist()
+    for start, end in zip(starts, [*starts[1:], len(ranges)]):
+        mean, excess = totals[start:end].sum() / weights[start:end].sum(), 0.0
+        final = ranges[end - 1].last.low if end - start > 1 else -np.inf
+        for i in range(start, end):
+            first, before = ranges[i].first, ranges[i - 1].last
+            moves_to = before.low if i and before.level > first.level else first.low
+            yield ranges[i].part, mean, excess, final, first.low, moves_to
+            excess += totals[i] - mean * weights[i]
+
+
+def _curve_model(blocks: DataFrame, ranges: Sequence[Row], sign: float) -> CurveModel:
+    block = F.struct("low", "high", (sign * F.col("total") / F.col("weight")).alias("level"))
+    blocks, n_blocks = blocks.select("part", block.alias("block")), sum(r.n_blocks for r in ranges)
+    facts = {
+        "numInstances": round(sum(part.weight for part in ranges)),
+        "rangeStarts": [part.first.low for part in ranges],
+    }
+    if n_blocks <= BLOCKS_PER_PAGE:
+        page = [list(values) for values in zip(*sorted(blocks.select("block.*").collect()))]
+        return CurveModel(onlyPage=page, longestList=n_blocks, **facts)
+    most_pages = max(part.n_blocks for part in ranges) // BLOCKS_PER_PAGE
+    model = CurveModel(onlyPage=None, longestList=max(BLOCKS_PER_PAGE, most_pages) + 1, **facts)
+    model.pages = stored(_pages(blocks, ranges))
+    return model
+
+
+def _pages(blocks: DataFrame, ranges: Sequence[Row]) -> DataFrame:
+    """Each page ends with the first block of the next. Page -1 lists the first blocks of a range."""
+    spark = blocks.sparkSession
+    following = ((below.part, above.first.asDict()) for below, above in zip(ranges, ranges[1:]))
+    numbers = small_frame(spark, "_range int, part int", enumerate(part.part for part in ranges))
+    place = F.row_number().over(Window.partitionBy("part").orderBy("block.low")) - 1
+    page = f"int(place div {BLOCKS_PER_PAGE})"
+    listed_in = f"if(place % {BLOCKS_PER_PAGE} = 0, array(-1, {page} - 1, {page}), array({page}))"
+    lists = [F.col(f"blocks.{name}") for name in ("low", "high", "level")]
+    return (
+        blocks.union(small_frame(spark, blocks.schema, following))
+        .withColumn("place", place)
+        .withColumn("_page", F.explode(F.array_distinct(F.expr(listed_in))))
+        .groupBy("part", "_page")
+        .agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+        .join(F.broadcast(numbers), "part")
+        .select("_range", "_page", *(values.alias(name) for name, values in zip(PAGE, lists)))
+    )
+
+
+def _located(rows: DataFrame, starts: str, longest: int, name: str) -> DataFrame:
+    """Add the place of the last of the ``starts`` that is at most the row's value."""
+    placed = with_place(rows, "_value", starts, longest)
+    # Through a plain projection, Spark would copy the whole search into the filter of a join.
+    return placed.withColumn(name, F.explode(F.array(F.col("place") - 1))).drop("place")

@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitgauge.errors import RequestError
-from fitgauge.functions import algebra
 from fitgauge.models.centers import (
     Solution,
     Summary,
     ascending,
-    distances_sql,
+    distances,
     good_starts,
     measure,
     nearest,
     nearest_sql,
     refine,
+    solve,
     summarize,
 )
 from fitgauge.models.stages import POINT, SQUARED_DISTANCE, ArrayStage, StandIn, param
@@ -29,22 +29,10 @@ from fitgauge.models.stages import POINT, SQUARED_DISTANCE, ArrayStage, StandIn,
 MIN_SUMMARY_POINTS = 8
 SPLIT_TOLERANCE = 1e-4
 
-# Models are applied as generated code, which gets slow to compile. Larger ones are left to MLlib.
-MAX_MODEL_VALUES = 2_048
-
 
 class Clusterer(StandIn, HasMaxIter, HasSeed):
     k = param("k", "the number of clusters", TypeConverters.toInt)
 
-    @classmethod
-    def covers(cls, settings: dict, n_features: int) -> bool:
-        size = settings["k"] * cls.values_per_cluster(n_features)
-        return size <= MAX_MODEL_VALUES and super().covers(settings, n_features)
-
-    @staticmethod
-    def values_per_cluster(n_features: int) -> int:
-        return n_features
-
     def getK(self) -> int:
         k = self.getOrDefault("k")
         if k < 2:
@@ -71,9 +59,7 @@ class MultiStartKMeans(Clusterer, HasTol):
         return self._copyValues(CentersModel(centers=solution.centers.tolist()))
 
     def _solve(self, points: DataFrame, cluster_counts: Sequence[int]) -> list[Solution]:
-        summary = summarize(points, max(cluster_counts), self.getSeed())
-        contests = [good_starts(summary, k, self.getSeed()) for k in cluster_counts]
-        return refine(points, contests, self.getMaxIter(), self.getTol())
+        return solve(points, cluster_counts, self.getSeed(), self.getMaxIter(), self.getTol())
 
 
 class CentersModel(Model, ArrayStage):
@@ -84,13 +70,17 @@ class CentersModel(Model, ArrayStage):
     def clusterCenters(self) -> list[np.ndarray]:
         return list(np.array(self.getOrDefault("centers")))
 
+    def _measured_centers(self) -> list:
+        """The centres that a row's distances are taken to, those of the clusters first."""
+        return self.clusterCenters()
+
     def _cluster_sql(self) -> str:
         return nearest_sql("_distances")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return (
             self._with_point(dataset)
-            .withColumn("_distances", F.expr(distances_sql(self.clusterCenters())))
+            .withColumn("_distances", distances(self._measured_centers()))
             .withColumn(self.getPredictionCol(), F.expr(self._cluster_sql()))
             .withColumn(SQUARED_DISTANCE, F.get("_distances", self.getPredictionCol()))
             .drop(POINT, "_distances")
@@ -120,7 +110,8 @@ class MultiStartBisectingKMeans(Clusterer):
         smallest *= root.weights.sum() if smallest < 1 else 1
         level = {"": root}
         while (room := k - len(_leaves(tree))) > 0:
-            groups = points.withColumn("_path", F.expr(_descent_sql(tree, repr)))
+            groups = points.withColumn("_distances", distances(list(tree.values())))
+            groups = groups.selectExpr(POINT, f"{_descent_sql(list(tree), repr)} AS _path")
             level = {path: self._detailed(groups, path, part) for path, part in level.items()}
             divisible = [
                 path
@@ -130,7 +121,7 @@ class MultiStartBisectingKMeans(Clusterer):
             if not divisible:
                 break
             chosen = sorted(divisible, key=lambda path: -level[path].weights.sum())[:room]
-            level = self._split(groups, {path: level[path] for path in chosen}, tree)
+            level = self._split(points, groups, {path: level[path] for path in chosen}, tree)
         leaves = _leaves(tree)
         paths = [leaves[i] for i in ascending([tree[path] for path in leaves])]
         model = SplitTreeModel(tree=tree, paths=paths, centers=[tree[path] for path in paths])
@@ -142,14 +133,17 @@ class MultiStartBisectingKMeans(Clusterer):
         return summarize(groups.where(F.col("_path") == path), 2, self.getSeed())
 
     def _split(
-        self, groups: DataFrame, level: dict[str, Summary], tree: dict
+        self, points: DataFrame, groups: DataFrame, level: dict[str, Summary], tree: dict
     ) -> dict[str, Summary]:
         """Split each group of the level, add the halves to ``tree`` and return their summaries."""
-        contests = [
-            good_starts(summary, 2, self.getSeed(), f"_path = {path!r}")
-            for path, summary in level.items()
-        ]
-        splits = refine(groups, contests, self.getMaxIter(), SPLIT_TOLERANCE)
+        if "" in level:
+            splits = solve(points, [2], self.getSeed(), self.getMaxIter(), SPLIT_TOLERANCE)
+        else:
+            contests = [
+                good_starts(summary, 2, self.getSeed(), f"_path = {path!r}")
+                for path, summary in level.items()
+            ]
+            splits = refine(groups, contests, self.getMaxIter(), SPLIT_TOLERANCE)
         halves = {}
         for (path, summary), split in zip(level.items(), splits):
             sides = nearest(summary.points, split.centers)
@@ -169,21 +163,26 @@ class SplitTreeModel(CentersModel):
         """For each cluster, its side of the first split."""
         return [int(path[:1] or 0) for path in self.getOrDefault("paths")]
 
+    def _groups(self) -> list[str]:
+        return list(dict.fromkeys([*self.getOrDefault("paths"), *self.getOrDefault("tree")]))
+
+    def _measured_centers(self) -> list:
+        return list(map(self.getOrDefault("tree").get, self._groups()))
+
     def _cluster_sql(self) -> str:
-        paths = self.getOrDefault("paths")
-        return _descent_sql(self.getOrDefault("tree"), lambda path: str(paths.index(path)))
+        groups = self._groups()
+        return _descent_sql(groups, lambda path: str(groups.index(path)))
 
 
 def _leaves(tree: dict) -> list[str]:
     return [path for path in tree if f"{path}0" not in tree]
 
 
-def _descent_sql(tree: dict, leaf_sql, path: str = "") -> str:
-    """An expression that follows the splits from ``path`` and gives ``leaf_sql`` of the leaf."""
+def _descent_sql(groups: list[str], leaf_sql, path: str = "") -> str:
+    """Follow the splits from ``path`` by the ``_distances`` to the ``groups``, to a ``leaf_sql``."""
     sides = f"{path}0", f"{path}1"
-    if sides[0] not in tree:
+    if sides[0] not in groups:
         return leaf_sql(path)
-    coordinates = algebra.elements(POINT, len(tree[path]))
-    to_low, to_high = (algebra.squared_distance(coordinates, tree[side]) for side in sides)
-    low, high = (_descent_sql(tree, leaf_sql, side) for side in sides)
+    to_low, to_high = (f"_distances[{groups.index(side)}]" for side in sides)
+    low, high = (_descent_sql(groups, leaf_sql, side) for side in sides)
     return f"if({to_low} <= {to_high}, {low}, {high})"

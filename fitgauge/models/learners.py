@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml import Estimator, classification, clustering, regression
 
 from fitgauge.errors import RequestError
@@ -9,10 +10,10 @@ from fitgauge.models.isotonic import PooledIsotonicRegression
 from fitgauge.models.kmeans import MultiStartBisectingKMeans, MultiStartKMeans
 from fitgauge.models.linear import LeastSquares
 from fitgauge.models.mixture import KMeansStartedMixture
-from fitgauge.models.stages import settings_of
+from fitgauge.models.stages import agrees, settings_of
 
 CLASSIFICATION, REGRESSION, CLUSTERING = "classification", "regression", "clustering"
-FAMILIES = (CLASSIFICATION, REGRESSION, CLUSTERING)
+TASK_KINDS = (CLASSIFICATION, REGRESSION, CLUSTERING)
 
 # Each algorithm has the settings and the defaults of its MLlib estimator.
 ALGORITHMS: dict[str, dict[str, type[Estimator]]] = {
@@ -67,6 +68,9 @@ DEFAULT_SEED = 42
 # MLlib's 1e-6 leaves softmax weights wrong in the fifth decimal; this costs a few passes more.
 LOGISTIC_TOLERANCE = 1e-7
 
+# More distinct labels than this usually means that a measured amount was given to a classifier.
+MAX_CLASSES = 1_000
+
 
 @dataclass(frozen=True)
 class Learner:
@@ -75,6 +79,8 @@ class Learner:
     algorithm: str
     family: str
     estimator: Estimator
+    max_classes: int = MAX_CLASSES
+    pool_rows: bool = True
 
     @property
     def is_named(self) -> bool:
@@ -91,26 +97,41 @@ class Learner:
         kinds = tuple(ALGORITHMS[CLASSIFICATION][name] for name in TWO_CLASS_ALGORITHMS)
         return isinstance(self.estimator, kinds)
 
-    def estimator_for(self, n_features: int) -> Estimator:
+    def fitter(self) -> Estimator:
         """The estimator that does the fitting."""
         stand_in, settings = STAND_INS.get(self.algorithm), settings_of(self.estimator)
-        if stand_in and stand_in.covers(settings, n_features):
+        if stand_in and agrees(settings, stand_in.assumes):
             return stand_in(**{name: settings[name] for name in stand_in.defaults})
         return self.estimator
 
 
-def learner(algorithm: str | Estimator, family: str | None = None, /, **settings) -> Learner:
+def learner(
+    algorithm: str | Estimator,
+    family: str | None = None,
+    /,
+    *,
+    max_classes: int = MAX_CLASSES,
+    pool_rows: bool = True,
+    **settings,
+) -> Learner:
     """Set up an algorithm, given by name or as any ``pyspark.ml`` estimator.
 
     ``family`` may be left out where the name or the estimator's class tells it. ``settings``
     override the defaults, as in ``learner("forest", "regression", trees=50, maxBins=64)``. An
     estimator that is passed in is copied, never changed, and gets ``features`` and ``label``.
+
+    A classifier refuses more than ``max_classes`` labels. Trees and boosting first merge the rows
+    that share all their bins; ``pool_rows=False`` skips that shuffle and gives the same model,
+    which pays on tables so wide that hardly any rows merge.
     """
+    if not isinstance(max_classes, int) or not isinstance(pool_rows, bool):
+        raise RequestError("max_classes takes a whole number, and pool_rows true or false")
     family = _only_family(algorithm) if family is None else family
-    if family not in FAMILIES:
-        raise RequestError(f"family must be one of {', '.join(FAMILIES)}; got {family!r}")
+    if family not in TASK_KINDS:
+        raise RequestError(f"family must be one of {', '.join(TASK_KINDS)}; got {family!r}")
     if isinstance(algorithm, Estimator):
-        return Learner(type(algorithm).__name__, family, _configured(algorithm.copy(), settings))
+        own = _configured(algorithm.copy(), settings)
+        return Learner(type(algorithm).__name__, family, own, max_classes)
     if algorithm not in ALGORITHMS[family]:
         known = ", ".join(ALGORITHMS[family])
         raise RequestError(f"no {family} algorithm {algorithm!r}; choose from {known}")
@@ -118,7 +139,8 @@ def learner(algorithm: str | Estimator, family: str | None = None, /, **settings
     defaults = {"seed": DEFAULT_SEED} if estimator.hasParam("seed") else {}
     if algorithm == "logistic":
         defaults["tol"] = LOGISTIC_TOLERANCE
-    return Learner(algorithm, family, _configured(estimator, defaults | settings))
+    estimator = _configured(estimator, defaults | settings)
+    return Learner(algorithm, family, estimator, max_classes, pool_rows)
 
 
 def as_learner(algorithm: str | Estimator | Learner) -> Learner:
@@ -130,14 +152,14 @@ def _only_family(algorithm: str | Estimator) -> str:
         return CLASSIFICATION
     if isinstance(algorithm, regression.Regressor):
         return REGRESSION
-    families = [
+    kinds = [
         family
         for family, known in ALGORITHMS.items()
         if algorithm in known or type(algorithm) in known.values()
     ]
-    if len(families) != 1:
+    if len(kinds) != 1:
         raise RequestError(f"cannot tell the family of {algorithm!r}; name it")
-    return families[0]
+    return kinds[0]
 
 
 def _configured(estimator: Estimator, settings: dict) -> Estimator:
@@ -154,4 +176,8 @@ def _configured(estimator: Estimator, settings: dict) -> Estimator:
     for name in ("weightCol", "offsetCol", "validationIndicatorCol"):
         if estimator.hasParam(name) and estimator.isDefined(name):
             raise RequestError(f"{name} is not supported: a fit reads only features and label")
-    return estimator
+    try:
+        # Copying hands the values to the JVM, where MLlib checks their ranges.
+        return estimator.copy()
+    except IllegalArgumentException as error:
+        raise RequestError(f"bad value: {error}") from error

@@ -6,15 +6,16 @@ expectation-maximisation is one pass, in which every task adds up its rows' weig
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.param.shared import HasProbabilityCol, HasTol
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from fitgauge.execution import sum_over_rows
+from fitgauge.execution import map_matrix, sum_over_rows
 from fitgauge.functions import algebra
 from fitgauge.models.centers import ascending
 from fitgauge.models.kmeans import Clusterer, MultiStartKMeans
@@ -25,9 +26,8 @@ from fitgauge.models.stages import LOG_DENSITY, POINT, param
 # a constant feature or a much repeated point makes the likelihood infinite.
 MIN_VARIANCE_SHARE = 1e-12
 
-# The tolerance is on the total log-likelihood, which gets ever stricter as a table grows. A gain
-# per row below this counts as converged too, so the number of passes stops growing with it.
-MIN_GAIN_PER_ROW = 1e-9
+# Rows are taken so few at a time that their offsets to all means hold about this many numbers.
+MAX_HELD_VALUES = 4_000_000
 
 # From rows' offsets to each mean (component, row, feature): memberships and total log-likelihood.
 Expectation = Callable[[np.ndarray], tuple[np.ndarray, float]]
@@ -38,18 +38,16 @@ class KMeansStartedMixture(Clusterer, HasTol, HasProbabilityCol):
 
     defaults = {"k": 2, "maxIter": 100, "tol": 0.01, "seed": 0}
 
-    @staticmethod
-    def values_per_cluster(n_features: int) -> int:
-        return n_features * (n_features + 1) // 2
-
     def _fit(self, dataset: DataFrame) -> "MixtureModel":
         points = self._points(dataset)
-        kmeans = MultiStartKMeans(featuresCol=POINT, k=self.getK(), seed=self.getSeed())
-        model, _, n_rows = _step(points, kmeans.fit(points), _nearest_takes_all)
+        kmeans = MultiStartKMeans(
+            featuresCol=self.getFeaturesCol(), k=self.getK(), seed=self.getSeed()
+        )
+        model, _ = _step(points, kmeans.fit(dataset), _nearest_takes_all)
         previous = -math.inf
         for _ in range(self.getMaxIter()):
-            model, log_likelihood, _ = _step(points, model, partial(_posteriors, *model.shapes()))
-            if log_likelihood - previous <= max(self.getTol(), MIN_GAIN_PER_ROW * n_rows):
+            model, log_likelihood = _step(points, model, partial(_posteriors, *model.shapes()))
+            if log_likelihood - previous <= self.getTol():
                 break
             previous = log_likelihood
         return self._copyValues(model)
@@ -85,8 +83,16 @@ class MixtureModel(SoftmaxModel):
         log_volumes = np.log(2 * np.pi * spreads).sum(axis=1) / 2 + np.log(scale).sum()
         return np.log(np.maximum(weights, np.finfo(float).tiny)) - log_volumes, whitening
 
-    def _scores_sql(self) -> list[str]:
-        return list(map(_log_joint_sql, self.clusterCenters(), *self.shapes()))
+    def _scores(self) -> tuple[Column, int]:
+        means, (peaks, whitening) = np.array(self.clusterCenters()), self.shapes()
+
+        def score_batch(rows: np.ndarray) -> np.ndarray:
+            parts = [_log_joint(peaks, whitening, offsets) for offsets in _offsets(means, rows)]
+            return np.hstack(parts).T
+
+        if whitening.size > 2 * algebra.MAX_TERMS:
+            return map_matrix(POINT, score_batch), len(means)
+        return F.expr(algebra.array(map(_log_joint_sql, means, peaks, whitening))), len(means)
 
     def _extra_outputs_sql(self, scores: Sequence[str], log_total: str) -> dict[str, str]:
         return {LOG_DENSITY: log_total}
@@ -98,10 +104,8 @@ def _log_joint_sql(mean: np.ndarray, peak: float, whitening: np.ndarray) -> str:
     return f"{algebra.number(peak)} - {algebra.squared_norm(whitened)} * 0.5D"
 
 
-def _step(
-    points: DataFrame, model: Model, expect: Expectation
-) -> tuple[MixtureModel, float, float]:
-    """The mixture that fits the rows' memberships, their log-likelihood so far, and their count.
+def _step(points: DataFrame, model: Model, expect: Expectation) -> tuple[MixtureModel, float]:
+    """The mixture that fits the rows' memberships, and their log-likelihood so far.
 
     Moments are taken about the present centres, which keeps them precise.
     """
@@ -119,15 +123,26 @@ def _step(
         means=(centers + shifts)[order].tolist(),
         covariances=covariances[order].tolist(),
     )
-    return fitted, log_likelihood, masses.sum()
+    return fitted, log_likelihood
 
 
 def _moments(centers: np.ndarray, expect: Expectation, rows: np.ndarray) -> np.ndarray:
     """The log-likelihood, then per component the weighted products of [offset, 1] with itself."""
-    offsets = rows - centers[:, None, :]
-    shares, log_likelihood = expect(offsets)
-    extended = np.concatenate([offsets, np.ones((*shares.shape, 1))], axis=2)
-    return np.append(log_likelihood, (extended * shares[:, :, None]).mT @ extended)
+    total = 0.0
+    for offsets in _offsets(centers, rows):
+        shares, log_likelihood = expect(offsets)
+        extended = np.concatenate([offsets, np.ones((*shares.shape, 1))], axis=2)
+        total += np.append(log_likelihood, (extended * shares[:, :, None]).mT @ extended)
+    return total
+
+
+def _offsets(centers: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    step = MAX_HELD_VALUES // centers.size + 1
+    return (rows[at : at + step] - centers[:, None, :] for at in range(0, len(rows), step))
+
+
+def _log_joint(peaks: np.ndarray, whitening: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return peaks[:, None] - ((offsets @ whitening.mT) ** 2).sum(axis=2) / 2
 
 
 def _nearest_takes_all(offsets: np.ndarray) -> tuple[np.ndarray, float]:
@@ -137,6 +152,6 @@ def _nearest_takes_all(offsets: np.ndarray) -> tuple[np.ndarray, float]:
 def _posteriors(
     peaks: np.ndarray, whitening: np.ndarray, offsets: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    joint = peaks[:, None] - ((offsets @ whitening.mT) ** 2).sum(axis=2) / 2
+    joint = _log_joint(peaks, whitening, offsets)
     log_densities = np.logaddexp.reduce(joint)
     return np.exp(joint - log_densities), log_densities.sum()

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel
+from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param.shared import HasProbabilityCol, HasRawPredictionCol
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitgauge.execution import map_matrix
 from fitgauge.functions import algebra
-from fitgauge.models.stages import POINT, ArrayStage, on_stage_columns, param
+from fitgauge.models.stages import LEAF, POINT, ArrayStage, param
 
 MAX_INLINED_WEIGHTS = 100
 
@@ -21,17 +23,17 @@ class SoftmaxModel(Model, ArrayStage, HasProbabilityCol):
     Scores are taken relative to the best, so that far-off rows do not underflow.
     """
 
-    def _scores_sql(self) -> Sequence[str]:
+    def _scores(self) -> tuple[Column, int]:
+        """The array of a row's scores, and its length."""
         raise NotImplementedError
 
     def _extra_outputs_sql(self, scores: Sequence[str], log_total: str) -> dict[str, str]:
         raise NotImplementedError
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scores = self._scores_sql()
-        stored, odds = (algebra.elements(name, len(scores)) for name in ("_scores", "_odds"))
+        scores, n_scores = self._scores()
+        stored, odds = (algebra.elements(name, n_scores) for name in ("_scores", "_odds"))
         steps = {
-            "_scores": algebra.array(scores),
             "_top": "array_max(_scores)",
             "_odds": algebra.array(f"exp({score} - _top)" for score in stored),
             "_total": algebra.total(odds),
@@ -41,11 +43,11 @@ class SoftmaxModel(Model, ArrayStage, HasProbabilityCol):
             self.getPredictionCol(): "int(array_position(_scores, _top) - 1)",
             **self._extra_outputs_sql(stored, "_top + ln(_total)"),
         }
-        scored = self._with_point(dataset)
+        scored = self._with_point(dataset).withColumn("_scores", scores)
         for name, expression in steps.items():
             scored = scored.withColumn(name, F.expr(expression))
         scored = scored.withColumns({name: F.expr(text) for name, text in outputs.items()})
-        return scored.drop(POINT, *steps)
+        return scored.drop(POINT, "_scores", *steps)
 
 
 class LinearScoresModel(SoftmaxModel, HasRawPredictionCol):
@@ -55,33 +57,62 @@ class LinearScoresModel(SoftmaxModel, HasRawPredictionCol):
     rawScale = param("rawScale", "the factor from a class's score to its raw prediction")
     defaults = {"rawScale": 1.0}
 
-    def _scores_sql(self) -> list[str]:
-        estimates = self.getOrDefault("estimates")
-        terms = [*algebra.elements(POINT, len(estimates[0]) - 1), "1"]
-        return [algebra.dot(terms, weights) for weights in estimates]
+    def _scores(self) -> tuple[Column, int]:
+        estimates = np.array(self.getOrDefault("estimates"))
+        if estimates.size > algebra.MAX_TERMS:
+            scores = map_matrix(POINT, lambda x: x @ estimates[:, :-1].T + estimates[:, -1])
+        else:
+            terms = [*algebra.elements(POINT, estimates.shape[1] - 1), "1"]
+            scores = F.expr(algebra.array(algebra.dot(terms, weights) for weights in estimates))
+        return scores, len(estimates)
 
     def _extra_outputs_sql(self, scores: Sequence[str], log_total: str) -> dict[str, str]:
         scale = algebra.number(self.getOrDefault("rawScale"))
         return {self.getRawPredictionCol(): algebra.array(f"{scale} * {x}" for x in scores)}
 
 
+class LogOddsModel(LinearScoresModel):
+    """Two-class logistic regression. Log-odds m are the scores -m/2 and m/2, reported as -m and m."""
+
+    @classmethod
+    def of(cls, estimates: np.ndarray) -> "LogOddsModel":
+        """From the features' weights, followed by the intercept."""
+        return cls(estimates=np.outer([-0.5, 0.5], estimates).tolist(), rawScale=2.0)
+
+    @property
+    def coefficients(self) -> DenseVector:
+        return DenseVector(self.getOrDefault("estimates")[1][:-1]) * 2
+
+    @property
+    def intercept(self) -> float:
+        return self.getOrDefault("estimates")[1][-1] * 2
+
+
+class OneClassModel(SoftmaxModel, HasRawPredictionCol):
+    """What any classifier learns from rows of a single class."""
+
+    def _scores(self) -> tuple[Column, int]:
+        return F.array(F.lit(0.0)), 1
+
+    def _extra_outputs_sql(self, scores: Sequence[str], log_total: str) -> dict[str, str]:
+        return {self.getRawPredictionCol(): algebra.array(scores), LEAF: "0"}
+
+
 def inlined(stage: Model) -> Model:
     """A small logistic or naive Bayes model as plain expressions; any other model as it is.
 
     MLlib applies a model through functions that build several vectors for every row.
     """
-    scale = 1.0
     if isinstance(stage, NaiveBayesModel) and stage.getModelType() == "multinomial":
         estimates = np.column_stack([stage.theta.toArray(), stage.pi.toArray()])
     elif isinstance(stage, LogisticRegressionModel) and stage.getOrDefault("threshold") == 0.5:
         weights, intercepts = stage.coefficientMatrix.toArray(), stage.interceptVector.toArray()
         estimates = np.column_stack([weights, intercepts])
-        if len(estimates) == 1:
-            # Log-odds m are the scores -m/2 and m/2, but are reported as -m and m.
-            estimates, scale = np.vstack([-estimates, estimates]) / 2, 2.0
     else:
         return stage
     is_plain = np.isfinite(estimates).all() and not stage.isDefined("thresholds")
     if not is_plain or estimates.size > MAX_INLINED_WEIGHTS:
         return stage
-    return on_stage_columns(LinearScoresModel(estimates=estimates.tolist(), rawScale=scale))
+    if len(estimates) == 1:
+        return LogOddsModel.of(estimates[0])
+    return LinearScoresModel(estimates=estimates.tolist())

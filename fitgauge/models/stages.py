@@ -52,10 +52,6 @@ class StandIn(Estimator, ArrayStage):
     # Values that the MLlib estimator's other settings must have.
     assumes: dict = {}
 
-    @classmethod
-    def covers(cls, settings: dict, n_features: int) -> bool:
-        return agrees(settings, cls.assumes)
-
 
 def settings_of(stage: Params) -> dict:
     return {param.name: value for param, value in stage.extractParamMap().items()}

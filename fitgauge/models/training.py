@@ -16,24 +16,23 @@ from fitgauge.errors import NoUsableRowsError, RequestError
 from fitgauge.execution import (
     DEFAULT_PARALLELISM,
     cached_for_training,
-    keep_generated_code_compilable,
+    once,
+    room_for_copies,
     run_concurrently,
 )
 from fitgauge.functions import algebra
 from fitgauge.functions.numeric import as_double
-from fitgauge.models import binning, stages
+from fitgauge.models import binning, naive_bayes, stages
 from fitgauge.models.fitted import OUTPUTS, FittedModel
 from fitgauge.models.isotonic import PooledIsotonicRegression
 from fitgauge.models.learners import CLASSIFICATION, CLUSTERING, Learner, as_learner
 from fitgauge.models.linear import LeastSquares, LeastSquaresModel
+from fitgauge.models.softmax import OneClassModel
 from fitgauge.operators.features import ANY_LABELS, BINARY_LABELS, FeatureChoice, Inputs
 from fitgauge.operators.profile import label_counts
 
 log = logging.getLogger(__name__)
 
-# More distinct labels than this means that a measured amount was given to a classifier.
-MAX_CLASSES = 1_000
-
 ONE_PASS_ESTIMATORS = (LeastSquares, PooledIsotonicRegression, NaiveBayes)
 
 
@@ -53,11 +52,12 @@ def fit(
         features: a count, meaning ``col_0`` and up in stored order, or a list of columns.
         label: the label column; clustering reads none.
         labels: which labels are valid: ``"any"`` finite number, ``"whole"`` or ``"binary"``.
+            Under ``"binary"`` a classifier other than naive Bayes needs both 0 and 1. Otherwise a
+            single class gives a model that always predicts it.
         on_invalid: on a row with an invalid feature or label, ``"error"`` or ``"skip"``.
     """
     algorithm = as_learner(algorithm)
     inputs = inputs_for(table, algorithm, features, label, labels)
-    keep_generated_code_compilable(table.sparkSession)
     with held_for(algorithm, table, inputs) as held:
         return _fit_rows(inputs.usable_rows(held, on_invalid), algorithm, inputs)
 
@@ -79,7 +79,8 @@ def fit_all(
         def fit_one(candidate: tuple[Learner, FeatureChoice]) -> FittedModel:
             return fit(held, *candidate, label=label, labels=labels, on_invalid=on_invalid)
 
-        models = run_concurrently(table.sparkSession, fit_one, wanted, parallelism)
+        at_once = room_for_copies([held], parallelism)
+        models = run_concurrently(table.sparkSession, fit_one, wanted, at_once)
     return dict(zip(candidates, models))
 
 
@@ -101,26 +102,31 @@ def held_for(
     algorithm: Learner, table: DataFrame, inputs: Inputs
 ) -> AbstractContextManager[DataFrame]:
     """The table, cached if the algorithm reads it often enough to repay that."""
-    if isinstance(algorithm.estimator_for(len(inputs.terms)), ONE_PASS_ESTIMATORS):
+    if isinstance(algorithm.fitter(), ONE_PASS_ESTIMATORS):
         return nullcontext(table)
     return cached_for_training(table, inputs.columns)
 
 
 def _fit_rows(rows: DataFrame, algorithm: Learner, inputs: Inputs) -> FittedModel:
-    n_features = len(inputs.terms)
-    estimator = stages.on_stage_columns(algorithm.estimator_for(n_features))
+    estimator = stages.on_stage_columns(algorithm.fitter())
     classes, cuts = (), None
-    if isinstance(estimator, LeastSquares):
+    if isinstance(estimator, (LeastSquares, PooledIsotonicRegression)):
         stage = estimator.fit(_examples(rows, inputs, classes))
         n_rows = stage.getOrDefault("numInstances")
+    elif algorithm.is_named and naive_bayes.is_multinomial(estimator):
+        totals = naive_bayes.class_totals(rows, inputs).take(algorithm.max_classes + 1)
+        classes, n_rows = _checked({row.label: row.n_rows for row in totals}, algorithm, inputs)
+        stage = naive_bayes.from_totals(sorted(totals), estimator.getSmoothing())
     else:
         classes, n_rows = _classes_and_count(rows, algorithm, inputs)
         examples = _examples(rows, inputs, classes)
-        if algorithm.is_named and binning.pooling_pays(estimator, n_rows, n_features, len(classes)):
-            cuts = binning.find_cuts(examples, estimator.getMaxBins())
-            examples = binning.pooled_cells(examples, cuts, by_class=bool(classes))
-            estimator.setWeightCol(stages.WEIGHT)
-        stage = estimator.fit(_described(examples, estimator, n_features, len(classes)))
+        if len(classes) == 1:
+            stage = OneClassModel()
+        else:
+            if algorithm.is_named and isinstance(estimator, binning.POOLABLE):
+                cuts = once(binning.find_cuts, examples, estimator.getMaxBins())
+                examples = _binned(examples, estimator, cuts, algorithm)
+            stage = estimator.fit(_described(examples, estimator, len(inputs.terms), len(classes)))
     return FittedModel(
         algorithm=algorithm.algorithm,
         family=algorithm.family,
@@ -133,23 +139,45 @@ def _fit_rows(rows: DataFrame, algorithm: Learner, inputs: Inputs) -> FittedMode
     )
 
 
+def _binned(
+    examples: DataFrame, estimator: Estimator, cuts: binning.Cuts, algorithm: Learner
+) -> DataFrame:
+    if not (algorithm.pool_rows and binning.can_pool(estimator)):
+        return binning.with_binned_features(examples, cuts)
+    estimator.setWeightCol(stages.WEIGHT)
+    return once(binning.pooled_cells, examples, cuts, algorithm.family == CLASSIFICATION)
+
+
 def _classes_and_count(rows: DataFrame, algorithm: Learner, inputs: Inputs) -> tuple[tuple, int]:
+    if algorithm.family == CLASSIFICATION:
+        counts = label_counts(rows, label=inputs.label)
+        found = once(_first_rows, counts, algorithm.max_classes + 1)
+        return _checked(dict(found), algorithm, inputs)
+    ((n_rows,),) = once(_first_rows, rows.groupBy().count(), 1)
+    return (), _some(n_rows, inputs)
+
+
+def _checked(counts: dict[float, int], algorithm: Learner, inputs: Inputs) -> tuple[tuple, int]:
     """A classifier's labels, checked against what it can take, and the number of rows."""
-    is_classifier = algorithm.family == CLASSIFICATION
-    counts = {}
-    if is_classifier:
-        counts = dict(label_counts(rows, label=inputs.label).take(MAX_CLASSES + 1))
-    n_rows = sum(counts.values()) if is_classifier else rows.count()
-    if not n_rows:
-        raise NoUsableRowsError(f"no row has valid values in {', '.join(inputs.columns)}")
-    limit = 2 if algorithm.needs_two_classes else MAX_CLASSES
+    n_rows = _some(sum(counts.values()), inputs)
+    limit = 2 if algorithm.needs_two_classes else algorithm.max_classes
     if len(counts) > limit:
         raise RequestError(f"{algorithm.algorithm} takes at most {limit} classes in {inputs.label}")
     if len(counts) == 1:
+        if inputs.labels == BINARY_LABELS and not isinstance(algorithm.estimator, NaiveBayes):
+            raise RequestError(f"exactly two classes are needed; {inputs.label} has one")
         log.warning("%s has one class only; a classifier needs two to learn", inputs.label)
-    # A 0/1 task keeps both classes, except in naive Bayes, which cannot have one without rows.
-    keeps_both = inputs.labels == BINARY_LABELS and not isinstance(algorithm.estimator, NaiveBayes)
-    return ((0.0, 1.0) if is_classifier and keeps_both else tuple(sorted(counts))), n_rows
+    return tuple(sorted(counts)), n_rows
+
+
+def _some(n_rows: int, inputs: Inputs) -> int:
+    if not n_rows:
+        raise NoUsableRowsError(f"no row has valid values in {', '.join(inputs.columns)}")
+    return n_rows
+
+
+def _first_rows(table: DataFrame, n: int) -> list:
+    return table.take(n)
 
 
 def _examples(rows: DataFrame, inputs: Inputs, classes: tuple[float, ...]) -> DataFrame:
@@ -168,7 +196,7 @@ def _described(examples: DataFrame, estimator: Estimator, n_features: int, k: in
     features = stages.features_for(estimator, F.col(stages.FEATURES))
     examples = examples.withColumn(stages.FEATURES, features)
     examples = examples.withMetadata(stages.FEATURES, {"ml_attr": {"num_attrs": n_features}})
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, k)}}
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": k}}
     return examples.withMetadata(stages.LABEL, nominal) if k else examples
 
 

@@ -9,7 +9,7 @@ A window over a whole model would give that in a single task. Instead:
 3. Each slice gets an opening row with the totals of the slices above it.
 4. A running sum inside each slice, starting from its opening row, gives the exact counts.
 
-The input is read more than once, so it must give the same rows each time.
+The input is read twice: for the cuts, and for the counts.
 """
 
 import math
@@ -21,13 +21,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitgauge.execution import task_slots
 from fitgauge.functions.numeric import as_double, is_finite
 from fitgauge.functions.rates import COUNTS, rate
-from fitgauge.operators.quantiles import group_quantiles
 
-MAX_SLICES = 50_000
-SLICE_QUANTILES = 1_000
+# For n rows there are this many slices times the cube root of n: 50,000 for a million million. That
+# keeps both windows small, the one over a slice's scores and the one over a group's slices.
+SLICES_PER_ROOT = 5
+MIN_SAMPLES_PER_SLICE = 8
 
 AREAS = ("area_under_roc", "area_under_pr")
 
@@ -47,35 +47,33 @@ def ranked_rows(
     )
 
 
-def outcome_counts() -> list[Column]:
+def outcome_counts(weight: str = "1") -> list[Column]:
     """Aggregates that count ranked rows as ``positives`` and ``negatives``."""
     return [
-        F.expr("sum(int(is_positive)) AS positives"),
-        F.expr("sum(int(NOT is_positive)) AS negatives"),
+        F.expr(f"sum(if(is_positive, {weight}, 0)) AS positives"),
+        F.expr(f"sum(if(is_positive, 0, {weight})) AS negatives"),
     ]
 
 
-def curve_points(ranked: DataFrame, by: Sequence[str] = (), numbered: bool = False) -> DataFrame:
+def curve_points(
+    ranked: DataFrame, by: Sequence[str] = (), numbered: bool = False, weight: str = "1"
+) -> DataFrame:
     """One row per group and distinct score, and a starting row that calls nothing positive.
 
     ``positives`` and ``negatives`` count the rows at the ``threshold`` (null at the start), ``tp``
     and ``fp`` those at or above it, and ``n_positive`` and ``n_negative`` those of the whole group.
 
-    ``numbered`` adds ``point_index``, from 0 at the start down the scores. That costs a second
-    read of the shuffled scores, as the opening rows must then count distinct ones.
+    ``numbered`` adds ``point_index``, from 0 at the start down the scores. ``weight`` names a
+    column that says for how many rows each one stands.
     """
-    sliced = _with_slice(ranked)
     in_slice = ["_slice", *by]
-    counts = sliced.groupBy(*in_slice, F.col("score").alias("threshold")).agg(*outcome_counts())
+    by_score = with_slice(ranked).groupBy(*in_slice, F.col("score").alias("threshold"))
+    counts = by_score.agg(*outcome_counts(weight))
     running = {"positives": "tp", "negatives": "fp"}
     if numbered:
         running["_points"] = "point_index"
         counts = counts.withColumn("_points", F.lit(1).cast("long"))
-        totals = counts.groupBy(*in_slice).agg(*(F.sum(name).alias(name) for name in running))
-    else:
-        # Few large tasks, so that each has many rows per slice to combine before the shuffle.
-        merged = sliced.coalesce(2 * task_slots(ranked.sparkSession))
-        totals = merged.groupBy(*in_slice).agg(*outcome_counts())
+    totals = counts.groupBy(*in_slice).agg(*(F.sum(name).alias(name) for name in running))
     so_far = (
         Window.partitionBy(*in_slice)
         .orderBy(F.desc_nulls_first("threshold"))
@@ -96,8 +94,8 @@ def curve_points(ranked: DataFrame, by: Sequence[str] = (), numbered: bool = Fal
     )
 
 
-def curve_areas(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``n_positive``, ``n_negative`` and the trapezoidal areas under both curves.
+def curve_areas(points: DataFrame, by: Sequence[str] = (), *more: Column) -> DataFrame:
+    """``n_positive``, ``n_negative``, both trapezoidal areas, and any ``more`` aggregates.
 
     The ROC area is null unless both classes occur. The precision-recall curve starts at recall 0
     with the precision of its first point; its area is null without positives. A point's
@@ -113,6 +111,7 @@ def curve_areas(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.sum("negatives").alias("n_negative"),
         F.expr(roc).alias("area_under_roc"),
         F.expr(pr).alias("area_under_pr"),
+        *more,
     )
 
 
@@ -182,17 +181,23 @@ def _confusion_at_thresholds(points: DataFrame) -> DataFrame:
     return points.where("n_positive > 0 AND threshold IS NOT NULL").withColumns(missed)
 
 
-def _with_slice(ranked: DataFrame) -> DataFrame:
-    """Add ``_slice``. If there are more slices than quantiles, the gaps are divided evenly.
+def with_slice(ranked: DataFrame) -> DataFrame:
+    """Add ``_slice``, cut at quantiles of a sample that one scan draws without knowing the size.
 
-    The number of slices follows the root of the row count, which keeps both windows small: the
-    one over the scores of a slice and the one over the slices of a group.
+    Row i of task t is drawn with a chance that falls as (i t)^(2/3), and stands for as many rows
+    as were passed over for it. Of n rows, that draws at most about 360 times the cube root of n,
+    and none that stands for more than an eighth of a slice.
     """
-    shares = np.linspace(0, 1, SLICE_QUANTILES + 1)
-    ((n_rows, quantiles),) = group_quantiles(ranked, "score", shares).collect()
-    n_slices = min(math.isqrt(n_rows) // 2 + 2, MAX_SLICES)
-    cuts = np.unique(np.interp(np.arange(n_slices) / n_slices, shares, quantiles or shares))
-    splits = [-math.inf, *cuts[np.isfinite(cuts)].tolist(), math.inf]
+    position = F.monotonically_increasing_id()
+    lateness = (position.bitwiseAND(2**33 - 1) + 1.0) * (F.spark_partition_id() + 1)
+    passed_over = F.cbrt(lateness) ** 2 / (SLICES_PER_ROOT * MIN_SAMPLES_PER_SLICE)
+    weighted = ranked.select("score", F.greatest(passed_over, F.lit(1.0)).alias("stands_for"))
+    sample = weighted.where(F.rand(0) * F.col("stands_for") < 1).toArrow().sort_by("score")
+    scores, rows_so_far = sample["score"].to_numpy(), sample["stands_for"].to_numpy().cumsum()
+    n_rows = rows_so_far.max(initial=0)
+    starts = np.linspace(0, n_rows, int(SLICES_PER_ROOT * np.cbrt(n_rows)), endpoint=False)
+    cuts = np.unique(np.append(scores[rows_so_far.searchsorted(starts)], scores.max(initial=0)))
+    splits = [-math.inf, *cuts.tolist(), math.inf]
     sliced = Bucketizer(splits=splits, inputCol="score", outputCol="_slice").transform(ranked)
     return sliced.withColumn("_slice", F.col("_slice").cast("int"))
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import islice
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -162,14 +163,20 @@ class Inputs:
 
 
 def assemble(
-    table: DataFrame, features: FeatureChoice, on_invalid: str = "error", output: str = "features"
+    table: DataFrame,
+    features: FeatureChoice,
+    on_invalid: str = "error",
+    output: str = "features",
+    as_vector: bool = False,
 ) -> DataFrame:
     """Append the features as one ``array<double>``, keeping every other column.
 
     A null, NaN or infinite feature fails the job, or drops its row with ``on_invalid="skip"``.
+    ``as_vector`` gives an MLlib vector instead, which any ``pyspark.ml`` estimator takes.
     """
     inputs = Inputs.of(table, features)
-    return inputs.usable_rows(table, on_invalid).withColumn(output, inputs.vector(table))
+    values = array_to_vector(inputs.vector(table)) if as_vector else inputs.vector(table)
+    return inputs.usable_rows(table, on_invalid).withColumn(output, values)
 
 
 def _is_number(data_type: DataType) -> bool:

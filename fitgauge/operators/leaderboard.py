@@ -19,7 +19,7 @@ def leaderboard(catalog: DataFrame, scores: DataFrame) -> DataFrame:
     """One row per catalogued model with its ``metric``, ``value`` and ``rank`` in that metric.
 
     Classifiers that saw exactly two labels are judged by the F1 of the larger, other classifiers
-    by accuracy and regressions by R². Other families, and models without scores, get no metric.
+    by accuracy and regressions by R². Other kinds, and models without scores, get no metric.
 
     ``catalog`` has ``model_id``, ``model_name`` and ``family``; ``scores`` has ``model_id``,
     ``label`` and ``prediction``.

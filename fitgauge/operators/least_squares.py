@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from fitgauge.errors import NoUsableRowsError
 from fitgauge.execution import Batches, map_batches
 from fitgauge.functions import algebra
 from fitgauge.functions.numeric import as_array, as_double
@@ -28,6 +29,9 @@ from fitgauge.operators.lookup import GroupLookup
 # Variation below this share of a column's magnitude is floating-point noise.
 NOISE = 1e-12
 
+# A row whose leverage is this close to 1 decides its own fitted value.
+MIN_FREEDOM = 1e-9
+
 # A task passes its factors on when they hold this many numbers, whatever the number of groups.
 MAX_HELD_VALUES = 4_000_000
 
@@ -85,6 +89,36 @@ def cross_validate(table: DataFrame, inputs: Inputs, key: Column, n_folds: int =
     )
 
 
+def with_influence(table: DataFrame, inputs: Inputs) -> DataFrame:
+    """The usable rows with ``residual``, ``leverage``, ``standardized_residual``, ``cooks_distance``.
+
+    All follow from the factor of the fit, so they cost one projection. Dependent features lower the
+    rank and do no harm. The last two are null for a row that the fit must pass through.
+    """
+    rows = inputs.usable_rows(table).withColumn("_x", inputs.vector(table))
+    factors = _factors(rows, "_x", inputs.label, []).repartition(1)
+    merged = map_batches(factors, partial(_reduce_blocks, keys=[]), factors.schema).collect()
+    if not merged:
+        raise NoUsableRowsError("no row has valid features and a valid label")
+    ((n_rows, factor),) = merged
+    fit = _solve(np.array(factor), n_rows)
+    offsets = algebra.offsets(algebra.elements("_x", len(inputs.terms)), fit["means"])
+    spread = algebra.squared_norm([algebra.dot(offsets, axis) for axis in fit["inverse"].T])
+    explained = F.expr(algebra.dot(offsets, fit["weights"]))
+    measured = rows.withColumns(
+        {
+            "residual": as_double(inputs.label) - float(fit["means"][-1]) - explained,
+            "leverage": F.expr(spread) + 1 / n_rows,
+        }
+    )
+    leverage, variance = F.col("leverage"), fit["sse"] / max(n_rows - fit["rank"], 1)
+    freedom = F.when(1 - leverage >= MIN_FREEDOM, 1 - leverage)
+    standardized = F.try_divide("residual", F.sqrt(variance * freedom))
+    distance = standardized**2 * leverage / (fit["rank"] * freedom)
+    influence = {"standardized_residual": standardized, "cooks_distance": distance}
+    return measured.withColumns(influence).drop("_x")
+
+
 def _factors(rows: DataFrame, features: str, label: str, by: Sequence[str]) -> DataFrame:
     """A bounded number of factors per group. A ``block`` is a matrix, as a list of its rows."""
     row = F.concat(F.array(F.lit(1.0)), as_array(rows, features), F.array(as_double(label)))
@@ -169,4 +203,5 @@ def _solve(factor: np.ndarray, n_rows: int) -> dict:
         leverage = 1 / n_rows + np.sum((means[:-1] @ inverse) ** 2)
         std_errors = np.sqrt(np.append((inverse**2).sum(axis=1), leverage) * sse / dof)
     intercept = float(means[-1] - means[:-1] @ weights)
-    return {"weights": weights, "intercept": intercept, "sse": sse, "std_errors": std_errors}
+    fit = {"weights": weights, "intercept": intercept, "sse": sse, "std_errors": std_errors}
+    return fit | {"means": means, "inverse": inverse, "rank": int(kept.sum()) + 1}

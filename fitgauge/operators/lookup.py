@@ -17,7 +17,7 @@ MAX_SALTS = 256
 class GroupLookup:
     """A table with one row per group, computed once and then joined to the groups' rows.
 
-    If its measured size is within the limits it is broadcast. Otherwise it is checkpointed and
+    If its measured size is within the limits it is broadcast. Otherwise it is stored and
     joined under a salt, so that a group with a large share of the rows is still spread over many
     tasks. Either way every task sees the same values, even those that came from a sketch.
     """

@@ -5,30 +5,38 @@ import posixpath
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from fitgauge.execution import cached
+from fitgauge.execution import cached, run_concurrently
 from fitgauge.models.fitted import FittedModel
 from fitgauge.models.learners import Learner, as_learner
+from fitgauge.models.stages import FEATURES
 from fitgauge.models.training import fit, held_for, inputs_for
 from fitgauge.operators.features import ANY_LABELS, FeatureChoice
-from fitgauge.plans.reports import BINARY, Report, build_report, outcomes, report_kind
+from fitgauge.plans.archive import MODEL_FOLDER
+from fitgauge.plans.reports import MAX_CELLS, Report, build_report, outcomes
 from fitgauge.sources.small import small_frame
+from fitgauge.sources.versioned import VersionedFolder
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Evaluation:
-    """A model, the table it was judged on, the report, and the seconds that each phase took."""
+    """A model, the table it was judged on, the report, and the seconds that each phase took.
+
+    ``folder`` says where all of it is stored, if it is.
+    """
 
     model: FittedModel
     table: DataFrame
     report: Report
     seconds: dict[str, float]
+    folder: str | None = None
 
     @property
     def n_rows(self) -> int:
@@ -39,21 +47,33 @@ class Evaluation:
         """The usable rows of the table with the model's outputs appended."""
         return self.model.score_usable(self.table)
 
-    def publish(self, name: str, output_dir: str | None = None) -> "Evaluation":
+    def publish(self, name: str, output_dir: str | None = None, **more: DataFrame) -> "Evaluation":
         """Log the report and timings. With ``output_dir``, also store everything there.
 
-        The new folder ``<output_dir>/<name>`` then holds the model, and the scored rows, the
-        timings and each table of the report as Parquet.
+        ``<output_dir>/<name>`` then holds the model, the timings, each table of the report, any
+        ``more`` tables, and the scored rows with an MLlib vector ``features`` unless they have such
+        a column. :class:`fitgauge.Archive` reads it. A record replaces an earlier one only once it
+        is complete, so a run can be repeated or interrupted.
         """
         phases = ", ".join(f"{phase} {seconds:.2f} s" for phase, seconds in self.seconds.items())
         log.info("%s on %d rows (%s): %s", name, self.n_rows, phases, self.report)
-        if output_dir:
-            spark, folder = self.table.sparkSession, posixpath.join(output_dir, name)
-            timings = small_frame(spark, "phase string, seconds double", self.seconds.items())
-            for part, table in {"timings": timings, **self.report, "scored": self.scored}.items():
-                table.write.parquet(posixpath.join(folder, part))
-            self.model.save(spark, posixpath.join(folder, "model"))
-        return self
+        if not output_dir:
+            return self
+        spark, scored = self.table.sparkSession, self.scored
+        if FEATURES not in scored.columns:
+            scored = scored.withColumn(FEATURES, array_to_vector(self.model.inputs.vector(scored)))
+        timings = small_frame(spark, "phase string, seconds double", self.seconds.items())
+        tables = {"scored": scored, "timings": timings, **self.report, **more}
+        records = VersionedFolder(spark, posixpath.join(output_dir, name))
+        with records.writing(records.next_version()) as record:
+
+            def write(part: str) -> None:
+                tables[part].write.parquet(posixpath.join(record, part))
+
+            run_concurrently(spark, write, list(tables))
+            self.model.save(spark, posixpath.join(record, MODEL_FOLDER))
+        log.info("%s is stored in %s", name, records.path)
+        return replace(self, folder=records.path)
 
 
 def evaluate(
@@ -65,14 +85,14 @@ def evaluate(
     label: str = "label",
     labels: str = ANY_LABELS,
     on_invalid: str = "error",
-    time_scoring: bool = False,
+    **options,
 ) -> Evaluation:
     """Fit an algorithm to a table, score it, and pick the report by family and class count.
 
     The report describes the training rows, which flatters the model, unless a ``holdout`` table is
     given. The other arguments are those of :func:`fitgauge.fit` and :func:`assess`.
     """
-    algorithm = as_learner(algorithm)
+    algorithm, judging = as_learner(algorithm), _Judging(**options)
     inputs = inputs_for(table, algorithm, features, label, labels)
     if holdout is not None:
         inputs.check(holdout)
@@ -81,36 +101,44 @@ def evaluate(
         model = fit(held, algorithm, features, label=label, labels=labels, on_invalid=on_invalid)
         fitting = {"fit": time.perf_counter() - started}
         if holdout is None:
-            report, seconds = _judge(model, model.score_usable(held), time_scoring, training=True)
+            report, seconds = judging.run(model, model.score_usable(held), training=True)
         else:
-            report, seconds = _judge(model, model.score_usable(holdout, on_invalid), time_scoring)
+            report, seconds = judging.run(model, model.score_usable(holdout, on_invalid))
     return Evaluation(model, table if holdout is None else holdout, report, fitting | seconds)
 
 
 def assess(
-    model: FittedModel, table: DataFrame, *, on_invalid: str = "error", time_scoring: bool = False
+    model: FittedModel, table: DataFrame, *, on_invalid: str = "error", **options
 ) -> Evaluation:
-    """Score a table with a fitted or loaded model and report on it.
+    """Score a table with a fitted or loaded model, once, and report on it.
 
-    Scoring is lazy, so its cost falls in the ``evaluate`` phase. ``time_scoring`` charges it to a
-    ``score`` phase of its own, at the price of caching the outcomes.
+    Options:
+        time_scoring: scoring is lazy, so its cost falls in the ``evaluate`` phase. This charges it
+            to a ``score`` phase of its own, at the price of caching the outcomes.
+        with_curves: work out the points of a binary model's curves now, not when they are read.
+        max_cells: the most pairs of label and prediction that a report holds, a million by default.
     """
-    report, seconds = _judge(model, model.score_usable(table, on_invalid), time_scoring)
+    report, seconds = _Judging(**options).run(model, model.score_usable(table, on_invalid))
     return Evaluation(model, table, report, seconds)
 
 
-def _judge(
-    model: FittedModel, scored: DataFrame, time_scoring: bool, training: bool = False
-) -> tuple[Report, dict[str, float]]:
-    """Rows are scored once: only a binary report reads them repeatedly, and it gets a cache."""
-    results, seconds = outcomes(model, scored), {}
-    with cached(results) if time_scoring or report_kind(model) == BINARY else nullcontext():
-        if time_scoring:
-            with _timed(seconds, "score"):
-                results.count()
-        with _timed(seconds, "evaluate"):
-            report = build_report(model, results, on_training_rows=training)
-    return report, seconds
+@dataclass(frozen=True)
+class _Judging:
+    time_scoring: bool = False
+    with_curves: bool = False
+    max_cells: int = MAX_CELLS
+
+    def run(
+        self, model: FittedModel, scored: DataFrame, training: bool = False
+    ) -> tuple[Report, dict[str, float]]:
+        results, seconds = outcomes(model, scored), {}
+        with cached(results) if self.time_scoring else nullcontext():
+            if self.time_scoring:
+                with _timed(seconds, "score"):
+                    results.count()
+            with _timed(seconds, "evaluate"):
+                report = build_report(model, results, training, self.with_curves, self.max_cells)
+        return report, seconds
 
 
 @contextmanager

@@ -12,6 +12,7 @@ from fitgauge.models.training import fit, inputs_for
 from fitgauge.operators.features import (
     ANY_LABELS,
     BINARY_LABELS,
+    FEATURE_PREFIX,
     WHOLE_LABELS,
     FeatureChoice,
     Inputs,
@@ -42,14 +43,10 @@ class Experiment:
     def fit(self, table: DataFrame) -> FittedModel:
         return fit(table, self.learner(), self.features, labels=self.labels, on_invalid="skip")
 
-    def evaluate(self, table: DataFrame, time_scoring: bool = False) -> Evaluation:
+    def evaluate(self, table: DataFrame, **options) -> Evaluation:
+        """``options`` are those of :func:`fitgauge.assess`."""
         return evaluate(
-            table,
-            self.learner(),
-            self.features,
-            labels=self.labels,
-            on_invalid="skip",
-            time_scoring=time_scoring,
+            table, self.learner(), self.features, labels=self.labels, on_invalid="skip", **options
         )
 
 
@@ -66,7 +63,9 @@ def _regression(name: str, algorithm: str, labels: str = ANY_LABELS, **settings)
 
 
 def _clustering(algorithm: str) -> Experiment:
-    return Experiment(algorithm, CLUSTERING, algorithm, "cluster_points")
+    """Clusters are numbered by their features in turn, so these must not follow the storage."""
+    features = [f"{FEATURE_PREFIX}{i}" for i in range(STANDARD_FEATURES)]
+    return Experiment(algorithm, CLUSTERING, algorithm, "cluster_points", features=features)
 
 
 STANDARD_EXPERIMENTS = {

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitgauge.functions.numeric import as_double, log_loss
+from fitgauge.functions.numeric import as_double, is_finite, log_loss
 from fitgauge.functions.residuals import ERROR_METRICS, error_metrics, error_moments
 from fitgauge.models import diagnostics
 from fitgauge.models.fitted import FittedModel
@@ -14,6 +14,7 @@ from fitgauge.models.learners import CLASSIFICATION, CLUSTERING, REGRESSION
 from fitgauge.operators import confusion, curves
 from fitgauge.operators.features import BINARY_LABELS
 from fitgauge.operators.least_squares import NOISE
+from fitgauge.sources.scratch import stored
 from fitgauge.sources.small import SmallTable, small_frame
 
 BINARY, MULTICLASS = "binary", "multiclass"
@@ -21,6 +22,9 @@ METRICS = "metrics"
 ENTRY_SCHEMA = "section string, scope string, metric string, value double"
 RAW_AREAS = tuple(f"{area}_raw" for area in curves.AREAS)
 
+# The full confusion matrix of a thousand classes.
+MAX_CELLS = 1_000_000
+
 # What a clustering optimises: its name in a report and in MLlib's training summary.
 CLUSTERING_OBJECTIVES = {"sse": "trainingCost", "log_likelihood": "logLikelihood"}
 
@@ -32,7 +36,7 @@ class Report(Mapping[str, DataFrame]):
 
     ``metrics`` holds the numbers that describe the model as a whole, and ``tables`` those per
     class, term or cluster; both are already computed. Curves grow with the data, so they stay
-    distributed and are only worked out when they are asked for.
+    distributed. They come from stored counts, and never score the rows again.
     """
 
     def __init__(
@@ -120,8 +124,14 @@ def outcomes(model: FittedModel, scored: DataFrame) -> DataFrame:
     return scored.select(F.inline(F.array(outcome)))
 
 
-def build_report(model: FittedModel, results: DataFrame, on_training_rows: bool = True) -> Report:
-    """The report for a model's :func:`outcomes`.
+def build_report(
+    model: FittedModel,
+    results: DataFrame,
+    on_training_rows: bool = True,
+    with_curves: bool = False,
+    max_cells: int = MAX_CELLS,
+) -> Report:
+    """The report for a model's :func:`outcomes`, from one pass over them.
 
     Statistics of the fit itself, such as the AIC, are only given ``on_training_rows``.
     """
@@ -130,9 +140,9 @@ def build_report(model: FittedModel, results: DataFrame, on_training_rows: bool
         return _regression_report(model, results, on_training_rows)
     if kind == CLUSTERING:
         return _clustering_report(model, results, on_training_rows)
-    cells = SmallTable.collect(confusion.confusion_cells(results), n_keys=2)
     if kind == BINARY:
-        return _binary_report(model, results, cells)
+        return _binary_report(model, results, with_curves, max_cells)
+    cells = SmallTable.collect(confusion.confusion_cells(results), 2, max_cells)
     return one_vs_rest_report(results.sparkSession, model, cells)
 
 
@@ -149,14 +159,31 @@ def one_vs_rest_report(spark: SparkSession, model: FittedModel, cells: SmallTabl
     return Report(spark, MULTICLASS, _total(cells), _only_row(summary), tables)
 
 
-def _binary_report(model: FittedModel, results: DataFrame, cells: SmallTable) -> Report:
-    spark, positive = results.sparkSession, positive_label(model)
-    counts = confusion.binary_counts(_in_one_task(cells, spark), positive=positive)
-    metrics = _only_row(confusion.with_rates(counts)) | _areas(results, positive)
+def _binary_report(
+    model: FittedModel, results: DataFrame, with_curves: bool, max_cells: int
+) -> Report:
+    """Rows are counted once by score, label and prediction; all else follows from those counts.
 
-    def points() -> DataFrame:
-        ranked = curves.ranked_rows(results, "score", positive=positive)
-        return curves.curve_points(ranked, numbered=True)
+    Both areas are given by the model's ranking and by its raw score, which for a margin are one.
+    """
+    spark, positive = results.sparkSession, positive_label(model)
+    scores = [name for name in ("score", "raw_score") if name in results.columns]
+    stacked = results.unpivot(["label", "prediction"], scores, "kind", "value")
+    counts = stored(stacked.groupBy(stacked.columns).agg(F.count("*").alias("n")))
+    by_ranking = F.col("kind") == "score"
+
+    judged = counts.where(by_ranking & is_finite("prediction"))
+    cells = judged.groupBy("label", "prediction").agg(F.sum("n").alias("n"))
+    cells = SmallTable.collect(cells, 2, max_cells)
+    totals = confusion.binary_counts(_in_one_task(cells, spark), positive=positive)
+
+    ranked = curves.ranked_rows(counts, "value", ["kind", "n"], positive)
+    points = curves.curve_points(ranked, ["kind"], numbered=True, weight="n")
+    points = stored(points) if with_curves else points
+    found = {row.kind: row.asDict() for row in curves.curve_areas(points, ["kind"]).collect()}
+    metrics = _only_row(confusion.with_rates(totals))
+    for kind, names in ((scores[0], curves.AREAS), (scores[-1], RAW_AREAS)):
+        metrics |= zip(names, map(found.get(kind, {}).get, curves.AREAS))
 
     tables = {
         "confusion": cells,
@@ -164,23 +191,12 @@ def _binary_report(model: FittedModel, results: DataFrame, cells: SmallTable) ->
         "importances": diagnostics.importances(model),
     }
     deferred = {
-        "roc": lambda: curves.roc_curve(points()),
-        "precision_recall": lambda: curves.precision_recall_curve(points()),
+        "roc": lambda: curves.roc_curve(points.where(by_ranking)),
+        "precision_recall": lambda: curves.precision_recall_curve(points.where(by_ranking)),
     }
     return Report(spark, BINARY, _total(cells), metrics, tables, deferred)
 
 
-def _areas(results: DataFrame, positive: float) -> Numbers:
-    """Both areas by the model's ranking and by its raw score, which for a margin are the same."""
-    scores = [name for name in ("score", "raw_score") if name in results.columns]
-    stacked = results.unpivot("label", scores, "kind", "value")
-    points = curves.curve_points(curves.ranked_rows(stacked, "value", ["kind"], positive), ["kind"])
-    found = {row.kind: row.asDict() for row in curves.curve_areas(points, ["kind"]).collect()}
-    ranked, raw = found.get(scores[0], {}), found.get(scores[-1], {})
-    values = [*map(ranked.get, curves.AREAS), *map(raw.get, curves.AREAS)]
-    return dict(zip((*curves.AREAS, *RAW_AREAS), values))
-
-
 def _regression_report(model: FittedModel, results: DataFrame, on_training_rows: bool) -> Report:
     label, prediction = F.col("label"), F.col("prediction")
     is_linear = isinstance(model.stage, diagnostics.LINEAR_REGRESSIONS)

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitgauge.errors import RequestError
-from fitgauge.execution import DEFAULT_PARALLELISM, keep_generated_code_compilable
+from fitgauge.execution import DEFAULT_PARALLELISM
 from fitgauge.functions.numeric import fails, finite_or_null, is_finite
 from fitgauge.models.learners import (
     ALGORITHMS,
     CLASSIFICATION,
     CLUSTERING,
-    FAMILIES,
+    TASK_KINDS,
     TWO_CLASS_ALGORITHMS,
 )
 from fitgauge.operators.features import FEATURE_PREFIX, count_numbered_features
@@ -36,10 +36,6 @@ log = logging.getLogger(__name__)
 OK = "ok"
 USABLE_COUNTS = ("n_points", "n_labelled", "n_labels")
 
-# Each request is a fit of its own, so a longer plan is refused rather than run for days.
-MAX_REQUESTS = 10_000
-MAX_DETAIL_LENGTH = 300
-
 RUN_SCHEMA = (
     "experiment_id bigint, status string, detail string, report string, n_rows bigint, "
     + ENTRY_SCHEMA
@@ -72,17 +68,21 @@ def check_plan(plan: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def run_plan(
-    plan: DataFrame, tables: Mapping[str, DataFrame], parallelism: int = DEFAULT_PARALLELISM
+    plan: DataFrame,
+    tables: Mapping[str, DataFrame],
+    parallelism: int = DEFAULT_PARALLELISM,
+    max_requests: int = 10_000,
 ) -> DataFrame:
     """Run every sound request and gather all reports, one number per row.
 
     A request that is set aside gets a single row with its ``status``: one of :func:`check_plan`,
     or ``bad_algorithm``, ``bad_params`` or ``failed`` with the reason in ``detail``. Requests that
-    ask for the same thing share one fit.
+    ask for the same thing share one fit. A plan of over ``max_requests`` rows is refused, since
+    each is a fit of its own.
     """
-    requests = check_plan(plan, tables).take(MAX_REQUESTS + 1)
-    if len(requests) > MAX_REQUESTS:
-        raise RequestError(f"a plan may hold at most {MAX_REQUESTS} requests; split it")
+    requests = check_plan(plan, tables).take(max_requests + 1)
+    if len(requests) > max_requests:
+        raise RequestError(f"the plan has over {max_requests} requests; raise max_requests")
     rows, experiments, askers = [], {}, {}
     for request in requests:
         try:
@@ -105,7 +105,7 @@ class _SetAside(Exception):
 
     def __init__(self, status: str, detail: object = None):
         self.status = status
-        self.detail = detail and str(detail).splitlines()[0][:MAX_DETAIL_LENGTH]
+        self.detail = detail and str(detail)
 
     def row(self, experiment_id: int) -> tuple:
         return experiment_id, self.status, self.detail, None, None, None, None, None, None
@@ -120,7 +120,7 @@ def _check_schemas(plan: DataFrame, tables: Mapping[str, DataFrame]) -> DataFram
     has_features = F.col("n_features").between(1, F.col("max_features"))
     has_needed_label = F.col("has_label") | (F.col("family") == CLUSTERING)
     status = (
-        F.when(fails(F.col("family").isin(*FAMILIES)), "bad_family")
+        F.when(fails(F.col("family").isin(*TASK_KINDS)), "bad_family")
         .when(F.col("max_features").isNull(), "bad_table")
         .when(fails(has_features & has_needed_label), "missing_column")
         .otherwise(OK)
@@ -130,7 +130,6 @@ def _check_schemas(plan: DataFrame, tables: Mapping[str, DataFrame]) -> DataFram
 
 def _with_usable_counts(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Join each request to its table's counts, reading only what the sound requests need."""
-    keep_generated_code_compilable(requests.sparkSession)
     demands = (
         requests.where(F.col("status") == OK)
         .groupBy("input_table")

@@ -8,7 +8,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from fitgauge.errors import RequestError
-from fitgauge.execution import DEFAULT_PARALLELISM, Result, cached_for_training, run_concurrently
+from fitgauge.execution import (
+    DEFAULT_PARALLELISM,
+    Result,
+    cached_for_training,
+    room_for_copies,
+    run_concurrently,
+)
 from fitgauge.functions.residuals import ERROR_METRICS
 from fitgauge.models.learners import CLUSTERING, REGRESSION
 from fitgauge.operators.confusion import MULTICLASS_METRICS
@@ -82,8 +88,8 @@ def run_suite(
     """Evaluate and publish every experiment, reading each table once."""
 
     def run(experiment: Experiment, table: DataFrame) -> Evaluation:
-        result = replace(experiment.evaluate(table, time_scoring), table=tables[experiment.table])
-        return result.publish(experiment.name, output_dir)
+        result = experiment.evaluate(table, time_scoring=time_scoring)
+        return replace(result, table=tables[experiment.table]).publish(experiment.name, output_dir)
 
     return SuiteResult(spark, for_each_experiment(spark, tables, experiments, run, parallelism))
 
@@ -95,15 +101,20 @@ def for_each_experiment(
     work: Callable[[Experiment, DataFrame], Result],
     parallelism: int = DEFAULT_PARALLELISM,
 ) -> dict[str, Result]:
-    """Call ``work`` with each experiment and a shared cache of its table, several at once."""
+    """Call ``work`` with each experiment and a shared cache of its table.
+
+    Up to ``parallelism`` run at once, as far as memory allows. Trees on the same rows share their
+    cuts and cells, and clusterings their summary and their two-means fit.
+    """
     experiments = list(experiments)
     names = [experiment.name for experiment in experiments]
     if len(set(names)) < len(names):
         raise RequestError("experiments need different names")
     queue = sorted(experiments, key=lambda experiment: experiment.algorithm not in SLOW_ALGORITHMS)
     with _shared_tables(tables, experiments) as held:
+        at_once = room_for_copies(list(held.values()), parallelism)
         results = run_concurrently(
-            spark, lambda item: (item.name, work(item, held[item.table])), queue, parallelism
+            spark, lambda item: (item.name, work(item, held[item.table])), queue, at_once
         )
     return dict(sorted(results, key=lambda result: names.index(result[0])))
 

@@ -6,7 +6,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Expressions over many features give methods too long for the JVM to compile, which then run up to
+# eight times slower. With this limit Spark splits them.
+SPLIT_LONG_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SETTINGS = {
+    **SPLIT_LONG_METHODS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -24,18 +29,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, which the caller's queries never see."""
-    side = spark.newSession()
-    inherited = side.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(name) != value:
-            side.conf.set(name, value)
-    return side
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
 
 
 @contextmanager
 def under_settings(table: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
-    """The rows of ``table`` in a ``side_session``, for actions taken inside the block."""
+    """The rows of ``table`` in a session with ``settings``, for actions taken inside the block."""
     spark, view = table.sparkSession, f"fitgauge_{uuid.uuid4().hex}"
+    if all(spark.conf.get(name, None) == value for name, value in settings.items()):
+        yield table
+        return
     # Dropping a view releases the cache of its plan, so the view gets a plan of its own.
     table.where("true").createGlobalTempView(view)
     try:

@@ -8,9 +8,6 @@ from pyspark.sql.types import StructType
 
 from fitgauge.errors import RequestError
 
-# The full confusion matrix of a thousand classes.
-MAX_ROWS = 1_000_000
-
 
 class SmallTable:
     """Rows held in memory. The first ``n_keys`` columns identify a row; the rest are numbers."""
@@ -21,11 +18,11 @@ class SmallTable:
         self.n_keys = n_keys
 
     @classmethod
-    def collect(cls, table: DataFrame, n_keys: int = 1) -> "SmallTable":
-        """Fetch a table that should be small, refusing one that turns out not to be."""
-        rows = table.take(MAX_ROWS + 1)
-        if len(rows) > MAX_ROWS:
-            raise RequestError(f"more than {MAX_ROWS} rows of {', '.join(table.columns)}")
+    def collect(cls, table: DataFrame, n_keys: int = 1, max_rows: int | None = None) -> "SmallTable":
+        """Fetch a table of bounded size. Give ``max_rows`` if only the data can tell its size."""
+        rows = table.collect() if max_rows is None else table.take(max_rows + 1)
+        if max_rows is not None and len(rows) > max_rows:
+            raise RequestError(f"more than {max_rows} rows of {', '.join(table.columns)}")
         return cls(table.schema, sorted(rows, key=lambda row: row[:n_keys]), n_keys)
 
     def cells(self) -> Iterator[tuple[str, str, float | None]]:

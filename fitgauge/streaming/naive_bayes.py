@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitgauge.errors import NoUsableRowsError
-from fitgauge.functions import algebra
-from fitgauge.functions.numeric import as_double
 from fitgauge.models.fitted import FittedModel
 from fitgauge.models.learners import CLASSIFICATION
+from fitgauge.models.naive_bayes import class_totals
 from fitgauge.models.softmax import LinearScoresModel
 from fitgauge.models.stages import on_stage_columns
 from fitgauge.operators.features import WHOLE_LABELS, FeatureChoice, Inputs
@@ -41,13 +40,7 @@ def maintain_naive_bayes(
     It has a row per ``label`` and ``term``, with the class's ``n_rows`` and a ``log_value``: the
     log prior for the term ``prior``, otherwise the log of the feature's share within the class.
     """
-    sums = algebra.array(f"sum({x})" for x in algebra.elements("x", len(inputs.terms)))
-    totals = (
-        inputs.usable_rows(stream)
-        .select(as_double(inputs.label).alias("label"), inputs.vector(stream).alias("x"))
-        .groupBy("label")
-        .agg(F.count("*").alias("n_rows"), F.expr(sums).alias("sums"))
-    )
+    totals = class_totals(inputs.usable_rows(stream), inputs)
     parameters = partial(_parameters, terms=inputs.terms, smoothing=smoothing)
     return keep_derived(totals, parameters, work_dir, "naive_bayes", every)
 

@@ -1,4 +1,4 @@
-"""Starting streaming queries and waiting for their result."""
+"""Starting streaming queries, each in a session of its own, and waiting for their result."""
 
 import posixpath
 from collections.abc import Callable, Mapping, Sequence
@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fitgauge.session import under_settings
 from fitgauge.sources.small import small_frame
 from fitgauge.sources.versioned import VERSION, VersionedTable
-from fitgauge.streaming.state import SMALL_STATE, state_settings
+from fitgauge.streaming.state import SMALL_STATE
 
 
 @dataclass(frozen=True)
@@ -52,8 +53,8 @@ def keep_upserted(
     """Upsert the rows that each batch changed into the table ``<work_dir>/<name>``."""
     path = posixpath.join(work_dir, name)
     table = VersionedTable(changes.sparkSession, path, changes.schema, keys, newest)
-    writer = changes.writeStream.outputMode("update").foreachBatch(table.upsert)
-    with state_settings(changes.sparkSession, state):
+    with under_settings(changes, state) as stream:
+        writer = stream.writeStream.outputMode("update").foreachBatch(table.upsert)
         return Running([start(writer, work_dir, name, every)], table.read)
 
 
@@ -72,6 +73,6 @@ def keep_derived(
     def store(current: DataFrame, batch_id: int) -> None:
         table.replace(derive(current), batch_id)
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(store)
-    with state_settings(spark, SMALL_STATE):
+    with under_settings(totals, SMALL_STATE) as stream:
+        writer = stream.writeStream.outputMode("complete").foreachBatch(store)
         return Running([start(writer, work_dir, name, every)], table.read)

@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fitgauge.models.fitted import FittedModel
 from fitgauge.operators.profile import rejected_rows
+from fitgauge.session import under_settings
 from fitgauge.streaming.deliveries import first_deliveries
 from fitgauge.streaming.running import Running, keep_upserted, start
-from fitgauge.streaming.state import LARGE_STATE, NO_STATE, state_settings
+from fitgauge.streaming.state import LARGE_STATE, NO_STATE
 
 SCORES, QUARANTINE = "scores", "quarantine"
 
@@ -43,14 +44,15 @@ def append_scores(
     scored = model.score(inputs.usable_rows(stream)).select(*keys, *outputs)
 
     def append(rows: DataFrame, name: str) -> StreamingQuery:
-        writer = first_deliveries(rows, keys, forget_after).writeStream.format("parquet")
-        return start(writer.option("path", posixpath.join(work_dir, name)), work_dir, name, every)
+        with under_settings(first_deliveries(rows, keys, forget_after), LARGE_STATE) as fresh:
+            path = posixpath.join(work_dir, name)
+            writer = fresh.writeStream.format("parquet").option("path", path)
+            return start(writer, work_dir, name, every)
 
     def read() -> DataFrame:
         return spark.read.schema(scored.schema).parquet(posixpath.join(work_dir, SCORES))
 
-    with state_settings(spark, LARGE_STATE):
-        queries = [append(scored, SCORES), append(rejected_rows(stream, inputs), QUARANTINE)]
+    queries = [append(scored, SCORES), append(rejected_rows(stream, inputs), QUARANTINE)]
     return Running(queries, read)
 
 

@@ -71,3 +71,20 @@ def configure(spark):
 def no_coalescing(configure):
     """Keep every shuffle partition, as happens when a table is large."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def count_calls(monkeypatch):
+    """Watch a function of a module or class; the returned list grows with every call."""
+
+    def watch(owner, name):
+        calls, original = [], getattr(owner, name)
+
+        def noted(*arguments):
+            calls.append(arguments)
+            return original(*arguments)
+
+        monkeypatch.setattr(owner, name, noted)
+        return calls
+
+    return watch

@@ -1,7 +1,9 @@
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 
-from fitgauge.jobs import classifiers
+from fitgauge import Archive
+from fitgauge.jobs import classifiers, evaluation_of
 from tests import brute_force
 from tests.conftest import MADE_UP
 from tests.support import assert_close, by_key, frame, rows_of, scored_rows, stored
@@ -119,7 +121,34 @@ def test_binary_report(spark, data_dir, binary):
     expected = brute_force.counts_and_rates(actual, margin > 0)
     expected["area_under_roc"] = brute_force.roc_area(margin, actual)
     expected["area_under_pr"] = brute_force.pr_area(margin, actual)
-    assert_metrics(classifiers.binary_report(spark, data_dir), expected, 1e-6)
+    result = classifiers.binary_report(spark, data_dir)
+    assert_metrics(result, expected, 1e-6)
+
+    delivered = evaluation_of(result)
+    roc = frame(delivered.report["roc"], "point_index")
+    assert_close(np.trapezoid(roc.tpr, roc.fpr), expected["area_under_roc"], 1e-6)
+    assert list(frame(delivered.report["coefficients"]).term) == TERMS
+    assert by_key(delivered.report["confusion"])[1, 1] == expected["tp"]
+    assert delivered.model.n_rows == delivered.scored.count() == len(binary.y)
+    assert set(delivered.seconds) == {"fit", "evaluate"}
+
+
+def test_experiment_archive_lists_what_a_later_session_can_load(spark, data_dir, binary):
+    result = classifiers.experiment_archive(spark, data_dir)
+    values = by_key(result.drop("n_rows"))
+    weights = [values["coefficients", term, "estimate"] for term in TERMS]
+    n_points = len(np.unique(binary.x, axis=0)) + 1
+    fpr, tpr = ([values["roc", str(i), rate] for i in range(n_points)] for rate in ("fpr", "tpr"))
+    assert len(values) == 5 + 15 + 3 + 2 * n_points
+    assert_close(weights, brute_force.logistic(binary.x, binary.y)[0], 1e-5)
+    assert_close(np.trapezoid(tpr, fpr), values["metrics", "all", "area_under_roc"])
+    assert all(values["timings", phase, "seconds"] > 0 for phase in ("fit", "score", "evaluate"))
+    assert result.select("n_rows").distinct().collect() == [(len(binary.y),)]
+
+    record = Archive(spark.newSession(), evaluation_of(result).folder)
+    assert set(stored(data_dir, "binary_samples")) < set(record["scored"].columns)
+    assert LinearRegression(predictionCol="own").fit(record["scored"]).numFeatures == 4
+    assert record.model().n_rows == frame(record["confusion"]).n.sum() == len(binary.y)
 
 
 def test_binary_report_naive_bayes_ranks_both_ways(spark, data_dir, binary):

@@ -1,10 +1,11 @@
 import numpy as np
 import pytest
 
-from fitgauge.jobs import clustering
+from fitgauge.jobs import clustering, evaluation_of
+from fitgauge.models import centers as center_search
 from tests import brute_force
 from tests.brute_force import best_kmeans, scatter
-from tests.support import assert_close, frame, rows_of, scored_rows
+from tests.support import assert_close, frame, rows_of, scored_rows, stored
 
 CENTER = [f"center_{i}" for i in range(4)]
 
@@ -86,8 +87,14 @@ def test_gmm_components(spark, data_dir, points, best_mixture):
         assert_close(entries["cov"], np.cov(points.x.T, aweights=share, ddof=0).ravel(), 1e-3)
 
 
-def test_cluster_sizes(spark, data_dir, points, ideal):
-    result = frame(clustering.cluster_sizes(spark, data_dir), "cluster")
+def test_cluster_sizes_share_work_and_ignore_the_stored_column_order(
+    spark, data_dir, points, ideal, tmp_path, count_calls
+):
+    reordered = stored(data_dir, "cluster_points")[["row_id", "col_2", "col_3", "col_1", "col_0"]]
+    reordered.to_parquet(tmp_path / "cluster_points.parquet")
+    summaries, fits = (count_calls(center_search, name) for name in ("_condensed", "_solved"))
+    result = frame(clustering.cluster_sizes(spark, str(tmp_path)), "cluster")
+    assert len(summaries) == len(fits) == 1
     for model, groups in ideal.items():
         found = result[result.model == model]
         sizes = np.bincount(groups)[np.argsort(first_coordinates(points.x, groups))]
@@ -121,3 +128,21 @@ def test_cluster_count_sweep(spark, data_dir, points):
         assert list(found.n) == list(np.bincount(nearest, minlength=k))
         assert_close(found.sse, np.bincount(nearest, distances.min(axis=1), minlength=k))
         assert found.sse.sum() <= 1.05 * scatter(points.x, best_kmeans(points.x, k))
+
+
+def test_cluster_silhouette_equals_the_mean_over_all_pairs(spark, data_dir, points):
+    result = clustering.cluster_silhouette(spark, data_dir)
+    some = slice(0, 1000)
+    pairs = brute_force.squared_distances(points.x, points.x[some])
+    for model in clustering.MODELS:
+        found = scored_rows(result.where(result.model == model), points)
+        sizes, own = np.bincount(found.cluster)[:, None], found.cluster[some].to_numpy()
+        totals = np.eye(len(sizes))[found.cluster].T @ pairs
+        is_own = np.arange(len(sizes))[:, None] == own
+        within = (totals * is_own / (sizes - 1)).sum(axis=0)
+        nearest = np.where(is_own, np.inf, totals / sizes).min(axis=0)
+        assert_close(found.silhouette[some], (nearest - within) / np.maximum(within, nearest))
+        report = evaluation_of(result, model).report
+        assert_close(report.metrics["silhouette"], found.silhouette.mean())
+        by_cluster = found.groupby("cluster").silhouette.mean()
+        assert_close(frame(report["silhouettes"]).silhouette, by_cluster)

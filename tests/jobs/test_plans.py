@@ -45,8 +45,11 @@ def test_a_report_applies_the_model_once_per_row(spark, data_dir):
     assert "UDF" in plan and not re.search("Filter .*UDF", plan)
 
 
-def test_the_full_curve_scans_once_and_sorts_scores_only_within_slices(spark, data_dir):
-    plan = physical_plan(score_curves.roc_curve(spark, data_dir))
+@pytest.mark.parametrize(
+    "job", [score_curves.roc_curve, score_curves.area_under_roc, score_curves.area_under_pr]
+)
+def test_exact_curves_scan_once_and_sort_scores_only_within_slices(spark, data_dir, job):
+    plan = physical_plan(job(spark, data_dir))
     score_sorts = re.findall(r"Sort \[.*threshold.*", plan)
     assert plan.count("FileScan") == 1
     assert score_sorts and all("_slice" in sort for sort in score_sorts)

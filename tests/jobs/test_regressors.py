@@ -160,3 +160,16 @@ def test_segment_regressions(spark, data_dir, amounts):
         else:
             rmse = brute_force.errors(rows.y, fitted_values(rows))["rmse"]
             assert_close(values, [*brute_force.least_squares(rows.x, rows.y), rmse])
+
+
+@pytest.mark.parametrize("changes", [{}, {"col_1": 7.0, "col_3": lambda rows: 2 * rows.col_0}])
+def test_regression_influence_follows_from_the_projection(spark, data_dir, tmp_path, changes):
+    table = stored(data_dir, "regression_samples").assign(**changes)
+    table.to_parquet(tmp_path / "regression_samples.parquet")
+    rows, rank = rows_of(str(tmp_path), "regression_samples").finite(), 5 - len(changes)
+    result = scored_rows(regressors.regression_influence(spark, str(tmp_path)), rows)
+    basis = np.linalg.svd(brute_force.with_ones(rows.x), full_matrices=False)[0][:, :rank]
+    residual, leverage = rows.y - basis @ (basis.T @ rows.y), (basis**2).sum(axis=1)
+    standardized = residual / np.sqrt(residual @ residual / (len(residual) - rank) * (1 - leverage))
+    distance = standardized**2 * leverage / (rank * (1 - leverage))
+    assert_close(result.iloc[:, 1:], np.c_[residual, leverage, standardized, distance], 1e-7)

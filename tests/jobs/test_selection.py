@@ -1,10 +1,14 @@
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
-from fitgauge.jobs import selection
+from fitgauge import Archive
+from fitgauge.jobs import evaluation_of, selection
+from fitgauge.models import sweeps
 from tests import brute_force
 from tests.brute_force import with_ones
-from tests.support import assert_close, by_key, frame, rows_of
+from tests.support import Rows, assert_close, by_key, frame, rows_of, stored
 
 TERMS = ["col_0", "col_1", "col_2", "col_3", "intercept"]
 ERRORS = ["rmse", "mse", "r2", "mae"]
@@ -76,10 +80,11 @@ def test_cross_validated_metrics(spark, data_dir, amounts):
         assert_close(result.loc[fold], [fold, len(train.y), len(test.y), *errors])
 
 
-def test_feature_count_sweep(spark, data_dir):
+def test_feature_count_sweep(spark, data_dir, count_calls):
+    passes = count_calls(sweeps, "sum_over_rows")
     _, x, y = rows_of(data_dir, "binary_samples", 10).binary()
     result = frame(selection.feature_count_sweep(spark, data_dir), "n_features")
-    assert result.deviance.is_monotonic_decreasing
+    assert result.deviance.is_monotonic_decreasing and len(passes) <= 12
     for d in range(1, 11):
         margin = with_ones(x[:, :d]) @ brute_force.logistic(x[:, :d], y)[0]
         deviance = brute_force.binomial_deviance(y, brute_force.sigmoid(margin))
@@ -95,9 +100,10 @@ def test_regularization_sweep(spark, data_dir, training):
         assert_close([found[penalty, term] for term in TERMS], weights, 1e-5)
 
 
-def test_tree_depth_sweep(spark, data_dir, training, holdout):
+def test_tree_depth_sweep(spark, data_dir, training, holdout, count_calls):
+    trees = count_calls(DecisionTreeClassifier, "_fit")
     result = selection.tree_depth_sweep(spark, data_dir).collect()
-    assert sorted(row.max_depth for row in result) == [3, 5, 7, 9]
+    assert sorted(row.max_depth for row in result) == [3, 5, 7, 9] and len(trees) == 1
     for row in result:
         assert (row.n_train, row.n_holdout) == (len(training.y), len(holdout.y))
         assert 1 <= row.n_leaves <= 2**row.max_depth
@@ -105,3 +111,71 @@ def test_tree_depth_sweep(spark, data_dir, training, holdout):
         for accuracy, (_, x, y) in zip(accuracies, (training, holdout)):
             shares = brute_force.greedy_class_shares(training.x, training.y, row.max_depth, x)
             assert abs(accuracy - np.mean(shares.argmax(axis=1) == y)) <= 0.01 + 1.5 / len(y) ** 0.5
+
+
+def logistic_margins(train, test, n_features=4, penalty=0.0):
+    weights, _ = brute_force.logistic(train.x[:, :n_features], train.y, penalty)
+    return with_ones(test.x[:, :n_features]) @ weights
+
+
+def with_ids_in_steps(data_dir, folder, step):
+    training = stored(data_dir, "binary_samples")
+    training.assign(row_id=step * (training.index - 9)).to_parquet(folder / "binary_samples.parquet")
+    (folder / "incoming_samples.parquet").symlink_to(f"{data_dir}/incoming_samples.parquet")
+    return str(folder)
+
+
+def test_tuning_with_an_empty_fold_picks_the_simplest_candidate(spark, data_dir, tmp_path):
+    rows = selection.cross_validated_tuning(spark, with_ids_in_steps(data_dir, tmp_path, 3)).collect()
+    assert {row.cv_area for row in rows} == {None}
+    assert [row[:2] for row in rows if row.selected and row.holdout_area] == [(4, 0.1)]
+
+
+def test_cross_validated_tuning(spark, data_dir, tmp_path):
+    folder = with_ids_in_steps(data_dir, tmp_path, 1)
+    train, later = (rows_of(folder, t, 10).binary() for t in ("binary_samples", "incoming_samples"))
+    result = selection.cross_validated_tuning(spark, folder)
+    rows = result.collect()
+
+    def area(row, fitted, tested):
+        return brute_force.roc_area(logistic_margins(fitted, tested, *row[:2]), tested.y == 1)
+
+    folds = [(train.where(train.ids % 3 != i), train.where(train.ids % 3 == i)) for i in range(3)]
+    best = max(rows, key=lambda row: row.cv_area)
+    assert {row[:2] for row in rows} == {(n, l2) for n in (4, 10) for l2 in (0.001, 0.01, 0.1)}
+    for row in rows:
+        validated = np.mean([area(row, *fold) for fold in folds])
+        tested = area(row, train, later) if row is best else None
+        assert_close(row[2:], [len(train.y), len(later.y), validated, row is best, tested], 1e-6)
+    record = Archive(spark, evaluation_of(result).folder)
+    assert len(record.model().inputs.terms) == best.n_features
+    assert f'"l2": {best.penalty}' in record["settings"].first().settings
+
+
+def test_tuning_takes_any_two_class_algorithm(spark, data_dir):
+    grid = [{"n_features": 4, "max_depth": depth} for depth in (0, 3)]
+    result = frame(selection.cross_validated_tuning(spark, data_dir, None, "tree", grid, 2))
+    assert result.cv_area[0] == 0.5 and list(result.selected) == [False, True]
+
+
+def test_retraining_backtest_uses_only_what_was_known(spark, data_dir, training):
+    sent = stored(data_dir, "incoming_samples").dropna(subset="sent_at").sort_values("revision")
+    sent["week"] = sent.groupby("row_id").sent_at.transform("min").dt.to_period("W").dt.start_time
+
+    def latest(revisions):
+        rows = revisions.drop_duplicates("row_id", keep="last")
+        return Rows(*(rows[part].to_numpy() for part in ("row_id", TERMS[:4], "label"))).binary()
+
+    expected = {}
+    for week, revisions in sent.groupby("week"):
+        test, known = latest(revisions), latest(sent[sent.sent_at < week])
+        grown = Rows(*map(np.concatenate, zip(training, known)))
+        for strategy, train in {"frozen": training, "retrained": grown}.items():
+            margins = logistic_margins(train, test)
+            loss = np.logaddexp(0, (1 - 2 * test.y) * margins).mean()
+            area = brute_force.roc_area(margins, test.y == 1)
+            expected[week, strategy] = len(train.y), len(test.y), loss, area
+    rows = selection.retraining_backtest(spark, data_dir).collect()
+    assert len(rows) == len(expected) > 2
+    for week, strategy, *found in rows:
+        assert_close(found, expected[pd.Timestamp(week), strategy], 1e-6)

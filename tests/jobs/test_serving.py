@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from fitgauge.jobs import serving, tables
+from fitgauge.operators.drift import feature_drift
 from fitgauge.sources.versioned import VersionedFolder
 from tests import brute_force
 from tests.support import assert_close, frame, rows_of, scored_rows, stored
@@ -67,3 +68,24 @@ def test_input_check_sets_whole_rows_aside(spark, data_dir, tmp_path):
     rows = rows_of(data_dir, "binary_samples")
     assert set(quarantine.row_id) == set(rows.ids) - set(rows.binary().non_negative().ids)
     assert {*stored(data_dir, "binary_samples"), "faults"} <= set(quarantine)
+
+
+def test_feature_drift_compares_whole_distributions(spark, data_dir):
+    training, new = (rows_of(data_dir, name, 10).x for name in ("binary_samples", "incoming_samples"))
+    result = frame(serving.feature_drift(spark, data_dir), "feature").set_index("feature")
+    for i, (before, after) in enumerate(zip(training.T, new.T)):
+        sides = [np.sort(values[np.isfinite(values)]) for values in (before, after)]
+        was, now = (side.searchsorted(np.concatenate(sides), "right") / len(side) for side in sides)
+        cuts = np.unique([sides[0][-(-tenth * len(sides[0]) // 10) - 1] for tenth in range(1, 10)])
+        counts = (np.bincount(cuts.searchsorted(side), minlength=len(cuts) + 1) for side in sides)
+        a, b = (np.maximum(n / n.sum(), 1e-4) for n in counts)
+        missing = len(before) - len(sides[0]), len(after) - len(sides[1])
+        expected = [*map(len, sides), *missing, np.abs(was - now).max(), (a - b) @ np.log(a / b)]
+        assert_close(result.loc[f"col_{i}"], expected)
+
+
+def test_a_feature_without_values_on_one_side_has_no_distances(spark):
+    training = spark.sql("SELECT * FROM VALUES (1, 5), (2, 5) AS t(a, b)")
+    new = spark.sql("SELECT double('nan') AS a, 5 AS b")
+    found = sorted(feature_drift(training, new, ["a", "b"]).collect())
+    assert found == [("a", 2, 0, 0, 1, None, None), ("b", 2, 1, 0, 0, 0, 0)]

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from fitgauge import STANDARD_EXPERIMENTS
-from fitgauge.jobs import suites
+from fitgauge.jobs import evaluation_of, suites
+from fitgauge.models import binning
 from tests import brute_force
 from tests.brute_force import with_ones
 from tests.conftest import MADE_UP
@@ -32,8 +33,10 @@ def exact(data_dir):
     }
 
 
-def test_model_suite(spark, data_dir, exact):
+def test_model_suite(spark, data_dir, exact, count_calls):
+    poolings = count_calls(binning, "pooled_cells")
     result = suites.model_suite(spark, data_dir)
+    assert len(poolings) == 3 and evaluation_of(result, "gbt_binary").model.cuts
     values = by_key(result.select("experiment", "metric", "value"))
     n_rows = by_key(result.select("experiment", "n_rows").distinct())
     assert len(values) == 90 and None not in values.values()
@@ -59,7 +62,7 @@ def test_model_suite_reports_hold_every_section(spark, data_dir, exact):
 
 
 def test_model_timings(spark, data_dir, exact):
-    result = frame(suites.model_timings(spark, data_dir, parallelism=8))
+    result = frame(suites.model_timings(spark, data_dir))
     seconds = result.pivot(index="experiment", columns="phase", values="seconds")
     assert seconds.shape == (20, 3) and set(seconds) == {"fit", "score", "evaluate"}
     assert (seconds > 0).all(axis=None)

@@ -222,14 +222,14 @@ def regression_scores(random, n):
 
 
 def model_catalog():
-    families = dict.fromkeys([1, 2, 4, 5, 6, 11, 99], "classification")
-    families |= dict.fromkeys([21, 22, 23], "regression") | {3: None, 12: "Classification"}
+    kinds = dict.fromkeys([1, 2, 4, 5, 6, 11, 99], "classification")
+    kinds |= dict.fromkeys([21, 22, 23], "regression") | {3: None, 12: "Classification"}
     return pa.table(
         {
-            "model_id": list(families),
-            "model_name": [None, *(["shared name"] * (len(families) - 1))],
-            "family": list(families.values()),
-            "algorithm": ["tree"] * len(families),
+            "model_id": list(kinds),
+            "model_name": [None, *(["shared name"] * (len(kinds) - 1))],
+            "family": list(kinds.values()),
+            "algorithm": ["tree"] * len(kinds),
         }
     )
 

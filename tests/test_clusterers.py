@@ -2,6 +2,8 @@ import numpy as np
 import pytest
 
 from fitgauge import evaluate, learner
+from fitgauge.functions import algebra
+from fitgauge.models.silhouette import with_silhouette
 from fitgauge.sources.small import small_frame
 from tests import brute_force
 from tests.support import assert_close, frame
@@ -78,3 +80,37 @@ def test_mixture_survives_a_repeated_point_a_constant_feature_and_far_rows(spark
     far = result.model.score(small_frame(spark, "col_0 double, col_1 double", [(-1e9, 0)])).first()
     assert sizes(result) == [200, 100] and np.isfinite(result.report.metrics["log_likelihood"])
     assert far.probabilities == [1, 0]
+
+
+@pytest.mark.parametrize("name", ["kmeans", "bisecting_kmeans", "gaussian_mixture"])
+def test_models_too_large_for_expressions_give_the_same_outputs(spark, monkeypatch, name):
+    x = blobs([[0, 0], [9, 0], [40, 5]], [80, 50, 70])
+    expected = frame(clustered(spark, x, name, k=3).scored)
+    monkeypatch.setattr(algebra, "MAX_TERMS", 0)
+    found = frame(clustered(spark, x, name, k=3).scored)
+    for output in expected:
+        assert_close(list(found[output]), list(expected[output]))
+
+
+def test_a_wide_mixture_is_ordered_and_judged_on_a_holdout(spark):
+    x = blobs(np.outer([20, 0, 10], np.ones(40)), [200, 150, 250])
+    table = small_frame(spark, ", ".join(f"col_{i} double" for i in range(40)), x).coalesce(2)
+    result = evaluate(table, learner("gaussian_mixture", k=3), 40, holdout=table)
+    _, log_likelihood = brute_force.mixture_step(x, np.repeat(np.eye(3), [200, 150, 250], axis=0))
+    assert sizes(result) == [150, 250, 200]
+    assert_close(result.report.metrics["log_likelihood"], log_likelihood)
+    assert_close(frame(result.scored).log_density.sum(), log_likelihood)
+
+
+@pytest.mark.parametrize(
+    "rows, expected",
+    [
+        ([(0, 7), (2, 7), (5, 9), (None, 9), (1, None)], [21 / 25, 5 / 9, 0]),
+        ([(0.1, 0)] * 3 + [(0.1, 1)] * 7, [0] * 10),
+        ([(0, 3), (2, 3)], [None, None]),
+    ],
+    ids=["a row alone", "one point in two clusters", "one cluster"],
+)
+def test_silhouettes_by_hand(spark, rows, expected):
+    table = small_frame(spark, "col_0 double, cluster int", rows)
+    assert_close(frame(with_silhouette(table, 1)).silhouette, expected)

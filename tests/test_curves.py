@@ -85,6 +85,13 @@ def test_one_model_is_spread_over_all_tasks(spark, no_coalescing):
     assert len(per_task) == 8 and per_task.max() < 1.6 * per_task.mean()
 
 
+@pytest.mark.parametrize("score", ["exp(3 * randn(1))", "exp(id / 1e5)"], ids=["mixed", "sorted"])
+def test_over_a_thousand_slices_of_a_heavy_tail_are_balanced(spark, score):
+    scores = spark.range(0, 9_000_000, numPartitions=6).selectExpr(f"{score} AS score")
+    sizes = frame(curves.with_slice(scores).groupBy("_slice").count())["count"]
+    assert len(sizes) > 1000 and sizes.max() < 3 * sizes.mean()
+
+
 def test_binned_areas_stay_close_on_awkward_scores(spark):
     score, label = awkward_scores()
     points = binned_curves.binned_points(ranked(spark, zip(score, label.astype(float))))

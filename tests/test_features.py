@@ -2,6 +2,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.linalg import Vectors
 
 from fitgauge import MissingColumnError, RequestError
@@ -38,6 +39,11 @@ def test_numbers_arrays_and_vectors_assemble_into_one_array(spark):
     assert assembled.features == [0.1, 1, 2, 3, 0, 4]
 
 
+def test_an_assembled_vector_suits_any_mllib_estimator(spark):
+    table = small_frame(spark, "col_0 int, col_1 boolean, label int", [(1, True, 0), (5, False, 1)])
+    assert NaiveBayes().fit(assemble(table, 2, as_vector=True)).numFeatures == 2
+
+
 @pytest.mark.parametrize("bad", [None, NAN, -INF])
 def test_an_invalid_feature_fails_unless_skipped(spark, bad):
     table = small_frame(spark, "col_0 double, col_1 double", [(1.0, 2.0), (1.0, bad)])

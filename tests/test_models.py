@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -12,7 +14,16 @@ from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 
-from fitgauge import FittedModel, NoUsableRowsError, RequestError, assess, evaluate, fit, learner
+from fitgauge import (
+    Archive,
+    FittedModel,
+    NoUsableRowsError,
+    RequestError,
+    assess,
+    evaluate,
+    fit,
+    learner,
+)
 from fitgauge.models import binning, diagnostics, isotonic, softmax
 from fitgauge.models.learners import ALGORITHMS
 from fitgauge.models.linear import LeastSquares
@@ -57,12 +68,27 @@ def test_any_two_labels_make_a_binary_task(table, coding):
     assert result.report["coefficients"].count() == 0
 
 
+@pytest.mark.parametrize("only", [0, 1])
+@pytest.mark.parametrize("labels", ["binary", "any"])
 @pytest.mark.parametrize("name", ALGORITHMS["classification"])
-def test_one_class_gives_counts_but_no_roc_area(table, name):
-    algorithm = learner(name, "classification", **QUICK.get(name, {}))
-    result = evaluate(table.where("label = 1"), algorithm, 2, labels="binary")
+def test_one_class_is_refused_or_always_predicted(table, name, labels, only):
+    algorithm, rows = learner(name, "classification"), table.where(table.label == only)
+    if labels == "binary" and name != "naive_bayes":
+        with pytest.raises(RequestError, match="exactly two classes"):
+            fit(rows, algorithm, 2, labels=labels)
+    else:
+        model = fit(rows, algorithm, 2, labels=labels)
+        outputs = model.score(table).select("prediction", model.probability(only))
+        assert set(outputs.collect()) == {(only, 1)}
+
+
+@pytest.mark.parametrize("name, labels", [("naive_bayes", "binary"), ("logistic", "any")])
+def test_one_class_gives_counts_but_no_roc_area(table, tmp_path, name, labels):
+    rows = table.where("label = 0")
+    result = evaluate(rows, name, 2, labels=labels).publish("one", str(tmp_path))
     metrics = result.report.metrics
-    assert (metrics["tp"], metrics["area_under_roc"]) == (result.n_rows, None)
+    assert (result.n_rows, metrics["accuracy"]) == (rows.count(), 1)
+    assert metrics.get("area_under_roc") is None
 
 
 @pytest.mark.parametrize(
@@ -81,7 +107,7 @@ def test_scoring_gives_what_mllib_gives(table, monkeypatch, name, settings):
     rows = table.union(table.selectExpr("col_0 * 1e6", "col_1", "label"))
     found = frame(model.score(rows))
     monkeypatch.setattr(softmax, "MAX_INLINED_WEIGHTS", 0)
-    expected = frame(model.score(rows))
+    expected = frame(fit(table, learner(name, **settings).estimator, 2).score(rows))
     for output in ("prediction", "raw_scores", "probabilities"):
         assert_close(list(found[output]), list(expected[output]), 1e-12)
 
@@ -90,11 +116,10 @@ def test_settings_reach_the_estimator_under_either_name(spark):
     forest = learner("forest", "regression", trees=3, maxBins=8).estimator
     assert (forest.getNumTrees(), forest.getMaxBins(), forest.getSeed()) == (3, 8, 42)
     assert learner("gbt", "classification", trees=3).estimator.getMaxIter() == 3
-    assert isinstance(learner("linear", l2=0).estimator_for(2), LeastSquares)
-    assert isinstance(learner("linear", l2=0.1).estimator_for(2), LinearRegression)
-    assert learner("kmeans", k=7).estimator_for(2).getK() == 7
-    assert isinstance(learner("kmeans", distanceMeasure="cosine").estimator_for(2), KMeans)
-    assert isinstance(learner("gaussian_mixture").estimator_for(500), GaussianMixture)
+    assert isinstance(learner("linear", l2=0).fitter(), LeastSquares)
+    assert isinstance(learner("linear", l2=0.1).fitter(), LinearRegression)
+    assert learner("kmeans", k=7).fitter().getK() == 7
+    assert isinstance(learner("kmeans", distanceMeasure="cosine").fitter(), KMeans)
 
 
 @pytest.mark.parametrize(
@@ -106,6 +131,11 @@ def test_settings_reach_the_estimator_under_either_name(spark):
         (("logistic",), {"trees": 3}, "no setting 'trees'"),
         (("logistic",), {"l2": "strong"}, "bad value for 'l2'"),
         (("logistic",), {"weightCol": "w"}, "weightCol is not supported"),
+        (("kmeans",), {"max_iterations": -5}, "maxIter given invalid value"),
+        (("gaussian_mixture",), {"max_iterations": -1}, "maxIter given invalid value"),
+        (("glm",), {"max_iterations": -1}, "maxIter given invalid value"),
+        (("linear",), {"solver": "nonsense"}, "solver given invalid value"),
+        (("logistic",), {"max_classes": "many"}, "whole number"),
     ],
 )
 def test_bad_requests_are_refused(spark, arguments, settings, message):
@@ -120,11 +150,21 @@ def test_unsuitable_rows_are_refused(spark):
             fit(three, learner(name, "classification"), 2)
     with pytest.raises(SparkRuntimeException, match="invalid value in col_1"):
         fit(three, "naive_bayes", 2)
-    for name in ("logistic", "linear", "kmeans"):
+    for name in ("logistic", "linear", "kmeans", "isotonic", "naive_bayes"):
         with pytest.raises(NoUsableRowsError):
             fit(three.where("label > 5"), name, 2)
 
 
+def test_the_limits_on_classes_and_cells_are_the_callers(spark):
+    many = spark.range(1200).selectExpr("id % 7 AS col_0", "id % 5 AS col_1", "id AS label")
+    with pytest.raises(RequestError, match="at most 1000 classes"):
+        fit(many, "naive_bayes", 2)
+    model = fit(many, learner("naive_bayes", max_classes=1200), 2)
+    assert len(model.classes) == 1200
+    with pytest.raises(RequestError, match="more than 5 rows"):
+        evaluate(many.where("label < 9"), "naive_bayes", 2, max_cells=5)
+
+
 def test_a_callers_own_classifier_is_fitted_but_not_changed(table):
     network = MultilayerPerceptronClassifier(layers=[2, 2], maxIter=10, seed=1, featuresCol="mine")
     result = evaluate(table, network, 2)
@@ -203,10 +243,20 @@ def test_trees_on_pooled_cells_equal_trees_on_binned_rows(
     bins = [np.digitize(rows[f"col_{i}"], cuts) for i, cuts in enumerate(pooled.cuts)]
     assert all(40 <= size <= 60 for column in bins for size in np.bincount(column))
     binned = small_frame(spark, SCHEMA, zip(*bins, rows.label)).coalesce(1)
+    unpooled = fit(table, replace(algorithm, pool_rows=False), 2)
     monkeypatch.setattr(binning, "POOLABLE", ())
     expected = frame(fit(binned, algorithm, 2).score(binned))
     output = "probabilities" if family == "classification" else "prediction"
-    assert_close(list(frame(pooled.score(table))[output]), list(expected[output]))
+    for model in (pooled, unpooled):
+        assert_close(list(frame(model.score(table))[output]), list(expected[output]))
+
+
+def test_a_tree_does_not_change_when_every_row_is_repeated(table):
+    rounded = table.selectExpr("round(col_0) AS col_0", "round(col_1) AS col_1", "label")
+    repeated = rounded.selectExpr("*", "explode(sequence(1, 40))")
+    few, many = (fit(rows, learner("tree", "classification"), 2) for rows in (rounded, repeated))
+    assert few.cuts and few.cuts == many.cuts
+    assert few.score(table).select("leaf").collect() == many.score(table).select("leaf").collect()
 
 
 def test_pooling_keeps_a_rare_flag_and_tolerates_a_constant(spark):
@@ -219,7 +269,7 @@ def test_pooling_keeps_a_rare_flag_and_tolerates_a_constant(spark):
 def test_isotonic_fit_is_exact_across_batches_and_tasks(
     spark, configure, no_coalescing, monkeypatch, sign
 ):
-    monkeypatch.setattr(isotonic, "FEW_POINTS", 10)
+    monkeypatch.setattr(isotonic, "BLOCKS_PER_RANGE", 30)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
     random = np.random.default_rng(2)
     x = np.where(np.arange(900) % 3 == 0, 0.25, random.random(900).round(3))
@@ -231,13 +281,22 @@ def test_isotonic_fit_is_exact_across_batches_and_tasks(
     assert_close(scored.prediction, sign * np.interp(new_x, *brute_force.isotonic(x, y)))
 
 
-def test_an_isotonic_curve_too_long_for_memory_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(isotonic, "FEW_POINTS", 10)
-    monkeypatch.setattr(isotonic, "MAX_POINTS", 100)
-    steps = spark.range(1000).selectExpr("id AS col_0", "id AS label")
-    assert fit(steps.withColumn("label", steps.label % 7), "isotonic", 1).n_rows == 1000
-    with pytest.raises(RequestError, match="about 1000 steps"):
-        fit(steps, "isotonic", 1)
+@pytest.mark.parametrize(
+    "label",
+    [lambda x: x**3, lambda x: np.sin(x * 14) + x, lambda x: x - 60 * (x == x.max())],
+    ids=["strictly rising", "waves", "falls at the end"],
+)
+def test_a_long_isotonic_curve_stays_a_table(spark, monkeypatch, tmp_path, label):
+    monkeypatch.setattr(isotonic, "BLOCKS_PER_RANGE", 96)
+    monkeypatch.setattr(isotonic, "BLOCKS_PER_PAGE", 8)
+    x = np.random.default_rng(2).random(1000)
+    table = small_frame(spark, "col_0 double, label double", zip(x, label(x)))
+    fit(table, "isotonic", 1).save(spark, str(tmp_path))
+    model = FittedModel.load(spark, str(tmp_path))
+    assert model.n_rows == 1000 and model.stage.getOrDefault("onlyPage") is None
+    new_x = np.sort([*x, *np.linspace(-0.5, 1.5, 4000)])
+    scored = frame(model.score(small_frame(spark, "col_0 double", zip([*new_x, None]))), "col_0")
+    assert_close(scored.prediction, [*np.interp(new_x, *brute_force.isotonic(x, label(x))), None])
 
 
 def test_a_holdout_is_judged_but_not_fitted(table):
@@ -259,10 +318,22 @@ def test_publishing_stores_everything_and_leaves_nothing_cached(spark, table, tm
     with caplog.at_level("INFO", logger="fitgauge"):
         result = evaluate(table, "logistic", 2).publish("churn", str(tmp_path))
     assert "area_under_roc=" in caplog.text and "fit " in caplog.text
-    assert {path.name for path in (tmp_path / "churn").iterdir()} == {
-        *result.report,
-        *("model", "scored", "timings"),
-    }
-    roc = frame(spark.read.parquet(str(tmp_path / "churn" / "roc")), "point_index")
+    record = Archive(spark, result.folder)
+    assert set(record) == {*result.report, "scored", "timings"} and record.model().n_rows == 300
+    roc = frame(record["roc"], "point_index")
     assert_close(np.trapezoid(roc.tpr, roc.fpr), result.report.metrics["area_under_roc"])
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_publishing_again_replaces_the_record_only_when_complete(spark, table, tmp_path, monkeypatch):
+    def lose_storage(*_):
+        raise OSError("storage went away")
+
+    first, second = (evaluate(table.limit(n), "linear", 2) for n in (100, 200))
+    folder = first.publish("fit", str(tmp_path)).folder
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(FittedModel, "save", lose_storage)
+        second.publish("fit", str(tmp_path))
+    assert Archive(spark, folder)["scored"].count() == 100
+    second.publish("fit", str(tmp_path))
+    assert Archive(spark, folder)["scored"].count() == 200

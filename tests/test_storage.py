@@ -1,7 +1,10 @@
+from pathlib import Path
+
 import pytest
 
 from fitgauge import Experiment, FittedModel, ResultStore
 from fitgauge.sources import files, versioned
+from fitgauge.sources.scratch import Scratch
 from fitgauge.sources.small import small_frame
 from fitgauge.sources.versioned import VersionedTable
 from tests.support import by_key
@@ -56,6 +59,16 @@ def test_work_folders_lie_in_the_shared_folder(spark):
     assert first != second and first.startswith(files.shared_folder(spark))
 
 
+def test_scratch_tables_go_with_their_block_and_leave_the_session_alone(spark):
+    settings, rows = spark.conf.getAll, spark.range(5).persist()
+    with Scratch(spark) as scratch:
+        folder = Path(scratch.new_path()).parent
+        assert scratch.store(rows).count() == 5 and any(folder.iterdir())
+    assert not folder.exists() and spark.conf.getAll == settings
+    assert rows.storageLevel.useMemory
+    rows.unpersist()
+
+
 def test_an_experiment_interrupted_after_saving_its_model_is_run_again(
     spark, tmp_path, monkeypatch
 ):

@@ -142,3 +142,8 @@ def test_a_running_monitor_picks_up_new_files(spark, source, tmp_path):
         assert_matches_sql(running.read(), "stream_confusion_counts", source)
     finally:
         running.stop()
+
+
+def test_starting_a_stream_sets_nothing_in_the_callers_session(spark, source, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"set {setting}"))
+    assert monitoring.stream_confusion_counts(spark, source).count()

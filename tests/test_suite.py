@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fitgauge import Experiment, MissingColumnError, RequestError, run_suite
+from fitgauge import Experiment, MissingColumnError, RequestError, assess, fit, run_suite
+from fitgauge.plans import evaluation
 
 
 def experiment(name, algorithm="tree", features=1):
@@ -42,3 +43,33 @@ def test_a_bad_list_is_refused_before_any_row_is_read(spark, counted):
     with pytest.raises(RequestError, match="different names"):
         run_suite(spark, {"t": table}, [experiment("twin"), experiment("twin")])
     assert reads.value == 0
+
+
+@pytest.mark.parametrize("algorithm", ["isotonic", "naive_bayes"])
+def test_a_one_pass_fit_reads_each_row_once(counted, algorithm):
+    table, reads = counted
+    assert fit(table, algorithm, 1).n_rows == reads.value == 40
+
+
+def test_a_binary_report_and_its_curves_score_each_row_once(counted):
+    table, reads = counted
+    table = table.withColumn("label", F.col("id") % 2)
+    model = fit(table, "logistic", 1)
+    reads.value = 0
+    report = assess(model, table).report
+    assert report["roc"].count() == report["precision_recall"].count() + 1 == 41
+    assert reads.value == 40
+
+
+def test_timed_scoring_is_over_before_the_evaluation_begins(counted, monkeypatch):
+    table, reads = counted
+    model, build_report, read_before = fit(table, "linear", 1), evaluation.build_report, []
+    reads.value = 0
+
+    def noting_reads(*arguments):
+        read_before.append(reads.value)
+        return build_report(*arguments)
+
+    monkeypatch.setattr(evaluation, "build_report", noting_reads)
+    assert set(assess(model, table, time_scoring=True).seconds) == {"score", "evaluate"}
+    assert read_before == [40] and reads.value == 40
