@@ -146,9 +146,7 @@ def _supersteps(waiting: Counter, capacity: int, scratch: Scratch) -> Iterator[D
         n_new = sum(claim.n_gaps for claim in claims if claim.gap == capacity)
         new = spark.range(n_new).select(F.col("id") + n_sequences, F.lit(capacity), "id")
         n_sequences += n_new
-        claim_table = small_frame(spark, ", ".join(f"{n} long" for n in Claim._fields), claims)
-        wins = F.expr("size = gap and rank - first_gap between 0 and n_gaps - 1")
-        matched = gaps.union(new).join(F.broadcast(claim_table), wins, "left")
+        matched = _with_claims(gaps.union(new), claims)
         seats = matched.withColumn("seat", F.expr("explode(sequence(0, each - 1))"))
         yield seats.selectExpr(
             "length",
@@ -161,3 +159,21 @@ def _supersteps(waiting: Counter, capacity: int, scratch: Scratch) -> Iterator[D
             shrunk = matched.selectExpr("sequence_id", "size - nvl(each * length, 0) as size")
             usable = shrunk.where(F.col("size") >= min(waiting))
             gaps, gap_counts = ranked(usable, ["sequence_id"], scratch, by="size")
+
+
+def _with_claims(gaps: DataFrame, claims: list[Claim]) -> DataFrame:
+    """Each gap with the claim that covers its rank, if any.
+
+    A claim is listed under the stretches of ranks that it touches, which are as long as the average
+    claim. So a gap meets just a few, and the list is at most three times as long as the claims.
+    """
+    stretch = sum(claim.n_gaps for claim in claims) // len(claims) + 1
+    listed = (
+        (part, *claim)
+        for claim in claims
+        for part in range(claim.first_gap // stretch, (claim.first_gap + claim.n_gaps) // stretch + 1)
+    )
+    schema = ", ".join(f"{name} long" for name in ("part", *Claim._fields))
+    covers = f"size = gap and rank div {stretch} = part and rank - first_gap between 0 and n_gaps - 1"
+    table = F.broadcast(small_frame(gaps.sparkSession, schema, listed))
+    return gaps.join(table, F.expr(covers), "left")

@@ -4,27 +4,32 @@ A column of ids is binary: unsigned 32-bit little-endian integers, ready for ``n
 """
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fitgauge.llm.arrays import binary_array, raw_bytes
+from fitgauge.llm.arrays import binary_array, bounds_of, raw_bytes
 
 ID_TYPE = np.dtype("<u4")
 END_ID = 2
 
-# About 200 bytes of a worker's memory each; long chunks are unlikely to come again.
-MAX_REMEMBERED_CHUNKS = 500_000
-MAX_REMEMBERED_BYTES = 48
+# What a worker remembers of chunks and their ids; it then starts afresh.
+MAX_REMEMBERED_BYTES = 96 * 1024 * 1024
+
+# Words are encoded so many at a time, with a rare one-token word between them.
+WORDS_PER_CALL = 128
+SEPARATOR = b" ^"
 
 # Bytes that begin a character which is certainly not white space. UTF-8 has white space under the
 # lead bytes C2 and E1 to E3.
 BEGINS_WORD = np.array([0x20 < byte and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
 
 # Every kind of place at which a text is cut into chunks.
-PROBE = "It's one of the  two\nlines.\n\nNew \n 3 12 été\t( 中文 x\u00a0 y \u2003z .\n"
+PROBE = "It's one of, the  two\nlines.\n\nNew \n 3 12 été\t( 中文 x\u00a0 y \u2003z .\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,11 +50,11 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         chunks = _chunks(pa.array([PROBE]), at_words=True)[0].to_pylist()
-        whole, *parts = _encoded(tokenizer, [PROBE.encode(), *chunks])
-        self.cuts_at_words = whole == b"".join(parts)
+        whole, *parts = (_ids(tokenizer, text) for text in (PROBE.encode(), *chunks))
+        self.cuts_at_words = whole == list(chain(*parts))
         self.end_id = end_id
         # A worker keeps its copy of a broadcast from task to task, and with it the chunks it knows.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        self._shared = spark.sparkContext.broadcast((tokenizer, []))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, each followed by the end id, and the bounds of each text."""
@@ -61,21 +66,28 @@ class Encoder:
         return ids, bounds + np.arange(len(bounds))
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        tokenizer, known = self._shared.value
-        chunks = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(known.get, chunks))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        if len(known) + len(new) > MAX_REMEMBERED_CHUNKS:
-            known.clear()
-        for place, ids in zip(new, _encoded(tokenizer, [chunks[place] for place in new])):
-            found[place] = ids
-            if len(chunks[place]) <= MAX_REMEMBERED_BYTES:
-                known[chunks[place]] = ids
-        return pa.array(found, pa.large_binary())
+        tokenizer, remembered = self._shared.value
+        if sum(part.nbytes for part in remembered) > MAX_REMEMBERED_BYTES:
+            remembered.clear()
+        known = pa.Table.from_batches(remembered or [self._encoded([])])
+        known = known.filter(pc.is_in(known["chunk"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, known["chunk"])))
+        if len(new):
+            remembered.append(self._encoded(new.to_numpy(zero_copy_only=False).tolist()))
+            known = pa.concat_tables([known, pa.table(remembered[-1])])
+        return known["ids"].take(pc.index_in(distinct, known["chunk"])).combine_chunks()
+
+    def _encoded(self, chunks: list[bytes]) -> pa.RecordBatch:
+        tokenizer, _ = self._shared.value
+        return _encoded(tokenizer, chunks, _ids(tokenizer, SEPARATOR) if self.cuts_at_words else [])
 
 
 def _chunks(texts: pa.Array, at_words: bool) -> tuple[pa.Array, np.ndarray]:
-    """The texts, cut before a space and around a line break that a word follows; their bounds."""
+    """The chunks of the texts, and the bounds of each text among them.
+
+    A cut falls before a space and around a line break that a word follows, and between a small
+    letter and a comma or full stop.
+    """
     data, text_bounds = raw_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[text_bounds] = True
@@ -84,11 +96,37 @@ def _chunks(texts: pa.Array, at_words: bool) -> tuple[pa.Array, np.ndarray]:
         gaps = gaps[BEGINS_WORD[data[gaps + 1]] & ~is_cut[gaps + 1]]
         is_cut[gaps] = True
         is_cut[gaps[data[gaps] == ord("\n")] + 1] = True
+        marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+        is_cut[marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts), np.searchsorted(cuts, text_bounds)
 
 
-def _encoded(tokenizer: Tokenizer, chunks: list[bytes]) -> list[bytes]:
-    texts = (chunk.decode(errors="replace") for chunk in chunks)
-    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts)
-    return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+def _encoded(tokenizer: Tokenizer, chunks: list[bytes], separator: list[int]) -> pa.RecordBatch:
+    """Each ``chunk`` with its ``ids``. A call costs more than a word, so words share their calls."""
+    words, others = [], []
+    for chunk in chunks:
+        is_word = len(chunk) > 1 and chunk[0] == ord(" ") and BEGINS_WORD[chunk[1]]
+        (words if is_word and len(separator) == 1 else others).append(chunk)
+    joined, found = [], []
+    for start in range(0, len(words), WORDS_PER_CALL):
+        some = words[start : start + WORDS_PER_CALL]
+        ids = _ids(tokenizer, SEPARATOR.join([*some, b""]))
+        if ids.count(separator[0]) == len(some):
+            joined += some
+            found += ids
+        else:
+            others += some
+    found = np.array(found, ID_TYPE)
+    ends = np.flatnonzero(np.isin(found, separator))
+    singly = [np.array(_ids(tokenizer, chunk), ID_TYPE) for chunk in others]
+    sizes = [*(np.diff(ends, prepend=-1) - 1).tolist(), *map(len, singly)]
+    ids = binary_array(np.concatenate([np.delete(found, ends), *singly]), bounds_of(sizes))
+    return pa.record_batch({"chunk": pa.array(joined + others, pa.binary()), "ids": ids})
+
+
+def _ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
+    # A task has one core, and the library would start a thread for each core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    texts = [text.decode(errors="replace")]
+    return tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids
