@@ -32,7 +32,6 @@ from fitgauge.llm.documents import (
     with_findings,
 )
 from fitgauge.sources.scratch import Scratch, stored
-from fitgauge.sources.small import small_frame
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
@@ -93,10 +92,10 @@ def hamming_links(
     max_bucket = max(max_bucket, 2 ** (radius + 2))
     entries, masks, tables = fingerprints.withColumn("free", F.lit(-1)), [-1], []
     while masks:
-        splits = [(mask, part) for mask in masks for part in _narrower_masks(mask, radius)]
-        narrower = F.broadcast(small_frame(scratch.spark, "free long, part long", splits))
-        entries = entries.join(narrower, "free").selectExpr(
-            "part as free", "fingerprint & ~part as fixed", "fingerprint"
+        splits = (f"{mask}L, array({', '.join(_narrower_masks(mask, radius))})" for mask in masks)
+        narrower = F.expr(f"explode(map({', '.join(splits)})[free]) as free")
+        entries = entries.select(narrower, "fingerprint").selectExpr(
+            "free", "fingerprint & ~free as fixed", "fingerprint"
         )
         if tables:
             entries = scratch.store(entries.distinct())
@@ -137,12 +136,12 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, max_bucket: int)
     return rows.join(shared, "fingerprint", "left").withColumn("first", F.nvl("first", itself))
 
 
-def _narrower_masks(free: int, radius: int) -> list[int]:
-    """Subsets of the bits ``free`` such that any ``radius`` of those bits lie within one."""
+def _narrower_masks(free: int, radius: int) -> list[str]:
+    """Subsets of the bits ``free``, as SQL, such that any ``radius`` of them lie within one."""
     values = [1 << bit for bit in range(BITS - 1)] + [-(1 << BITS - 1)]
     bits = [value for value in values if free & value]
     parts = [sum(bits[first :: radius + 2]) for first in range(radius + 2)]
-    return [sum(chosen) for chosen in combinations(parts, radius)]
+    return [f"{sum(chosen)}L" for chosen in combinations(parts, radius)]
 
 
 def _spanning_links(batches: Batches, radius: int) -> Batches:
