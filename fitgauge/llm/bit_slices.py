@@ -23,7 +23,7 @@ def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
 def close_pairs(
     fingerprints: np.ndarray, bucket_ends: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places ``i < j < bucket_ends[i]`` whose fingerprints differ in at most ``radius`` bits."""
+    """The places ``i < j < bucket_ends[i]`` whose fingerprints lie within ``radius`` bits."""
     planes = bit_planes(fingerprints)
     queries = np.flatnonzero(bucket_ends > np.arange(len(fingerprints)) + 1)
     first_block = (queries + 1) // BITS

@@ -26,7 +26,7 @@ def bounded_edit_distance(one: Column, other: Column, max_edits: int) -> Column:
 def shared_ends(
     forwards: tuple[Column, Column], backwards: tuple[Column, Column], most: Column
 ) -> Column:
-    """How many characters both pairs start with, ``head`` and ``tail``; together ``most`` at most."""
+    """The lengths of the pairs' common prefixes, ``head`` and ``tail``; ``most`` in all."""
 
     def with_tail(head: Column) -> Column:
         return F.struct(head.alias("head"), _shared_start(*backwards, most - head).alias("tail"))

@@ -65,7 +65,8 @@ def similar_pairs(
         f"bit_count(parity ^ known) <= {PARITY_BITS_PER_EDIT * max_edits}"
         f" and shorter < string and string.size - shorter.size <= {max_edits}"
     )
-    pairs = scratch.store(plausible.selectExpr("shorter.id as one", "string.id as other").distinct())
+    pairs = plausible.selectExpr("shorter.id as one", "string.id as other")
+    pairs = scratch.store(pairs.distinct())
     for side in ("one", "other"):
         pairs = pairs.join(strings.selectExpr(f"id as {side}", f"text as {side}_text"), side)
     distance = bounded_edit_distance(F.col("one_text"), F.col("other_text"), max_edits)

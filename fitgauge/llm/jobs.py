@@ -102,7 +102,7 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every document, and say whether it is usable and typical of its language and source."""
+    """Measure each document, and say whether it is usable and typical of its kind."""
     return judge_documents(_documents(spark, data_dir))
 
 

@@ -120,11 +120,12 @@ def _shifted(lanes: Column, parts: Column, sign: int) -> Column:
     def four_bytes(word: Column) -> Column:
         return F.array(*(F.shiftright(word, shift).bitwiseAND(255) for shift in (24, 16, 8, 0)))
 
+    def moved(lane: Column, byte: Column) -> Column:
+        return (lane + sign * (2 * byte - 255)).bitwiseAND(MODULUS - 1)
+
     def add(total: Column, digest: Column) -> Column:
         octets = F.flatten(F.transform(from_hex(digest), four_bytes))
-        return F.zip_with(
-            total, octets, lambda lane, byte: (lane + sign * (2 * byte - 255)).bitwiseAND(MODULUS - 1)
-        )
+        return F.zip_with(total, octets, moved)
 
     return F.aggregate(F.transform(parts, lambda part: F.sha2(part, 512)), lanes, add)
 

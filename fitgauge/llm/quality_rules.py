@@ -5,7 +5,7 @@ robust estimate of the centre and spread of its documents' statistics, from whic
 far off. Only built-in expressions run, and judging reads the texts once and shuffles none.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -145,13 +145,13 @@ def _words_in_repeats(words: Column) -> Column:
     return F.when(F.size(words) > REPEAT_WINDOW, n_covered).otherwise(0)
 
 
-def _with_equal_neighbour(values: Column, key) -> Column:
+def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
     """The ``values`` whose ``key``, which they sort by, occurs more than once."""
 
     def repeated(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda value, i: key(value).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))),
-        )
+        def beside(i: Column) -> list[Column]:
+            return [key(F.get(ordered, i + step)) for step in (-1, 1)]
+
+        return F.filter(ordered, lambda value, i: key(value).isin(beside(i)))
 
     return let(F.sort_array(values), repeated)

@@ -25,9 +25,8 @@ def ranked(
     sorted by range, which splits a frequent value and even equal rows over many tasks. Only one
     count for each range and value is collected. ``table`` is read twice, so it should be stored.
     """
-    tagged = table.withColumns(
-        {"_by": (F.col(by) if by else F.lit(0)).cast("long"), "_at": F.monotonically_increasing_id()}
-    )
+    group = (F.col(by) if by else F.lit(0)).cast("long")
+    tagged = table.withColumns({"_by": group, "_at": F.monotonically_increasing_id()})
     in_order = tagged.orderBy("_by", *order, "_at")
     placed = scratch.store(
         in_order.withColumns(

@@ -13,7 +13,7 @@ from fitgauge.llm.arrays import binary_array, raw_bytes, run_bounds, small_batch
 
 BLOCKS = "group long, records binary"
 
-GROUPS_PER_TASK = 16
+GROUPS_PER_TASK = 128
 
 
 def to_blocks(records: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:

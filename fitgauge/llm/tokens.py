@@ -103,7 +103,7 @@ def _chunks(texts: pa.Array, at_words: bool) -> tuple[pa.Array, np.ndarray]:
 
 
 def _encoded(tokenizer: Tokenizer, chunks: list[bytes], separator: list[int]) -> pa.RecordBatch:
-    """Each ``chunk`` with its ``ids``. A call costs more than a word, so words share their calls."""
+    """Each ``chunk`` with its ``ids``. A call costs more than a word, so words share calls."""
     words, others = [], []
     for chunk in chunks:
         is_word = len(chunk) > 1 and chunk[0] == ord(" ") and BEGINS_WORD[chunk[1]]

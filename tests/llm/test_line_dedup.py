@@ -22,7 +22,7 @@ def mutated(chance, text, n_edits, alphabet):
 
 
 def within(one, other, max_edits):
-    """Whether the distance is at most ``max_edits``, by trying every edit at the first difference."""
+    """Whether ``max_edits`` are enough, by trying every edit at the first difference."""
     if one == other or not max_edits or abs(len(one) - len(other)) > max_edits:
         return one == other
     at = next((i for i, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
@@ -66,7 +66,7 @@ def test_edited_lines_of_every_length_and_a_crowd_of_numbered_ones(spark, no_coa
     chance = random.Random(4)
     originals = [prose(n, 40, 40)[:n] for n in range(25, 150)]
     lines = [mutated(chance, line, n, "xé😀") for line in originals for n in range(4)]
-    lines += [f"Page {chance.randrange(10**5)} of the made-up catalogue of things" for _ in range(150)]
+    lines += [f"Page {chance.randrange(10**5)} of the made-up list of things" for _ in range(150)]
     chance.shuffle(lines)
     docs = [Doc(i, "\n".join(lines[i::90])) for i in range(90)]
     assert found(dedup_lines(table(spark, docs), max_bucket=60)) == brute_force(spark, docs)
@@ -75,7 +75,7 @@ def test_edited_lines_of_every_length_and_a_crowd_of_numbered_ones(spark, no_coa
 @pytest.mark.parametrize("max_edits, max_bucket", [(1, 15), (3, 2048)])
 def test_the_join_finds_every_pair(spark, max_edits, max_bucket):
     chance = random.Random(max_edits)
-    originals = ["", "ab", "".join(chance.choices("abc", k=15)), "".join(chance.choices("abc", k=33))]
+    originals = ["", "ab", *("".join(chance.choices("abc", k=n)) for n in (15, 33))]
     edited = (mutated(chance, text, n % 4, "abc") for text in originals for n in range(60))
     texts = sorted(set(edited))
     with Scratch(spark) as scratch:
@@ -92,7 +92,7 @@ def test_the_join_finds_every_pair(spark, max_edits, max_bucket):
 def test_the_banded_distance_equals_the_full_table(spark, max_edits):
     chance = random.Random(5)
     texts = ["".join(chance.choices("ab😀", k=chance.randrange(30))) for _ in range(1500)]
-    pairs = [(text, mutated(chance, text, chance.randrange(max_edits + 4), "ab😀")) for text in texts]
+    pairs = [(t, mutated(chance, t, chance.randrange(max_edits + 4), "ab😀")) for t in texts]
     rows = small_frame(spark, "one string, other string", pairs)
     distances = rows.select(bounded_edit_distance(F.col("one"), F.col("other"), max_edits))
     assert distances.collect() == [(min(levenshtein(*pair), max_edits + 1),) for pair in pairs]

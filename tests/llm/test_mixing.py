@@ -1,6 +1,6 @@
 import math
 from collections import Counter
-from itertools import accumulate, count
+from itertools import accumulate, count, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,24 +14,25 @@ from tests.support import by_key, frame
 
 def plain_quantile(probability, mean):
     terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
-    return next(k for k, total in enumerate(accumulate(terms)) if total >= probability) if mean else 0
+    return mean and next(k for k, total in enumerate(accumulate(terms)) if total >= probability)
 
 
 def test_the_quantile_inverts_the_distribution(spark):
-    cases = [(p, mean) for p in (1e-9, 0.2, 0.5, 0.93, 1 - 1e-9) for mean in (0, 0.01, 1, 7.5, 2000)]
+    cases = list(product((1e-9, 0.2, 0.5, 0.93, 1 - 1e-9), (0, 0.01, 1, 7.5, 2000)))
     rows = small_frame(spark, "p double, mean double", cases)
     found = rows.select(poisson_quantile(F.col("p"), F.col("mean"))).collect()
     assert found == [(plain_quantile(*case),) for case in cases]
 
 
 def test_the_mix_meets_its_weights_and_is_shuffled(spark):
-    source = "CASE WHEN id < 16000 THEN 'hot' WHEN id < 18000 THEN 'rare' WHEN id < 19000 THEN 'x' END"
+    source = "if(id < 16000, 'hot', if(id < 18000, 'rare', if(id < 19000, 'x', null)))"
     docs = spark.range(20_000).selectExpr("id AS doc_id", "'text' AS text", f"{source} AS source")
     rates = source_rates(docs, {"hot": 5, "rare": 3, None: 2, "absent": 9}, epochs=1.5)
     expected = {"hot": 15_000 / 16_000, "rare": 4.5, None: 6, "x": 0}
     assert by_key(rates.select("source", "rate")) == pytest.approx(expected)
     mixed = frame(mix_sources(docs, rates)).fillna("none")
-    assert mixed.shuffle_key.is_monotonic_increasing and len(mixed) == pytest.approx(30_000, rel=0.02)
+    assert mixed.shuffle_key.is_monotonic_increasing
+    assert len(mixed) == pytest.approx(30_000, rel=0.02)
     for part in (mixed, mixed[:3000], mixed[-3000:]):
         shares = part.source.value_counts(normalize=True).to_dict()
         assert shares == pytest.approx({"hot": 0.5, "rare": 0.3, "none": 0.2}, abs=0.03)

@@ -39,7 +39,8 @@ def test_a_corpus_has_the_fingerprint_of_all_its_paragraphs(odd_table, by):
 def test_a_stored_fingerprint_takes_insertions_and_deletions(spark):
     lanes = multiset_hash.from_hex(F.lit(plain_fingerprint("a\nb\nb\nc")))
     lanes = multiset_hash.inserted(multiset_hash.deleted(lanes, F.lit(["b", "a"])), F.lit(["d"]))
-    assert spark.range(1).select(multiset_hash.to_hex(lanes)).first()[0] == plain_fingerprint("d\nc\nb")
+    (updated,) = spark.range(1).select(multiset_hash.to_hex(lanes)).first()
+    assert updated == plain_fingerprint("d\nc\nb")
 
 
 def test_revisions_are_followed_and_their_likeness_measured(spark, built_ins_only):
@@ -51,9 +52,10 @@ def test_revisions_are_followed_and_their_likeness_measured(spark, built_ins_onl
         "emptied": (lines, []),
         "both empty": ([], [""] * 3),
     }
-    rows = [(name, "\n".join(old) or None, "\n".join(new), "x") for name, (old, new) in cases.items()]
+    rows = [(name, "\n".join(a) or None, "\n".join(b), "x") for name, (a, b) in cases.items()]
     table = small_frame(spark, "name string, text string, new string, fingerprint string", rows)
-    result = multiset_hash.compare_revisions(table.withColumn("far", F.lit(prose(3, 99))), "new", "far")
+    table = table.withColumn("far", F.lit(prose(3, 99)))
+    result = multiset_hash.compare_revisions(table, "new", "far")
     found = {row.name: row for row in built_ins_only(result).collect()}
     for row in found.values():
         assert row.fingerprint == plain_fingerprint(row.text)

@@ -74,5 +74,6 @@ def test_the_sharding_job_describes_every_text(spark, folder):
 def test_the_token_job_checks_what_it_reads_back(spark, folder):
     docs = corpus.odd_docs() + PLANTED
     all_ids = plain_ids(tokenizer_path(jobs.STORAGE_TOKENIZER), [doc.text for doc in docs])
-    expected = ((d.doc_id, len(ids), zlib.crc32(np.array(ids, "<u4"))) for d, ids in zip(docs, all_ids))
+    checksums = (zlib.crc32(np.array(ids, "<u4")) for ids in all_ids)
+    expected = zip((doc.doc_id for doc in docs), map(len, all_ids), checksums)
     assert bag(jobs.stored_tokens(spark, folder).drop("start")) == Counter(expected)

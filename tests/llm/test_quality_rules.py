@@ -17,7 +17,8 @@ def plain_statistics(text):
     lines = [line for line in text.split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    covered = {i + step for i, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
+    repeated = [start for start, window in enumerate(windows) if counts[window] > 1]
+    covered = {start + step for start in repeated for step in range(3)}
     return (
         len(words),
         sum(map(len, words)),

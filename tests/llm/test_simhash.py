@@ -52,7 +52,7 @@ def expected():
     reach = components([value for _, value in rows], 2)
 
     def least_id(value):
-        return min((i for i, other in rows if other in reach[value] and i is not None), default=None)
+        return min({i for i, other in rows if other in reach[value]} - {None}, default=None)
 
     return [(i, f"{value:016x}", least_id(value), reach[value]) for i, value in rows]
 

@@ -30,7 +30,8 @@ def test_any_ids_and_any_range_of_them_come_back(runs, start, length):
     ids = np.concatenate([[], *parts]).astype("<u4")
     coded = simple8b.encode(ids)
     np.testing.assert_array_equal(simple8b.decode(coded), ids)
-    np.testing.assert_array_equal(simple8b.decode(coded, start, start + length), ids[start:][:length])
+    stop = start + length
+    np.testing.assert_array_equal(simple8b.decode(coded, start, stop), ids[start:stop])
 
 
 def test_the_layout_of_words_and_escapes():
@@ -57,7 +58,8 @@ def test_encoding_by_chunks_gives_the_ids_of_whole_texts(spark, name):
 
 
 def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts(spark, tmp_path):
-    tokenizer, path = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER)), str(tmp_path / "t.json")
+    path = str(tmp_path / "marking.json")
+    tokenizer = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
     tokenizer.normalizer = normalizers.Prepend("_")
     tokenizer.save(path)
     ids, _ = Encoder(spark, path).encode(pa.array(["one two\nthree"]))
@@ -72,8 +74,8 @@ def test_odd_documents_come_back_in_order(spark, odd_table, small_batches, tmp_p
     copies = Counter((doc.doc_id, doc.text or "") for doc in odd_docs())
     docs = [doc for doc in in_order(spark, odd_docs()) for _ in range(copies[doc])]
     rows = sorted(read_token_files(spark, str(folder)).collect(), key=lambda row: row.start)
-    start = 0
-    for row, (doc_id, _), ids in zip(rows, docs, plain_ids(tokenizer, [t for _, t in docs]), strict=True):
+    (doc_ids, texts), start = zip(*docs), 0
+    for row, doc_id, ids in zip(rows, doc_ids, plain_ids(tokenizer, texts), strict=True):
         assert row == (doc_id, start, len(ids), np.array(ids, "<u4").tobytes())
         start += len(ids)
     assert len(list(folder.glob("*.s8b"))) > 4
