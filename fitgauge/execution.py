@@ -111,7 +111,7 @@ def run_concurrently(
 
 
 def once(compute: Callable[..., Result], table: DataFrame, *arguments: Hashable) -> Result:
-    """``compute(table, *arguments)``, done just once among the items of :func:`run_concurrently`."""
+    """``compute(table, *arguments)``, done once among the items of :func:`run_concurrently`."""
     own = table, Future()
     key = compute, table.semanticHash(), arguments
     first_table, outcome = _shared_results.get({}).setdefault(key, own)
@@ -137,7 +137,8 @@ def map_matrix(column: str, function: Callable[[np.ndarray], np.ndarray]) -> Col
 
     def apply(arrays: pa.Array) -> pa.Array:
         result = function(arrays.flatten().to_numpy().reshape(len(arrays), -1))
-        return pa.ListArray.from_arrays(np.arange(len(result) + 1) * result.shape[1], result.ravel())
+        offsets = np.arange(len(result) + 1) * result.shape[1]
+        return pa.ListArray.from_arrays(offsets, result.ravel())
 
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return F.arrow_udf(apply, "array<double>")(column)

@@ -113,7 +113,9 @@ def binary_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return handed_back(result.report[METRICS].where(~F.col("metric").isin(*RAW_AREAS)), result)
 
 
-def experiment_archive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def experiment_archive(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Store all that a logistic experiment produces, and list its numbers from the stored record.
 
     The record goes to ``<work_dir>/logistic_binary``, which is the evaluation's ``folder``. A later

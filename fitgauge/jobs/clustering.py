@@ -80,13 +80,13 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     results, tables = evaluate_many(spark, data_dir, MODELS).evaluations, {}
     for name, result in results.items():
         assigned = result.scored.withColumn("cluster", F.col("prediction"))
-        rows = with_silhouette(assigned, STANDARD_FEATURES).select("row_id", "cluster", "silhouette")
+        rows = with_silhouette(assigned, STANDARD_FEATURES)
         means = dict(rows.rollup("cluster").avg("silhouette").collect())
         result.report.metrics["silhouette"] = means.pop(None)
         by_cluster = SmallTable("cluster int, silhouette double", sorted(means.items()))
         result.report.tables["silhouettes"] = by_cluster
         result.publish(name)
-        tables[name] = rows
+        tables[name] = rows.select("row_id", "cluster", "silhouette")
     return handed_back(stack(tables, "model"), results)
 
 

@@ -32,7 +32,7 @@ from fitgauge.plans.experiments import STANDARD_EXPERIMENTS, STANDARD_FEATURES
 from fitgauge.plans.tuning import cross_validated_areas
 from fitgauge.sources.files import new_work_folder
 from fitgauge.sources.small import small_frame
-from fitgauge.sources.tables import read_table, read_tables
+from fitgauge.sources.tables import read_table
 
 BINARY_CLASSIFIERS = (
     "gbt_binary",
@@ -213,7 +213,8 @@ def cross_validated_tuning(
 
 def retraining_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, would retraining on the rows known by then have beaten the first model?"""
-    training, incoming = read_tables(spark, data_dir, ("binary_samples", "incoming_samples")).values()
+    training = read_table(spark, data_dir, "binary_samples")
+    incoming = read_table(spark, data_dir, "incoming_samples")
     return weekly_backtest(training, incoming, STANDARD_FEATURES)
 
 

@@ -215,7 +215,7 @@ def _curve_model(blocks: DataFrame, ranges: Sequence[Row], sign: float) -> Curve
 
 
 def _pages(blocks: DataFrame, ranges: Sequence[Row]) -> DataFrame:
-    """Each page ends with the first block of the next. Page -1 lists the first blocks of a range."""
+    """A page ends with the next one's first block. Page -1 lists a range's first blocks."""
     spark = blocks.sparkSession
     following = ((below.part, above.first.asDict()) for below, above in zip(ranges, ranges[1:]))
     numbers = small_frame(spark, "_range int, part int", enumerate(part.part for part in ranges))

@@ -179,7 +179,7 @@ def _leaves(tree: dict) -> list[str]:
 
 
 def _descent_sql(groups: list[str], leaf_sql, path: str = "") -> str:
-    """Follow the splits from ``path`` by the ``_distances`` to the ``groups``, to a ``leaf_sql``."""
+    """Descend from ``path`` by the ``_distances`` to the ``groups``; give ``leaf_sql`` there."""
     sides = f"{path}0", f"{path}1"
     if sides[0] not in groups:
         return leaf_sql(path)

@@ -22,7 +22,7 @@ def is_multinomial(estimator: Estimator) -> bool:
 
 
 def class_totals(rows: DataFrame, inputs: Inputs) -> DataFrame:
-    """Each ``label`` with its ``n_rows`` and the ``sums`` of its features. Also works on a stream."""
+    """Each ``label`` with its ``n_rows`` and its features' ``sums``. Also works on a stream."""
     sums = algebra.array(f"sum({x})" for x in algebra.elements("x", len(inputs.terms)))
     return (
         rows.select(as_double(inputs.label).alias("label"), inputs.vector(rows).alias("x"))

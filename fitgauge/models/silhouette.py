@@ -30,7 +30,8 @@ def with_silhouette(
     # The average of equal values may differ from them in the last digit.
     means = (f"if(min({x}) = max({x}), min({x}), avg({x}))" for x in coordinates)
     variance = algebra.total([f"var_pop({x})" for x in coordinates])
-    described = rows.groupBy(cluster).agg(F.count("*"), F.expr(algebra.array(means)), F.expr(variance))
+    statistics = "count(*)", algebra.array(means), variance
+    described = rows.groupBy(cluster).agg(*map(F.expr, statistics))
     clusters = SmallTable.collect(described, max_rows=max_clusters).rows
     if len(clusters) < 2:
         return rows.drop(POINT).withColumn("silhouette", as_double(F.lit(None)))

@@ -72,7 +72,7 @@ class LinearScoresModel(SoftmaxModel, HasRawPredictionCol):
 
 
 class LogOddsModel(LinearScoresModel):
-    """Two-class logistic regression. Log-odds m are the scores -m/2 and m/2, reported as -m and m."""
+    """Two-class logistic regression: log-odds m score -m/2 and m/2, reported as -m and m."""
 
     @classmethod
     def of(cls, estimates: np.ndarray) -> "LogOddsModel":

@@ -90,10 +90,11 @@ def cross_validate(table: DataFrame, inputs: Inputs, key: Column, n_folds: int =
 
 
 def with_influence(table: DataFrame, inputs: Inputs) -> DataFrame:
-    """The usable rows with ``residual``, ``leverage``, ``standardized_residual``, ``cooks_distance``.
+    """The usable rows with their ``residual`` and ``leverage``, and their influence on the fit.
 
     All follow from the factor of the fit, so they cost one projection. Dependent features lower the
-    rank and do no harm. The last two are null for a row that the fit must pass through.
+    rank and do no harm. ``standardized_residual`` and ``cooks_distance`` are null for a row that
+    the fit must pass through.
     """
     rows = inputs.usable_rows(table).withColumn("_x", inputs.vector(table))
     factors = _factors(rows, "_x", inputs.label, []).repartition(1)

@@ -14,9 +14,12 @@ from fitgauge.sources.scratch import stored
 from fitgauge.sources.small import small_frame
 
 FROZEN, RETRAINED = "frozen", "retrained"
+FITS = "week_start date, strategy string, n_train long, slopes array<double>, intercept double"
 
 
-def weekly_backtest(training: DataFrame, revisions: DataFrame, features: FeatureChoice) -> DataFrame:
+def weekly_backtest(
+    training: DataFrame, revisions: DataFrame, features: FeatureChoice
+) -> DataFrame:
     """Each week's ``log_loss`` and ``area_under_roc`` of a frozen and a retrained logistic model.
 
     ``revisions`` has ``row_id``, ``revision`` and ``sent_at``. An observation is tested in the week
@@ -40,8 +43,7 @@ def weekly_backtest(training: DataFrame, revisions: DataFrame, features: Feature
         for week in weeks
         for strategy, model in ((FROZEN, models[None]), (RETRAINED, models[week]))
     ]
-    schema = "week_start date, strategy string, n_train long, slopes array<double>, intercept double"
-    paired = tested.join(F.broadcast(small_frame(training.sparkSession, schema, fits)), "week_start")
+    paired = tested.join(F.broadcast(small_frame(training.sparkSession, FITS, fits)), "week_start")
     products = (f"x[{i}] * slopes[{i}]" for i in range(len(inputs.terms)))
     scored = paired.withColumn("x", inputs.vector(paired))
     scored = scored.withColumn("score", F.expr(algebra.total(["intercept", *products])))
@@ -54,7 +56,7 @@ def weekly_backtest(training: DataFrame, revisions: DataFrame, features: Feature
 
 
 def _history(revisions: DataFrame, columns: list[str]) -> DataFrame:
-    """An observation's highest revision of each ``week``, and the week a higher one ``replaced`` it.
+    """An observation's highest revision of each ``week``, and when a higher one ``replaced`` it.
 
     Revisions collapse to one a week before the window, however many an observation has.
     """

@@ -37,8 +37,8 @@ def cross_validated_areas(
         own = {i: models[i, fold] for i in numbers}
         return score_side_by_side(own, rows.where(F.col("_fold") == fold), "candidate")
 
-    by = ["candidate", "fold"]
-    ranked = curves.ranked_rows(stack({fold: held_out(fold) for fold in folds}, "fold"), "score", by)
+    by, scored = ["candidate", "fold"], stack({fold: held_out(fold) for fold in folds}, "fold")
+    ranked = curves.ranked_rows(scored, "score", by)
     found = curves.curve_areas(curves.curve_points(ranked, by), by).collect()
     areas = {(row.candidate, row.fold): row.area_under_roc for row in found}
     by_candidate = ([areas.get((i, fold)) for fold in folds] for i in numbers)

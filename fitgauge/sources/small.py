@@ -18,7 +18,9 @@ class SmallTable:
         self.n_keys = n_keys
 
     @classmethod
-    def collect(cls, table: DataFrame, n_keys: int = 1, max_rows: int | None = None) -> "SmallTable":
+    def collect(
+        cls, table: DataFrame, n_keys: int = 1, max_rows: int | None = None
+    ) -> "SmallTable":
         """Fetch a table of bounded size. Give ``max_rows`` if only the data can tell its size."""
         rows = table.collect() if max_rows is None else table.take(max_rows + 1)
         if max_rows is not None and len(rows) > max_rows:

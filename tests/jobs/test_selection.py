@@ -120,13 +120,15 @@ def logistic_margins(train, test, n_features=4, penalty=0.0):
 
 def with_ids_in_steps(data_dir, folder, step):
     training = stored(data_dir, "binary_samples")
-    training.assign(row_id=step * (training.index - 9)).to_parquet(folder / "binary_samples.parquet")
+    training["row_id"] = step * (training.index - 9)
+    training.to_parquet(folder / "binary_samples.parquet")
     (folder / "incoming_samples.parquet").symlink_to(f"{data_dir}/incoming_samples.parquet")
     return str(folder)
 
 
 def test_tuning_with_an_empty_fold_picks_the_simplest_candidate(spark, data_dir, tmp_path):
-    rows = selection.cross_validated_tuning(spark, with_ids_in_steps(data_dir, tmp_path, 3)).collect()
+    folder = with_ids_in_steps(data_dir, tmp_path, 3)
+    rows = selection.cross_validated_tuning(spark, folder).collect()
     assert {row.cv_area for row in rows} == {None}
     assert [row[:2] for row in rows if row.selected and row.holdout_area] == [(4, 0.1)]
 

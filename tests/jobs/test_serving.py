@@ -71,7 +71,7 @@ def test_input_check_sets_whole_rows_aside(spark, data_dir, tmp_path):
 
 
 def test_feature_drift_compares_whole_distributions(spark, data_dir):
-    training, new = (rows_of(data_dir, name, 10).x for name in ("binary_samples", "incoming_samples"))
+    training, new = (rows_of(data_dir, t, 10).x for t in ("binary_samples", "incoming_samples"))
     result = frame(serving.feature_drift(spark, data_dir), "feature").set_index("feature")
     for i, (before, after) in enumerate(zip(training.T, new.T)):
         sides = [np.sort(values[np.isfinite(values)]) for values in (before, after)]

@@ -325,7 +325,7 @@ def test_publishing_stores_everything_and_leaves_nothing_cached(spark, table, tm
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
-def test_publishing_again_replaces_the_record_only_when_complete(spark, table, tmp_path, monkeypatch):
+def test_a_record_is_replaced_only_by_a_complete_one(spark, table, tmp_path, monkeypatch):
     def lose_storage(*_):
         raise OSError("storage went away")
 
