@@ -1,22 +1,25 @@
 """Packing documents into training sequences by bulk-synchronous best fit.
 
-Pieces and the gaps of open sequences are tables, each sorted by range and ranked within its size.
-In a superstep the pieces, longest first, claim their successor: the tightest gap that holds them.
-Rows of equal size are interchangeable, so the sweep moves over the runs of equal size that the
-sorted ranges report, never over rows. Where a run of pieces wants the same run of gaps, rank decides
-who gets which. Then the gaps shrink and are sorted again, until no piece waits. A gap takes pieces
-of one length in a superstep, so there are about as many as a sequence has distinct lengths.
+In a superstep, the pieces that bid and the gaps of the open sequences are sorted together by range,
+largest first. Along that order a gap raises a running level and a bid lowers it, so the gap before
+a bid on its own level is its successor: the tightest one that no larger bid has taken. Equal bids
+want the same gaps, and their ranks put them on different levels. Levels are matched independently,
+and none holds more than two rows for each size. Then the gaps shrink, and the next superstep runs.
+
+Only counts by size are collected. They pace the bidding: a piece is held back if a gap about to
+shrink will suit it better than any there is. That keeps the result level with sequential best fit.
+Neighbouring pieces that fit one gap bid together, which keeps the supersteps few.
 """
 
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
-from typing import NamedTuple
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitgauge.errors import RequestError
@@ -30,16 +33,9 @@ from fitgauge.sources.small import small_frame
 
 SEQUENCE_TOKENS = 1024
 
-
-class Claim(NamedTuple):
-    """``n_gaps`` gaps from rank ``first_gap`` each take ``each`` pieces, from ``first_piece``."""
-
-    gap: int
-    first_gap: int
-    n_gaps: int
-    length: int
-    first_piece: int
-    each: int
+# A bundle is ``n_bids`` equal bids of ``tokens``. After ``skip`` tokens, a bid has ``each`` pieces
+# of a ``length``. They are the pieces of that length from rank ``first`` on.
+PARTS = "bundle long, n_bids long, tokens long, length long, each long, first long, skip long"
 
 
 def cut_into_pieces(
@@ -88,7 +84,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         if waiting[0]:
             raise RequestError(f"{waiting[0]} pieces have no length between 1 and {capacity}")
         none = small_frame(spark, "length long, rank long, sequence_id long, offset long", [])
-        seats = stored(reduce(DataFrame.union, _supersteps(waiting, capacity, scratch), none))
+        seats = stored(reduce(DataFrame.union, _supersteps(rows, waiting, capacity, scratch), none))
     seated = rows.join(seats, ["length", "rank"])
     return restored(seated, pieces.columns, sequence_id=seats.sequence_id, offset=seats["offset"])
 
@@ -96,28 +92,71 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row for each sequence of packed pieces: its ``ids``, ``doc_ids`` and ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )
     )
 
 
-def successor_sweep(waiting: Counter, gaps: Counter, capacity: int) -> Iterator[Claim]:
-    """The claims of one superstep, given the number of pieces and of gaps of each size.
+def successor_sweep(bids: DataFrame, gaps: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each gap (``sequence_id``, ``size``) with the ``bid`` that it takes, if any.
 
-    A gap of ``capacity`` is a new sequence. Pieces whose successor is the rest of a gap that was
-    claimed in this sweep wait for it, instead of settling for a looser one.
+    ``bids`` has a ``size`` and a ``bid`` of any type. As many bids are matched as can be.
     """
-    free, coming, sizes, claimed = gaps.copy(), Counter(), sorted({*gaps, capacity}), Counter()
-    free[capacity] = waiting.total()
-    for length in sorted(waiting, reverse=True):
-        unmatched = unseated = waiting[length]
+    events = gaps.unionByName(bids, allowMissingColumns=True)
+    # Odd turns are gaps, which come just before the bids of their size.
+    events = events.withColumn("turn", F.expr("-2 * size - int(bid IS NULL)"))
+    events, counts = ranked(events, ["sequence_id", "bid"], scratch, by="turn")
+    turns = sorted(counts)
+    rises = (counts[turn] if turn % 2 else -counts[turn] for turn in turns)
+    levels = zip(turns, accumulate(rises, initial=0))
+    before = F.broadcast(small_frame(scratch.spark, "turn long, before long", levels))
+    level = F.expr("if(bid IS NULL, before + rank + 1, before - rank)")
+    taken = F.lead("bid").over(Window.partitionBy(level).orderBy("turn"))
+    swept = events.join(before, "turn").select("sequence_id", "size", taken.alias("bid"))
+    return swept.where("sequence_id IS NOT NULL")
+
+
+def _supersteps(
+    pieces: DataFrame, waiting: Counter, capacity: int, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """The seats given out in each superstep: ``length``, ``rank``, ``sequence_id``, ``offset``."""
+    spark, n_sequences = scratch.spark, 0
+    gaps = small_frame(spark, "sequence_id long, size long", [])
+    while waiting:
+        bundles, n_new = _admitted(waiting, _counts_by_size(gaps), capacity)
+        parts, waiting = _reserved(bundles, waiting)
+        parts = F.broadcast(small_frame(spark, PARTS, parts))
+        new = spark.range(n_sequences, n_sequences + n_new).withColumn("size", F.lit(capacity))
+        n_sequences += n_new
+        matched = scratch.store(successor_sweep(_bids(pieces, parts), gaps.union(new), scratch))
+        filled = matched.select("sequence_id", "size", "bid.*").join(parts, ["bundle", "tokens"])
+        yield filled.withColumn("seat", F.expr("explode(sequence(0, each - 1))")).selectExpr(
+            "length",
+            "first + number * each + seat",
+            "sequence_id",
+            f"{capacity} - size + skip + seat * length",
+        )
+        shrunk = matched.selectExpr("sequence_id", "size - nvl(bid.tokens, 0) as size")
+        gaps = shrunk.where(F.col("size") >= min(waiting, default=capacity))
+
+
+def _counts_by_size(gaps: DataFrame) -> Counter:
+    return Counter(dict(gaps.groupBy("size").count().collect()))
+
+
+def _admitted(waiting: Counter, gaps: Counter, capacity: int) -> tuple[Counter, int]:
+    """The bids to make now, as tuples of (length, pieces), and the number of new sequences."""
+    free, coming, sizes, bundles = gaps.copy(), Counter(), sorted({*gaps, capacity}), Counter()
+    free[capacity], last_bid, last_rest = waiting.total(), (), None
+    for length, unmatched in sorted(waiting.items(), reverse=True):
         while unmatched:
             place = bisect_left(sizes, length)
             gap = sizes[place]
@@ -127,53 +166,39 @@ def successor_sweep(waiting: Counter, gaps: Counter, capacity: int) -> Iterator[
                 continue
             each = min(gap // length, unmatched)
             n_gaps = min(pool[gap], unmatched // each)
+            if pool is free:
+                last_bid = ((length, each),)
+            elif last_bid and gap == last_rest:
+                n_gaps = min(n_gaps, bundles[last_bid])
+                bundles[last_bid] -= n_gaps
+                last_bid = (*last_bid, (length, each))
+            else:
+                last_bid = ()
+            bundles[last_bid] += n_gaps
             pool[gap] -= n_gaps
             unmatched -= n_gaps * each
-            coming[gap - each * length] += n_gaps
-            insort(sizes, gap - each * length)
-            if pool is free:
-                unseated -= n_gaps * each
-                yield Claim(gap, claimed[gap], n_gaps, length, unseated, each)
-                claimed[gap] += n_gaps
-
-
-def _supersteps(waiting: Counter, capacity: int, scratch: Scratch) -> Iterator[DataFrame]:
-    """The seats given out in each superstep: ``length``, ``rank``, ``sequence_id``, ``offset``."""
-    spark, n_sequences, gap_counts = scratch.spark, 0, Counter()
-    gaps = small_frame(spark, "sequence_id long, size long, rank long", [])
-    while waiting:
-        claims = list(successor_sweep(waiting, gap_counts, capacity))
-        n_new = sum(claim.n_gaps for claim in claims if claim.gap == capacity)
-        new = spark.range(n_new).select(F.col("id") + n_sequences, F.lit(capacity), "id")
-        n_sequences += n_new
-        matched = _with_claims(gaps.union(new), claims)
-        seats = matched.withColumn("seat", F.expr("explode(sequence(0, each - 1))"))
-        yield seats.selectExpr(
-            "length",
-            "first_piece + (rank - first_gap) * each + seat",
-            "sequence_id",
-            f"{capacity} - size + seat * length",
-        )
-        waiting = +Counter({**waiting, **{claim.length: claim.first_piece for claim in claims}})
-        if waiting:
-            shrunk = matched.selectExpr("sequence_id", "size - nvl(each * length, 0) as size")
-            usable = shrunk.where(F.col("size") >= min(waiting))
-            gaps, gap_counts = ranked(usable, ["sequence_id"], scratch, by="size")
-
-
-def _with_claims(gaps: DataFrame, claims: list[Claim]) -> DataFrame:
-    """Each gap with the claim that covers its rank, if any.
-
-    A claim is listed under the stretches of ranks that it touches, which are as long as the average
-    claim. So a gap meets just a few, and the list is at most three times as long as the claims.
-    """
-    stretch = sum(claim.n_gaps for claim in claims) // len(claims) + 1
-    listed = (
-        (part, *claim)
-        for claim in claims
-        for part in range(claim.first_gap // stretch, (claim.first_gap + claim.n_gaps) // stretch + 1)
+            last_rest = gap - each * length
+            coming[last_rest] += n_gaps
+            insort(sizes, last_rest)
+    del bundles[()]
+    return +bundles, waiting.total() - free[capacity]
+
+
+def _reserved(bundles: Counter, waiting: Counter) -> tuple[list[tuple], Counter]:
+    """The ``PARTS`` of the bundles, which take the highest waiting ranks, and who still waits."""
+    waiting, parts = waiting.copy(), []
+    for bundle, (bid, n_bids) in enumerate(bundles.items()):
+        *skips, tokens = accumulate((length * each for length, each in bid), initial=0)
+        for (length, each), skip in zip(bid, skips):
+            waiting[length] -= n_bids * each
+            parts.append((bundle, n_bids, tokens, length, each, waiting[length], skip))
+    return parts, +waiting
+
+
+def _bids(pieces: DataFrame, parts: DataFrame) -> DataFrame:
+    """A row for the first piece of each bid."""
+    numbered = pieces.join(parts, "length").withColumn("number", F.expr("(rank - first) div each"))
+    leaders = numbered.where("skip = 0 AND rank = first + number * each")
+    return leaders.where("number BETWEEN 0 AND n_bids - 1").selectExpr(
+        "tokens AS size", "struct(bundle, number, tokens) AS bid"
     )
-    schema = ", ".join(f"{name} long" for name in ("part", *Claim._fields))
-    covers = f"size = gap and rank div {stretch} = part and rank - first_gap between 0 and n_gaps - 1"
-    table = F.broadcast(small_frame(gaps.sparkSession, schema, listed))
-    return gaps.join(table, F.expr(covers), "left")

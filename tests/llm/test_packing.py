@@ -7,7 +7,8 @@ import pytest
 
 from fitgauge import RequestError
 from fitgauge.llm.jobs import PACKING_TOKENIZER
-from fitgauge.llm.packing import assemble_sequences, cut_into_pieces, pack
+from fitgauge.llm.packing import assemble_sequences, cut_into_pieces, pack, successor_sweep
+from fitgauge.sources.scratch import Scratch
 from fitgauge.sources.small import small_frame
 from tests.llm.corpus import bag, odd_docs, plain_ids, tokenizer_path
 
@@ -63,6 +64,23 @@ def test_it_needs_as_few_sequences_as_sequential_best_fit(spark, no_coalescing,
     assert count_sequences(rows, 1024) <= 1.001 * best_fit_decreasing(lengths, 1024)
 
 
+def test_each_bid_takes_the_tightest_gap_that_larger_ones_left(spark, no_coalescing):
+    chance = random.Random(6)
+    gaps, bids = ([chance.randint(1, 40) for _ in range(500)] for _ in range(2))
+    free, expected = sorted(gaps), Counter()
+    for bid in sorted(bids, reverse=True):
+        if free and bid <= free[-1]:
+            expected[free.pop(bisect_left(free, bid)), bid] += 1
+    expected.update((gap, None) for gap in free)
+    with Scratch(spark) as scratch:
+        matched = successor_sweep(
+            small_frame(spark, "size long, bid long", zip(bids, bids)),
+            small_frame(spark, "sequence_id long, size long", enumerate(gaps)),
+            scratch,
+        )
+        assert free and bag(matched, "size", "bid") == expected
+
+
 def test_impossible_lengths_are_refused(spark):
     with pytest.raises(RequestError, match="3 pieces"):
         pack(small_frame(spark, "length long", zip([None, 0, 5, 9])), 8)
