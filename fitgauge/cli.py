@@ -30,8 +30,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    known = find_jobs()
+def main(arguments: Sequence[str] | None = None, known: dict[str, Callable] | None = None) -> None:
+    known = known or find_jobs()
     parser = _parser(known)
     options = parser.parse_args(arguments)
     if options.job not in known:
