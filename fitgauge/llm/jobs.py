@@ -7,6 +7,7 @@ from fitgauge.llm.documents import SPACES, doc_id, whole_text
 from fitgauge.llm.importance import resample
 from fitgauge.llm.line_dedup import dedup_lines
 from fitgauge.llm.mixing import mix_sources
+from fitgauge.llm.multiset_hash import fingerprint_documents
 from fitgauge.llm.packing import cut_into_pieces, pack
 from fitgauge.llm.quality_rules import judge_documents
 from fitgauge.llm.sharding import assign_shards
@@ -71,6 +72,11 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample(_documents(spark, data_dir), target, good_share)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document a fingerprint of its paragraphs, whatever their order."""
+    return fingerprint_documents(_documents(spark, data_dir))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 16) -> DataFrame:
     """Deal the documents into shards of nearly equal bytes, keeping equal texts together."""
     sized = _documents(spark, data_dir).select(
