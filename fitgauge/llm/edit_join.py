@@ -47,41 +47,77 @@ def possibly_similar(probed: DataFrame, max_edits: int, scratch: Scratch) -> Dat
 def similar_pairs(
     strings: DataFrame, max_edits: int, scratch: Scratch, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
-    """``one``, ``other`` and ``distance`` for each pair of ``id`` whose ``text`` is within reach.
+    """``earlier``, ``later`` and ``distance`` for each pair of ``id`` whose ``text`` is in reach.
 
     ``strings`` is a stored table of distinct texts. A probe is held against at most ``max_bucket``
     strings, unless all of them match it; the limit changes no result.
     """
-    rest = strings.select(
-        F.struct(F.length("text").alias("size"), "id").alias("string"),
-        pair_parity(F.col("text")).alias("parity"),
-        F.lit(0).alias("bucket"),
-        F.lit(True).alias("indexed"),
-        "text",
+    entries = _small_buckets(strings, max_edits, max_bucket, scratch)
+    pairs = _plausible_pairs(entries.withColumn("wanted", F.lit(True)), max_edits)
+    return _verified(scratch.store(pairs.distinct()), strings, max_edits)
+
+
+def later_copies(
+    strings: DataFrame, max_edits: int, scratch: Scratch, max_bucket: int = MAX_BUCKET
+) -> DataFrame:
+    """Each distinct ``later`` of the ``similar_pairs``, found without listing the pairs.
+
+    One partner is enough, so a string's likeliest is verified first. Only where that fails are the
+    others. A family of numbered lines, each close to thousands, thus costs one pair for each.
+    """
+    entries = _small_buckets(strings, max_edits, max_bucket, scratch)
+    pairs = _plausible_pairs(entries.withColumn("wanted", F.lit(True)), max_edits)
+    likeliest = pairs.groupBy("later").agg(F.min_by("earlier", "unlikeness").alias("earlier"))
+    found = scratch.store(_verified(scratch.store(likeliest), strings, max_edits).select("later"))
+    undecided = entries.join(found, F.expr("id = later"), "left")
+    pairs = _plausible_pairs(undecided.withColumn("wanted", F.isnull("later")), max_edits)
+    more = _verified(scratch.store(pairs.distinct()), strings, max_edits)
+    return found.union(more.select("later").distinct())
+
+
+def _plausible_pairs(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Pairs that share a bucket and pass the tests of length and parity, if the later is wanted."""
+    probe, index = entries.alias("probe"), entries.where("indexed").alias("index")
+    unlikeness = "bit_count(probe.parity ^ index.parity)"
+    plausible = probe.join(index, "bucket").where(
+        f"""{unlikeness} <= {PARITY_BITS_PER_EDIT * max_edits}
+        and probe.size - index.size between int(probe.id <= index.id) and {max_edits}
+        and if(probe.id > index.id, probe.wanted, index.wanted)"""
     )
-    entries = _small_buckets(scratch.store(rest), max_edits, max_bucket, scratch)
-    index = entries.where("indexed").selectExpr("bucket", "string as shorter", "parity as known")
-    plausible = entries.join(index, "bucket").where(
-        f"bit_count(parity ^ known) <= {PARITY_BITS_PER_EDIT * max_edits}"
-        f" and shorter < string and string.size - shorter.size <= {max_edits}"
+    return plausible.selectExpr(
+        "least(probe.id, index.id) as earlier",
+        "greatest(probe.id, index.id) as later",
+        f"{unlikeness} as unlikeness",
     )
-    pairs = plausible.selectExpr("shorter.id as one", "string.id as other")
-    pairs = scratch.store(pairs.distinct())
-    for side in ("one", "other"):
+
+
+def _verified(pairs: DataFrame, strings: DataFrame, max_edits: int) -> DataFrame:
+    for side in ("earlier", "later"):
         pairs = pairs.join(strings.selectExpr(f"id as {side}", f"text as {side}_text"), side)
-    distance = bounded_edit_distance(F.col("one_text"), F.col("other_text"), max_edits)
+    distance = bounded_edit_distance(F.col("earlier_text"), F.col("later_text"), max_edits)
     within_reach = F.filter(F.array(distance), lambda edits: edits <= max_edits)
-    return pairs.select("one", "other", F.explode(within_reach).alias("distance"))
+    return pairs.select("earlier", "later", F.explode(within_reach).alias("distance"))
 
 
-def _small_buckets(rest: DataFrame, max_edits: int, max_bucket: int, scratch: Scratch) -> DataFrame:
+def _small_buckets(
+    strings: DataFrame, max_edits: int, max_bucket: int, scratch: Scratch
+) -> DataFrame:
     """Every probe of every string, in buckets that are split until they are small."""
     cut = f"named_struct('bucket', {_bucket('bucket')}, 'start', {{start}}, 'width', {{width}})"
-    settled = []
+    whole = strings.select(
+        "id",
+        F.length("text").alias("size"),
+        pair_parity(F.col("text")).alias("parity"),
+        F.lit(0).alias("bucket"),
+        F.lit(True).alias("indexed"),
+        "text",
+    )
+    rest, settled = scratch.store(whole), []
     while True:
         cuts = _with_segments(rest, max_edits, "cuts", cut).select("*", F.posexplode("cuts"))
         entries = cuts.selectExpr(
-            "string",
+            "id",
+            "size",
             "parity",
             "col.bucket",
             f"indexed and pos <= {max_edits} as indexed",

@@ -19,7 +19,8 @@ from fitgauge.llm.documents import (
     whole_text,
     with_findings,
 )
-from fitgauge.llm.edit_join import MAX_BUCKET, possibly_similar, similar_pairs, with_probes
+from fitgauge.llm.edit_join import MAX_BUCKET, later_copies, possibly_similar, with_probes
+from fitgauge.llm.ranking import ranked
 from fitgauge.sources.scratch import Scratch, stored
 
 # The band of the edit distance has to fit into one integer.
@@ -44,9 +45,11 @@ def dedup_lines(
         long_enough = lines.where(F.col("size") >= min_chars)
         suspects = possibly_similar(long_enough, max_edits, scratch)
         suspects = lines.join(suspects.hint("shuffle_hash"), "id")
-        suspects = scratch.store(_with_text(suspects, texts, scratch))
-        pairs = scratch.store(similar_pairs(suspects, max_edits, scratch, max_bucket))
-        verdicts = stored(_verdicts(lines, _later_lines(pairs, suspects)))
+        suspects = scratch.store(suspects.select("id", *KEY, "number"))
+        suspects = ranked(suspects, [*KEY, "number"], scratch).rows
+        strings = scratch.store(_with_text(suspects, texts, scratch))
+        copies = later_copies(strings, max_edits, scratch, max_bucket)
+        verdicts = stored(_verdicts(lines, suspects.join(copies, F.expr("rank = later"))))
     rows = carrying(docs, *key_columns(), F.col("text").cast("string"))
     rebuilt = with_findings(rows, verdicts, "left").select("*", F.inline(F.array(_rebuilt())))
     counts = {name: F.col(name) for name in ("n_lines", "n_exact_copies", "n_near_copies")}
@@ -63,25 +66,21 @@ def _distinct_lines(texts: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _with_text(lines: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``text`` of the lines, with their ``rank`` in the order of the corpus as ``id``."""
+
     def picked(parts: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("text", F.get(parts, line.number)))
 
-    wanted = lines.groupBy(KEY).agg(F.collect_list(F.struct("id", "number")).alias("wanted"))
+    wanted = lines.groupBy(KEY).agg(F.collect_list(F.struct("rank", "number")).alias("wanted"))
     found = with_findings(texts, scratch.store(wanted), "inner")
-    found = found.select(*KEY, F.inline(let(F.split("text", "\n"), picked)))
-    return found.select("id", F.struct(*KEY, "number").alias("place"), "text").distinct()
-
-
-def _later_lines(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    for side in ("one", "other"):
-        pairs = pairs.join(lines.selectExpr(f"id as {side}", f"place as {side}_place"), side)
-    later = "if(one_place > other_place, one, other) as id"
-    return pairs.selectExpr(later, "true as is_near_copy").distinct()
+    found = found.select(F.inline(let(F.split("text", "\n"), picked)))
+    return found.selectExpr("rank as id", "text").distinct()
 
 
 def _verdicts(lines: DataFrame, near_copies: DataFrame) -> DataFrame:
     """For each document, the ``numbers`` of the lines it keeps and how many near copies it has."""
-    judged = lines.join(near_copies.hint("shuffle_hash"), "id", "left")
+    marks = near_copies.select("id", F.lit(True).alias("is_near_copy"))
+    judged = lines.join(marks.hint("shuffle_hash"), "id", "left")
     return judged.groupBy(KEY).agg(
         F.collect_list(F.when(F.isnull("is_near_copy"), F.col("number"))).alias("numbers"),
         F.count("is_near_copy").alias("n_near"),

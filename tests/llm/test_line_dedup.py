@@ -81,7 +81,9 @@ def test_the_join_finds_every_pair(spark, max_edits, max_bucket):
     with Scratch(spark) as scratch:
         strings = scratch.store(small_frame(spark, "id long, text string", enumerate(texts)))
         pairs = edit_join.similar_pairs(strings, max_edits, scratch, max_bucket).collect()
-    assert sorted((*sorted(pair[:2]), pair.distance) for pair in pairs) == [
+        copies = edit_join.later_copies(strings, max_edits, scratch).collect()
+    assert sorted(copies) == sorted({(pair.later,) for pair in pairs})
+    assert sorted(pairs) == [
         (i, j, levenshtein(one, other))
         for (i, one), (j, other) in combinations(enumerate(texts), 2)
         if within(one, other, max_edits)
