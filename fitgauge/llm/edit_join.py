@@ -24,6 +24,7 @@ from fitgauge.llm.edit_distance import (
 from fitgauge.sources.scratch import Scratch
 
 MAX_BUCKET = 2048
+FIRST_TRIES = 16
 
 # From each of these lengths on, so many neighbouring lengths share an index.
 LENGTHS_PER_INDEX = {128: 16, 64: 8, 32: 4, 16: 2}
@@ -62,13 +63,14 @@ def later_copies(
 ) -> DataFrame:
     """Each distinct ``later`` of the ``similar_pairs``, found without listing the pairs.
 
-    One partner is enough, so a string's likeliest is verified first. Only where that fails are the
-    others. A family of numbered lines, each close to thousands, thus costs one pair for each.
+    One partner is enough, so a few likely ones are verified first, and the others only where all
+    of those fail. A family of numbered lines, each close to thousands, costs a few pairs for each.
     """
     entries = _small_buckets(strings, max_edits, max_bucket, scratch)
     pairs = _plausible_pairs(entries.withColumn("wanted", F.lit(True)), max_edits)
-    likeliest = pairs.groupBy("later").agg(F.min_by("earlier", "unlikeness").alias("earlier"))
-    found = scratch.store(_verified(scratch.store(likeliest), strings, max_edits).select("later"))
+    lots = pairs.groupBy("later", F.pmod(F.hash("earlier"), F.lit(FIRST_TRIES)).alias("lot"))
+    likely = scratch.store(lots.agg(F.min_by("earlier", "unlikeness").alias("earlier")))
+    found = scratch.store(_verified(likely, strings, max_edits).select("later").distinct())
     undecided = entries.join(found, F.expr("id = later"), "left")
     pairs = _plausible_pairs(undecided.withColumn("wanted", F.isnull("later")), max_edits)
     more = _verified(scratch.store(pairs.distinct()), strings, max_edits)
