@@ -13,6 +13,7 @@ from fitgauge.execution import cached_for_training
 from fitgauge.jobs.common import (
     evaluate_many,
     evaluate_one,
+    evaluation_of,
     fit_many,
     fit_one,
     handed_back,
@@ -92,7 +93,9 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each clustering model divides the rows; a tiny or empty cluster is a warning sign."""
-    return clustering_report(spark, data_dir).select("model", "k", "cluster", "n")
+    report = clustering_report(spark, data_dir)
+    results = {name: evaluation_of(report, name) for name in MODELS}
+    return handed_back(report.select("model", "k", "cluster", "n"), results)
 
 
 def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitgauge.functions.numeric import as_double, fails, is_finite
+from fitgauge.operators.curves import curve_points
 from fitgauge.operators.features import Inputs
 
 
@@ -28,12 +29,19 @@ def label_counts(table: DataFrame, by: Sequence[str] = (), label: str = "label")
 
 
 def classes(table: DataFrame, by: Sequence[str] = (), label: str = "label") -> DataFrame:
-    """The labels numbered in ascending order. Of exactly two, the larger ``is_positive``."""
-    group = Window.partitionBy(*by)
-    index = F.row_number().over(group.orderBy("label")) - 1
-    is_positive = (index == 1) & (F.count("*").over(group) == 2)
-    return label_counts(table, by, label).select(
-        *by, index.alias("class_index"), "label", "n_rows", is_positive.alias("is_positive")
+    """The labels numbered in ascending order. Of exactly two, the larger ``is_positive``.
+
+    They are numbered as the points of a curve are, since a column may turn out to hold millions.
+    """
+    counts = label_counts(table, by, label)
+    smallest_first = counts.selectExpr("*", "0 - label AS score", "true AS is_positive")
+    points = curve_points(smallest_first, by, numbered=True, weight="n_rows")
+    return points.where("point_index > 0").select(
+        *by,
+        F.expr("int(point_index - 1) AS class_index"),
+        F.expr("0 - threshold AS label"),
+        F.expr("positives AS n_rows"),
+        F.expr("point_index = 2 AND tp = n_positive AS is_positive"),
     )
 
 
