@@ -55,6 +55,15 @@ def test_the_decisions_of_every_stage_take_effect(spark, folder):
     assert dict(tables[5].groupBy("doc_id").sum("length").collect()) == n_tokens
 
 
+def test_later_stages_cope_with_rows_that_the_first_would_have_dropped(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", "1 AS id")
+    cleaned = corpus_pipeline.remove_repeated_lines(spark, docs, folder)
+    blank = bag(cleaned.where("doc_id IN (20, 21)"), "text", "n_chars")
+    assert cleaned.dtypes == docs.dtypes and blank == Counter([(None, None), ("", 0)])
+    mixed = corpus_pipeline.rebalance_sources(spark, docs, folder)
+    assert mixed.dtypes == docs.dtypes and mixed.count() == len(mixed.collect()) > 0
+
+
 def test_an_empty_table_passes_through(spark, empty_table, tmp_path):
     tokenizer_path(jobs.PACKING_TOKENIZER)
     empty_table.write.parquet(str(tmp_path / "documents.parquet"))
