@@ -4,7 +4,9 @@ A column of ids is binary: unsigned 32-bit little-endian integers, ready for ``n
 """
 
 import os
+from functools import partial
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -46,41 +48,51 @@ class Encoder:
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int = END_ID):
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        chunks = _chunks(pa.array([PROBE]), at_words=True)[0].to_pylist()
-        whole, *parts = (_ids(tokenizer, text) for text in (PROBE.encode(), *chunks))
-        self.cuts_at_words = whole == list(chain(*parts))
         self.end_id = end_id
-        # A worker keeps its copy of a broadcast from task to task, and with it the chunks it knows.
-        self._shared = spark.sparkContext.broadcast((tokenizer, []))
+        self._shared = spark.sparkContext.broadcast({"definition": Path(path).read_bytes()})
+
+    @property
+    def memory(self) -> "_ChunkMemory":
+        """A worker keeps its copy of a broadcast from task to task, so its memory is put there."""
+        shared = self._shared.value
+        if "memory" not in shared:
+            shared["memory"] = _ChunkMemory(Tokenizer.from_buffer(shared["definition"]))
+        return shared["memory"]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, each followed by the end id, and the bounds of each text."""
-        chunks, text_bounds = _chunks(texts, self.cuts_at_words)
+        chunks, text_bounds = _chunks(texts, self.memory.cuts_at_words)
         coded = chunks.dictionary_encode()
-        data, chunk_bounds = raw_bytes(self._ids_of(coded.dictionary).take(coded.indices))
+        data, chunk_bounds = raw_bytes(self.memory.ids_of(coded.dictionary).take(coded.indices))
         bounds = chunk_bounds[text_bounds] // ID_TYPE.itemsize
         ids = np.insert(data.view(ID_TYPE), bounds[1:], self.end_id)
         return ids, bounds + np.arange(len(bounds))
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        tokenizer, remembered = self._shared.value
-        if sum(part.nbytes for part in remembered) > MAX_REMEMBERED_BYTES:
-            remembered.clear()
-        known = pa.Table.from_batches(remembered or [self._encoded([])])
+
+class _ChunkMemory:
+    """A tokenizer, and the ids of the chunks that it has encoded."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        chunks = _chunks(pa.array([PROBE]), at_words=True)[0].to_pylist()
+        whole, *parts = (_ids(tokenizer, text) for text in (PROBE.encode(), *chunks))
+        self.cuts_at_words = whole == list(chain(*parts))
+        separator = _ids(tokenizer, SEPARATOR) if self.cuts_at_words else []
+        self._encoded = partial(_encoded, tokenizer, separator=separator)
+        self._parts = [self._encoded([])]
+
+    def ids_of(self, distinct: pa.Array) -> pa.Array:
+        if sum(part.nbytes for part in self._parts) > MAX_REMEMBERED_BYTES:
+            del self._parts[1:]
+        known = pa.Table.from_batches(self._parts)
         known = known.filter(pc.is_in(known["chunk"], distinct))
         new = distinct.filter(pc.invert(pc.is_in(distinct, known["chunk"])))
         if len(new):
-            remembered.append(self._encoded(new.to_numpy(zero_copy_only=False).tolist()))
-            known = pa.concat_tables([known, pa.table(remembered[-1])])
+            self._parts.append(self._encoded(new.to_numpy(zero_copy_only=False).tolist()))
+            known = pa.concat_tables([known, pa.table(self._parts[-1])])
         return known["ids"].take(pc.index_in(distinct, known["chunk"])).combine_chunks()
 
-    def _encoded(self, chunks: list[bytes]) -> pa.RecordBatch:
-        tokenizer, _ = self._shared.value
-        return _encoded(tokenizer, chunks, _ids(tokenizer, SEPARATOR) if self.cuts_at_words else [])
-
 
 def _chunks(texts: pa.Array, at_words: bool) -> tuple[pa.Array, np.ndarray]:
     """The chunks of the texts, and the bounds of each text among them.

@@ -45,7 +45,7 @@ def test_the_layout_of_words_and_escapes():
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, STORAGE_TOKENIZER])
 def test_encoding_by_chunks_gives_the_ids_of_whole_texts(spark, name):
     encoder, whole = Encoder(spark, tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
-    assert encoder.cuts_at_words
+    assert encoder.memory.cuts_at_words
 
     @EXAMPLES
     @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=40).map("".join), min_size=3))
