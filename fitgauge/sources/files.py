@@ -47,6 +47,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def set_local_work_folder(folder: str) -> None:
     """Name the folder for single-machine sessions that leave ``spark.checkpoint.dir`` unset."""
     _local_defaults[CHECKPOINT_SETTING] = folder
@@ -54,9 +58,8 @@ def set_local_work_folder(folder: str) -> None:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder and context.master.split("[")[0] == "local":
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder and is_single_machine(spark):
         folder = _local_defaults.get(CHECKPOINT_SETTING)
     if not folder:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")

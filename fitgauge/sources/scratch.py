@@ -11,6 +11,8 @@ from fitgauge.sources import files
 # Nothing reads the shuffles behind a table once it is stored, so their disk is given back at once.
 WRITE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+MAX_IDLE_HEAP_SHARE = 0.6
+
 
 class Scratch:
     """A new folder under ``spark.checkpoint.dir``, removed when the application ends.
@@ -41,9 +43,23 @@ class Scratch:
         path = self.new_path()
         with under_settings(table, WRITE_SETTINGS) as rows:
             rows.write.parquet(path)
+        _release_finished_plans(self.spark)
         return self.spark.read.schema(table.schema).parquet(path)
 
 
 def stored(table: DataFrame) -> DataFrame:
     """``table`` computed once and kept on shared storage until the application ends."""
     return Scratch(table.sparkSession).store(table)
+
+
+def _release_finished_plans(spark: SparkSession) -> None:
+    """Collect garbage in the JVM that plans the queries, if its heap has grown large.
+
+    Spark drops a finished query's broadcasts only after a collection, which by default it starts
+    every half hour. A long chain of short steps would grow the heap to its limit well before that.
+    On a single machine the tasks share this heap and need it large.
+    """
+    runtime = spark._jvm.java.lang.Runtime.getRuntime()
+    is_large = runtime.totalMemory() > MAX_IDLE_HEAP_SHARE * runtime.maxMemory()
+    if is_large and not files.is_single_machine(spark):
+        runtime.gc()
