@@ -4,9 +4,13 @@ Two bag-of-n-grams models over hashed words and word pairs are counted, one on t
 all documents. A document's weight is the ratio of its probabilities under them, and the ``k``
 largest log weights after adding Gumbel noise are a weighted sample without replacement (Xie et al.,
 "Data selection for language models via importance resampling", 2023).
+
+A few insults hardly move that ratio in a text that is otherwise like the target. So examples of
+what to avoid get a model of their own, and the texts that it explains better are never drawn.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,61 +29,107 @@ N_BUCKETS = 1 << 18
 # The target model starts from this many occurrences in each bucket, at the rate of the raw text.
 PRIOR_COUNT = 16.0
 
+# A word marks the texts to avoid only if it is so many times as common there as in the target.
+MIN_MARKER_LIFT = 10.0
+
 MAX_BROADCAST_IDS = 2_000_000
 
 
+class Counts(NamedTuple):
+    """For each bucket: its words and pairs, its words alone, and the texts with such a word."""
+
+    raw: np.ndarray
+    target: np.ndarray
+    target_words: np.ndarray
+    target_texts: np.ndarray
+    avoid_words: np.ndarray
+    avoid_texts: np.ndarray
+
+
 def resample(
     docs: DataFrame,
     target_ids: DataFrame,
     share: float,
     n_buckets: int = N_BUCKETS,
     seed: int = 42,
+    avoid_ids: DataFrame | None = None,
 ) -> DataFrame:
-    """``doc_id``, ``log_weight``, ``rank`` (the order of drawing) and ``kept`` for every row.
+    """``doc_id``, ``log_weight``, ``avoided``, ``rank`` (in drawing) and ``kept`` for every row.
 
-    ``target_ids`` lists the ``doc_id`` of the documents to resemble; null, unknown and repeated
-    ids do no harm. Exactly ``round(share * rows)`` rows are kept, so equal rows may fall on both
-    sides of the last place. A text without words has log weight 0. So have all texts if the target
-    has no words, which makes the sample uniform.
+    ``target_ids`` lists the ``doc_id`` of the documents to resemble, and ``avoid_ids`` of those not
+    to. Null, unknown and repeated ids do no harm, and an id in both lists counts as one to avoid.
+    Rows that are ``avoided`` rank last. Of the others exactly ``round(share * rows)`` are kept, so
+    equal rows may fall on both sides of the last place. A text without words has log weight 0 and
+    is not avoided. That holds for all texts if the target has no words: the sample is then uniform.
     """
     if not 0 <= share <= 1:
         raise RequestError("the share to keep must lie between 0 and 1")
-    weighted = _log_weights(docs, log_ratios(docs, target_ids, n_buckets))
+    weighted = _weighed(docs, count_features(docs, target_ids, avoid_ids, n_buckets))
     gumbel = -F.log(-F.log(uniform(F.lit("gumbel"), F.lit(seed), F.col("doc_hash"))))
     order = [(F.col("log_weight") + gumbel).desc(), *KEY]
     with Scratch(docs.sparkSession) as scratch:
-        drawn, counts = ranked(scratch.store(weighted), order, Scratch(docs.sparkSession))
-    kept = F.col("rank") < round(share * counts.total())
-    return drawn.select("doc_id", "log_weight", "rank", kept.alias("kept"))
+        drawn, sizes = ranked(scratch.store(weighted), order, Scratch(docs.sparkSession), "avoided")
+    n_eligible = sizes[False]
+    rank = F.col("rank") + F.when(F.col("avoided"), n_eligible).otherwise(0)
+    kept = rank < round(share * n_eligible)
+    return drawn.select("doc_id", "log_weight", "avoided", rank.alias("rank"), kept.alias("kept"))
 
 
-def log_ratios(docs: DataFrame, target_ids: DataFrame, n_buckets: int = N_BUCKETS) -> np.ndarray:
-    """For each bucket, the log of its probability in the target over that in all documents."""
+def count_features(
+    docs: DataFrame, target_ids: DataFrame, avoid_ids: DataFrame | None, n_buckets: int
+) -> Counts:
+    """The counts behind all three models, from one pass over the texts."""
 
-    def count_features(batches: Batches) -> Batches:
-        raw, target = np.zeros((2, n_buckets), np.int64)
+    def count(batches: Batches) -> Batches:
+        sums = Counts(*np.zeros((len(Counts._fields), n_buckets), np.int64))
         for batch in small_batches(batches):
-            is_target = batch["is_target"].is_valid().to_numpy(zero_copy_only=False)
-            for row, bucket in hashed_features(batch["text"], n_buckets):
-                raw += np.bincount(bucket, minlength=n_buckets)
-                target += np.bincount(bucket[is_target[row]], minlength=n_buckets)
-        seen = np.flatnonzero(raw)
-        yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
+            _add_batch(sums, batch)
+        seen = np.flatnonzero(sums.raw)
+        yield pa.record_batch([seen, *(part[seen] for part in sums)], ["bucket", *Counts._fields])
 
+    listed = target_ids.select(doc_id(), F.lit(True).alias("is_target"))
+    if avoid_ids is not None:
+        listed = listed.union(avoid_ids.select(doc_id(), F.lit(False)))
     with Scratch(docs.sparkSession) as scratch:
-        ids = scratch.store(target_ids.select(doc_id(), F.lit(True).alias("is_target")).distinct())
+        ids = scratch.store(listed.groupBy("doc_id").agg(F.every("is_target").alias("is_target")))
         if ids.count() <= MAX_BROADCAST_IDS:
             ids = F.broadcast(ids)
         marked = docs.select(doc_id(), whole_text()).join(ids, "doc_id", "left")
-        counts = map_batches(marked, count_features, "bucket long, raw long, target long")
-        totals = counts.groupBy("bucket").sum("raw", "target").toArrow()
-    buckets, raw, target = (column.to_numpy() for column in totals.columns)
-    ratios = np.zeros(n_buckets)
-    expected = raw * (target.sum() / max(raw.sum(), 1))
-    ratios[buckets] = np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT))
-    if len(buckets):
-        ratios -= np.log(np.average(np.exp(ratios[buckets]), weights=raw))
-    return ratios
+        schema = ", ".join(f"{name} long" for name in ("bucket", *Counts._fields))
+        totals = map_batches(marked, count, schema).groupBy("bucket").sum(*Counts._fields).toArrow()
+    buckets, *columns = (column.to_numpy() for column in totals.columns)
+    counts = np.zeros((len(columns), n_buckets), np.int64)
+    counts[:, buckets] = columns
+    return Counts(*counts)
+
+
+def log_ratios(counts: Counts) -> np.ndarray:
+    """For each bucket, the log of its probability in the target over that in all documents."""
+    if not counts.target.any():
+        return np.zeros(len(counts.raw))
+    expected = counts.raw * (counts.target.sum() / counts.raw.sum())
+    ratios = (counts.target + PRIOR_COUNT) / (expected + PRIOR_COUNT)
+    return np.log(ratios / np.average(ratios, weights=counts.raw))
+
+
+def avoidance_log_odds(counts: Counts) -> tuple[float, np.ndarray]:
+    """The log odds that a text is one to avoid: before it is read, and what each word adds.
+
+    The two word models differ only in the marker words and in the mass that these leave to the
+    rest. Chance differences in all other words would add up over a text and drown the markers. The
+    odds start no higher than even, so no text is avoided without a marker.
+    """
+    is_marker = _marker_words(counts.avoid_texts, counts.target_texts)
+    if not is_marker.any():
+        return 0.0, np.zeros(len(is_marker))
+
+    def log_model(words: np.ndarray) -> np.ndarray:
+        rest = words[~is_marker].sum() + 0.5
+        smoothed = np.where(is_marker, words + 0.5, rest)
+        return np.log(smoothed / (smoothed[is_marker].sum() + rest))
+
+    prior = min(np.log(counts.avoid_words.sum() / counts.target_words.sum()), 0.0)
+    return prior, log_model(counts.avoid_words) - log_model(counts.target_words)
 
 
 def hashed_features(texts: pa.Array, n_buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -92,14 +142,55 @@ def hashed_features(texts: pa.Array, n_buckets: int) -> Iterator[tuple[np.ndarra
     yield row[1:][paired], (gram_hashes(hashes, 2)[paired] % n_buckets).view(np.int64)
 
 
-def _log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+def _add_batch(sums: Counts, batch: pa.RecordBatch) -> None:
+    n_buckets = len(sums.raw)
+    is_target = batch["is_target"].fill_null(False).to_numpy(zero_copy_only=False)
+    is_avoided = ~batch["is_target"].fill_null(True).to_numpy(zero_copy_only=False)
+    words, pairs = hashed_features(batch["text"], n_buckets)
+    for row, bucket in words, pairs:
+        np.add.at(sums.raw, bucket, 1)
+        np.add.at(sums.target, bucket[is_target[row]], 1)
+    row, bucket = words
+    for chosen, occurrences, texts in (
+        (is_target[row], sums.target_words, sums.target_texts),
+        (is_avoided[row], sums.avoid_words, sums.avoid_texts),
+    ):
+        np.add.at(occurrences, bucket[chosen], 1)
+        np.add.at(texts, np.unique(row[chosen] * n_buckets + bucket[chosen]) % n_buckets, 1)
+
+
+def _marker_words(avoid: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Which buckets lean to the texts to avoid by more than chance would give any one of them.
+
+    Texts are counted, not occurrences, so one text cannot make a marker by repeating a word. The
+    test is a binomial likelihood ratio, which must exceed the number of buckets in use.
+    """
+    if not (avoid.any() and target.any()):
+        return np.zeros(len(avoid), bool)
+    both = avoid + target
+
+    def surprise(side: np.ndarray) -> np.ndarray:
+        expected = np.maximum(both, 1) * (side.sum() / both.sum())
+        return side * np.log(np.maximum(side, 1) / expected)
+
+    leans = avoid / avoid.sum() > MIN_MARKER_LIFT * (target + 0.5) / target.sum()
+    return leans & (surprise(avoid) + surprise(target) > np.log(np.count_nonzero(both)))
+
+
+def _weighed(docs: DataFrame, counts: Counts) -> DataFrame:
+    ratios, (prior, evidence) = log_ratios(counts), avoidance_log_odds(counts)
+
     def weigh(batches: Batches) -> Batches:
         for batch in small_batches(batches):
-            totals = np.zeros(len(batch))
-            for row, bucket in hashed_features(batch["text"], len(ratios)):
-                totals += np.bincount(row, ratios[bucket], len(batch))
-            yield batch.drop_columns("text").append_column("log_weight", pa.array(totals))
+            words, pairs = hashed_features(batch["text"], len(ratios))
+            weights, odds = np.zeros(len(batch)), np.full(len(batch), prior)
+            for row, bucket in words, pairs:
+                weights += np.bincount(row, ratios[bucket], len(batch))
+            row, bucket = words
+            odds += np.bincount(row, evidence[bucket], len(batch))
+            keys = batch.drop_columns("text").append_column("log_weight", pa.array(weights))
+            yield keys.append_column("avoided", pa.array(odds > 0))
 
     texts = docs.select(*key_columns(), doc_id(), whole_text())
-    schema = "doc_order long, doc_hash long, doc_id long, log_weight double"
+    schema = "doc_order long, doc_hash long, doc_id long, log_weight double, avoided boolean"
     return map_batches(texts, weigh, schema)

@@ -63,13 +63,19 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the documents that resemble those which ``labels`` calls good and not toxic.
 
-    As large a share is kept as is good among the labelled; without labels, everything.
+    Those that resemble the toxic ones are never drawn. Only toxic examples that are otherwise good
+    teach this, so that they differ from the target in nothing else. Of the rest, as large a share
+    is kept as is good among the labels that are not toxic; without labels, everything.
     """
     labels = read_table(spark, data_dir, "labels")
-    is_good = F.col("quality") == 1
-    good_share = labels.agg(F.coalesce(F.avg(is_good.cast("double")), F.lit(1.0))).first()[0]
-    target = labels.where(is_good & ~F.col("toxic").eqNullSafe(1))
-    return resample(_documents(spark, data_dir), target, good_share)
+    is_good, is_toxic = F.col("quality") == 1, F.col("toxic").eqNullSafe(1)
+    good_share = F.coalesce(F.avg(is_good.cast("double")), F.lit(1.0))
+    return resample(
+        _documents(spark, data_dir),
+        target_ids=labels.where(is_good & ~is_toxic),
+        share=labels.where(~is_toxic).agg(good_share).first()[0],
+        avoid_ids=labels.where(is_good & is_toxic),
+    )
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

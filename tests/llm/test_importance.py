@@ -41,9 +41,30 @@ def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     assert (result[result.kept].doc_id % 2 == 0).mean() == pytest.approx(0.75, abs=0.04)
 
 
-@pytest.mark.parametrize("target", [[1, 2, 3, 40], []])
-def test_odd_documents(spark, odd_table, small_batches, target):
-    result, n = resample(odd_table, ids(spark, target), 0.4), len(odd_docs())
+def test_texts_with_a_word_of_the_examples_to_avoid_are_never_drawn(spark):
+    # "rude" is made up for the test and stands for an insult.
+    text = "concat(repeat('plain words ', 20), 'n', id, if(id % 5 = 0, ' rude', '')) AS text"
+    docs = spark.range(1000).selectExpr("id AS doc_id", text)
+    known = docs.where("doc_id < 200")
+    result = frame(resample(docs, known, 0.5, avoid_ids=known.where("doc_id % 5 = 0")), "rank")
+    assert list(result["rank"]) == list(range(1000))
+    assert list(result.avoided) == list(result.doc_id % 5 == 0) == [False] * 800 + [True] * 200
+    assert list(result.kept) == [True] * 400 + [False] * 600
+
+
+def test_one_example_cannot_make_a_marker_by_repeating_a_word(spark):
+    text = "concat('plain words n', id, if(id IN (0, 999), repeat(' apple', 500), '')) AS text"
+    docs = spark.range(1000).selectExpr("id AS doc_id", text)
+    known = docs.where("doc_id < 200")
+    assert frame(resample(docs, known, 1.0, avoid_ids=known.where("doc_id % 5 = 0"))).kept.all()
+
+
+@pytest.mark.parametrize(
+    "target, avoid", [([1, 2, 3, 40], []), ([], []), ([1, 2, 40], [2, 3, 3, 20, None]), ([], [1])]
+)
+def test_odd_documents(spark, odd_table, small_batches, target, avoid):
+    result = resample(odd_table, ids(spark, target), 0.4, avoid_ids=ids(spark, avoid))
+    n = len(odd_docs())
     assert bag(result, "doc_id") == Counter((doc.doc_id,) for doc in odd_docs())
     assert by_key(result.select("rank", "kept")) == {i: i < round(0.4 * n) for i in range(n)}
     weightless = result.where("doc_id IN (20, 21, 22)") if target else result
@@ -56,9 +77,11 @@ def test_held_out_labels_are_predicted(spark, tables_named, tmp_path):
     labels.where("doc_id % 2 = 0").write.parquet(str(tmp_path / "labels.parquet"))
     read_table(spark, folder, "documents").write.parquet(str(tmp_path / "documents.parquet"))
     result = jobs.importance_sample(spark, str(tmp_path))
-    held_out = frame(result.join(labels.where("doc_id % 2 = 1 AND toxic = 0"), "doc_id"))
-    kept = held_out.groupby("quality").kept.mean()
+    held_out = frame(result.join(labels.where("doc_id % 2 = 1"), "doc_id"))
+    kept = held_out[held_out.toxic == 0].groupby("quality").kept.mean()
+    avoided = held_out.groupby("toxic").avoided.mean()
     assert kept[1] > 0.95 and kept[0] < 0.35
+    assert avoided[1] > 0.75 and avoided[0] < 0.01
 
 
 def test_no_documents(spark, empty_table):
