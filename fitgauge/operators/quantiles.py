@@ -2,15 +2,20 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from fitgauge.execution import task_slots
+from fitgauge.execution import Batches, map_batches
 from fitgauge.functions import algebra
 
 # A returned quantile is a stored value whose rank is off by at most n / SKETCH_ACCURACY.
 SKETCH_ACCURACY = 4_000
-SKETCHES_PER_TASK_SLOT = 4
+
+# The sketches of a group are merged by up to so many tasks.
+LANES = 64
 
 
 def group_quantiles(
@@ -18,13 +23,31 @@ def group_quantiles(
 ) -> DataFrame:
     """``n_rows`` and ``quantiles``, an array with the quantile of ``value`` at each share.
 
-    Only sketches are shuffled. Their number per group follows the size of the cluster, not the
-    number of input files, so merging those of one group stays a small task.
+    Null values are left out, and with them a group that has no others. The scan keeps all its
+    tasks and shuffles only sketches. These are merged in two steps, each with half of the allowed
+    error: into evenly spaced quantiles for each group and lane, and then across a group's lanes.
     """
-    tasks = SKETCHES_PER_TASK_SLOT * task_slots(table.sparkSession)
-    quantiles = F.percentile_approx(value, F.expr(algebra.numbers(shares)), SKETCH_ACCURACY)
-    groups = table.coalesce(tasks).groupBy(*by)
-    return groups.agg(F.count("*").alias("n_rows"), quantiles.alias("quantiles"))
+    wanted = np.array(shares, float)
+
+    def merge_lanes(batches: Batches) -> Batches:
+        for batch in batches:
+            merged = [_pooled_quantiles(lanes.values, wanted) for lanes in batch["_lanes"]]
+            quantiles = pa.array(merged, pa.list_(pa.float64()))
+            yield batch.drop_columns("_lanes").append_column("quantiles", quantiles)
+
+    grid = F.expr(algebra.numbers(np.linspace(0, 1, SKETCH_ACCURACY + 1)))
+    points = F.percentile_approx(F.col(value).cast("double"), grid, 2 * SKETCH_ACCURACY)
+    groups = (
+        table.where(F.col(value).isNotNull())
+        .withColumn("_lane", F.spark_partition_id() % LANES)
+        .groupBy(*by, "_lane")
+        .agg(F.count("*").alias("_n"), points.alias("_points"))
+        .groupBy(*by)
+        .agg(F.sum("_n").alias("n_rows"), F.collect_list(F.struct("_n", "_points")).alias("_lanes"))
+        .where("n_rows > 0")
+    )
+    schema = StructType([*groups.schema[:-1], StructField("quantiles", ArrayType(DoubleType()))])
+    return map_batches(groups, merge_lanes, schema)
 
 
 def with_place(table: DataFrame, value: str, cuts: str, max_cuts: int) -> DataFrame:
@@ -39,3 +62,13 @@ def with_place(table: DataFrame, value: str, cuts: str, max_cuts: int) -> DataFr
         advanced = f"if(get({cuts}, place + {step - 1}) <= {value}, place + {step}, place)"
         table = table.withColumn("place", F.expr(advanced))
     return table
+
+
+def _pooled_quantiles(lanes: pa.StructArray, shares: np.ndarray) -> np.ndarray:
+    """Each point of a lane stands for the rows that are nearer to it in rank than to any other."""
+    sizes, points = lanes.field("_n").to_numpy(), lanes.field("_points").flatten().to_numpy()
+    reach = np.r_[0.5, np.ones(SKETCH_ACCURACY - 1), 0.5] / SKETCH_ACCURACY
+    order = points.argsort()
+    ranks = np.outer(sizes, reach).ravel()[order].cumsum()
+    middle_of_row = np.ceil(shares * sizes.sum()) - 0.5
+    return points[order[ranks[:-1].searchsorted(middle_of_row)]]
