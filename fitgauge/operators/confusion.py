@@ -1,15 +1,16 @@
 """Confusion matrices and the rates that follow from them.
 
-Scored rows are counted into cells before the shuffle. Everything else, windows included, works on
-those cells, of which a model with k classes has at most k².
+Scored rows are counted into cells before the shuffle, and everything else is aggregated from those
+cells. No task has to hold all cells or classes of a model, even one that logged a different
+prediction in every row.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitgauge.functions.numeric import as_double, finite_or_null, is_finite
+from fitgauge.functions.numeric import all_of, as_double, finite_or_null, is_finite
 from fitgauge.functions.rates import rate, rates
 from fitgauge.operators.lookup import GroupLookup
 
@@ -55,33 +56,34 @@ def binary_confusion(
     A label counts towards the largest even in a row that has no prediction.
     """
     pair = as_double(label).alias("label"), finite_or_null(prediction).alias("prediction")
-    cells = (
-        scored.where(is_finite(label))
-        .groupBy(*by, *pair)
-        .agg(F.count("*").alias("n"))
-        .withColumn("positive_label", F.max("label").over(Window.partitionBy(*by)))
-        .where("prediction IS NOT NULL")
+    cells = scored.where(is_finite(label)).groupBy(*by, *pair).agg(F.count("*").alias("n"))
+    classes = _credits(cells, by).groupBy(*by, "label").agg(*_sums("tp", "fp", "fn", "labelled"))
+    largest = F.when(F.col("labelled") > 0, F.col("label"))
+    groups = classes.groupBy(*by).agg(
+        F.max(largest).alias("positive_label"),
+        *(F.max_by(count, largest).alias(count) for count in ("tp", "fp", "fn")),
+        F.expr("sum(tp + fn) AS _n_rows"),
     )
-    return binary_counts(cells, [*by, "positive_label"], F.col("positive_label"))
+    return _with_true_negatives(groups.where("_n_rows > 0"))
 
 
 def class_tallies(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``tp``, ``fp`` and ``fn`` for each class seen as a label or as a prediction."""
-    credits = """inline(array(
-        named_struct('label', label, 'tp', hits, 'fp', 0L, 'fn', n - hits),
-        named_struct('label', prediction, 'tp', 0L, 'fp', n - hits, 'fn', 0L)))"""
-    return (
-        cells.withColumn("hits", F.expr("if(label = prediction, n, 0L)"))
-        .select(*by, F.expr(credits))
-        .groupBy(*by, "label")
-        .agg(*(F.sum(count).alias(count) for count in ("tp", "fp", "fn")))
-    )
+    return _credits(cells, by).groupBy(*by, "label").agg(*_sums("tp", "fp", "fn"))
 
 
 def class_counts(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One-vs-rest ``tp``, ``fp``, ``fn`` and ``tn`` for each class."""
-    n_rows = F.expr("sum(tp + fn)").over(Window.partitionBy(*by))
-    return class_tallies(cells, by).withColumn("tn", n_rows - F.expr("tp + fp + fn"))
+    """One-vs-rest ``tp``, ``fp``, ``fn`` and ``tn`` for each class.
+
+    The groups' totals come from the same shuffled cells. Spark broadcasts them if they are few.
+    """
+    tallies = class_tallies(cells, by)
+    keys = {name: f"_of_{name}" for name in by}
+    totals = cells.groupBy(*by).agg(F.sum("n").alias("_n_rows")).withColumnsRenamed(keys)
+    if not by:
+        return _with_true_negatives(tallies.withColumn("_n_rows", totals.scalar()))
+    same_group = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in keys.items())
+    return _with_true_negatives(tallies.join(totals, same_group, "left").drop(*keys.values()))
 
 
 def with_rates(counts: DataFrame) -> DataFrame:
@@ -114,5 +116,23 @@ def multiclass_summary(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _credits(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """What each cell adds to the class of its label and to that of its prediction."""
+    credits = """inline(array(
+        named_struct('label', label, 'tp', hits, 'fp', 0L, 'fn', misses, 'labelled', n),
+        named_struct('label', prediction, 'tp', 0L, 'fp', misses, 'fn', 0L, 'labelled', 0L)))"""
+    outcomes = {"hits": "if(label = prediction, n, 0L)", "misses": "if(label != prediction, n, 0L)"}
+    judged = cells.withColumns({name: F.expr(rows) for name, rows in outcomes.items()})
+    return judged.select(*by, F.expr(credits))
+
+
+def _with_true_negatives(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("tn", F.expr("_n_rows - tp - fp - fn")).drop("_n_rows")
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
 def _rows_where(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))

@@ -38,6 +38,13 @@ def test_metrics_aggregate_before_their_only_shuffle(spark, data_dir, job):
     assert plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("job", [score_logs.binary_rates, score_logs.per_class_rates])
+def test_rates_scan_once_and_never_gather_a_model_in_one_task(spark, data_dir, job):
+    plan = physical_plan(job(spark, data_dir))
+    assert plan.count("FileScan") == 1
+    assert not re.search("Window|SinglePartition|SortMergeJoin|NestedLoop", plan)
+
+
 def test_a_report_applies_the_model_once_per_row(spark, data_dir):
     table = read_table(spark, data_dir, "multiclass_samples")
     model = STANDARD_EXPERIMENTS["tree_multiclass"].fit(table)

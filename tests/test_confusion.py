@@ -48,6 +48,28 @@ def test_the_positive_label_may_occur_only_without_a_prediction(spark):
     assert tuple(counts.first()) == (0, 0, 0, 1)
 
 
+@pytest.mark.parametrize(
+    "pairs, expected",
+    [
+        ([(1.0, 1.0), (2.0, None), (INF, 1.0)], [(2, 0, 0, 0, 1)]),
+        ([(0.0, 7.0), (1.0, 7.0), (1.0, 1.0), (0.0, 1.0), (1.0, NAN)], [(1, 1, 1, 1, 1)]),
+        ([(-0.0, 0.0), (-1.0, -0.0)], [(0, 1, 1, 0, 0)]),
+        ([(1.0, None)], []),
+        ([], []),
+    ],
+)
+def test_the_largest_label_is_positive_whatever_is_predicted(spark, pairs, expected):
+    assert confusion.binary_confusion(scored(spark, pairs)).collect() == expected
+
+
+def test_each_group_has_its_own_true_negatives_and_null_is_a_group(spark):
+    rows = [(None, 0.0, 0.0), (None, 1.0, 1.0), (None, 1.0, 1.0), ("a", 0.0, 0.0)]
+    table = small_frame(spark, "model string, label double, prediction double", rows)
+    counts = confusion.class_counts(confusion.confusion_cells(table, ["model"]), ["model"])
+    found = by_key(counts.select("model", "label", "tn"))
+    assert found == {(None, 0): 2, (None, 1): 1, ("a", 0): 0}
+
+
 def test_one_vs_rest_counts_sum_all_matching_cells(spark):
     counts = confusion.class_counts(confusion.confusion_cells(from_matrix(spark, THREE_CLASSES)))
     assert sorted(counts.collect()) == [(0, 5, 4, 3, 13), (1, 6, 3, 4, 12), (2, 4, 3, 3, 15)]
