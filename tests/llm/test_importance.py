@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from fitgauge.llm import jobs
+from fitgauge.llm import importance, jobs
 from fitgauge.llm.importance import PRIOR_COUNT, resample
 from fitgauge.sources.small import small_frame
 from fitgauge.sources.tables import read_table
@@ -71,6 +71,17 @@ def test_odd_documents(spark, odd_table, small_batches, target, avoid):
     assert set(bag(weightless, "log_weight")) == {(0,)}
 
 
+def test_ids_too_many_to_broadcast_give_the_same_sample(spark, odd_table, configure, monkeypatch):
+    def sample():
+        result = resample(odd_table, ids(spark, [1, 2, 40]), 0.4, avoid_ids=ids(spark, [3, None]))
+        return bag(result, *result.columns)
+
+    expected = sample()
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(importance, "MAX_BROADCAST_IDS", 0)
+    assert sample() == expected
+
+
 def test_held_out_labels_are_predicted(spark, tables_named, tmp_path):
     folder = tables_named("sf0.1")
     labels = read_table(spark, folder, "labels")
