@@ -19,10 +19,8 @@ def first_deliveries(
     Keys are remembered for good, which is exact but grows with the stream. If the source limits
     how long after the first a copy can come, ``forget_after="10 days"`` bounds the state. That
     clock runs on arrival time, so rows that are merely late are never dropped.
-
-    Spark sends all copies of a key to one task, so each task first drops the copies it holds.
     """
-    thinned = map_batches(stream, partial(_first_in_batch, keys=list(keys)), stream.schema)
+    thinned = drop_nearby_copies(stream, keys)
     if forget_after is None:
         return thinned.dropDuplicates(list(keys))
     timed = thinned.withColumn("_arrived", F.current_timestamp())
@@ -30,6 +28,15 @@ def first_deliveries(
     return watched.dropDuplicatesWithinWatermark(list(keys)).drop("_arrived")
 
 
+def drop_nearby_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row for each value of ``keys`` in each Arrow batch, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no partial step and sends all copies of a key to one task.
+    After this, a row that is redelivered millions of times hardly loads that task.
+    """
+    return map_batches(rows, partial(_first_in_batch, keys=list(keys)), rows.schema)
+
+
 def _first_in_batch(batches: Batches, keys: list[str]) -> Batches:
     for batch in batches:
         positions = pa.array(np.arange(len(batch)))

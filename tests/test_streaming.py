@@ -9,6 +9,7 @@ import pytest
 from fitgauge import FittedModel, assess, evaluate
 from fitgauge.jobs import monitoring, serving
 from fitgauge.sources.tables import read_stream, read_table, table_path
+from fitgauge.streaming.deliveries import drop_nearby_copies
 from fitgauge.streaming.monitors import monitor_confusion, monitor_daily_accuracy
 from fitgauge.streaming.naive_bayes import as_model, naive_bayes_inputs
 from tests.conftest import MADE_UP
@@ -96,6 +97,12 @@ def test_the_streamed_bayes_model_scores_like_a_batch_fit(spark, source, tmp_pat
         assert_close(list(found[output]), list(expected[output]))
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    rows = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    counts = frame(drop_nearby_copies(rows, ["key"])).key.value_counts()
+    assert len(counts) == 60_001 and counts[0] <= 9
+
+
 def test_bounded_memory_of_deliveries_still_counts_late_rows(spark, source, tmp_path):
     def job(spark, data_dir, work_dir):
         scores = read_stream(spark, data_dir, "multiclass_scores")
