@@ -3,7 +3,7 @@
 import sys
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from typing import TypeVar
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from fitgauge.functions.numeric import as_double
+from fitgauge.session import under_settings
 
 DEFAULT_PARALLELISM = 8
 
@@ -22,6 +23,12 @@ DEFAULT_PARALLELISM = 8
 # rows by partition, so the value is part of what makes a seed repeatable.
 MIN_PARTITIONS_SETTING = "spark.fitgauge.training.minPartitions"
 
+BATCH_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# The most numbers in an Arrow batch that is limited by its row count alone: 64 MB of doubles.
+MAX_BATCH_VALUES = 8_000_000
+
 Batches = Iterator[pa.RecordBatch]
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -132,6 +139,19 @@ def map_batches(
     return table.mapInArrow(function, schema)
 
 
+def in_counted_batches(table: DataFrame, width: int) -> AbstractContextManager[DataFrame]:
+    """``table`` for actions inside the block, if it hands Python rows of ``width`` numbers.
+
+    To keep an Arrow batch under its byte limit, Spark measures it anew after every row, which takes
+    several times as long as copying a narrow row. With a known width, a row limit does the same.
+    """
+    fitting = max(1, MAX_BATCH_VALUES // width)
+    allowed = int(table.sparkSession.conf.get(BATCH_ROWS_SETTING))
+    rows = min(fitting, allowed) if allowed > 0 else fitting
+    limits = {BATCH_ROWS_SETTING: str(rows), BATCH_BYTES_SETTING: str(2**31 - 1)}
+    return under_settings(table, limits)
+
+
 def map_matrix(column: str, function: Callable[[np.ndarray], np.ndarray]) -> Column:
     """An array for each row, from a ``function`` of a batch of an array ``column`` as a matrix."""
 
@@ -144,8 +164,10 @@ def map_matrix(column: str, function: Callable[[np.ndarray], np.ndarray]) -> Col
     return F.arrow_udf(apply, "array<double>")(column)
 
 
-def sum_over_rows(points: DataFrame, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Add up a vector ``statistic`` of each batch of a table's one array column, as a matrix.
+def sum_over_rows(
+    points: DataFrame, width: int, statistic: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Add up a vector ``statistic`` of each batch of a table's arrays of ``width``, as a matrix.
 
     Each task sends one vector into the shuffle, where Spark sums them position by position.
     """
@@ -156,5 +178,5 @@ def sum_over_rows(points: DataFrame, statistic: Callable[[np.ndarray], np.ndarra
         yield pa.record_batch({"position": np.arange(len(total)), "value": total})
 
     parts = map_batches(points, add_up, StructType.fromDDL("position bigint, value double"))
-    totals = parts.groupBy("position").sum("value").collect()
-    return np.array([total for _, total in sorted(totals)])
+    with in_counted_batches(parts.groupBy("position").agg(F.sum("value")), width) as totals:
+        return np.array([total for _, total in sorted(totals.collect())])

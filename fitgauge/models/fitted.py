@@ -3,6 +3,7 @@
 import json
 import posixpath
 from dataclasses import asdict, dataclass, fields
+from functools import cached_property
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import (
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fitgauge.functions import algebra
 from fitgauge.functions.numeric import as_array, as_double, named
-from fitgauge.models import binning, stages
+from fitgauge.models import binning, stages, trees
 from fitgauge.models.softmax import LinearScoresModel, LogOddsModel, inlined
 from fitgauge.operators.features import Inputs
 from fitgauge.sources import files
@@ -122,6 +123,13 @@ class FittedModel:
         facts = {name: _frozen(value) for name, value in stored.items()}
         return cls(inputs=inputs, stage=stage, **facts)
 
+    @cached_property
+    def _scorer(self) -> Model:
+        """The stage in the form that scores rows fastest."""
+        if isinstance(self.stage, trees.ENSEMBLES):
+            return trees.on_arrays(self.stage, self.cuts)
+        return inlined(self.stage)
+
     def _apply(self, table: DataFrame, scorable: Column) -> DataFrame:
         """Run the stage with the table's own columns under other names, out of its way."""
         hidden = {name: f"_column_{i}" for i, name in enumerate(table.columns)}
@@ -133,9 +141,9 @@ class FittedModel:
         features, is_valid = F.col(stages.FEATURES), F.col("_scorable")
         placeholder = F.array_repeat(F.lit(0.0), len(self.inputs.terms))
         rows = rows.withColumn(stages.FEATURES, F.when(is_valid, features).otherwise(placeholder))
-        if self.cuts:
+        stage = self._scorer
+        if self.cuts and stage is self.stage:
             rows = binning.with_binned_features(rows, self.cuts)
-        stage = inlined(self.stage)
         rows = rows.withColumn(stages.FEATURES, stages.features_for(stage, features))
         scored = stage.transform(rows)
         columns = {name: F.col(alias) for name, alias in hidden.items()}

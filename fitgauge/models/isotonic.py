@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fitgauge.errors import NoUsableRowsError
-from fitgauge.execution import Batches, map_batches
+from fitgauge.execution import Batches, in_counted_batches, map_batches
 from fitgauge.functions import algebra
 from fitgauge.models.stages import POINT, ArrayStage, StandIn, param
 from fitgauge.operators.quantiles import with_place
@@ -143,8 +143,9 @@ def _pooled_until_ordered(blocks: DataFrame, scratch: Scratch) -> tuple[DataFram
     while True:
         dealt = blocks.repartitionByRange(-(-n_blocks // BLOCKS_PER_RANGE), "beside")
         ordered = dealt.sortWithinPartitions("low").select(*BLOCK, "joins_next")
-        pooled = map_batches(ordered, _pool_range, POOLED)
-        blocks = scratch.store(pooled.withColumn("part", F.spark_partition_id()))
+        pooling = map_batches(ordered, _pool_range, POOLED)
+        with in_counted_batches(pooling, len(ordered.columns)) as pooled:
+            blocks = scratch.store(pooled.withColumn("part", F.spark_partition_id()))
         summaries = blocks.groupBy("part").agg(
             F.min(F.struct("low", "high", level.alias("level"))).alias("first"),
             F.max(F.struct("low", level.alias("level"))).alias("last"),

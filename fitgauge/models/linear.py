@@ -1,5 +1,7 @@
 """Unpenalised least squares as a pipeline stage."""
 
+from contextlib import nullcontext
+
 from pyspark.ml import Model
 from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param.shared import HasLabelCol
@@ -7,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitgauge.errors import NoUsableRowsError
+from fitgauge.execution import in_counted_batches
 from fitgauge.functions import algebra
 from fitgauge.models.stages import POINT, ArrayStage, StandIn, param
 from fitgauge.operators.least_squares import fit_groups
@@ -28,7 +31,13 @@ class LeastSquares(StandIn, HasLabelCol):
     }
 
     def _fit(self, dataset: DataFrame) -> "LeastSquaresModel":
-        fits = fit_groups(self._with_point(dataset), POINT, self.getLabelCol()).collect()
+        solved = fit_groups(self._with_point(dataset), POINT, self.getLabelCol())
+        described = dataset.schema[self.getFeaturesCol()].metadata.get("ml_attr", {})
+        n_features = described.get("num_attrs")
+        # Beside its features, a row holds its count, the constant term and the label.
+        batched = in_counted_batches(solved, n_features + 3) if n_features else nullcontext(solved)
+        with batched as solutions:
+            fits = solutions.collect()
         if not fits:
             raise NoUsableRowsError("no row has valid features and a valid label")
         (fit,) = fits

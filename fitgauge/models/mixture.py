@@ -111,7 +111,7 @@ def _step(points: DataFrame, model: Model, expect: Expectation) -> tuple[Mixture
     """
     centers = np.array(model.clusterCenters())
     k, d = centers.shape
-    totals = sum_over_rows(points, partial(_moments, centers, expect))
+    totals = sum_over_rows(points, d, partial(_moments, centers, expect))
     log_likelihood, moments = totals[0], totals[1:].reshape(k, d + 1, d + 1)
     masses = moments[:, d, d]
     averages = (moments + moments.mT) / 2 / np.where(masses > 0, masses, 1)[:, None, None]

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel
+from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel, NaiveBayesModel
 from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param.shared import HasProbabilityCol, HasRawPredictionCol
 from pyspark.sql import Column, DataFrame
@@ -98,11 +98,35 @@ class OneClassModel(SoftmaxModel, HasRawPredictionCol):
         return {self.getRawPredictionCol(): algebra.array(scores), LEAF: "0"}
 
 
+class MarginModel(Model, ArrayStage, HasRawPredictionCol):
+    """A linear two-class model without probabilities, such as a support vector classifier."""
+
+    estimates = param("estimates", "the features' weights, then the intercept")
+    threshold = param("threshold", "the margin above which the second class is predicted")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        *weights, intercept = self.getOrDefault("estimates")
+        product = F.expr(algebra.dot(algebra.elements(POINT, len(weights)), weights))
+        is_second = F.col("_margin") > self.getOrDefault("threshold")
+        return (
+            self._with_point(dataset)
+            .withColumn("_margin", product + intercept)
+            .withColumn(self.getRawPredictionCol(), F.expr("array(-_margin, _margin)"))
+            .withColumn(self.getPredictionCol(), (is_second & ~F.isnan("_margin")).cast("double"))
+            .drop(POINT, "_margin")
+        )
+
+
 def inlined(stage: Model) -> Model:
-    """A small logistic or naive Bayes model as plain expressions; any other model as it is.
+    """A small linear classifier or naive Bayes model as plain expressions; any other as it is.
 
     MLlib applies a model through functions that build several vectors for every row.
     """
+    if isinstance(stage, LinearSVCModel):
+        estimates = np.append(stage.coefficients.toArray(), stage.intercept)
+        if not np.isfinite(estimates).all() or estimates.size > MAX_INLINED_WEIGHTS:
+            return stage
+        return MarginModel(estimates=estimates.tolist(), threshold=stage.getThreshold())
     if isinstance(stage, NaiveBayesModel) and stage.getModelType() == "multinomial":
         estimates = np.column_stack([stage.theta.toArray(), stage.pi.toArray()])
     elif isinstance(stage, LogisticRegressionModel) and stage.getOrDefault("threshold") == 0.5:

@@ -159,10 +159,10 @@ def _fit_logistic(
         )
     choosers = (F.expr(f"if({condition}, 1D, 0D)") for condition in conditions)
     row = F.concat(F.array(as_double(shared.label), *choosers), shared.vector(rows))
-    matrix = rows.select(row.alias("row"))
+    matrix, width = rows.select(row.alias("row")), 1 + len(conditions) + len(shared.terms)
     while moving := [newton for newton in fits if newton.steps_left]:
         sizes = [1 + len(newton.weights) * (len(newton.weights) + 1) for newton in moving]
-        totals = sum_over_rows(matrix, partial(_all_statistics, moving))
+        totals = sum_over_rows(matrix, width, partial(_all_statistics, moving))
         for newton, own_totals in zip(moving, np.split(totals, np.cumsum(sizes))):
             newton.advance(own_totals)
     stages = (LogOddsModel.of(newton.estimates()) for newton in fits)

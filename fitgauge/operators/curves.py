@@ -13,14 +13,16 @@ The input is read twice: for the cuts, and for the counts.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from statistics import NormalDist
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitgauge.execution import Batches, in_counted_batches, map_batches
 from fitgauge.functions.numeric import as_double, is_finite
 from fitgauge.functions.rates import COUNTS, rate
 
@@ -31,6 +33,10 @@ MIN_SAMPLES_PER_SLICE = 8
 
 AREAS = ("area_under_roc", "area_under_pr")
 
+# A task sorts about this many rows at a time before it packs them by slice.
+ROWS_PER_RUN = 500_000
+RUN_SCHEMA = "_slice int, scores array<double>, positives array<bigint>, negatives array<bigint>"
+
 
 def ranked_rows(
     scored: DataFrame,
@@ -115,6 +121,28 @@ def curve_areas(points: DataFrame, by: Sequence[str] = (), *more: Column) -> Dat
     )
 
 
+def ranking_areas(ranked: DataFrame, weight: str = "1") -> tuple[float | None, float | None]:
+    """The exact ``AREAS`` of one ranking, as :func:`curve_areas` gives them from its points.
+
+    The points never become rows, which is what makes them costly to shuffle and sort. Each task
+    collapses its ties and sends every slice its scores as arrays. A slice merges them and adds up
+    its part of both areas, starting from the totals of the slices above it.
+    """
+    sliced, above, n_positive, n_negative = with_slice(ranked), {}, 0, 0
+    totals = sliced.groupBy("_slice").agg(*outcome_counts(weight)).collect()
+    for number, positives, negatives in sorted(totals, reverse=True):
+        above[number] = n_positive, n_negative
+        n_positive, n_negative = n_positive + positives, n_negative + negatives
+    if not n_positive:
+        return None, None
+    rows = sliced.selectExpr("_slice", "score", "is_positive", f"bigint({weight}) AS weight")
+    slices = map_batches(rows, _packed_runs, RUN_SCHEMA).groupBy("_slice")
+    parts = slices.applyInArrow(lambda runs: _slice_areas(runs, above), "roc double, pr double")
+    with in_counted_batches(parts.agg(F.sum("roc"), F.sum("pr")), len(rows.columns)) as sums:
+        ((roc, pr),) = sums.collect()
+    return roc / (n_positive * n_negative) if n_negative else None, pr / n_positive
+
+
 def roc_area_interval(
     points: DataFrame, by: Sequence[str] = (), confidence: float = 0.95
 ) -> DataFrame:
@@ -202,6 +230,54 @@ def with_slice(ranked: DataFrame) -> DataFrame:
     return sliced.withColumn("_slice", F.col("_slice").cast("int"))
 
 
+def _packed_runs(batches: Batches) -> Batches:
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += len(batch)
+        if n_held >= ROWS_PER_RUN:
+            yield _packed(held)
+            held, n_held = [], 0
+    if n_held:
+        yield _packed(held)
+
+
+def _packed(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row for each slice, with its distinct scores and their counts."""
+    columns = pa.Table.from_batches(batches).columns
+    slices, scores, is_positive, weights = (column.to_numpy() for column in columns)
+    kept, *counts = _without_ties(scores, weights * is_positive, weights * ~is_positive)
+    starts = _run_starts(slices[kept])
+    offsets = np.append(starts, len(kept))
+    lists = (pa.ListArray.from_arrays(offsets, values) for values in (scores[kept], *counts))
+    names = ["_slice", "scores", "positives", "negatives"]
+    return pa.record_batch([slices[kept[starts]], *lists], names)
+
+
+def _slice_areas(runs: pa.Table, above: Mapping[int, tuple[int, int]]) -> pa.Table:
+    """A slice's part of the sums behind both areas."""
+    lists = (column.combine_chunks().flatten().to_numpy() for column in runs.columns[1:])
+    _, positives, negatives = _without_ties(*lists)
+    tp_above, fp_above = above[runs["_slice"][0].as_py()]
+    tp, fp = tp_above + positives.cumsum(), fp_above + negatives.cumsum()
+    precision = tp / (tp + fp)
+    opening = tp_above / (tp_above + fp_above) if tp_above + fp_above else precision[0]
+    previous = np.append(opening, precision[:-1])
+    roc, pr = negatives * (tp - positives / 2), positives * (precision + previous) / 2
+    return pa.table({"roc": [roc.sum()], "pr": [pr.sum()]})
+
+
+def _without_ties(scores: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each distinct score from the top: one of its positions, and the sums of its counts."""
+    order = scores.argsort()[::-1]
+    starts = _run_starts(scores[order])
+    return order[starts], *(np.add.reduceat(values[order], starts) for values in counts)
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+
+
 def _opening_rows(totals: DataFrame, by: Sequence[str], carried: Sequence[str]) -> DataFrame:
     """For each slice, the ``carried`` counts of all higher slices and the totals of its group."""
     from_top = Window.partitionBy(*by).orderBy(F.desc("_slice"))

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from fitgauge.functions.residuals import ERROR_METRICS, error_metrics, error_mom
 from fitgauge.models import diagnostics
 from fitgauge.models.fitted import FittedModel
 from fitgauge.models.learners import CLASSIFICATION, CLUSTERING, REGRESSION
+from fitgauge.models.trees import TREE_MODELS
 from fitgauge.operators import confusion, curves
 from fitgauge.operators.features import BINARY_LABELS
 from fitgauge.operators.least_squares import NOISE
@@ -36,7 +38,7 @@ class Report(Mapping[str, DataFrame]):
 
     ``metrics`` holds the numbers that describe the model as a whole, and ``tables`` those per
     class, term or cluster; both are already computed. Curves grow with the data, so they stay
-    distributed. They come from stored counts, and never score the rows again.
+    distributed. They come from stored outcomes, and never score the rows again.
     """
 
     def __init__(
@@ -162,41 +164,54 @@ def one_vs_rest_report(spark: SparkSession, model: FittedModel, cells: SmallTabl
 def _binary_report(
     model: FittedModel, results: DataFrame, with_curves: bool, max_cells: int
 ) -> Report:
-    """Rows are counted once by score, label and prediction; all else follows from those counts.
+    """The outcomes are stored once, and all else follows from them.
 
     Both areas are given by the model's ranking and by its raw score, which for a margin are one.
     """
     spark, positive = results.sparkSession, positive_label(model)
-    scores = [name for name in ("score", "raw_score") if name in results.columns]
-    stacked = results.unpivot(["label", "prediction"], scores, "kind", "value")
-    counts = stored(stacked.groupBy(stacked.columns).agg(F.count("*").alias("n")))
-    by_ranking = F.col("kind") == "score"
+    counts = stored(_counted(model, results))
 
-    judged = counts.where(by_ranking & is_finite("prediction"))
+    judged = counts.where(is_finite("prediction"))
     cells = judged.groupBy("label", "prediction").agg(F.sum("n").alias("n"))
     cells = SmallTable.collect(cells, 2, max_cells)
     totals = confusion.binary_counts(_in_one_task(cells, spark), positive=positive)
 
-    ranked = curves.ranked_rows(counts, "value", ["kind", "n"], positive)
-    points = curves.curve_points(ranked, ["kind"], numbered=True, weight="n")
-    points = stored(points) if with_curves else points
-    found = {row.kind: row.asDict() for row in curves.curve_areas(points, ["kind"]).collect()}
+    scores = (name for name in ("score", "raw_score") if name in results.columns)
+    rankings = [curves.ranked_rows(counts, score, ["n"], positive) for score in scores]
+    areas = [curves.ranking_areas(ranked, weight="n") for ranked in rankings]
     metrics = _only_row(confusion.with_rates(totals))
-    for kind, names in ((scores[0], curves.AREAS), (scores[-1], RAW_AREAS)):
-        metrics |= zip(names, map(found.get(kind, {}).get, curves.AREAS))
+    metrics |= zip((*curves.AREAS, *RAW_AREAS), (*areas[0], *areas[-1]))
 
+    @cache
+    def points() -> DataFrame:
+        found = curves.curve_points(rankings[0], numbered=True, weight="n")
+        return stored(found) if with_curves else found
+
+    if with_curves:
+        points()
     tables = {
         "confusion": cells,
         "coefficients": diagnostics.coefficients(model),
         "importances": diagnostics.importances(model),
     }
     deferred = {
-        "roc": lambda: curves.roc_curve(points.where(by_ranking)),
-        "precision_recall": lambda: curves.precision_recall_curve(points.where(by_ranking)),
+        "roc": lambda: curves.roc_curve(points()),
+        "precision_recall": lambda: curves.precision_recall_curve(points()),
     }
     return Report(spark, BINARY, _total(cells), metrics, tables, deferred)
 
 
+def _counted(model: FittedModel, results: DataFrame) -> DataFrame:
+    """The outcomes, each standing for ``n`` rows.
+
+    Trees give whole regions one score. Other models give nearly every row its own, so that merging
+    equal outcomes would shuffle them all for nothing.
+    """
+    if isinstance(model.stage, TREE_MODELS):
+        return results.groupBy(results.columns).agg(F.count("*").alias("n"))
+    return results.withColumn("n", F.lit(1))
+
+
 def _regression_report(model: FittedModel, results: DataFrame, on_training_rows: bool) -> Report:
     label, prediction = F.col("label"), F.col("prediction")
     is_linear = isinstance(model.stage, diagnostics.LINEAR_REGRESSIONS)

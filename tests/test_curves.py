@@ -110,3 +110,33 @@ def test_evenly_spaced_points_have_exact_counts(spark):
     for point in points:
         called = score >= point.threshold
         assert (point.tp, point.fp) == ((called & label).sum(), (called & ~label).sum())
+
+
+@pytest.mark.parametrize(
+    "pairs",
+    [
+        TIED,
+        [(HUGE, 1), (-HUGE, 0), (0.0, 1), (-0.0, 0), (5e-324, 0), (None, 1), (np.nan, 0)],
+        [(0.3, 1), (0.3, 0), (0.3, 0)],
+        [(0.2, 1), (0.6, 1)],
+        [(0.2, 0), (0.6, 0)],
+        [],
+    ],
+    ids=["ties", "extremes", "all tied", "only positives", "only negatives", "no rows"],
+)
+def test_a_rankings_areas_are_those_of_its_points(spark, pairs):
+    assert_close(curves.ranking_areas(ranked(spark, pairs)), areas(spark, pairs), 1e-12)
+
+
+def test_a_rankings_areas_are_exact_across_runs_tasks_and_weights(
+    spark, configure, no_coalescing, monkeypatch
+):
+    monkeypatch.setattr(curves, "ROWS_PER_RUN", 700)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
+    scores, labels = awkward_scores(9_000)
+    weights = np.arange(len(scores)) % 4 + 1
+    rows = zip(scores, labels.astype(float), weights.tolist())
+    table = small_frame(spark, "score double, label double, n int", rows).repartition(3)
+    found = curves.ranking_areas(curves.ranked_rows(table, "score", ["n"]), weight="n")
+    every_row = np.repeat(scores, weights), np.repeat(labels, weights)
+    assert_close(found, [brute_force.roc_area(*every_row), brute_force.pr_area(*every_row)], 1e-12)
