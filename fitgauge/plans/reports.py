@@ -216,13 +216,14 @@ def _regression_report(model: FittedModel, results: DataFrame, on_training_rows:
     label, prediction = F.col("label"), F.col("prediction")
     is_linear = isinstance(model.stage, diagnostics.LINEAR_REGRESSIONS)
     extra = _linear_aggregates(label, prediction) if is_linear else {}
-    named = (aggregate.alias(name) for name, aggregate in extra.items())
+    hidden = _binomial_aggregates(label, prediction) if is_linear else {}
+    named = (aggregate.alias(name) for name, aggregate in (extra | hidden).items())
     moments = results.agg(*error_moments(label, prediction), *named)
     mean = F.expr("label_anchor + label_offset AS label_mean")
-    found = _only_row(moments.select(*error_metrics(), mean, "label_variance", *extra))
+    found = _only_row(moments.select(*error_metrics(), mean, "label_variance", *extra, *hidden))
     metrics = {name: found[name] for name in ERROR_METRICS}
     if is_linear:
-        metrics |= {name: found[name] for name in extra if name != "binomial_deviance"}
+        metrics |= {name: found[name] for name in extra}
         metrics |= _fit_statistics(model, found) if on_training_rows else {}
     tables = {
         "inference": diagnostics.inference(model),
@@ -236,7 +237,13 @@ def _linear_aggregates(label: Column, prediction: Column) -> dict[str, Column]:
         "explained_variance": F.var_pop(prediction) + F.avg(prediction - label) ** 2,
         "min_residual": F.min(label - prediction),
         "max_residual": F.max(label - prediction),
+    }
+
+
+def _binomial_aggregates(label: Column, prediction: Column) -> dict[str, Column]:
+    return {
         "binomial_deviance": 2 * F.sum(log_loss(label == 1, prediction)),
+        "has_binary_labels": F.every((label == 0) | (label == 1)),
     }
 
 
@@ -256,7 +263,7 @@ def _fit_statistics(model: FittedModel, found: Numbers) -> Numbers:
         null_deviance = n * (found["label_variance"] if has_intercept else mean_square)
         dispersion = deviance / (n - rank) if n > rank else None
         aic = n * (math.log(2 * math.pi * deviance / n) + 1) + 2 + 2 * rank if deviance else None
-    elif distribution == "binomial" and model.inputs.labels == BINARY_LABELS and has_intercept:
+    elif distribution == "binomial" and found["has_binary_labels"] and has_intercept:
         deviance, dispersion = found["binomial_deviance"], 1.0
         null_deviance = -2 * n * sum(share * math.log(share) for share in (mean, 1 - mean) if share)
         aic = deviance + 2 * rank

@@ -27,6 +27,7 @@ from fitgauge import (
 from fitgauge.models import binning, diagnostics, isotonic, softmax
 from fitgauge.models.learners import ALGORITHMS
 from fitgauge.models.linear import LeastSquares
+from fitgauge.plans.reports import build_report, outcomes
 from fitgauge.sources.small import small_frame
 from tests import brute_force
 from tests.support import assert_close, frame
@@ -209,6 +210,23 @@ def test_glm_statistics_agree_with_mllib(table, distribution, has_intercept):
     assert_close(frame(result.report["inference"]).p_value, summary.pValues)
 
 
+@pytest.mark.parametrize("label, needs_summary", [("label", False), ("label / 2 + 0.25", True)])
+def test_binomial_statistics_of_undeclared_0_1_labels_take_no_further_passes(
+    table, monkeypatch, label, needs_summary
+):
+    rows = table.selectExpr("col_0", "col_1", f"{label} AS label")
+    model = fit(rows, learner("glm", distribution="binomial"), 2)
+    summary, reads = model.stage.summary, []
+    noted = property(lambda stage: reads.append(stage) or summary)
+    monkeypatch.setattr(type(model.stage), "summary", noted)
+    metrics = build_report(model, outcomes(model, model.score_usable(rows))).metrics
+    assert bool(reads) == needs_summary
+    assert_close(
+        [metrics[name] for name in ("aic", "deviance", "null_deviance", "dispersion")],
+        [summary.aic, summary.deviance, summary.nullDeviance, summary.dispersion],
+    )
+
+
 def test_a_solver_without_standard_errors_gives_null_tests(table):
     lasso = learner("linear", l2=0.01, elasticNetParam=1.0)
     tests = frame(evaluate(table, lasso, 2).report["inference"])
