@@ -2,7 +2,9 @@
 
 import posixpath
 import uuid
+from contextlib import suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from fitgauge.session import under_settings
@@ -13,6 +15,9 @@ WRITE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 MAX_IDLE_HEAP_SHARE = 0.6
 
+JVM_COMMANDS = "com.sun.management:type=DiagnosticCommand"
+TRIM_COMMAND = "systemTrimNativeHeap"
+
 
 class Scratch:
     """A new folder under ``spark.checkpoint.dir``, removed when the application ends.
@@ -43,7 +48,10 @@ class Scratch:
         path = self.new_path()
         with under_settings(table, WRITE_SETTINGS) as rows:
             rows.write.parquet(path)
-        _release_finished_plans(self.spark)
+        # On a single machine the tasks share the JVM and need its memory again at once.
+        if not files.is_single_machine(self.spark):
+            _release_finished_plans(self.spark)
+            _return_freed_memory(self.spark)
         return self.spark.read.schema(table.schema).parquet(path)
 
 
@@ -57,9 +65,25 @@ def _release_finished_plans(spark: SparkSession) -> None:
 
     Spark drops a finished query's broadcasts only after a collection, which by default it starts
     every half hour. A long chain of short steps would grow the heap to its limit well before that.
-    On a single machine the tasks share this heap and need it large.
     """
     runtime = spark._jvm.java.lang.Runtime.getRuntime()
-    is_large = runtime.totalMemory() > MAX_IDLE_HEAP_SHARE * runtime.maxMemory()
-    if is_large and not files.is_single_machine(spark):
+    if runtime.totalMemory() > MAX_IDLE_HEAP_SHARE * runtime.maxMemory():
         runtime.gc()
+
+
+def _return_freed_memory(spark: SparkSession) -> None:
+    """Give the system back what the JVM that plans the queries has freed outside its heap.
+
+    Compiling and collecting take native memory in bursts, and glibc keeps it afterwards. Over a
+    long chain of steps that comes to hundreds of megabytes, which no heap limit covers. This is
+    ``jcmd System.trim_native_heap``; a JVM that lacks or forbids the command is left as it is.
+    """
+    jvm = spark._jvm
+    with suppress(Py4JError):
+        beans = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+        # Java hides the class of ``beans`` from Py4J, so the call goes through its interface.
+        interface = jvm.java.lang.Class.forName("javax.management.MBeanServerConnection")
+        invoke = next(method for method in interface.getMethods() if method.getName() == "invoke")
+        arguments = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, 4)
+        arguments[0], arguments[1] = jvm.javax.management.ObjectName(JVM_COMMANDS), TRIM_COMMAND
+        invoke.invoke(beans, arguments)

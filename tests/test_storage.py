@@ -1,3 +1,6 @@
+import mmap
+import platform
+import sys
 from pathlib import Path
 
 import pytest
@@ -69,6 +72,46 @@ def test_scratch_tables_go_with_their_block_and_leave_the_session_alone(spark):
     rows.unpersist()
 
 
+def share_in_memory(spark, addresses):
+    """The share of the JVM's ``addresses`` whose page takes up memory, by its highest flag bit."""
+    present = 0
+    with open(f"/proc/{spark.sparkContext._gateway.proc.pid}/pagemap", "rb", buffering=0) as pages:
+        for address in addresses:
+            pages.seek(address // mmap.PAGESIZE * 8)
+            present += int.from_bytes(pages.read(8), sys.byteorder) >> 63
+    return present / len(addresses)
+
+
+@pytest.fixture
+def freed_addresses(spark):
+    """Places in blocks that the JVM has written to and freed, between blocks that it still uses."""
+    native, size = spark._jvm.org.apache.spark.unsafe.Platform, 96 * 1024
+    blocks = sorted(native.allocateMemory(size) for _ in range(1000))
+    for block in blocks[::2]:
+        native.putLong(None, block + size // 2, 1)
+        native.freeMemory(block)
+    yield [block + size // 2 for block in blocks[::2]]
+    for block in blocks[1::2]:
+        native.freeMemory(block)
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="only glibc's heap can be trimmed")
+def test_storing_on_a_cluster_gives_freed_memory_back(spark, freed_addresses, monkeypatch):
+    monkeypatch.setattr(files, "is_single_machine", lambda _: False)
+    assert share_in_memory(spark, freed_addresses) > 0.9
+    with Scratch(spark) as scratch:
+        rows = scratch.store(spark.range(5))
+        assert share_in_memory(spark, freed_addresses) < 0.5
+        assert rows.count() == 5
+
+
+def test_storing_works_on_a_jvm_that_cannot_give_memory_back(spark, monkeypatch):
+    monkeypatch.setattr(files, "is_single_machine", lambda _: False)
+    monkeypatch.setattr("fitgauge.sources.scratch.TRIM_COMMAND", "noSuchCommand")
+    with Scratch(spark) as scratch:
+        assert scratch.store(spark.range(5)).count() == 5
+
+
 def test_an_experiment_interrupted_after_saving_its_model_is_run_again(
     spark, tmp_path, monkeypatch
 ):
